@@ -35,7 +35,7 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dead-letter log of the order log: where each failing message stands and why it fails."""
     space = Workspace.scratch(spark)
     drain(processor.start_dead_letters(stream_table(spark, data_dir, "order_log"), space))
-    return json_records(processor.dead_letter_log(space).read(), DEAD_LETTER).select(*DEAD_LETTER)
+    return processor.read_dead_letters(space).select(*DEAD_LETTER)
 
 
 # Without `failed_at`, which is the clock.

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(name: str = "tillroll") -> SparkSession:
     """A session for the command line. Master, memory and shuffle partitions come from `spark-submit`."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:

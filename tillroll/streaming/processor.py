@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import routing
 from tillroll.operators.messages import json_records
-from tillroll.schemas import MESSAGE, NET, POSITION
+from tillroll.schemas import DEAD_LETTER, MESSAGE, NET, POSITION
 from tillroll.sources.tables import KeyedTable, Table, write_split
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
@@ -35,6 +35,10 @@ def dead_letter_log(space: Workspace) -> Table:
     return Table(space.spark, space.output_path("orders-dlq"), MESSAGE)
 
 
+def read_dead_letters(space: Workspace) -> DataFrame:
+    return json_records(dead_letter_log(space).read(), DEAD_LETTER)
+
+
 def start_processor(messages: DataFrame, profiles: DataFrame, discounts: DataFrame, space: Workspace) -> StreamingQuery:
     """Decode, validate and price `messages`. One pass over each micro-batch writes both logs."""
     logs = {routing.PROCESSED: processed_log(space), routing.DEAD: dead_letter_log(space)}
