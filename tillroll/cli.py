@@ -25,6 +25,7 @@ from tillroll.sources.inputs import read_location, stream_location
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import apps, archiver, declared, processor, runner, vip
 from tillroll.streaming.profiles import start_profile_upserts
+from tillroll.streaming.watch import LagWatch
 
 INPUTS = {
     "requests": (INPUT_TABLES["order_requests"], "incoming orders"),
@@ -117,6 +118,13 @@ def _monitor(space: Workspace, every: float | None, **locations: str) -> None:
         time.sleep(every)
 
 
+@command("watch", streams=["orders", "processed"], every={"type": float, "metavar": "SECONDS", "default": 10})
+def _watch(space: Workspace, orders: DataFrame, processed: DataFrame, every: float) -> None:
+    """Report how far the processor and the VIP stream that use the same --checkpoint are behind their logs."""
+    watch = LagWatch(space, {processor.JOB: orders, vip.JOB: processed})
+    watch.run(watch.catch_up(), every)
+
+
 @command("replay", tables=["orders", "profiles", "discounts"], letters={"help": "default: the processor's own"})
 def _replay(space: Workspace, letters: str | None, orders: DataFrame, **prices: DataFrame) -> None:
     """Process the message behind each dead letter again."""

@@ -8,6 +8,7 @@ from tillroll.functions.money import is_finite
 from tillroll.schemas import Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_WITH_NAN = _STRICT | {"allowNonNumericNumbers": "true"}
 
 # Outside of strings: spellings of infinity that the parser accepts along with NaN, Infinity and -Infinity.
 _OTHER_INFINITIES = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+(?:INF|\+I)'
@@ -21,26 +22,36 @@ def write_json(schema: Schema) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def read_json(text: Column, schema: Schema) -> Column:
-    """A struct of the fields in `schema`; null unless `text` is one whole object whose fields fit their types.
+def parse_record(text: Column, schema: Schema) -> Column:
+    """The fields of `schema`, and a field `corrupt` that is set if `text` is broken or a value does not fit."""
+    return F.from_json(text, f"{ddl(schema)}, corrupt string", _STRICT)
 
-    Of a repeated name the last counts, even if an earlier value does not fit. That takes a second reading, which
+
+def checked_record(text: Column, parsed: Column, schema: Schema) -> Column:
+    """The result of `parse_record` if `text` is one whole object whose fields fit their types; else null.
+
+    Of a repeated name the last counts, even if an earlier value does not fit. That takes further readings, which
     only messages that failed the first pay for.
     """
-    record = f"struct<{ddl(schema)}>"
     names = F.json_object_keys(text)
-    last_values = F.to_json(_whole_value(text, f"struct<{ddl(dict.fromkeys(schema, 'variant'))}>"))
-    retried = F.when(F.size(names) > F.size(F.array_distinct(names)), _whole_value(last_values, record))
-    return F.coalesce(_whole_value(text, record), retried)
+    untyped = parse_record(text, dict.fromkeys(schema, "variant"))
+    last_values = parse_record(F.to_json(untyped), schema)
+    repeats_a_name = F.size(names) > F.size(F.array_distinct(names))
+    record = F.when(_is_clean(parsed), parsed)
+    record = record.when(repeats_a_name & _is_clean(untyped) & _is_clean(last_values), last_values)
+    return F.when(_ends_after_one_value(text), record)
 
 
-def read_json_fields(text: Column) -> Column:
-    """The top-level fields of one whole object as a map to variants, in order; else null.
+def parse_fields(text: Column) -> Column:
+    """Like `parse_record`, with all top-level fields in the map `found`. A repeated name is there once per use."""
+    wrapped = F.concat(F.lit('{"found":'), text, F.lit("}"))
+    return F.from_json(wrapped, "found map<string, variant>, corrupt string", _WITH_NAN)
 
-    NaN, Infinity and -Infinity pass as numbers. A repeated name stays in the map once per occurrence.
-    """
+
+def checked_fields(text: Column, parsed: Column) -> Column:
+    """The map from `parse_fields` if `text` is one whole object, in which NaN and (-)Infinity pass as numbers."""
     misspelt = (text.contains("INF") | text.contains("+I")) & text.rlike(_OTHER_INFINITIES)
-    return F.when(~misspelt, _whole_value(text, "map<string, variant>", allowNonNumericNumbers="true"))
+    return F.when(_is_clean(parsed) & _ends_after_one_value(text) & ~misspelt, parsed["found"])
 
 
 def json_type(spark_type: ColumnOrName) -> Column:
@@ -53,13 +64,16 @@ def json_type(spark_type: ColumnOrName) -> Column:
     )
 
 
-def _whole_value(text: Column, kind: str, **options: str) -> Column:
-    """`from_json` stops after the first value and ignores the rest. Inside a wrapper, the rest must parse too."""
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"whole":true}'))
-    parsed = F.from_json(wrapped, f"found array<{kind}>, whole boolean, corrupt string", _STRICT | options)
+def _is_clean(parsed: Column) -> Column:
+    return parsed["corrupt"].isNull()
+
 
-    def only_value(wrapper: Column) -> Column:
-        is_whole = wrapper["whole"] & wrapper["corrupt"].isNull() & (F.size(wrapper["found"]) == 1)
-        return F.when(is_whole, F.get(wrapper["found"], 0))
+def _ends_after_one_value(text: Column) -> Column:
+    """`from_json` stops after the first object and ignores the rest.
 
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    There is no rest if the only closing brace is the last byte. Any other text must parse as one item of a list.
+    """
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    is_flat = text.startswith("{") & text.endswith("}") & ~all_but_last.contains("}")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>", _WITH_NAN)
+    return is_flat | (F.size(listed) == 2)

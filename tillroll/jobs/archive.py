@@ -11,6 +11,8 @@ from tillroll.schemas import ARCHIVED_ORDER, ENVELOPE, NET, POSITION
 from tillroll.sources.tables import OPENING, DailyTable, Table
 from tillroll.sources.workspace import Workspace
 
+_PRICE = ("discount", NET, "processor_version")
+
 
 def archive_table(space: Workspace) -> DailyTable:
     """Each processed order once. `from_log` is false for the orders that the archive was first loaded with."""
@@ -29,7 +31,8 @@ def load_archive(orders: DataFrame, space: Workspace) -> DailyTable:
 
 def repricing_log(space: Workspace) -> Table:
     """The discount and net that each repriced order had before."""
-    return Table(space.spark, space.output_path("repricings"), ENVELOPE | {"old_discount": "double", "old_net": "double"})
+    schema = ENVELOPE | {"old_discount": "double", "old_net": "double"}
+    return Table(space.spark, space.output_path("repricings"), schema)
 
 
 def reprice_old_versions(discounts: DataFrame, space: Workspace) -> int:
@@ -40,12 +43,16 @@ def reprice_old_versions(discounts: DataFrame, space: Workspace) -> int:
     archive = archive_table(space)
     is_stale = ~F.col("processor_version").eqNullSafe(PROCESSOR_VERSION) & is_positive("amount").eqNullSafe(True)
     stale_by_day = dict(archive.read().where(is_stale).groupBy("archive_day").count().collect())
+
+    def correct(orders: DataFrame) -> DataFrame:
+        repriced = priced(orders.withColumns({"_stale": is_stale, "_former": F.struct(*_PRICE)}), discounts)
+        return repriced.withColumns({name: F.expr(f"if(_stale, {name}, _former.{name})") for name in _PRICE})
+
     if stale_by_day:
-        orders = archive.read_days(stale_by_day)
-        stale = orders.where(is_stale)
+        stale = archive.read_days(stale_by_day).where(is_stale)
         former = stale.withColumnsRenamed({"discount": "old_discount", NET: "old_net"})
         repricing_log(space).append_missing(former, POSITION)
-        archive.replace(orders.where(~is_stale).unionByName(priced(stale, discounts)))
+        archive.rewrite_days(stale_by_day, correct)
     return sum(stale_by_day.values())
 
 

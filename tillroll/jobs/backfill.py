@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import DAY_MS, MINUTE_MS, utc_day
 from tillroll.operators import sketches, windows
-from tillroll.operators.spend import paid
-from tillroll.schemas import WINDOW
+from tillroll.operators.logs import once_whole
+from tillroll.operators.spend import high_value, paid
+from tillroll.schemas import ARCHIVED_ORDER, DECLARED_ORDER, ENVELOPE, WINDOW
 from tillroll.sources.tables import DailyTable, Table
 from tillroll.sources.workspace import Workspace
 
@@ -51,11 +52,11 @@ def expire_user_windows(space: Workspace, now_ms: int, retention_ms: int = WINDO
     """
     table, horizon = user_window_table(space), now_ms - retention_ms
     edge_day = date(1970, 1, 1) + timedelta((horizon - MINUTE_MS) // DAY_MS)
-    edge, is_kept = table.read_days([edge_day]), F.col("window_end") >= horizon
+    is_kept = F.col("window_end") >= horizon
     changed = [day for day in table.days() if day < edge_day]
     table.empty_days(changed)
-    if not edge.where(~is_kept).isEmpty():
-        table.replace_days(edge.where(is_kept), [edge_day])
+    if not table.read_days([edge_day]).where(~is_kept).isEmpty():
+        table.rewrite_days([edge_day], lambda stored: stored.where(is_kept))
         changed.append(edge_day)
     return changed
 
@@ -68,6 +69,14 @@ def backfill_category_revenue(orders: DataFrame, space: Workspace) -> Table:
     return table
 
 
+def backfill_high_value_orders(orders: DataFrame, space: Workspace) -> Table:
+    """Replace the table of archived orders that the high-value feed would have passed on."""
+    schema = ENVELOPE | {name: ARCHIVED_ORDER[name] for name in DECLARED_ORDER}
+    table = Table(space.spark, space.output_path("archived-high-value-orders"), schema)
+    table.replace(once_whole(high_value(orders).select(*schema)))
+    return table
+
+
 def store_user_sketches(orders: DataFrame, space: Workspace) -> DailyTable:
     """Replace the distinct-user sketches of the days that `orders` cover."""
     schema = {"category": "string", "order_day": "date", "sketch": "binary"}

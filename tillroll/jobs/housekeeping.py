@@ -10,7 +10,7 @@ from tillroll.sources.workspace import Workspace
 
 
 def enforce_retention(log: DataFrame, space: Workspace, retention_ms: int = DEAD_LETTER_RETENTION_MS) -> Table:
-    """Write the messages that are at most `retention_ms` older than the newest, each judged by its own time."""
+    """Write the messages that are at most `retention_ms` older than the newest, whatever their offsets."""
     retained = Table(space.spark, space.output_path("retained-log"), dict(log.dtypes))
     retained.replace(once_whole(log.where(is_retained(log, retention_ms))))
     return retained

@@ -46,10 +46,11 @@ def publish_orders(requests: DataFrame, space: Workspace, partitions: int = DEFA
     published, refused = order_log(space), refused_requests(space)
     checked = requests.withColumn("reason", schema_misfit())
     partition = F.pmod(F.crc32(F.col("user_id").cast("binary")), F.lit(partitions))
-    placed = checked.where(F.col("reason").isNull()).withColumns({"topic": F.lit(ORDERS_TOPIC), "partition_id": partition})
+    fitting = checked.where(F.col("reason").isNull())
+    placed = fitting.withColumns({"topic": F.lit(ORDERS_TOPIC), "partition_id": partition})
 
     earlier = published.read()
-    unpublished = once_whole(placed.join(earlier, "request_id", "left_anti"), ["request_id"])
+    unpublished = once_whole(placed.join(earlier, "request_id", "left_anti"))
     messages = (
         Sequences(placed, ["partition_id"], ["received_at", "request_id"])
         .running(unpublished, place=Running.count())
@@ -64,7 +65,7 @@ def publish_orders(requests: DataFrame, space: Workspace, partitions: int = DEFA
         )
     )
     produced_now = published.append(messages)
-    misfits = once_whole(checked.where(F.col("reason").isNotNull()), ["request_id"])
+    misfits = once_whole(checked.where(F.col("reason").isNotNull()))
     refused_now = refused.append_missing(misfits, ["request_id"])
 
     counts = PublishCounts(published.read_batch(produced_now).count(), refused.read_batch(refused_now).count())

@@ -52,11 +52,13 @@ class StoredStatistics:
             .when(F.col("built_orders") < F.col("total_orders"), "updated")
             .otherwise("unchanged")
         )
-        return self.read().join(built, list(CUSTOMER), "left").select(*customers.STATISTICS, result.alias("merge_result"))
+        compared = self.read().join(built, list(CUSTOMER), "left")
+        return compared.select(*customers.STATISTICS, result.alias("merge_result"))
 
     def _add_orders(self, messages: DataFrame, number: int) -> None:
         new = within(beyond(messages, self.covered.read(before=number)), self.covered.read(before=number + 1))
-        self.totals.accumulate(customers.lifetime_totals(declared_orders(new)), number, customers.FOLD_TOTALS)
+        added = customers.lifetime_totals(declared_orders(new, *CUSTOMER))
+        self.totals.accumulate(added, number, customers.FOLD_TOTALS)
 
 
 def rebuild_changelog(archive: DataFrame, space: Workspace) -> Table:

@@ -10,6 +10,8 @@ Each order gets four deviations, in standard deviations from what has been learn
 Estimates from few orders lean on a prior: the list price for an item, all customers for a customer.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tillroll.operators.joins import join_back
 from tillroll.operators.logs import once
 from tillroll.operators.validation import is_valid
 from tillroll.schemas import NET, POSITION
-from tillroll.session import materialize
+from tillroll.session import materialize, written_out
 
 SIGNALS = ("item_price", "customer_spend", "discount", "burst")
 SUSPECT_SCORE = 6.0
@@ -29,44 +31,19 @@ _PRIOR_ORDERS = 10
 
 # Spreads are never taken to be smaller, or a cent's difference from a fixed price would stand out.
 _LEAST_SPREAD = {"log_amount": 0.2, "share_off": 0.05}
+_PARTS = ("count", "sum", "squares")
 
 
 def anomaly_scores(orders: DataFrame, menu: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Each valid order with its `score`, the length of its four deviations, and the largest of them as `reason`."""
-    kept_share = F.when(is_finite(NET), F.greatest(F.least(F.col(NET) / F.col("amount"), F.lit(1.0)), F.lit(0.0)))
-    valid = (
-        once(orders.where(is_valid()), "msg_time", "user_id", "item", "amount", (1 - kept_share).alias("share_off"))
-        .join(menu.select("item", "list_price"), "item", "left")
-        .withColumns(
-            {
-                "menu_item": F.when(F.col("list_price").isNotNull(), F.col("item")),
-                "log_amount": F.ln("amount"),
-                "minute": window_start("msg_time"),
-            }
-        )
-    )
+    measured = written_out(_measure(orders, menu))
     sums = [total for name in _LEAST_SPREAD for total in _sums(name)]
-    minutes = materialize(valid.groupBy("user_id", "minute").agg(F.count("*").alias("in_minute"), *sums))
-    summed = [F.sum(name).alias(name) for name in minutes.columns[3:]]
-    overall = minutes.select(*summed).select(*(moment for name in _LEAST_SPREAD for moment in _moments(name))).first()
-    prior = {name: F.lit(value or 0.0) for name, value in overall.asDict().items()}
-
-    item_mean = F.coalesce(F.ln("list_price"), prior["log_amount_mean"])
-    items = (
-        valid.groupBy("menu_item", "list_price")
-        .agg(*_sums("log_amount"))
-        .select("menu_item", *_moments("log_amount", item_mean, prior["log_amount_spread"]))
-        .toDF("menu_item", "item_mean", "item_spread")
-    )
-    habits = [moment for name in _LEAST_SPREAD for moment in _moments(name, prior[f"{name}_mean"], prior[f"{name}_spread"])]
-    # The minute that a typical order falls into, which for a busy account is far above its average minute.
-    busy_minute = F.sum(F.pow("in_minute", 2)) - F.pow(F.max("in_minute"), 2)
-    busy_minute = (busy_minute + _PRIOR_ORDERS) / (F.sum("in_minute") - F.max("in_minute") + _PRIOR_ORDERS)
-    users = minutes.groupBy("user_id").agg(*summed, busy_minute.alias("busy_minute"))
-    users = users.select("user_id", "busy_minute", *habits)
-    context = join_back(minutes.select("user_id", "minute", "in_minute"), users, ["user_id"])
-
-    deviations = join_back(join_back(valid, context, ["user_id", "minute"]), materialize(items), ["menu_item"]).selectExpr(
+    items = materialize(measured.groupBy("menu_item", "list_price").agg(*sums))
+    minutes = materialize(measured.groupBy("user_id", "minute").agg(F.count("*").alias("in_minute"), *sums))
+    prior = _overall(items)
+
+    with_customer = join_back(measured, _usual_per_customer(minutes, prior), ["user_id", "minute"])
+    deviations = join_back(with_customer, _usual_per_item(items, prior), ["menu_item"]).selectExpr(
         *POSITION,
         "user_id",
         "item",
@@ -76,11 +53,56 @@ def anomaly_scores(orders: DataFrame, menu: DataFrame, suspect_score: float = SU
         "greatest((share_off - share_off_mean) / share_off_spread, 0) as discount",
         "greatest((in_minute - busy_minute) / busy_minute, 0) as burst",
     )
-    score = F.round(F.sqrt(sum(F.pow(signal, 2) for signal in SIGNALS)), 3)
+    score = F.rint(F.sqrt(sum(F.col(signal) * F.col(signal) for signal in SIGNALS)) * 1000) / 1000
     largest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in SIGNALS))
-    return deviations.withColumns(
-        {"score": score, "reason": largest["name"], "is_suspect": score >= suspect_score}
-    ).drop(*SIGNALS)
+    verdict = {"score": score, "reason": largest["name"], "is_suspect": score >= suspect_score}
+    return deviations.withColumns(verdict).drop(*SIGNALS)
+
+
+def _measure(orders: DataFrame, menu: DataFrame) -> DataFrame:
+    """The valid orders with what is measured of them. All items off the menu share the null `menu_item`."""
+    kept_share = F.when(is_finite(NET), F.greatest(F.least(F.col(NET) / F.col("amount"), F.lit(1.0)), F.lit(0.0)))
+    return (
+        once(orders.where(is_valid()), "msg_time", "user_id", "item", "amount", (1 - kept_share).alias("share_off"))
+        .join(menu.select("item", "list_price"), "item", "left")
+        .withColumns(
+            {
+                "menu_item": F.when(F.col("list_price").isNotNull(), F.col("item")),
+                "log_amount": F.ln("amount"),
+                "minute": window_start("msg_time"),
+            }
+        )
+        .drop("msg_time")
+    )
+
+
+def _overall(items: DataFrame) -> dict[str, Column]:
+    """Mean and spread of each measure over all orders."""
+    moments = items.select(*_summed()).select(*(moment for name in _LEAST_SPREAD for moment in _moments(name)))
+    return {name: F.lit(value or 0.0) for name, value in moments.first().asDict().items()}
+
+
+def _usual_per_item(items: DataFrame, prior: dict[str, Column]) -> DataFrame:
+    listed = F.coalesce(F.ln("list_price"), prior["log_amount_mean"])
+    usual = items.select("menu_item", *_moments("log_amount", listed, prior["log_amount_spread"]))
+    return usual.toDF("menu_item", "item_mean", "item_spread")
+
+
+def _usual_per_customer(minutes: DataFrame, prior: dict[str, Column]) -> DataFrame:
+    """Each customer's minutes with their orders `in_minute`, and with what is usual for that customer."""
+    habits = [_moments(name, prior[f"{name}_mean"], prior[f"{name}_spread"]) for name in _LEAST_SPREAD]
+    # The minute that a typical order falls into, which for a busy account is far above its average minute. The
+    # busiest minute is left out, or a burst would make itself look usual.
+    squares = F.sum(F.pow("in_minute", 2)) - F.pow(F.max("in_minute"), 2)
+    busy_minute = (squares + _PRIOR_ORDERS) / (F.sum("in_minute") - F.max("in_minute") + _PRIOR_ORDERS)
+    users = minutes.groupBy("user_id").agg(*_summed(), busy_minute.alias("busy_minute"))
+    users = users.select("user_id", "busy_minute", *chain.from_iterable(habits))
+    return join_back(minutes.select("user_id", "minute", "in_minute"), users, ["user_id"])
+
+
+def _summed() -> list[Column]:
+    """Adds up the results of `_sums`."""
+    return [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for name in _LEAST_SPREAD for part in _PARTS]
 
 
 def _sums(name: str) -> list[Column]:
@@ -93,7 +115,7 @@ def _sums(name: str) -> list[Column]:
 
 def _moments(name: str, prior_mean: Column | None = None, prior_spread: Column | None = None) -> list[Column]:
     """Mean and spread from `_sums`, as if there had also been some orders with the prior's mean and spread."""
-    count, total, squares = (F.zeroifnull(f"{name}_{part}") for part in ("count", "sum", "squares"))
+    count, total, squares = (F.zeroifnull(f"{name}_{part}") for part in _PARTS)
     if prior_mean is not None:
         count += _PRIOR_ORDERS
         total += prior_mean * _PRIOR_ORDERS

@@ -41,7 +41,8 @@ def forecast(hourly: DataFrame, first_hour: int, hours: int) -> DataFrame:
     past = hourly.withColumns(calendar)
     by_hour = f"array({', '.join(f'sum(if(hour_of_day = {hour}, orders, 0))' for hour in range(24))}) as by_hour"
 
-    weekdays = past.groupBy("weekday").agg(F.expr(by_hour), F.expr("count(distinct floor(hour / 24)) as days")).collect()
+    days = F.expr("count(distinct floor(hour / 24)) as days")
+    weekdays = past.groupBy("weekday").agg(F.expr(by_hour), days).collect()
     total = max(sum(sum(row.by_hour) for row in weekdays), 1)
     chain_rhythm = [sum(row.by_hour[hour] for row in weekdays) / total for hour in range(24)]
     usual_day = {row.weekday: sum(row.by_hour) / row.days for row in weekdays}

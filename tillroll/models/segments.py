@@ -44,7 +44,8 @@ def customer_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
 def _with_points(customers: DataFrame) -> DataFrame:
     """Adds `features`: ln(1 + trait), standardized. Moments are cut to nine places so that reruns agree."""
     logs = [F.log1p(trait) for trait in TRAITS]
-    moments = customers.select(*(F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)).first()
+    mean_and_spread = (F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)
+    moments = customers.select(*mean_and_spread).first()
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     return customers.withColumn("features", array_to_vector(F.array(*scaled)))
 

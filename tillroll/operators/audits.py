@@ -5,27 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import avro
 from tillroll.functions.columns import computed_once
-from tillroll.functions.json_values import json_type, read_json_fields
-from tillroll.functions.money import is_finite
-from tillroll.functions.text import or_unknown, utf8_text
+from tillroll.functions.json_values import checked_fields, json_type, parse_fields
+from tillroll.functions.money import is_finite, total_or_zero
+from tillroll.functions.text import key_text, or_unknown, utf8_text
 from tillroll.functions.times import iso_seconds, utc_day, utc_hour
 from tillroll.operators.joins import join_back
 from tillroll.operators.logs import once
+from tillroll.operators.messages import decode_avro
 from tillroll.operators.sequences import Running, running
+from tillroll.operators.spend import paid
 from tillroll.operators.validation import INVALID_AMOUNT, MISSING_ITEM
 from tillroll.schemas import DECLARED_ORDER, NET, ORDER, ORIGINAL_POSITION, POSITION, PROCESSED_ORDER, TIME_ORDER
-from tillroll.session import materialize
+from tillroll.session import materialize, written_out
 
 
 def reprocessed_orders(orders: DataFrame) -> DataFrame:
-    """The messages that repeat all seven order fields of an earlier one at another position."""
-    overstated = F.when(is_finite(NET), F.col(NET))
-    # Sorting on the fingerprint first settles nearly every comparison without looking at the texts.
-    messages = once(orders, "msg_time", *ORDER, overstated.alias("overstated")).withColumn("print", F.xxhash64(*ORDER))
-    numbered = running(
-        messages, ["print", *ORDER], TIME_ORDER, copy_no=Running.count(), first=Running.min(F.struct(*TIME_ORDER))
-    )
+    """The messages that repeat all seven order fields of an earlier one at another position.
+
+    Fingerprints rule out the orders that occur once, so only the few others are sorted and compared in full.
+    """
+    printed = orders.withColumn("fingerprint", F.xxhash64(*ORDER))
+    repeated = written_out(printed.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
+    overstated = F.when(is_finite(NET), F.col(NET)).alias("overstated")
+    suspects = materialize(once(printed.join(repeated, "fingerprint", "left_semi"), "msg_time", *ORDER, overstated))
+    numbered = running(suspects, ORDER, TIME_ORDER, copy_no=Running.count(), first=Running.min(F.struct(*TIME_ORDER)))
     return numbered.where(F.col("copy_no") > 1).select(
         *POSITION,
         "order_id",
@@ -67,10 +72,12 @@ def dead_letter_causes(letters: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Which top-level fields the JSON messages hold, with which types, and when they were first and last seen."""
+    text = F.col("text")
     objects = (
         once(messages, "msg_time", "msg_value")
         .select("msg_time", utf8_text("msg_value").alias("text"))
-        .select("msg_time", computed_once(read_json_fields(F.col("text"))).alias("fields"))
+        .withColumn("parsed", computed_once(parse_fields(text)))
+        .select("msg_time", computed_once(checked_fields(text, F.col("parsed"))).alias("fields"))
         .selectExpr("*", "map_keys(fields) as names")
         .selectExpr("*", "size(array_distinct(names)) < size(names) as repeats")
     )
@@ -95,6 +102,42 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
 
 
+def schema_usage(messages: DataFrame) -> DataFrame:
+    """Per day and id in the frame's header: the `messages`, how many of them decode, and their distinct keys."""
+    framed = decode_avro(messages.where(avro.schema_id("msg_value").isNotNull()))
+    labels = [utc_day("msg_time").alias("sent_day"), avro.schema_id("msg_value").alias("schema_id")]
+    return (
+        once(framed, *labels, "is_decoded", key_text("msg_key").alias("sender"))
+        .groupBy("sent_day", "schema_id")
+        .agg(
+            F.col("schema_id").isin(*avro.WRITER_SCHEMAS).alias("is_known"),
+            F.count("*").alias("messages"),
+            F.count_if("is_decoded").alias("decoded"),
+            F.count_distinct("sender").alias("senders"),
+        )
+    )
+
+
+def key_mismatches(orders: DataFrame) -> DataFrame:
+    """Per day and `problem`, the paid orders whose message is not keyed by their `user_id`."""
+    key = key_text("msg_key")
+    problem = (
+        F.when(F.coalesce(F.length("msg_key"), F.lit(0)) == 0, "no_key")
+        .when(key.isNull(), "not_text")
+        .otherwise("other_user")
+    )
+    miskeyed = paid(orders).where(~key.eqNullSafe(F.col("user_id")))
+    return (
+        once(miskeyed, utc_day("msg_time").alias("order_day"), problem.alias("problem"), "user_id", "cents")
+        .groupBy("order_day", "problem")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_distinct("user_id").alias("users"),
+            total_or_zero("cents").alias("revenue"),
+        )
+    )
+
+
 def processing_latency(orders: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Exact nearest-rank percentiles of the seconds from creation to processing, per hour and source.
 

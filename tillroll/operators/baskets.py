@@ -32,7 +32,8 @@ class NumberedMenu:
             raise ValueError(f"item matrices are for menus of up to {MAX_MENU_ITEMS} items")
         self.size = len(names)
         self._names = F.from_json(F.lit(json.dumps(names)), "array<string>")
-        self._numbers = menu.sparkSession.range(1, numPartitions=1).select(F.posexplode(self._names).alias("item_no", "item"))
+        one_row = menu.sparkSession.range(1, numPartitions=1)
+        self._numbers = one_row.select(F.posexplode(self._names).alias("item_no", "item"))
 
     def number(self, orders: DataFrame) -> DataFrame:
         """The orders of known users for items on the menu, with their `item_no`."""

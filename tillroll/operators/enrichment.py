@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import round_money
 from tillroll.functions.text import or_unknown
 from tillroll.functions.times import clock_text
-from tillroll.operators.sequences import as_of
+from tillroll.operators.logs import once
+from tillroll.operators.sequences import Running, as_of
 from tillroll.schemas import NET, POSITION
 
 PROCESSOR_VERSION = "processor-v1"
@@ -24,8 +25,11 @@ def with_customer(orders: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def with_customer_as_of(requests: DataFrame, profile_log: DataFrame) -> DataFrame:
     """`requests` with the name and tier that the profile log gave their user when they were received."""
-    changes = profile_log.select("user_id", F.col("msg_time").alias("received_at"), *POSITION, "profile")
-    return _named(as_of(requests, changes, ["user_id"], "received_at", "profile", ties=[*POSITION, "request_id"]))
+    # A delete becomes a profile of nulls, which replaces the one before it like any other change.
+    profile = F.struct("profile.name", "profile.tier").alias("profile")
+    changes = once(profile_log, "user_id", F.col("msg_time").alias("received_at"), profile)
+    ties = [*POSITION, "request_id"]
+    return _named(as_of(requests, changes, ["user_id"], "received_at", ties, profile=Running.last("profile")))
 
 
 def with_tier_rate(orders: DataFrame, discounts: DataFrame, name: str = "discount") -> DataFrame:

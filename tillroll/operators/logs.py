@@ -22,9 +22,12 @@ def once(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return log.select(*POSITION, *columns).distinct()
 
 
-def once_whole(log: DataFrame, identity: Sequence[str] = POSITION) -> DataFrame:
-    """Each row without its copies, bit for bit: grouping by a double would turn -0.0 into 0.0."""
-    return log.dropDuplicates(list(identity))
+def once_whole(rows: DataFrame) -> DataFrame:
+    """Rows that have a position or an id, without their copies and unchanged bit for bit.
+
+    `distinct` would turn -0.0 into 0.0, and `dropDuplicates` on the position alone would sort all rows twice.
+    """
+    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind != "double"])
 
 
 def stacked(logs: Sequence[DataFrame], *columns: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import avro
 from tillroll.functions.columns import ColumnOrName, column, computed_once
-from tillroll.functions.json_values import read_json, write_json
+from tillroll.functions.json_values import checked_record, parse_record, write_json
 from tillroll.functions.money import is_finite
 from tillroll.functions.text import key_text, utf8_text
-from tillroll.schemas import DECLARED_ORDER, ENVELOPE, PROCESSED_ORDER, Schema
+from tillroll.schemas import DECLARED_ORDER, ENVELOPE, PROCESSED_ORDER, Schema, ddl
 
 
 def envelopes(messages: DataFrame) -> DataFrame:
@@ -45,24 +45,33 @@ def decode_json(messages: DataFrame, schema: Schema = PROCESSED_ORDER) -> DataFr
     A message is readable if it is one whole UTF-8 JSON object whose number fields are absent, null, or finite
     numbers of their type.
     """
-    record = F.col("_record")
+    text, record = F.col("_text"), F.col("_record")
     numbers = [record[name] for name, kind in schema.items() if kind == "double"]
     is_readable = reduce(and_, (number.isNull() | is_finite(number) for number in numbers), record.isNotNull())
     return (
         messages.withColumn("_text", utf8_text("msg_value"))
-        .select(*messages.columns, computed_once(read_json(F.col("_text"), schema)).alias("_record"))
-        .select(*messages.columns, is_readable.alias("is_readable"), "_record.*")
+        .withColumn("_parsed", computed_once(parse_record(text, schema)))
+        .withColumn("_record", computed_once(checked_record(text, F.col("_parsed"), schema)))
+        .select(*messages.columns, is_readable.alias("is_readable"), *(f"_record.{name}" for name in schema))
     )
 
 
-def json_records(messages: DataFrame, schema: Schema = PROCESSED_ORDER) -> DataFrame:
-    """The readable messages, with the fields of `schema` in place of their value."""
+def declared_orders(messages: DataFrame, *text_fields: str) -> DataFrame:
+    """The readable messages of the processed log, with the ten declared fields in place of their value.
+
+    Naming `text_fields` saves decoding the others. A log that is read by its typed columns needs no decoding at all.
+    """
+    if "msg_value" not in messages.columns:
+        return messages
+    wanted = text_fields or DECLARED_ORDER
+    schema = {name: kind for name, kind in DECLARED_ORDER.items() if kind != "string" or name in wanted}
     return decode_json(messages, schema).where("is_readable").drop("is_readable", "msg_value")
 
 
-def declared_orders(messages: DataFrame) -> DataFrame:
-    """The ten-column stream of processed orders declared over the JSON log, each with its envelope and key."""
-    return json_records(messages, DECLARED_ORDER)
+def written_records(messages: DataFrame, schema: Schema) -> DataFrame:
+    """Messages that `encode_json` made, and that need no checks, with their fields in place of their value."""
+    record = F.from_json(F.col("msg_value").cast("string"), ddl(schema))
+    return messages.select("*", F.inline(F.array(record))).drop("msg_value")
 
 
 def encode_json(records: DataFrame, schema: Schema, key: ColumnOrName) -> DataFrame:

@@ -64,10 +64,11 @@ def rollup(orders: DataFrame, high_value: float = HIGH_VALUE_THRESHOLD) -> DataF
         "high_value_orders": F.sum("high_value_orders"),
     }
     grain = len(levels) - F.bit_count(F.grouping_id())
+    labels = (F.coalesce(F.col(name).cast("string"), F.lit("ALL")).alias(name) for name in levels)
     return (
         per_user.rollup(*levels)
         .agg(grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items()))
-        .select("grain", *(F.coalesce(F.col(name).cast("string"), F.lit("ALL")).alias(name) for name in levels), *measures)
+        .select("grain", *labels, *measures)
     )
 
 

@@ -26,7 +26,10 @@ def inspect(messages: DataFrame) -> DataFrame:
 
 
 def route(messages: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
-    """One JSON message per distinct input message, with its position, time and key, and its `outcome`."""
+    """One JSON message per distinct input message, with its position, time and key, and its `outcome`.
+
+    A processed order also has its 13 fields as columns.
+    """
     orders = enrich(inspect(once(messages, "msg_time", "msg_key", "msg_value")), profiles, discounts)
     passed = F.col("cause").isNull()
     return _with_letter_fields(orders).select(
@@ -34,6 +37,7 @@ def route(messages: DataFrame, profiles: DataFrame, discounts: DataFrame) -> Dat
         "msg_key",
         F.when(passed, write_json(PROCESSED_ORDER)).otherwise(write_json(DEAD_LETTER)).alias("msg_value"),
         F.when(passed, PROCESSED).otherwise(DEAD).alias("outcome"),
+        *(F.when(passed, F.col(name)).alias(name) for name in PROCESSED_ORDER),
     )
 
 

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, column
 
-SLICE_ROWS = 32_768
-MAX_CUTS = 32_768
+# The usual length of a slice. A session can set another.
+SLICE_ROWS_SETTING, SLICE_ROWS = "spark.tillroll.sliceRows", 32_768
 
 # Cutting at every eighth sampled row instead of at each makes the slices about equally long.
 _SAMPLES_PER_SLICE = 8
 
+# The sample is thinned in groups, so that no task sees all of it. Where that allows too few cuts, slices get longer.
+_SAMPLE_GROUPS, _SAMPLES_PER_GROUP = 256, 1000
+MAX_CUTS = _SAMPLE_GROUPS * _SAMPLES_PER_GROUP // _SAMPLES_PER_SLICE
+
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -66,55 +70,65 @@ class Sequences:
     """Rows grouped by `keys` and sorted by `order`, ascending. Null keys form a group like any other.
 
     Building one samples `rows` once. `running` then works for any frame with these columns and a similar spread.
+    Rows that tie in `keys` and `order` cannot be cut apart, so copies have to be removed before `running`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        slice_rows = int(rows.sparkSession.conf.get("tillroll.sliceRows", str(SLICE_ROWS)))
-        cuts = self._sample_cuts(rows, slice_rows)
+        cuts = self._sample_cuts(rows, int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS))))
         found = cuts.toArrow()
         self._most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py() or 0
         self._cuts = rows.sparkSession.createDataFrame(found, cuts.schema) if self._most_cuts else None
 
-    def running(self, rows: DataFrame, **measures: Running) -> DataFrame:
-        """`rows` with one more column for each of `measures`."""
+    def running(self, rows: DataFrame, sources: DataFrame | None = None, **measures: Running) -> DataFrame:
+        """`rows` with one more column for each of `measures`.
+
+        If the measures' values are null in most rows, passing the others as `sources` saves a pass over the rest.
+        """
         if self._cuts is None:
             return rows.withColumns(self._within(self.keys, measures))
-        sliced = self.sliced(rows)
-        within = self._within([*self.keys, "_slice"], measures)
-        carried = self._carried_in(sliced, measures)
+        carried = self._carried_in(rows if sources is None else sources, measures)
         same_slice = (F.col("_slice") == F.col("_carried_slice")) & (F.struct(*self.keys) == F.col("_carried_key"))
         totals = {name: spec.combine(F.col(f"_carried_{name}"), F.col(name)) for name, spec in measures.items()}
         return (
-            sliced.withColumns(within)
+            self.sliced(rows)
+            .withColumns(self._within([*self.keys, "_slice"], measures))
             .join(F.broadcast(carried), same_slice, "left")
             .withColumns(totals)
-            .drop("_slice", *carried.columns)
+            .drop("_slice", "_slices", *carried.columns)
         )
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """`rows` with `_slice`: how many of their key's cuts lie at or before them; null for a key without cuts."""
-        if self._cuts is None:
-            return rows.withColumn("_slice", F.lit(None).cast("int"))
-        rows = rows.join(F.broadcast(self._cuts), F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
-        rows = rows.withColumns({"_place": F.struct(*self.order), "_slice": F.when(F.col("_cuts").isNotNull(), 0)})
-        # A binary search, one step per projection. `get` is null beyond the last cut.
+    def sliced(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """`rows` with their key's number of `_slices` and their own `_slice`. Both are null for a key without cuts."""
+        rows = rows.join(F.broadcast(self._cuts), F.xxhash64(*self.keys) == F.col("_key_hash"), how)
+        is_cut = F.col("_cuts").isNotNull()
+        start = {"_slice": F.when(is_cut, 0), "_slices": F.when(is_cut, F.size("_cuts") + 1)}
+        rows = rows.withColumns(start | {"_place": F.struct(*self.order)})
+        # A binary search, one step per projection. `get` is null beyond the last cut. Never filter on the result:
+        # Spark would push the filter through the steps, doubling its size with each.
         for step in (2**bit for bit in reversed(range(self._most_cuts.bit_length()))):
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"))
+            is_past = f"get(_cuts, _slice + {step - 1}) <= _place"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if({is_past}, {step}, 0)"))
         return rows.drop("_key_hash", "_cuts", "_place")
 
     def _sample_cuts(self, rows: DataFrame, slice_rows: int) -> DataFrame:
-        """The sorted cuts of each long sequence. There are at most MAX_CUTS in all; beyond that, slices grow."""
-        share = min(_SAMPLES_PER_SLICE / slice_rows, 1.0)
-        draw = F.xxhash64(*self.keys, *self.order) / 2.0**64 + 0.5
-        sample = (
-            rows.select(F.xxhash64(*self.keys).alias("_key_hash"), F.struct(*self.order).alias("place"), draw.alias("draw"))
-            .where(F.col("draw") <= share)
-            .orderBy("draw")
-            .limit(MAX_CUTS * _SAMPLES_PER_SLICE)
-        )
+        """The sorted cuts of each long sequence; at most MAX_CUTS in all."""
+        draw = F.col("draw")
+        lowest_first = Window.partitionBy(F.pmod(draw, F.lit(_SAMPLE_GROUPS))).orderBy(draw)
         cuts = F.expr(f"filter(sort_array(collect_set(place)), (place, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)")
-        return sample.groupBy("_key_hash").agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
+        return (
+            rows.select(
+                F.xxhash64(*self.keys).alias("_key_hash"),
+                F.struct(*self.order).alias("place"),
+                F.xxhash64(*self.keys, *self.order).alias("draw"),
+            )
+            .where(draw / 2.0**64 + 0.5 <= _SAMPLES_PER_SLICE / slice_rows)
+            .withColumn("rank", F.row_number().over(lowest_first))
+            .where(F.col("rank") <= _SAMPLES_PER_GROUP)
+            .groupBy("_key_hash")
+            .agg(cuts.alias("_cuts"))
+            .where(F.size("_cuts") > 0)
+        )
 
     def _within(self, group: Sequence[str], measures: dict[str, Running]) -> dict[str, Column]:
         window = Window.partitionBy(*group).orderBy(*self.order)
@@ -123,7 +137,7 @@ class Sequences:
             for name, spec in measures.items()
         }
 
-    def _carried_in(self, sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
+    def _carried_in(self, sources: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """For each slice of a cut sequence, the aggregates of all slices before it: at most 2 * MAX_CUTS rows."""
 
         def of_slice(spec: Running) -> Column:
@@ -131,16 +145,18 @@ class Sequences:
                 return F.max_by(spec.value, F.when(spec.value.isNotNull(), F.struct(*self.order)))
             return spec.fold(spec.value)
 
-        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        so_far = Window.partitionBy(*self.keys).orderBy("_slice")
+        until_next_source = F.sequence(F.col("_slice") + 1, F.coalesce(F.lead("_slice").over(so_far), "_slices"))
         return (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*self.keys, "_slice")
+            self.sliced(sources, "inner")
+            .groupBy(*self.keys, "_slice", "_slices")
             .agg(*(of_slice(spec).alias(name) for name, spec in measures.items()))
             .select(
                 F.struct(*self.keys).alias("_carried_key"),
-                F.col("_slice").alias("_carried_slice"),
-                *(spec.fold(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, spec in measures.items()),
+                until_next_source.alias("_carried_slice"),
+                *(spec.fold(F.col(name)).over(so_far).alias(f"_carried_{name}") for name, spec in measures.items()),
             )
+            .withColumn("_carried_slice", F.explode("_carried_slice"))
         )
 
 
@@ -150,17 +166,15 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
 
 
 def as_of(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str, ties: Sequence[str]
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = (), **measures: Running
 ) -> DataFrame:
-    """Give each row the `value` of its key's last change at or before its `time`; null if there is none.
+    """`rows` with `measures` over the `changes` of their key up to and including their `time`.
 
     Both frames have `keys` and `time`. `ties` are columns of either that order what shares a time. The two are
-    merged into one sequence, so no row is ever paired with more than one change.
+    merged into one sequence, so no row is ever paired with a change.
     """
-    # Wrapped in a struct, a change to null is still a change.
-    wrapped = changes.withColumn("_change", F.struct(value)).drop(value)
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(
-        wrapped.withColumn("_asks", F.lit(False)), allowMissingColumns=True
+        changes.withColumn("_asks", F.lit(False)), allowMissingColumns=True
     )
-    answered = running(merged, keys, [time, "_asks", *ties], _answer=Running.last("_change"))
-    return answered.where("_asks").select(*rows.columns, f"_answer.{value}")
+    answered = Sequences(merged, keys, [time, "_asks", *ties]).running(merged, merged.where("not _asks"), **measures)
+    return answered.where("_asks").select(*rows.columns, *measures)

@@ -1,17 +1,20 @@
 """Tumbling windows over stored orders. Windows are aligned to the epoch, exclude their end, and are given in ms."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import from_cents, to_cents
+from tillroll.functions.money import from_cents, to_cents, total_or_zero
 from tillroll.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, day_of_ms, floor_ms, iso_seconds, window_start
 from tillroll.operators.logs import once
 from tillroll.operators.sequences import Running, running
 from tillroll.operators.spend import payments
-from tillroll.schemas import NET, PARTITION, POSITION
+from tillroll.schemas import NET, PARTITION, POSITION, WINDOW
 
 # How long a category's window still takes late orders.
 GRACE_MS = DAY_MS
+USUAL_GRACES_MS = tuple(minutes * MINUTE_MS for minutes in (0, 1, 5, 15, 60, 6 * 60, 24 * 60, 48 * 60))
 
 
 def window_end(size_ms: int = MINUTE_MS) -> Column:
@@ -49,25 +52,52 @@ def category_windows_by_creation(orders: DataFrame, size_ms: int = MINUTE_MS) ->
     )
 
 
-def with_stream_time(messages: DataFrame) -> DataFrame:
-    """`messages` with `stream_ms`: the newest `msg_time` that their partition had seen when they arrived."""
-    return running(messages, PARTITION, ["msg_offset"], stream_ms=Running.max(F.unix_millis("msg_time")))
+def late_orders(orders: DataFrame, size_ms: int = MINUTE_MS, grace_ms: int = GRACE_MS) -> DataFrame:
+    """The orders that arrived after their partition had seen a time past their window, and by how much."""
+    past_grace = (F.col("late_ms") >= grace_ms).alias("past_grace")
+    return _late(orders, size_ms, "user_id").select(*POSITION, "user_id", *WINDOW, "late_ms", past_grace)
 
 
-def late_orders(orders: DataFrame, size_ms: int = MINUTE_MS, grace_ms: int = GRACE_MS) -> DataFrame:
-    """The orders that arrived after their window had closed, and by how much."""
-    late_ms = F.col("stream_ms") - F.col("window_end")
+def losses_by_grace(orders: DataFrame, graces_ms: Sequence[int] = USUAL_GRACES_MS) -> DataFrame:
+    """For each grace under which minute windows would drop any order: how many, and their revenue."""
+    return (
+        _late(orders, MINUTE_MS, NET)
+        .withColumn("grace_ms", F.explode(F.lit(list(graces_ms)).cast("array<bigint>")))
+        .where(F.col("late_ms") >= F.col("grace_ms"))
+        .groupBy("grace_ms")
+        .agg(F.count("*").alias("dropped_orders"), total_or_zero(to_cents(NET)).alias("dropped_revenue"))
+    )
+
+
+def window_arrivals(messages: DataFrame) -> DataFrame:
+    """Per partition and `window_start`, the offsets at which its first and its last message arrived."""
+    return messages.groupBy(*PARTITION, "window_start").agg(
+        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+    )
+
+
+def overrun_windows(arrivals: DataFrame, size_ms: int = MINUTE_MS, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Of `window_arrivals`, those that got a message after their grace had run out at `closing_offset`.
+
+    A partition has a row per window, however many messages it holds, so no message is sorted for this.
+    """
+    if grace_ms % size_ms:
+        raise ValueError("the grace must be a whole number of windows")
+    newest_first = Window.partitionBy(*PARTITION).orderBy(F.desc("window_start"))
+    past_the_grace = newest_first.rangeBetween(Window.unboundedPreceding, -(size_ms + grace_ms))
+    return (
+        arrivals.withColumn("closing_offset", F.min("first_offset").over(past_the_grace))
+        .where(F.col("closing_offset") < F.col("last_offset"))
+        .select(*PARTITION, "window_start", "closing_offset")
+    )
+
+
+def _late(orders: DataFrame, size_ms: int, *columns: str) -> DataFrame:
+    newest_so_far = Running.max(F.unix_millis("msg_time"))
     return (
-        with_stream_time(once(orders, "msg_time", "user_id"))
+        running(once(orders, "msg_time", *columns), PARTITION, ["msg_offset"], stream_ms=newest_so_far)
         .withColumn("window_start", window_start("msg_time", size_ms))
         .select("*", window_end(size_ms))
-        .where(late_ms >= 0)
-        .select(
-            *POSITION,
-            "user_id",
-            "window_start",
-            "window_end",
-            late_ms.alias("late_ms"),
-            (late_ms >= grace_ms).alias("past_grace"),
-        )
+        .withColumn("late_ms", F.col("stream_ms") - F.col("window_end"))
+        .where(F.col("late_ms") >= 0)
     )

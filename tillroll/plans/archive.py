@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import to_cents, total_or_zero
 from tillroll.jobs import archive
 from tillroll.operators import audits
+from tillroll.operators.messages import declared_orders
 from tillroll.plans import sql_parts as sql
+from tillroll.plans.ingestion import LOG_SCAN_SQL
 from tillroll.schemas import DECLARED_ORDER, NET
 from tillroll.sources.inputs import read_table, stream_table
 from tillroll.sources.workspace import Workspace
@@ -103,6 +105,32 @@ SELECT key AS field_name,
 FROM {sql.JSON_FIELDS} WHERE key IS NOT NULL GROUP BY ALL"""
 
 
+def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which Avro schema ids are sent on each day and by how many users: what retiring an old layout would break."""
+    return audits.schema_usage(read_table(spark, data_dir, "order_log"))
+
+
+SCHEMA_VERSION_USAGE_SQL = f"""
+SELECT msg_time::DATE AS sent_day, schema_id, schema_id IN (1, 7) AS is_known, count(*) AS messages,
+       count(order_id) AS decoded, count(DISTINCT key_text) AS senders
+FROM (SELECT DISTINCT * FROM ({LOG_SCAN_SQL})) LEFT JOIN {sql.AVRO_ORDERS} USING ({sql.POSITION}, msg_time)
+WHERE schema_id IS NOT NULL GROUP BY ALL"""
+
+
+def key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue that a consumer would credit to the wrong user if it kept its state by message key."""
+    return audits.key_mismatches(declared_orders(read_table(spark, data_dir, "processed_log"), "user_id"))
+
+
+KEY_MISMATCHES_SQL = f"""
+SELECT msg_time::DATE AS order_day,
+       CASE WHEN coalesce(octet_length(msg_key), 0) = 0 THEN 'no_key'
+            WHEN try(decode(msg_key)) IS NULL THEN 'not_text' ELSE 'other_user' END AS problem,
+       count(*) AS orders, count(DISTINCT user_id) AS users, sum(net)::DOUBLE AS revenue
+FROM {sql.paid(sql.LIVE_ORDERS)} JOIN {sql.PROCESSED_LOG} USING ({sql.POSITION}, msg_time)
+WHERE nullif(try(decode(msg_key)), '') IS DISTINCT FROM user_id GROUP BY ALL"""
+
+
 def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time from an order's creation to its processing, per hour and source."""
     return audits.processing_latency(read_table(spark, data_dir, "order_history"))

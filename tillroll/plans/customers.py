@@ -115,7 +115,8 @@ FROM {sql.HISTORY} ANTI JOIN user_profiles USING (user_id) WHERE user_id IS NOT
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households of accounts that ever shared an email address, with their joint spend."""
-    return households(*(read_table(spark, data_dir, name) for name in ("user_profiles", "profile_log", "order_history")))
+    tables = ("user_profiles", "profile_log", "order_history")
+    return households(*(read_table(spark, data_dir, name) for name in tables))
 
 
 LINKED_ACCOUNTS_SQL = f"""

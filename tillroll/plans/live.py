@@ -58,6 +58,19 @@ SELECT 'VIP_THRESHOLD' AS alert_type, user_id, customer_name AS name, total::DOU
 FROM {sql.crossings(sql.LIVE_ORDERS)}"""
 
 
+def stream_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the VIP stream remembers of each user: their spend so far, and whether they have had their alert."""
+    space = Workspace.scratch(spark)
+    drain(vip.start_vip_alerts(stream_table(spark, data_dir, "processed_log"), space))
+    spend = from_cents("spent_cents").alias("lifetime_spend")
+    return vip.spend_totals(space).read().select("user_id", spend, "alerted")
+
+
+STREAM_RUNNING_SPEND_SQL = f"""
+SELECT user_id, sum(net)::DOUBLE AS lifetime_spend, sum(net) > 50 AS alerted
+FROM {sql.paid(sql.LIVE_ORDERS)} GROUP BY user_id"""
+
+
 def vip_alerts_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the VIP alerts from the archive's totals: old spend counts, and old VIPs are not announced again."""
     space = Workspace.scratch(spark)

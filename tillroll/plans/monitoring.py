@@ -70,7 +70,8 @@ SELECT p.group_id, p.topic, polled_at, count(*) AS partition_count,
        sum(high_offset - greatest(committed, 0))::BIGINT AS total_lag, {sql.status("total_lag")} AS status,
        sum(CASE WHEN committed >= 0 THEN greatest(low_offset - committed, 0) ELSE 0 END)::BIGINT AS expired_unread
 FROM (FROM consumer_groups JOIN {sql.POLLS} USING (topic)) p
-ASOF LEFT JOIN (SELECT * EXCLUDE (committed_offset), max(committed_offset) AS committed FROM {sql.COMMITS} GROUP BY ALL) c
+ASOF LEFT JOIN (SELECT * EXCLUDE (committed_offset), max(committed_offset) AS committed
+                FROM {sql.COMMITS} GROUP BY ALL) c
   ON p.group_id = c.group_id AND p.topic = c.topic AND p.partition_id = c.partition_id AND polled_at >= committed_at
 GROUP BY p.group_id, p.topic, polled_at"""
 
@@ -82,7 +83,8 @@ def lag_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAG_INCIDENTS_SQL = f"""
 WITH polls AS (
-    SELECT *, count(*) FILTER (total_lag < 100) OVER timeline AS healthy_before, lead(polled_at) OVER timeline AS next_at
+    SELECT *, count(*) FILTER (total_lag < 100) OVER timeline AS healthy_before,
+           lead(polled_at) OVER timeline AS next_at
     FROM ({LAG_HISTORY_SQL}) WINDOW timeline AS (PARTITION BY group_id, topic ORDER BY polled_at))
 SELECT group_id, topic, min(polled_at) AS started_at, last(next_at ORDER BY polled_at) AS recovered_at,
        count(*) AS polls, max(total_lag) AS peak_lag, first(polled_at ORDER BY total_lag DESC, polled_at) AS peak_at,
@@ -90,6 +92,33 @@ SELECT group_id, topic, min(polled_at) AS started_at, last(next_at ORDER BY poll
 FROM polls WHERE total_lag >= 100 GROUP BY group_id, topic, healthy_before"""
 
 
+def lag_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each watched group gained on its log in the last hour, and how long it would need to catch up."""
+    return lag.lag_outlook(*_read(spark, data_dir, "consumer_groups", "partition_bounds", "offset_commits"))
+
+
+LAG_OUTLOOK_SQL = f"""
+WITH moments AS (
+    SELECT unnest([date_trunc('millisecond', max(polled_at)) - INTERVAL 1 HOUR, 'infinity'::TIMESTAMP]) AS moment
+    FROM {sql.POLLS}),
+ends AS (
+    SELECT moment, topic, partition_id, max_by(high_offset, polled_at) AS high
+    FROM moments JOIN {sql.POLLS} ON polled_at <= moment GROUP BY ALL),
+reads AS (
+    SELECT moment, group_id, topic, partition_id, max_by(committed_offset, (committed_at, committed_offset)) AS read
+    FROM moments JOIN {sql.COMMITS} ON committed_at <= moment GROUP BY ALL),
+lags AS (
+    SELECT group_id, topic, (sum(high - greatest(read, 0)) FILTER (isinf(moment)))::BIGINT AS total_lag,
+           (sum(high - greatest(read, 0)) FILTER (isfinite(moment)))::BIGINT AS lag_before
+    FROM consumer_groups JOIN ends USING (topic) LEFT JOIN reads USING (moment, group_id, topic, partition_id)
+    GROUP BY ALL)
+SELECT *, {sql.status("total_lag")} AS status,
+       CASE WHEN total_lag <= 0 THEN 0
+            WHEN lag_before > total_lag THEN ceil(total_lag / (lag_before - total_lag) * 3600000)::BIGINT
+       END AS catch_up_ms
+FROM lags WHERE total_lag IS NOT NULL"""
+
+
 def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long messages waited for each watched group, by the hour in which they were sent."""
     groups, commits, *logs = _read(spark, data_dir, "consumer_groups", "offset_commits", "order_log", "processed_log")
@@ -184,7 +213,8 @@ FROM (SELECT topic, partition_id, coalesce(max(kept) + 1 - min(kept), 0) AS dept
 
 def enforce_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dead-letter log without the letters that are over seven days older than its newest."""
-    return housekeeping.enforce_retention(read_table(spark, data_dir, "dead_letter_log"), Workspace.scratch(spark)).read()
+    letters = read_table(spark, data_dir, "dead_letter_log")
+    return housekeeping.enforce_retention(letters, Workspace.scratch(spark)).read()
 
 
 ENFORCE_RETENTION_SQL = f"SELECT * FROM {sql.LETTERS} QUALIFY {_IS_RETAINED}"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import hex_text
 from tillroll.jobs import replay
-from tillroll.operators.messages import json_records
+from tillroll.operators.messages import written_records
 from tillroll.plans import sql_parts as sql
 from tillroll.schemas import DEAD_LETTER, ENVELOPE, NET, ORIGINAL_POSITION, POSITION, PROCESSED_ORDER
 from tillroll.sources.inputs import read_table, stream_table
@@ -22,7 +22,7 @@ def process_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the processor on the order log, and return the processed orders that it wrote."""
     space = Workspace.scratch(spark)
     processor.run_processor(stream_table(spark, data_dir, "order_log"), *_price_tables(spark, data_dir), space)
-    return json_records(processor.processed_log(space).read()).select(*POSITION, *PROCESSED_ORDER)
+    return processor.processed_log(space).read().select(*POSITION, *PROCESSED_ORDER)
 
 
 # Without `processed_at`, which is the clock.
@@ -79,9 +79,10 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace.scratch(spark)
     letters, log = read_table(spark, data_dir, "dead_letter_log"), read_table(spark, data_dir, "order_log")
     replay.replay_dead_letters(letters, log, *_price_tables(spark, data_dir), space)
-    recovered = json_records(replay.recovered_log(space).read()).withColumn("outcome", F.lit("recovered"))
     return (
-        recovered.unionByName(replay.unrecovered_table(space).read(), allowMissingColumns=True)
+        written_records(replay.recovered_log(space).read(), PROCESSED_ORDER)
+        .withColumn("outcome", F.lit("recovered"))
+        .unionByName(replay.unrecovered_table(space).read(), allowMissingColumns=True)
         .withColumnsRenamed(dict(zip(POSITION, ORIGINAL_POSITION)))
         .select(*ORIGINAL_POSITION, "letters", "outcome", "order_id", "user_id", "customer_tier", NET)
     )

@@ -62,7 +62,8 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _PROFILE_STATES = f"""(
     FROM {sql.PROFILE_LOG}
-    QUALIFY row_number() OVER (PARTITION BY user_id, msg_time ORDER BY topic DESC, partition_id DESC, msg_offset DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, msg_time ORDER BY topic DESC, partition_id DESC, msg_offset DESC) = 1)"""
 
 PROFILE_HISTORY_SQL = f"""
 WITH changes AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.backfill import store_user_sketches
+from tillroll.jobs.backfill import backfill_high_value_orders, store_user_sketches
 from tillroll.operators import baskets, revenue, sketches
 from tillroll.plans import sql_parts as sql
 from tillroll.sources.inputs import read_table
@@ -39,6 +39,16 @@ FROM (SELECT strftime(msg_time, '%Y-%m-%d') AS day, coalesce(category, 'UNKNOWN'
 GROUP BY ROLLUP (day, kind, tier) HAVING count(*) > 0"""
 
 
+def high_value_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived orders with a net above 5: what the high-value feed would hold had it always been running."""
+    return backfill_high_value_orders(read_table(spark, data_dir, "order_history"), Workspace.scratch(spark)).read()
+
+
+HIGH_VALUE_ORDERS_BACKFILL_SQL = f"""
+SELECT {sql.POSITION}, msg_time, {sql.DECLARED_FIELDS} FROM {sql.HISTORY}
+WHERE net IS NOT NULL AND amount_after_discount > 5"""
+
+
 def discount_cost_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each tier's discount costs per week, and how often the wrong rate was applied."""
     orders, discounts = read_table(spark, data_dir, "order_history"), read_table(spark, data_dir, "tier_discounts")
@@ -49,7 +59,8 @@ DISCOUNT_COST_BY_TIER_SQL = f"""
 SELECT date_trunc('week', msg_time)::DATE AS week_start, coalesce(customer_tier, 'UNKNOWN') AS customer_tier,
        coalesce(d.discount, 0) AS tier_rate, count(*) AS orders, fsum(amount) AS gross,
        fsum(amount_after_discount) AS revenue,
-       coalesce(fsum(amount - amount_after_discount) FILTER (isfinite(h.discount) AND h.discount > 0), 0) AS discount_cost,
+       coalesce(fsum(amount - amount_after_discount) FILTER (isfinite(h.discount) AND h.discount > 0), 0)
+           AS discount_cost,
        count(*) FILTER (h.discount IS DISTINCT FROM coalesce(d.discount, 0)) AS off_rate_orders
 FROM {sql.HISTORY} h LEFT JOIN tier_discounts d ON tier = coalesce(customer_tier, 'UNKNOWN')
 WHERE isfinite(amount) AND amount > 0 AND net IS NOT NULL GROUP BY ALL"""
@@ -57,7 +68,8 @@ WHERE isfinite(amount) AND amount > 0 AND net IS NOT NULL GROUP BY ALL"""
 
 def menu_item_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu ranked by revenue within each category, unsold items included."""
-    return revenue.menu_ranking(read_table(spark, data_dir, "order_history"), read_table(spark, data_dir, "menu_prices"))
+    orders, menu = read_table(spark, data_dir, "order_history"), read_table(spark, data_dir, "menu_prices")
+    return revenue.menu_ranking(orders, menu)
 
 
 MENU_ITEM_RANKING_SQL = f"""

@@ -139,7 +139,8 @@ def _take_number(rows: str) -> str:
 
 def _take_string(rows: str, name: str) -> str:
     return f"""(
-    SELECT * REPLACE (substr(rest, 2 * number::INT + 1) AS rest), try(decode(unhex(left(rest, 2 * number::INT)))) AS {name}
+    SELECT * REPLACE (substr(rest, 2 * number::INT + 1) AS rest),
+           try(decode(unhex(left(rest, 2 * number::INT)))) AS {name}
     FROM (FROM {_take_number(rows)} WHERE 2 * number BETWEEN 0 AND len(rest) OFFSET 0)
     WHERE {name} IS NOT NULL OFFSET 0)"""
 
@@ -167,7 +168,8 @@ def _avro_orders() -> str:
     rows = _take_string(_take_string(rows, "category"), "created_at")
     # Where there is no source, an empty string is read in its place and then turned into null.
     rows = _take_number(f"(SELECT * REPLACE (if(header = '0000000007', '00', rest) AS rest) FROM {rows})")
-    rows = f"(SELECT * REPLACE (if(number = 0, '00', rest) AS rest), number AS branch FROM {rows} WHERE number IN (0, 1))"
+    rows = f"""(
+    SELECT * REPLACE (if(number = 0, '00', rest) AS rest), number AS branch FROM {rows} WHERE number IN (0, 1))"""
     return f"""(
     SELECT {POSITION}, msg_time, {ORDER_FIELDS}
     FROM (SELECT * REPLACE (CASE WHEN branch = 1 THEN source END AS source) FROM {_take_string(rows, "source")}))"""

@@ -36,7 +36,8 @@ def window_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_RETENTION_SQL = f"""
-SELECT * EXCLUDE (present) FROM {sql.user_windows(sql.HISTORY)} WHERE window_end BETWEEN present - 86400000 AND present"""
+SELECT * EXCLUDE (present) FROM {sql.user_windows(sql.HISTORY)}
+WHERE window_end BETWEEN present - 86400000 AND present"""
 
 
 def category_revenue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,17 @@ SELECT {sql.POSITION}, user_id, {sql.minute()} AS window_start, window_start + 6
 FROM {sql.HISTORY} QUALIFY late_ms >= 0"""
 
 
+def grace_period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the minute windows would have lost with each of the usual grace periods, to choose one by."""
+    return windows.losses_by_grace(read_table(spark, data_dir, "order_history"))
+
+
+GRACE_PERIOD_LOSSES_SQL = f"""
+SELECT grace_ms, count(*) AS dropped_orders, coalesce(sum(net), 0)::DOUBLE AS dropped_revenue
+FROM (SELECT *, unnest({list(windows.USUAL_GRACES_MS)})::BIGINT AS grace_ms FROM ({LATE_ORDERS_SQL}))
+JOIN {sql.HISTORY} USING ({sql.POSITION}) WHERE late_ms >= grace_ms GROUP BY ALL"""
+
+
 def stream_category_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into revenue per category and minute; orders over 24 hours late are set aside."""
     space = Workspace.scratch(spark)

@@ -207,11 +207,20 @@ class DailyTable(Table):
         for day in days:
             self.files.make_folder(f"{self.path}/day={day}/{SNAPSHOT}={number}")
 
+    def rewrite_days(self, days: Iterable[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of `days` with what `change` makes of them. They stay in their day and are not shuffled."""
+        days, number = list(days), self.next_number()
+        self._write_days(change(self.read_days(days)), SNAPSHOT, number)
+        self.empty_days(days, number)
+
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        laid_out = _conform(rows, self.schema).withColumns({"day": F.col(self.day_column), kind: F.lit(number)})
+        # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
+        self._write_days(_conform(rows, self.schema).hint("rebalance", self.day_column), kind, number)
+
+    def _write_days(self, rows: DataFrame, kind: str, number: int) -> None:
+        labelled = _conform(rows, self.schema).withColumns({"day": F.col(self.day_column), kind: F.lit(number)})
         with self.files.staging(self.path) as staged:
-            # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
-            laid_out.hint("rebalance", "day").write.partitionBy("day", kind).parquet(staged)
+            labelled.write.partitionBy("day", kind).parquet(staged)
             if not self.files.exists(self.path):
                 self.files.publish(staged, self.path)
                 return

@@ -1,11 +1,10 @@
 """Where a set of jobs keeps its outputs and its progress."""
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tillroll.session import shared_folder
+from tillroll.session import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -24,7 +23,7 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession, interval: str | None = None) -> "Workspace":
         """A new workspace in the cluster's shared folder, for a run that starts from nothing."""
-        root = f"{shared_folder(spark)}/tillroll-{uuid.uuid4().hex}"
+        root = scratch_folder(spark)
         return cls(spark, f"{root}/output", f"{root}/checkpoint", interval)
 
     def output_path(self, name: str) -> str:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import to_cents, total_or_zero
-from tillroll.operators.messages import json_records
-from tillroll.schemas import MESSAGE, NET
+from tillroll.schemas import DECLARED_ORDER, ENVELOPE, NET
 from tillroll.sources.inputs import stream_location
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import declared, processor, vip, windows
@@ -45,13 +44,14 @@ def run_end_to_end(messages: DataFrame, profiles: DataFrame, discounts: DataFram
             # Jobs that stop at the end of their input must not start before it is complete.
             drain(processing)
         log.files.make_folder(log.path)
-        drain(processing, *start_analytics(stream_location(space.spark, log.path, MESSAGE), space))
+        processed = stream_location(space.spark, log.path, ENVELOPE | {"msg_key": "binary"} | DECLARED_ORDER)
+        drain(processing, *start_analytics(processed, space))
 
 
 def output_totals(space: Workspace) -> DataFrame:
     """For each of the eight outputs, its `records` and the `total` of its main figure. Dead letters have none."""
     figures = {
-        "processed-orders": (json_records(processor.processed_log(space).read(), {NET: "double"}), NET),
+        "processed-orders": (processor.processed_log(space).read(), NET),
         "orders-dlq": (processor.dead_letter_log(space).read(), "null"),
         "order-alerts": (vip.read_alerts(space), "lifetime"),
         "order-counts": (windows.read_user_windows(space, windows.ORDER_COUNTS), "order_count"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.times import utc_day
 from tillroll.jobs.archive import archive_table
 from tillroll.jobs.ingest import unreadable_log
-from tillroll.functions.times import utc_day
 from tillroll.operators.logs import once
 from tillroll.operators.messages import decode_json
 from tillroll.schemas import PAYLOAD, POSITION
@@ -30,6 +30,7 @@ def start_archiver(messages: DataFrame, space: Workspace) -> StreamingQuery:
         readable = F.col("is_readable")
         with cached(decode_json(missing).withColumn("msg_value", F.when(~readable, F.col("msg_value")))) as decoded:
             quarantine.append_missing(decoded.where(~readable), POSITION)
-            archive.append(decoded.where(readable).withColumns({"archive_day": utc_day("msg_time"), "from_log": readable}))
+            filing = {"archive_day": utc_day("msg_time"), "from_log": F.lit(True)}
+            archive.append(decoded.where(readable).withColumns(filing))
 
     return start_batches(messages, space, "archiver", insert)

@@ -58,7 +58,8 @@ class SeenPositions:
 
     def _stored(self, words: DataFrame, number: int) -> DataFrame:
         low, high = words.select(F.min("word"), F.max("word")).first()
-        return self._table.read(before=number).where(F.col("word").between(low, high)).join(words, _WORD_KEY, "left_semi")
+        nearby = self._table.read(before=number).where(F.col("word").between(low, high))
+        return nearby.join(words, _WORD_KEY, "left_semi")
 
 
 def start_once_per_message(

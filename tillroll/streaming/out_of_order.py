@@ -1,7 +1,7 @@
 """Windows for streams that arrive in offset order but not in time order.
 
-Whether a watermark drops a late row depends on where micro-batches happen to end. These jobs judge each order by the
-orders before it in its own partition, so any split into batches gives the same result, and they keep what they drop.
+Whether a watermark drops a late row depends on where micro-batches happen to end. Here it depends only on the orders
+before it in its own partition, so any split into batches gives the same result. The jobs keep what they drop.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +13,7 @@ from tillroll.functions.times import MINUTE_MS, window_start
 from tillroll.operators.logs import once
 from tillroll.operators.sequences import Running, Sequences
 from tillroll.operators.spend import paid, payments
-from tillroll.operators.windows import GRACE_MS, window_end, with_stream_time
+from tillroll.operators.windows import GRACE_MS, overrun_windows, window_arrivals, window_end
 from tillroll.schemas import ENVELOPE, NET, PARTITION, WINDOW
 from tillroll.session import cached
 from tillroll.sources.tables import KeyedTable, Table, write_split
@@ -21,6 +21,7 @@ from tillroll.sources.workspace import Workspace
 from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
 
 _PARTITION = {name: ENVELOPE[name] for name in PARTITION}
+_BEFORE_ANY_OFFSET = -(2**63)
 _SENDER = [*PARTITION, "user_id"]
 _USER_WINDOW = _PARTITION | {"user_id": "string"} | WINDOW | {"order_count": "bigint", "cents": "double"}
 
@@ -31,12 +32,13 @@ def graced_revenue_table(space: Workspace) -> KeyedTable:
 
 
 def read_graced_revenue(space: Workspace) -> DataFrame:
-    return graced_revenue_table(space).read().select("category", "orders", from_cents("cents").alias("revenue"), *WINDOW)
+    revenue = from_cents("cents").alias("revenue")
+    return graced_revenue_table(space).read().select("category", "orders", revenue, *WINDOW)
 
 
 def past_grace_log(space: Workspace) -> Table:
     """The orders that came too late for their category's window."""
-    schema = ENVELOPE | {"category": "string", NET: "double", "late_ms": "bigint"}
+    schema = ENVELOPE | {"category": "string", NET: "double"}
     return Table(space.spark, space.output_path("orders-past-grace"), schema)
 
 
@@ -46,25 +48,29 @@ def start_graced_revenue(
     """Keep revenue per category and window. An order counts until its partition is `grace_ms` past its window."""
     job = "category-revenue-graced"
     table, too_late = graced_revenue_table(space), past_grace_log(space)
-    clocks = KeyedTable(space.spark, space.checkpoint_path(job, "clocks"), _PARTITION | {"clock_ms": "bigint"}, PARTITION)
+    newest = _PARTITION | {"window_start": "bigint"}
+    newest_windows = KeyedTable(space.spark, space.checkpoint_path(job, "newest-windows"), newest, PARTITION)
 
     def handle(batch: MicroBatch) -> None:
-        arrived = once(batch.unseen.where(F.col("category").isNotNull()), "msg_time", "category", NET)
-        timed = (
-            with_stream_time(arrived)
-            .join(clocks.read(before=batch.number), list(PARTITION), "left")
-            .withColumn("window_start", window_start("msg_time", size_ms))
-            .select("*", window_end(size_ms))
-            .withColumn("late_ms", F.greatest("stream_ms", "clock_ms") - F.col("window_end"))
-        )
-        with cached(timed):
-            in_time = F.col("late_ms") < grace_ms
-            too_late.append(timed.where(~in_time), batch.number)
-            measures = [F.count("*").alias("orders"), F.sum(to_cents(NET)).alias("cents")]
-            added = timed.where(in_time).groupBy(*table.keys).agg(*measures)
+        arrived = batch.unseen.where(F.col("category").isNotNull())
+        arrived = arrived.withColumn("window_start", window_start("msg_time", size_ms))
+        earlier = newest_windows.read(before=batch.number).withColumn("first_offset", F.lit(_BEFORE_ANY_OFFSET))
+        with (
+            cached(window_arrivals(arrived)) as arrivals,
+            cached(overrun_windows(arrivals.unionByName(earlier, True), size_ms, grace_ms)) as overrun,
+        ):
+            # Counting fills the cache, so the join is planned with the real size: few windows are overrun.
+            overrun.count()
+            marked = arrived.join(overrun, [*PARTITION, "window_start"], "left")
+            is_late = F.col("msg_offset") > F.col("closing_offset")
+            too_late.append(once(marked.where(is_late), "msg_time", "category", NET), batch.number)
+            accepted = once(marked.where(~is_late.eqNullSafe(True)), "category", "window_start", NET)
+            added = accepted.groupBy("category", "window_start", window_end(size_ms)).agg(
+                F.count("*").alias("orders"), F.sum(to_cents(NET)).alias("cents")
+            )
             table.accumulate(added, batch.number, {"orders": F.sum, "cents": F.sum})
-            newest = timed.groupBy(*PARTITION).agg(F.max("stream_ms").alias("clock_ms"))
-            clocks.accumulate(newest, batch.number, {"clock_ms": F.max})
+            reached = arrivals.groupBy(*PARTITION).agg(F.max("window_start").alias("window_start"))
+            newest_windows.accumulate(reached, batch.number, {"window_start": F.max})
 
     return start_once_per_message(orders.select(*ENVELOPE, "category", NET), space, job, handle, [table, too_late])
 
@@ -98,11 +104,11 @@ def start_strict_windows(orders: DataFrame, space: Workspace, size_ms: int = MIN
         )
         # An open window has no offset, so it comes first in its sequence, like one large earlier order.
         carried = still_open.read(before=batch.number).join(arrived.select(*_SENDER).distinct(), _SENDER, "left_semi")
-        judged = Sequences(paid(batch.unseen), _SENDER, ["msg_offset"]).running(
+        marked = Sequences(paid(batch.unseen), _SENDER, ["msg_offset"]).running(
             arrived.unionByName(carried, allowMissingColumns=True), newest=Running.max("window_start")
         )
         start = F.col("window_start")
-        windows = judged.groupBy(*_SENDER, start, (start < F.col("newest")).alias("is_late")).agg(
+        windows = marked.groupBy(*_SENDER, start, (start < F.col("newest")).alias("is_late")).agg(
             F.sum("order_count").alias("order_count"), F.sum("cents").alias("cents")
         )
         # This window holds at most two rows for each minute that the batch spans, however many orders there are.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import routing
-from tillroll.operators.messages import json_records
-from tillroll.schemas import DEAD_LETTER, MESSAGE, NET, POSITION
+from tillroll.operators.messages import written_records
+from tillroll.schemas import DEAD_LETTER, MESSAGE, NET, POSITION, PROCESSED_ORDER
 from tillroll.sources.tables import KeyedTable, Table, write_split
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
@@ -26,8 +26,11 @@ class ProcessorCounts(NamedTuple):
 
 
 def processed_log(space: Workspace) -> Table:
-    """13-field JSON messages, each with the position, time and key of the order message it came from."""
-    return Table(space.spark, space.output_path("processed-orders"), MESSAGE)
+    """13-field JSON messages, each with the position, time and key of the order message it came from.
+
+    The fields are stored as typed columns too, so that the jobs behind the processor need not each parse them again.
+    """
+    return Table(space.spark, space.output_path("processed-orders"), MESSAGE | PROCESSED_ORDER)
 
 
 def dead_letter_log(space: Workspace) -> Table:
@@ -36,7 +39,7 @@ def dead_letter_log(space: Workspace) -> Table:
 
 
 def read_dead_letters(space: Workspace) -> DataFrame:
-    return json_records(dead_letter_log(space).read(), DEAD_LETTER)
+    return written_records(dead_letter_log(space).read(), DEAD_LETTER)
 
 
 def start_processor(messages: DataFrame, profiles: DataFrame, discounts: DataFrame, space: Workspace) -> StreamingQuery:
@@ -59,7 +62,7 @@ def run_processor(messages: DataFrame, profiles: DataFrame, discounts: DataFrame
 
 def outcomes_by_position(space: Workspace) -> DataFrame:
     """Proof of exactly-once: each position in either log with its `outcome`, its number of `copies` and its net."""
-    processed = json_records(processed_log(space).read(), {NET: "double"})
+    processed = processed_log(space).read()
     letters = dead_letter_log(space).read().withColumn(NET, F.lit(None))
     return (
         processed.select(*POSITION, NET, F.lit(True).alias("passed"))

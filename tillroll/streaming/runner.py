@@ -18,6 +18,14 @@ _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
+# A backlog comes as one large batch, whose state must be able to spill to disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # For jobs that emit when the watermark passes: it takes one more, empty batch after the last input.
 EMIT_ON_WATERMARK = {_EMPTY_BATCHES: "true"}
 
@@ -110,6 +118,8 @@ def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         # Every state partition costs files in each batch, and one machine gains nothing from more than its cores.
         partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(partitions)
+    else:
+        settings |= {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
     if Files(spark, checkpoint).is_local:
         # On a local disk the default manager starts a shell process for each rename.
         settings[_FILE_MANAGER] = spark.conf.get(_FILE_MANAGER, _PLAIN_RENAMES)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.money import from_cents
 from tillroll.functions.times import clock_text
 from tillroll.operators.logs import beyond, offset_bounds
-from tillroll.operators.messages import declared_orders, encode_json, json_records
+from tillroll.operators.messages import declared_orders, encode_json, written_records
 from tillroll.operators.spend import VIP_THRESHOLD, payments, spend_by_user, threshold_crossings
 from tillroll.schemas import BOUNDS, MESSAGE, Schema
 from tillroll.session import cached
@@ -35,7 +35,7 @@ def alert_log(space: Workspace) -> Table:
 
 
 def read_alerts(space: Workspace) -> DataFrame:
-    return json_records(alert_log(space).read(), ALERT)
+    return written_records(alert_log(space).read(), ALERT)
 
 
 def spend_totals(space: Workspace) -> KeyedTable:
@@ -65,13 +65,14 @@ def start_vip_alerts(messages: DataFrame, space: Workspace, threshold: float = V
     def handle(batch: MicroBatch) -> None:
         live = batch.unseen if covered.is_new() else beyond(batch.unseen, covered.read())
         orders = (
-            payments(declared_orders(live), "customer_name")
+            payments(declared_orders(live, "user_id", "customer_name"), "customer_name")
             .join(totals.read(before=batch.number), "user_id", "left")
             .fillna({"spent_cents": 0.0, "alerted": False})
         )
         with cached(orders):
             crossings = threshold_crossings(orders.where(~F.col("alerted")), threshold, F.col("spent_cents"))
-            alerts.append(encode_json(crossings.withColumn("detected_at", clock_text()), ALERT, "user_id"), batch.number)
+            stamped = crossings.withColumn("detected_at", clock_text())
+            alerts.append(encode_json(stamped, ALERT, "user_id"), batch.number)
             spent = F.max("spent_cents") + F.sum("cents")
             alerted = F.max("alerted") | (from_cents(spent) > threshold)
             changed = orders.groupBy("user_id").agg(spent.alias("spent_cents"), alerted.alias("alerted"))

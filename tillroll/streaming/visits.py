@@ -36,7 +36,7 @@ def start_visits(
     # single microsecond: a tie is not late, and a pause of exactly `max_pause_ms` does not end a visit.
     tick = F.timestamp_millis(F.least(F.unix_micros("msg_time"), F.lit(_LAST_MICROSECOND)))
     visits = (
-        paid(declared_orders(messages))
+        paid(declared_orders(messages, "user_id"))
         .select(*ENVELOPE, "user_id", "cents", tick.alias("tick"))
         .withWatermark("tick", f"{grace_ms} seconds 1 millisecond")
         .dropDuplicates([*POSITION, "tick"])

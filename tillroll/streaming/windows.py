@@ -15,7 +15,7 @@ from tillroll.functions.json_values import write_json
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import or_unknown
 from tillroll.functions.times import HOUR_MS, MINUTE_MS, window_start
-from tillroll.operators.messages import declared_orders, json_records
+from tillroll.operators.messages import declared_orders, written_records
 from tillroll.operators.spend import paid
 from tillroll.operators.validation import is_valid
 from tillroll.operators.windows import GRACE_MS
@@ -76,7 +76,7 @@ def user_window_log(space: Workspace, name: str) -> Table:
 
 def read_user_windows(space: Workspace, name: str) -> DataFrame:
     fields = USER_WINDOW_MESSAGES[name]
-    return json_records(user_window_log(space, name).read(), fields).select(*fields)
+    return written_records(user_window_log(space, name).read(), fields).select(*fields)
 
 
 def start_user_windows(
@@ -87,7 +87,7 @@ def start_user_windows(
     grace_ms: int = 0,
 ) -> StreamingQuery:
     """Emit each user's paid orders and revenue per window once, when it closes. The `outputs` share one state."""
-    orders = paid(declared_orders(messages)).select(*ENVELOPE, "user_id", "cents")
+    orders = paid(declared_orders(messages, "user_id")).select(*ENVELOPE, "user_id", "cents")
     measures = [F.count("*").alias("order_count"), from_cents(F.sum("cents")).alias("total_revenue")]
     values = F.create_map(*(part for name in outputs for part in (F.lit(name), write_json(USER_WINDOW_MESSAGES[name]))))
     closed = aggregate_windows(orders, "user_id", measures, size_ms, grace_ms=grace_ms).select(
@@ -119,7 +119,7 @@ def start_category_revenue(
 
     With a `step_ms` below `size_ms`, windows overlap.
     """
-    orders = declared_orders(messages).where(F.col("category").isNotNull())
+    orders = declared_orders(messages, "category").where(F.col("category").isNotNull())
     orders = orders.select(*ENVELOPE, "category", to_cents(NET).alias("cents"))
     measures = [F.count("*").alias("orders"), from_cents(F.sum("cents")).alias("revenue")]
     changes = aggregate_windows(orders, "category", measures, size_ms, step_ms, grace_ms)
