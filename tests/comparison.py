@@ -1,7 +1,5 @@
 """Comparing a Spark result with plain SQL on the same tables."""
 
-from pathlib import Path
-
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -10,12 +8,11 @@ from pyspark.sql import DataFrame
 from tillroll.schemas import INPUT_TABLES
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, **elsewhere: str) -> pa.Table:
+    """Run `statement` on the tables in `data_dir`, except for those whose files are `elsewhere`."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+            connection.read_parquet(elsewhere.get(name, f"{data_dir}/{name}.parquet")).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

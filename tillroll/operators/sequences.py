@@ -80,7 +80,7 @@ class Sequences:
         self._most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py() or 0
         self._cuts = rows.sparkSession.createDataFrame(found, cuts.schema) if self._most_cuts else None
 
-    def running(self, rows: DataFrame, sources: DataFrame | None = None, **measures: Running) -> DataFrame:
+    def running(self, rows: DataFrame, sources: DataFrame | None = None, /, **measures: Running) -> DataFrame:
         """`rows` with one more column for each of `measures`.
 
         If the measures' values are null in most rows, passing the others as `sources` saves a pass over the rest.
@@ -160,7 +160,7 @@ class Sequences:
         )
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Running) -> DataFrame:
     """`rows` with running aggregates per `keys` in the order `order`."""
     return Sequences(rows, keys, order).running(rows, **measures)
 
