@@ -136,9 +136,10 @@ class Feed:
 
     def send(self, *rows: dict) -> "Feed":
         self._files += 1
-        path = self.folder / f"{self._files}.parquet"
-        pq.write_table(arrow_table(self.schema, rows), path)
-        os.utime(path, (self._created + self._files,) * 2)
+        hidden = self.folder / "_unfinished"
+        pq.write_table(arrow_table(self.schema, rows), hidden)
+        os.utime(hidden, (self._created + self._files,) * 2)
+        hidden.rename(self.folder / f"{self._files}.parquet")
         return self
 
     def stream(self) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.rows import (
     DAY,
@@ -20,6 +21,7 @@ from tests.rows import (
 from tillroll.jobs import archive, backfill, housekeeping, ingest
 from tillroll.jobs.statistics import StoredStatistics
 from tillroll.schemas import NET
+from tillroll.sources.files import Files
 from tillroll.sources.tables import KeyedTable
 from tillroll.streaming.archiver import start_archiver
 from tillroll.streaming.runner import drain
@@ -48,6 +50,23 @@ def test_the_archiver_adds_no_copy_even_after_losing_its_checkpoint(spark, space
     assert values(ingest.unreadable_log(space).read(), "msg_value") == [UNREADABLE["msg_value"]]
 
 
+def test_the_archiver_completes_a_write_that_died_between_two_days(spark, space, tmp_path, monkeypatch):
+    stored, publish = archive.load_archive(history(spark, archived(0)), space), Files.publish
+    feed = Feed(spark, tmp_path, "processed_log").send(json_message(1), json_message(2, 1, DAY))
+
+    def die_on_the_second_day(files, staged, target):
+        if f"day={at(DAY).date()}" in target:
+            raise OSError("disk full")
+        publish(files, staged, target)
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(Files, "publish", die_on_the_second_day)
+        drain(start_archiver(feed.stream(), space))
+    assert values(stored.read(), "msg_offset") == [0, 1]
+    drain(start_archiver(feed.send(json_message(2, 1, DAY), json_message(3)).stream(), space))
+    assert values(stored.read(), "msg_offset") == [0, 1, 2, 3]
+
+
 def test_repricing_touches_only_old_valid_orders_and_only_once(spark, space):
     old = {"processor_version": "processor-v0"}
     orders = [

@@ -50,7 +50,7 @@ def publish_orders(requests: DataFrame, space: Workspace, partitions: int = DEFA
     placed = fitting.withColumns({"topic": F.lit(ORDERS_TOPIC), "partition_id": partition})
 
     earlier = published.read()
-    unpublished = once_whole(placed.join(earlier, "request_id", "left_anti"))
+    unpublished = once_whole(placed).join(earlier, "request_id", "left_anti")
     messages = (
         Sequences(placed, ["partition_id"], ["received_at", "request_id"])
         .running(unpublished, place=Running.count())
@@ -68,7 +68,7 @@ def publish_orders(requests: DataFrame, space: Workspace, partitions: int = DEFA
     misfits = once_whole(checked.where(F.col("reason").isNotNull()))
     refused_now = refused.append_missing(misfits, ["request_id"])
 
-    counts = PublishCounts(published.read_batch(produced_now).count(), refused.read_batch(refused_now).count())
+    counts = PublishCounts(published.read_since(produced_now).count(), refused.read_since(refused_now).count())
     log.info("publisher stopped: produced=%d refused=%d", *counts)
     return counts
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.enrichment import enrich
+from tillroll.operators.joins import join_back
 from tillroll.operators.logs import once
 from tillroll.operators.messages import encode_json
 from tillroll.operators.routing import inspect
@@ -36,7 +37,7 @@ def replay_dead_letters(
         .agg(F.count("*").alias("letters"))
         .join(recovered.read(), position, "left_anti")
     )
-    found = once(messages.join(wanted, position, "left_semi"), "msg_time", *PAYLOAD)
+    found = once(join_back(messages, wanted, POSITION, "left_semi"), "msg_time", *PAYLOAD)
     is_expired, cause = F.col("msg_time").isNull(), F.col("cause")
     outcome = (
         F.when(is_expired, "expired")

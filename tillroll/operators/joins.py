@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_back(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`rows` with the columns of `figures`, which has one row per key. Null keys match each other.
+def join_back(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`rows` joined with `figures`, which has one row per key. Null keys match each other.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a shuffle,
-    which an aggregate on the same keys does not. Joining on a struct of the keys gives it a shuffle of its own.
+    Adaptive execution splits a hot key over many tasks only if the join shares its shuffle with no aggregate on the
+    same keys, before it or after. Joining on a struct of the keys gives it a shuffle of its own.
     """
     key = F.struct(*keys)
     keyed = figures.withColumn("_key", key).drop(*keys)
-    return rows.join(keyed, key == F.col("_key"), "left").drop("_key")
+    return rows.join(keyed, key == F.col("_key"), how).drop("_key")

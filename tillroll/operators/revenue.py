@@ -7,6 +7,7 @@ from tillroll.functions.money import from_cents, is_finite, is_positive, to_cent
 from tillroll.functions.text import or_unknown
 from tillroll.functions.times import utc_day, utc_week
 from tillroll.operators.enrichment import with_tier_rate
+from tillroll.operators.joins import join_back
 from tillroll.operators.logs import once
 from tillroll.operators.spend import HIGH_VALUE_THRESHOLD
 from tillroll.schemas import NET
@@ -83,22 +84,26 @@ def discount_cost(orders: DataFrame, discounts: DataFrame) -> DataFrame:
         net,
         discount,
     )
+    per_rate = sales.groupBy("week_start", "customer_tier", discount).agg(
+        F.count("*").alias("orders"),
+        F.sum(amount).alias("gross"),
+        F.sum(net).alias("revenue"),
+        F.sum(F.when(is_positive(discount), amount - net).otherwise(0.0)).alias("discount_cost"),
+    )
+    off_rate = F.when(discount == F.col("tier_rate"), 0).otherwise(F.col("orders"))
     return (
-        with_tier_rate(sales, discounts, "tier_rate")
+        with_tier_rate(per_rate, discounts, "tier_rate")
         .groupBy("week_start", "customer_tier", "tier_rate")
         .agg(
-            F.count("*").alias("orders"),
-            F.sum(amount).alias("gross"),
-            F.sum(net).alias("revenue"),
-            F.sum(F.when(is_positive(discount), amount - net).otherwise(0.0)).alias("discount_cost"),
-            F.count_if(~discount.eqNullSafe(F.col("tier_rate"))).alias("off_rate_orders"),
+            *(F.sum(name).alias(name) for name in ("orders", "gross", "revenue", "discount_cost")),
+            F.sum(off_rate).alias("off_rate_orders"),
         )
     )
 
 
 def menu_ranking(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu item with its sales, its `place` in its category and its share of it."""
-    on_menu = orders.where(is_positive(NET)).join(menu, "item", "left_semi")
+    on_menu = join_back(orders.where(is_positive(NET)), menu, ["item"], "left_semi")
     sales = (
         once(on_menu, "item", "user_id", to_cents(NET).alias("cents"))
         .groupBy("item")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(name: str = "tillroll") -> SparkSession:
-    """A session for the command line. Master, memory and shuffle partitions come from `spark-submit`."""
+    """A session for the command line, without web UI. Master, memory and partitions come from `spark-submit`."""
     settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 

@@ -35,9 +35,10 @@ def to_records(messages: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, address: str, streaming: bool) -> DataFrame:
-    """A topic from its earliest offset."""
+    """A topic from its earliest offset, read by all cores even if it has few partitions."""
     brokers, topic = split_address(address)
     options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
+    options["minPartitions"] = str(spark.sparkContext.defaultParallelism)
     reader = spark.readStream if streaming else spark.read
     return from_records(reader.format("kafka").options(**options).load())
 

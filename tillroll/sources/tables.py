@@ -82,8 +82,9 @@ class Table:
         """The contents now, or as they were before the part numbered `before`."""
         return self._read(self._current(before))
 
-    def read_batch(self, number: int) -> DataFrame:
-        return self._read([part for part in self.parts() if (part.number, part.kind) == (number, BATCH)])
+    def read_since(self, number: int) -> DataFrame:
+        """Of the contents, the rows in the part numbered `number` and in later ones."""
+        return self._read([part for part in self._current(None) if part.number >= number])
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add `rows` as the batch `number` unless it is there, or as the next one. Returns the number."""

@@ -24,28 +24,32 @@ def start_tables(processed: DataFrame, space: Workspace) -> list[StreamingQuery]
     return [declared.start_lifetime_stats(processed, space), windows.start_category_revenue(processed, space)]
 
 
-def start_analytics(processed: DataFrame, space: Workspace) -> list[StreamingQuery]:
-    """All six outputs of the processed log. Each has its own checkpoint, so each can stop or be rebuilt alone."""
+def start_analytics(space: Workspace) -> list[StreamingQuery]:
+    """All six outputs of the log that the processor writes in `space`, which has typed columns and no copies.
+
+    Each output has its own checkpoint, so each can stop or be rebuilt alone.
+    """
+    log = processor.processed_log(space)
+    log.files.make_folder(log.path)
+    processed = stream_location(space.spark, log.path, ENVELOPE | {"msg_key": "binary"} | DECLARED_ORDER)
     return [
         vip.start_vip_alerts(processed, space),
-        windows.start_user_windows(processed, space, [windows.ORDER_COUNTS]),
-        windows.start_user_windows(processed, space, [windows.ORDER_REVENUE]),
-        *start_tables(processed, space),
+        windows.start_user_windows(processed, space, [windows.ORDER_COUNTS], identity=None),
+        windows.start_user_windows(processed, space, [windows.ORDER_REVENUE], identity=None),
+        declared.start_lifetime_stats(processed, space),
+        windows.start_category_revenue(processed, space, identity=None),
         declared.start_high_value_orders(processed, space),
     ]
 
 
 def run_end_to_end(messages: DataFrame, profiles: DataFrame, discounts: DataFrame, space: Workspace) -> None:
     """The processor, and the six analytic jobs on the log that it writes."""
-    log = processor.processed_log(space)
     processing = processor.start_processor(messages, profiles, discounts, space)
     with stopping(processing):
         if space.interval is None:
             # Jobs that stop at the end of their input must not start before it is complete.
             drain(processing)
-        log.files.make_folder(log.path)
-        processed = stream_location(space.spark, log.path, ENVELOPE | {"msg_key": "binary"} | DECLARED_ORDER)
-        drain(processing, *start_analytics(processed, space))
+        drain(processing, *start_analytics(space))
 
 
 def output_totals(space: Workspace) -> DataFrame:

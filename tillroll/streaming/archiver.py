@@ -12,25 +12,29 @@ from tillroll.operators.messages import decode_json
 from tillroll.schemas import PAYLOAD, POSITION
 from tillroll.session import cached
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming.deliveries import PositionSet
 from tillroll.streaming.runner import start_batches
 
 
 def start_archiver(messages: DataFrame, space: Workspace) -> StreamingQuery:
     """Insert each readable message whose position the archive lacks, and quarantine the unreadable ones.
 
-    The archive itself tells what is there, so even a run with a new checkpoint adds no second copy.
+    A bitmap of the archive's positions is kept beside it, so a micro-batch does not read the archive. The bitmap
+    follows what was really written: neither a crash nor a new checkpoint adds a second copy.
     """
     archive, quarantine = archive_table(space), unreadable_log(space)
+    archived = PositionSet(space.spark, f"{archive.path}-positions")
 
-    def insert(batch: DataFrame, _: int) -> None:
-        low, high = batch.select(F.min("msg_offset"), F.max("msg_offset")).first()
-        # Offsets rise with time, so this range lets Parquet skip nearly all of the archive.
-        archived = archive.read().where(F.col("msg_offset").between(low, high))
-        missing = once(batch, "msg_time", *PAYLOAD).join(archived, list(POSITION), "left_anti")
+    def file_away(missing: DataFrame) -> None:
         readable = F.col("is_readable")
         with cached(decode_json(missing).withColumn("msg_value", F.when(~readable, F.col("msg_value")))) as decoded:
             quarantine.append_missing(decoded.where(~readable), POSITION)
             filing = {"archive_day": utc_day("msg_time"), "from_log": F.lit(True)}
             archive.append(decoded.where(readable).withColumns(filing))
 
+    def insert(batch: DataFrame, _: int) -> None:
+        archived.catch_up(archive)
+        with archived.unseen(batch) as missing:
+            file_away(once(missing, "msg_time", *PAYLOAD))
+
     return start_batches(messages, space, "archiver", insert)

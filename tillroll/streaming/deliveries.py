@@ -8,14 +8,17 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.joins import join_back
 from tillroll.operators.logs import WORD_BITS, bit_of, highest_bit, offset_words, once, word_of
 from tillroll.schemas import MESSAGE, PARTITION, PAYLOAD
 from tillroll.session import cached
-from tillroll.sources.tables import KeyedTable, Table
+from tillroll.sources.tables import OPENING, KeyedTable, Table
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.runner import start_batches
 
@@ -31,50 +34,79 @@ class MicroBatch(NamedTuple):
     unseen: DataFrame
 
 
-class SeenPositions:
-    """The positions that a job has handled, as a bitmap table in its checkpoint folder."""
+class PositionSet:
+    """A set of positions that grows in numbered steps, stored as a bitmap table."""
 
-    def __init__(self, space: Workspace, job: str):
-        self._table = KeyedTable(space.spark, space.checkpoint_path(job, "seen"), _WORDS, _WORD_KEY)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, _WORDS, _WORD_KEY)
 
     @contextmanager
-    def admit(self, deliveries: DataFrame, number: int) -> Iterator[DataFrame]:
-        """The deliveries that no batch before `number` held. They count as seen once the block has succeeded."""
+    def unseen(self, deliveries: DataFrame, admit_as: int | None = None) -> Iterator[DataFrame]:
+        """The deliveries that are not in the set.
+
+        With `admit_as`, they join it as the step of that number once the block has succeeded. Repeating a step
+        gives the same deliveries again.
+        """
         words = offset_words(deliveries)
-        if self._table.is_new(before=number):
+        if self._table.is_new(before=admit_as):
             yield deliveries
-            self._table.upsert(words, number)
+            self._store(words, admit_as)
             return
-        with cached(words), cached(self._stored(words, number)) as stored:
+        with cached(words), cached(self._stored(words, admit_as)) as stored:
             # Counting fills the cache, so the join below is planned with the real size: a few words per partition.
             yield _without(deliveries, stored) if stored.count() else deliveries
-            merged = stored.unionByName(words).groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
-            self._table.upsert(merged, number)
+            self._store(stored.unionByName(words).groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits")), admit_as)
+
+    def catch_up(self, log: Table) -> None:
+        """Add the positions in those parts of `log` that were written since the last call."""
+        first, last = OPENING if self._table.is_new() else self._table.next_number(), log.next_number() - 1
+        if first <= last and not log.is_new():
+            with self.unseen(log.read_since(first), admit_as=last):
+                pass
 
     def commits(self) -> DataFrame:
-        """Per partition, the offset after the highest one handled."""
+        """Per partition, the offset after the highest one in the set."""
         next_offset = F.col("word") * WORD_BITS + highest_bit("bits") + 1
         return self._table.read().groupBy(*PARTITION).agg(F.max(next_offset).alias("committed_offset"))
 
-    def _stored(self, words: DataFrame, number: int) -> DataFrame:
+    def _stored(self, words: DataFrame, before: int | None) -> DataFrame:
         low, high = words.select(F.min("word"), F.max("word")).first()
-        nearby = self._table.read(before=number).where(F.col("word").between(low, high))
+        nearby = self._table.read(before).where(F.col("word").between(low, high))
         return nearby.join(words, _WORD_KEY, "left_semi")
 
+    def _store(self, words: DataFrame, number: int | None) -> None:
+        if number is not None:
+            self._table.upsert(words, number)
+
+
+def handled_positions(space: Workspace, job: str) -> PositionSet:
+    """The positions that `job` has handled, a step for each of its micro-batches."""
+    return PositionSet(space.spark, space.checkpoint_path(job, "seen"))
+
 
 def start_once_per_message(
     messages: DataFrame, space: Workspace, job: str, handle: Callable[[MicroBatch], None], outputs: Sequence[Table]
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch, and tell it which messages it has not had before."""
-    seen = SeenPositions(space, job)
+    handled = handled_positions(space, job)
 
     def write(deliveries: DataFrame, number: int) -> None:
-        with seen.admit(deliveries, number) as unseen:
+        with handled.unseen(deliveries, admit_as=number) as unseen:
             handle(MicroBatch(number, deliveries, unseen))
 
     return start_batches(messages, space, job, write, outputs)
 
 
+def first_deliveries(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Each `identity` once, by Spark's state store. A watermarked column among them bounds the state.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle, so a message caught in a retry loop would
+    flood one task. The copies within each Arrow batch are therefore dropped where they are read.
+    """
+    is_first_in_batch = F.arrow_udf(_first_occurrences, "boolean").asNondeterministic()
+    return stream.where(is_first_in_batch(F.struct(*identity))).dropDuplicates(list(identity))
+
+
 def deduplicated_log(space: Workspace) -> Table:
     return Table(space.spark, space.output_path("deduplicated"), MESSAGE)
 
@@ -89,7 +121,16 @@ def start_deduplication(messages: DataFrame, space: Workspace) -> StreamingQuery
     return start_once_per_message(messages, space, "deduplication", handle, [log])
 
 
+def _first_occurrences(identities: pa.Array) -> pa.Array:
+    rows = pa.Table.from_struct_array(identities)
+    numbered = rows.append_column("_row", pa.array(np.arange(len(rows))))
+    firsts = numbered.group_by(rows.column_names, use_threads=False).aggregate([("_row", "min")])
+    is_first = np.zeros(len(rows), bool)
+    is_first[firsts["_row_min"].to_numpy()] = True
+    return pa.array(is_first)
+
+
 def _without(deliveries: DataFrame, words: DataFrame) -> DataFrame:
-    located = deliveries.withColumn("word", word_of("msg_offset")).join(words, _WORD_KEY, "left")
+    located = join_back(deliveries.withColumn("word", word_of("msg_offset")), words, _WORD_KEY)
     is_unseen = F.col("bits").isNull() | (F.getbit("bits", bit_of("msg_offset")) == 0)
     return located.where(is_unseen).select(*deliveries.columns)

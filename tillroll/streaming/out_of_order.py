@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.times import MINUTE_MS, window_start
+from tillroll.operators.joins import join_back
 from tillroll.operators.logs import once
 from tillroll.operators.sequences import Running, Sequences
 from tillroll.operators.spend import paid, payments
@@ -61,7 +62,7 @@ def start_graced_revenue(
         ):
             # Counting fills the cache, so the join is planned with the real size: few windows are overrun.
             overrun.count()
-            marked = arrived.join(overrun, [*PARTITION, "window_start"], "left")
+            marked = join_back(arrived, overrun, [*PARTITION, "window_start"])
             is_late = F.col("msg_offset") > F.col("closing_offset")
             too_late.append(once(marked.where(is_late), "msg_time", "category", NET), batch.number)
             accepted = once(marked.where(~is_late.eqNullSafe(True)), "category", "window_start", NET)

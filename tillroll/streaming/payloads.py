@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import DEAD_LETTER, ENVELOPE, ORIGINAL_POSITION, POSITION
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming.deliveries import first_deliveries
 from tillroll.streaming.runner import read_file_sink, start_file_sink
 
 OUTPUT = "letters-with-payload"
@@ -21,8 +22,8 @@ def start_attaching_payloads(
     Either side may come first. It waits in the state store until the watermark, which trails both streams by
     `grace`, shows that no partner can come any more.
     """
-    letters = _first_deliveries(letters.select(*_LETTER), grace)
-    orders = _first_deliveries(orders.select(*ENVELOPE, F.col("msg_value").alias("payload")), grace)
+    sides = letters.select(*_LETTER), orders.select(*ENVELOPE, F.col("msg_value").alias("payload"))
+    letters, orders = (first_deliveries(side.withWatermark("msg_time", grace), ENVELOPE) for side in sides)
     orders = orders.withColumnsRenamed({name: f"order_{name}" for name in ENVELOPE})
     same_message = [F.col(original) == F.col(f"order_{name}") for original, name in zip(ORIGINAL_POSITION, POSITION)]
     # Spark learns from intervals when to evict, but adds their whole days on the session's calendar. So they get an
@@ -36,7 +37,3 @@ def start_attaching_payloads(
 
 def read_letters_with_payload(space: Workspace) -> DataFrame:
     return read_file_sink(space, OUTPUT, LETTER_WITH_PAYLOAD)
-
-
-def _first_deliveries(stream: DataFrame, grace: str) -> DataFrame:
-    return stream.withWatermark("msg_time", grace).dropDuplicates(list(ENVELOPE))

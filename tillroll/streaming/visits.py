@@ -10,6 +10,7 @@ from tillroll.operators.messages import declared_orders
 from tillroll.operators.spend import paid
 from tillroll.schemas import ENVELOPE, POSITION, Schema
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming.deliveries import first_deliveries
 from tillroll.streaming.runner import EMIT_ON_WATERMARK, read_file_sink, start_file_sink
 
 OUTPUT = "user-visits"
@@ -35,11 +36,9 @@ def start_visits(
     # Watermarks have whole milliseconds. On a clock stretched a thousandfold, one can trail the newest order by a
     # single microsecond: a tie is not late, and a pause of exactly `max_pause_ms` does not end a visit.
     tick = F.timestamp_millis(F.least(F.unix_micros("msg_time"), F.lit(_LAST_MICROSECOND)))
+    orders = paid(declared_orders(messages, "user_id")).select(*ENVELOPE, "user_id", "cents", tick.alias("tick"))
     visits = (
-        paid(declared_orders(messages, "user_id"))
-        .select(*ENVELOPE, "user_id", "cents", tick.alias("tick"))
-        .withWatermark("tick", f"{grace_ms} seconds 1 millisecond")
-        .dropDuplicates([*POSITION, "tick"])
+        first_deliveries(orders.withWatermark("tick", f"{grace_ms} seconds 1 millisecond"), [*POSITION, "tick"])
         .groupBy("user_id", F.session_window("tick", f"{max_pause_ms} seconds"))
         .agg(
             F.min("msg_time").alias("first_order_at"),

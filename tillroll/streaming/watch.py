@@ -17,7 +17,7 @@ from tillroll.operators.logs import offset_bounds
 from tillroll.schemas import BOUNDS, PARTITION, POSITION, Schema
 from tillroll.sources.tables import KeyedTable, Table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.deliveries import SeenPositions
+from tillroll.streaming.deliveries import handled_positions
 from tillroll.streaming.processor import dead_letter_log
 from tillroll.streaming.runner import drain, start_batches, stopping
 
@@ -58,7 +58,7 @@ class LagWatch:
         )
         self.reports.append(report, number)
         if log.isEnabledFor(logging.INFO):
-            for row in self.reports.read_batch(number).collect():
+            for row in self.reports.read_since(number).collect():
                 log.info("%s %s lag=%d dead_letters=%d", row.status, row.job, row.lag, row.dead_letter_depth)
 
     def run(self, queries: Sequence[StreamingQuery], every_seconds: float = 10) -> None:
@@ -97,6 +97,6 @@ class LagWatch:
         return (
             self._bounds(job)
             .read()
-            .join(SeenPositions(self.space, job).commits(), list(PARTITION), "left")
+            .join(handled_positions(self.space, job).commits(), list(PARTITION), "left")
             .select(F.lit(job).alias("job"), F.coalesce(F.sum(behind), F.lit(0)).alias("lag"))
         )

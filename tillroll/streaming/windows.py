@@ -22,6 +22,7 @@ from tillroll.operators.windows import GRACE_MS
 from tillroll.schemas import ENVELOPE, NET, POSITION, RESULT_MESSAGE, WINDOW, Schema
 from tillroll.sources.tables import KeyedTable, Table, write_split
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming.deliveries import first_deliveries
 from tillroll.streaming.runner import EMIT_ON_WATERMARK, read_file_sink, start_file_sink, start_stateful
 
 ORDER_COUNTS, ORDER_REVENUE = "order-counts", "order-revenue"
@@ -50,19 +51,21 @@ def aggregate_windows(
     step_ms: int | None = None,
     grace_ms: int = 0,
     time: str = "msg_time",
-    identity: Sequence[str] = POSITION,
+    identity: Sequence[str] | None = POSITION,
 ) -> DataFrame:
-    """`measures` per `key` and window, counting rows with the same `identity` once."""
+    """`measures` per `key` and window, counting rows with the same `identity` once.
+
+    A stream without copies needs no `identity`, which saves a shuffle and a row of state for each message.
+    """
     step_ms = step_ms or size_ms
     # Spark drops a row at or before the watermark. With all rows of a step stamped just after its start, the
     # watermark moves a step at a time, and neither ties nor disorder inside an open window lose a row.
     stamp = F.timestamp_micros(window_start(time, step_ms) * 1000 + 1)
+    stamped = stream.withColumn("stamp", stamp).drop(time).withWatermark("stamp", f"{grace_ms} milliseconds")
+    if identity is not None:
+        stamped = first_deliveries(stamped, [*identity, "stamp"])
     return (
-        stream.withColumn("stamp", stamp)
-        .drop(time)
-        .withWatermark("stamp", f"{grace_ms} milliseconds")
-        .dropDuplicates([*identity, "stamp"])
-        .groupBy(key, F.window("stamp", f"{size_ms} milliseconds", f"{step_ms} milliseconds"))
+        stamped.groupBy(key, F.window("stamp", f"{size_ms} milliseconds", f"{step_ms} milliseconds"))
         .agg(*measures)
         .withColumns({"window_start": F.unix_millis("window.start"), "window_end": F.unix_millis("window.end")})
         .drop("window")
@@ -85,12 +88,13 @@ def start_user_windows(
     outputs: Sequence[str] = (ORDER_COUNTS, ORDER_REVENUE),
     size_ms: int = MINUTE_MS,
     grace_ms: int = 0,
+    identity: Sequence[str] | None = POSITION,
 ) -> StreamingQuery:
     """Emit each user's paid orders and revenue per window once, when it closes. The `outputs` share one state."""
     orders = paid(declared_orders(messages, "user_id")).select(*ENVELOPE, "user_id", "cents")
     measures = [F.count("*").alias("order_count"), from_cents(F.sum("cents")).alias("total_revenue")]
     values = F.create_map(*(part for name in outputs for part in (F.lit(name), write_json(USER_WINDOW_MESSAGES[name]))))
-    closed = aggregate_windows(orders, "user_id", measures, size_ms, grace_ms=grace_ms).select(
+    closed = aggregate_windows(orders, "user_id", measures, size_ms, grace_ms=grace_ms, identity=identity).select(
         F.timestamp_millis("window_end").alias("msg_time"),
         F.col("user_id").alias("msg_key"),
         F.explode(values).alias("output", "msg_value"),
@@ -114,6 +118,7 @@ def start_category_revenue(
     size_ms: int = MINUTE_MS,
     step_ms: int | None = None,
     grace_ms: int = GRACE_MS,
+    identity: Sequence[str] | None = POSITION,
 ) -> StreamingQuery:
     """Keep orders and revenue per category and window current, without waiting for windows to close.
 
@@ -122,7 +127,7 @@ def start_category_revenue(
     orders = declared_orders(messages, "category").where(F.col("category").isNotNull())
     orders = orders.select(*ENVELOPE, "category", to_cents(NET).alias("cents"))
     measures = [F.count("*").alias("orders"), from_cents(F.sum("cents")).alias("revenue")]
-    changes = aggregate_windows(orders, "category", measures, size_ms, step_ms, grace_ms)
+    changes = aggregate_windows(orders, "category", measures, size_ms, step_ms, grace_ms, identity=identity)
     table = category_revenue_table(space, name)
     return start_stateful(changes, space, name, table.upsert, [table], "update")
 
