@@ -1,3 +1,5 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -31,16 +33,16 @@ def run(spark, space, tmp_path, capsys):
         options = {"output": space.output, "checkpoint": space.checkpoint} | options
         arguments = [f"--{name.replace('_', '-')}={paths.get(value, value)}" for name, value in options.items()]
         cli.run(spark, cli.parser().parse_args([job, *arguments]))
-        return capsys.readouterr().out.replace(" ", "")
+        return re.sub(r" +\|", "|", capsys.readouterr().out)
 
     return run_job
 
 
 @pytest.fixture
 def processed(run):
-    assert run("publish", requests="order_requests") == "produced=3refused=1\n"
+    assert run("publish", requests="order_requests") == "produced=3 refused=1\n"
     printed = run("process", orders="orders", profiles="user_profiles", discounts="tier_discounts")
-    assert printed == "processed=2dead_letters=1\n"
+    assert printed == "processed=2 dead_letters=1\n"
     return "processed-orders"
 
 
@@ -52,7 +54,8 @@ def test_the_live_jobs_feed_one_another(run, space, processed):
     run("sql-app", processed=processed)
     run("watch", orders="orders", processed=processed)
 
-    assert b'"lifetime":55.0' in pq.read_table(space.output_path("order-alerts"))["msg_value"][0].as_py()
+    alerts = run("pull", sql="SELECT message, order_count FROM order_alerts JOIN order_counts USING (user_id)")
+    assert "|VIP ALERT: Ana reached £55.0 lifetime spend|1|" in alerts
     assert pq.read_table(space.output_path("lag-reports"))["lag"].to_pylist() == [0, 0]
     assert "|ana|56.7|" in run("pull", sql="SELECT user_id, lifetime_spend FROM user_lifetime_stats LIMIT 5")
     report = run("monitor", groups="consumer_groups", polls="partition_bounds", commits="offset_commits")

@@ -96,9 +96,9 @@ def _end_to_end(space: Workspace, orders: DataFrame, profiles: DataFrame, discou
     _print(apps.output_totals(space))
 
 
-@command("pull", sql={"required": True, "help": "a query on user_lifetime_stats and category_revenue"})
+@command("pull", sql={"required": True, "help": "Spark SQL; an output's name has _ in place of -"})
 def _pull(space: Workspace, sql: str) -> None:
-    """Run one SQL query on the current state of the materialized tables."""
+    """Run one SQL query on the current state of the six analytic outputs."""
     _print(pull.pull(space.spark, sql, **pull.live_tables(space)))
 
 

@@ -1,10 +1,12 @@
 """One-shot SQL on the current state of materialized tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.spend import alert_message
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.declared import lifetime_totals_table, read_lifetime_stats
-from tillroll.streaming.windows import category_revenue_table
+from tillroll.streaming import declared, vip, windows
 
 
 def pull(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
@@ -15,14 +17,23 @@ def pull(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
 
 
 def live_tables(space: Workspace) -> dict[str, DataFrame]:
-    """`user_lifetime_stats` and `category_revenue` as their last finished micro-batches left them.
+    """The outputs of the analytic streams by their names in SQL, as their last finished micro-batches left them.
 
-    The streams may go on writing: the parts read here never change. A table that nothing has been written to is
+    The streams may go on writing: the parts read here never change. An output that nothing has been written to is
     left out, so that a query on it fails.
     """
-    tables = {}
-    if not lifetime_totals_table(space).is_new():
-        tables["user_lifetime_stats"] = read_lifetime_stats(space)
-    if not category_revenue_table(space).is_new():
-        tables["category_revenue"] = category_revenue_table(space).read()
-    return tables
+    categories = windows.category_revenue_table(space)
+    outputs = {
+        "user_lifetime_stats": (declared.lifetime_totals_table(space), declared.read_lifetime_stats),
+        "category_revenue": (categories, lambda _: categories.read()),
+        "high_value_orders": (declared.high_value_log(space), declared.read_high_value_orders),
+        "order_alerts": (vip.alert_log(space), _alerts_with_message),
+    } | {
+        name.replace("-", "_"): (windows.user_window_log(space, name), partial(windows.read_user_windows, name=name))
+        for name in windows.USER_WINDOW_MESSAGES
+    }
+    return {name: read(space) for name, (table, read) in outputs.items() if not table.is_new()}
+
+
+def _alerts_with_message(space: Workspace) -> DataFrame:
+    return vip.read_alerts(space).select(*vip.ALERT, alert_message().alias("message"))

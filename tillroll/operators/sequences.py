@@ -78,14 +78,14 @@ class Sequences:
         cuts = self._sample_cuts(rows, int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS))))
         found = cuts.toArrow()
         self._most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py() or 0
-        self._cuts = rows.sparkSession.createDataFrame(found, cuts.schema) if self._most_cuts else None
+        self._cuts = rows.sparkSession.createDataFrame(found, cuts.schema) if self._most_cuts else cuts.limit(0)
 
     def running(self, rows: DataFrame, sources: DataFrame | None = None, /, **measures: Running) -> DataFrame:
         """`rows` with one more column for each of `measures`.
 
         If the measures' values are null in most rows, passing the others as `sources` saves a pass over the rest.
         """
-        if self._cuts is None:
+        if not self._most_cuts:
             return rows.withColumns(self._within(self.keys, measures))
         carried = self._carried_in(rows if sources is None else sources, measures)
         same_slice = (F.col("_slice") == F.col("_carried_slice")) & (F.struct(*self.keys) == F.col("_carried_key"))

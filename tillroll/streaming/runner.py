@@ -15,7 +15,7 @@ from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_OWN_WORKERS = "spark.sql.artifact.isolation.enabled"
+_ISOLATION = "spark.sql.artifact.isolation.enabled"
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -114,8 +114,8 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
 
 
 def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    # An isolated query starts Python workers and compiles code of its own. These have nothing to keep apart.
-    settings = {_EMPTY_BATCHES: "false", _OWN_WORKERS: spark.conf.get(_OWN_WORKERS, "false")}
+    # A query with a class loader of its own is much slower to start, and these have no artifacts to keep apart.
+    settings = {_EMPTY_BATCHES: "false", _ISOLATION: spark.conf.get(_ISOLATION, "false")}
     if runs_locally(spark):
         # Every state partition costs files in each batch, and one machine gains nothing from more than its cores.
         partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
