@@ -50,10 +50,14 @@ def publish_orders(requests: DataFrame, space: Workspace, partitions: int = DEFA
     placed = fitting.withColumns({"topic": F.lit(ORDERS_TOPIC), "partition_id": partition})
 
     earlier = published.read()
-    unpublished = once_whole(placed).join(earlier, "request_id", "left_anti")
+
+    def unpublished(rows: DataFrame) -> DataFrame:
+        return once_whole(rows).join(earlier, "request_id", "left_anti")
+
+    arrivals = placed.select("partition_id", "received_at", "request_id")
     messages = (
-        Sequences(placed, ["partition_id"], ["received_at", "request_id"])
-        .running(unpublished, place=Running.count())
+        Sequences(arrivals, ["partition_id"], ["received_at", "request_id"])
+        .running(unpublished(placed), unpublished(arrivals), place=Running.count())
         .join(offset_bounds(earlier), list(PARTITION), "left")
         .withColumns(
             {

@@ -9,7 +9,7 @@ from tillroll.operators.logs import once
 from tillroll.operators.messages import encode_json
 from tillroll.operators.routing import inspect
 from tillroll.schemas import ENVELOPE, MESSAGE, ORIGINAL_POSITION, PAYLOAD, POSITION, PROCESSED_ORDER
-from tillroll.session import cached
+from tillroll.session import materialize
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
 
@@ -45,10 +45,8 @@ def replay_dead_letters(
         .when(cause.isNotNull(), "invalid")
         .otherwise("recovered")
     )
-    retried = inspect(wanted.join(found, position, "left")).withColumns(
-        {"outcome": outcome, "error_message": F.when(~is_expired, F.col("error_message"))}
-    )
-    with cached(retried.drop("msg_value")) as retried:
-        passed = F.col("outcome") == "recovered"
-        recovered.append(encode_json(enrich(retried.where(passed), profiles, discounts), PROCESSED_ORDER, "msg_key"))
-        unrecovered_table(space).replace(retried.where(~passed))
+    verdict = {"outcome": outcome, "error_message": F.when(~is_expired, F.col("error_message"))}
+    retried = materialize(inspect(wanted.join(found, position, "left")).withColumns(verdict).drop("msg_value"))
+    passed = F.col("outcome") == "recovered"
+    recovered.append(encode_json(enrich(retried.where(passed), profiles, discounts), PROCESSED_ORDER, "msg_key"))
+    unrecovered_table(space).replace(retried.where(~passed))

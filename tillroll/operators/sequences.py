@@ -83,7 +83,7 @@ class Sequences:
     def running(self, rows: DataFrame, sources: DataFrame | None = None, /, **measures: Running) -> DataFrame:
         """`rows` with one more column for each of `measures`.
 
-        If the measures' values are null in most rows, passing the others as `sources` saves a pass over the rest.
+        The slices are summed up in a pass of their own. `sources` can narrow it to the rows and columns that count.
         """
         if not self._most_cuts:
             return rows.withColumns(self._within(self.keys, measures))

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(name: str = "tillroll") -> SparkSession:
     """A session for the command line, without web UI. Master, memory and partitions come from `spark-submit`."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # The default type has no statistics, so a filter on time could skip nothing of what the jobs write.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 

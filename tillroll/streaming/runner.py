@@ -15,9 +15,21 @@ from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_ISOLATION = "spark.sql.artifact.isolation.enabled"
-_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
-_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+# The next three groups of settings apply unless the session has set them.
+_QUICK_BATCHES = {
+    # A query with a class loader of its own is much slower to start, and these have no artifacts to keep apart.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Otherwise a cached result has a task for every shuffle partition, however small the micro-batch.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# On a local disk the default manager starts a shell process for each rename.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 # A backlog comes as one large batch, whose state must be able to spill to disk.
 _STATE_ON_DISK = {
@@ -114,18 +126,16 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
 
 
 def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    # A query with a class loader of its own is much slower to start, and these have no artifacts to keep apart.
-    settings = {_EMPTY_BATCHES: "false", _ISOLATION: spark.conf.get(_ISOLATION, "false")}
+    settings, unless_set = {_EMPTY_BATCHES: "false"}, dict(_QUICK_BATCHES)
     if runs_locally(spark):
         # Every state partition costs files in each batch, and one machine gains nothing from more than its cores.
         partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     else:
-        settings |= {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        unless_set |= _STATE_ON_DISK
     if Files(spark, checkpoint).is_local:
-        # On a local disk the default manager starts a shell process for each rename.
-        settings[_FILE_MANAGER] = spark.conf.get(_FILE_MANAGER, _PLAIN_RENAMES)
-    return settings
+        unless_set |= _PLAIN_RENAMES
+    return settings | {key: spark.conf.get(key, value) for key, value in unless_set.items()}
 
 
 @contextmanager
