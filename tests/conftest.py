@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tillroll.operators.sequences import SLICE_ROWS_SETTING
+from tillroll.session import SESSION_SETTINGS
 from tillroll.sources.workspace import Workspace
 
 
@@ -14,12 +15,11 @@ def spark() -> SparkSession:
     """Its time zone is half an hour off the hour and has daylight saving, so that nothing passes by assuming UTC."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -4,11 +4,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame, values
+from tests.rows import envelope, frame, values
 from tillroll import session
+from tillroll.schemas import ENVELOPE
 from tillroll.sources import kafka
 from tillroll.sources.inputs import read_location
 from tillroll.sources.tables import DailyTable, KeyedTable, Table, write_split
+from tillroll.streaming.deliveries import PositionSet
 
 PAIR = {"key": "string", "value": "bigint"}
 DATED = {"sold_on": "date", "value": "bigint"}
@@ -68,6 +70,31 @@ def test_a_keyed_table_folds_changes_across_its_snapshots(spark, space):
     assert table.superseded()
 
 
+def test_a_lookup_gives_current_rows_and_does_not_shuffle_the_table(spark, space, configure, capsys):
+    table = KeyedTable(spark, space.output_path("totals"), PAIR, ["key"])
+    table.replace(spark.range(50_000).selectExpr("string(id) as key", "id as value"), 0)
+    table.upsert(pairs(spark, **{"1": -1}), 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    wanted = spark.range(10**6).selectExpr("string(id % 3 - 1) as key").distinct()
+    with table.lookup(wanted, before=2) as found:
+        found.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert values(found) == [("0", 0), ("1", -1)]
+
+
+def test_a_position_set_remembers_across_its_snapshots(spark, space):
+    def log_of(offsets):
+        return frame(spark, ENVELOPE, (envelope(2**33 + offset, 0) for offset in offsets))
+
+    positions = PositionSet(spark, space.checkpoint_path("seen"), snapshot_every=2)
+    for step in range(4):
+        positions.add(log_of(range(step, 200, 5)), step)
+    for before, remainders in ((None, [4]), (3, [3, 4]), (2, [2, 3, 4])):
+        with positions.unseen(log_of(range(200)), before) as unseen:
+            assert values(unseen, f"msg_offset - {2**33}") == [i for i in range(200) if i % 5 in remainders]
+    assert values(positions.commits(), "committed_offset") == [2**33 + 199]
+
+
 def test_a_daily_table_changes_only_the_days_written(spark, space):
     table = DailyTable(spark, space.output_path("days"), DATED, "sold_on")
     table.replace(dated(spark, (MONDAY, 1), (TUESDAY, 2)))

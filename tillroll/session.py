@@ -7,16 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The default type has no statistics, so a filter on time could skip nothing of what the jobs write.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every micro-batch builds its plans again. These two keep that from compiling and tracing everything again too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "tillroll") -> SparkSession:
-    """A session for the command line, without web UI. Master, memory and partitions come from `spark-submit`."""
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # The default type has no statistics, so a filter on time could skip nothing of what the jobs write.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """A session for the command line. Master, memory and shuffle partitions come from `spark-submit`."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -64,3 +68,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def sized(rows: DataFrame) -> Iterator[int]:
+    """Cache `rows` now and count them. Knowing that they are few, Spark joins them without shuffling the other side."""
+    with cached(rows):
+        yield rows.count()

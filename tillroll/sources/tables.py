@@ -12,7 +12,8 @@ writer at a time.
 
 import posixpath
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.logs import latest_by_key
 from tillroll.schemas import Schema, ddl
-from tillroll.session import cached
+from tillroll.session import sized
 from tillroll.sources.files import Files
 
 BATCH, SNAPSHOT = "batch", "snapshot"
@@ -29,6 +30,8 @@ BATCH, SNAPSHOT = "batch", "snapshot"
 # The number of a part that is loaded before a stream's first batch.
 OPENING = -1
 
+SNAPSHOT_EVERY = 20
+
 
 class Part(NamedTuple):
     number: int
@@ -56,8 +59,8 @@ def current_parts(parts: Iterable[Part]) -> list[Part]:
 class Table:
     """A log that grows by batches, or a result that each run replaces."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, snapshot_every: int = SNAPSHOT_EVERY):
+        self.spark, self.path, self.schema, self.snapshot_every = spark, path.rstrip("/"), schema, snapshot_every
         self.files = Files(spark, path)
 
     def parts(self) -> list[Part]:
@@ -100,6 +103,11 @@ class Table:
         """Make `rows` the contents, as the snapshot `number` unless it is there, or as the next one."""
         self._write(rows, SNAPSHOT, self.next_number() if number is None else number)
 
+    def snapshot_if_due(self, number: int, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Keep reads short: once enough batches have piled up, let a snapshot stand for those up to `number`."""
+        if len(self._current(before=number + 1)) > self.snapshot_every:
+            self.replace(condense(self.read(before=number + 1)), number)
+
     def _part_path(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}={number}"
 
@@ -135,9 +143,11 @@ def write_split(rows: DataFrame, by: str, tables: Mapping[str, Table], number: i
 class KeyedTable(Table):
     """One current row per key. Its batches are the changelog; a snapshot now and then keeps reads short."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int = 20):
-        super().__init__(spark, path, schema)
-        self.keys, self.snapshot_every = list(keys), snapshot_every
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+    ):
+        super().__init__(spark, path, schema, snapshot_every)
+        self.keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
         parts = self._current(before)
@@ -149,6 +159,19 @@ class KeyedTable(Table):
         changed = latest_by_key(changes, self.keys, [BATCH]) if len(parts) > 2 else changes
         return unchanged.unionByName(changed.drop(BATCH)).select(*self.schema)
 
+    @contextmanager
+    def lookup(self, wanted: DataFrame, before: int) -> Iterator[DataFrame]:
+        """The rows of the keys in `wanted`. For a micro-batch's few keys, the table is scanned but not shuffled."""
+        parts = self._current(before)
+        if not parts:
+            yield self._read(parts)
+            return
+        # The oldest part gets a null batch number, which sorts first.
+        versions = self._read(parts[:1]).unionByName(self._with_batch_numbers(parts[1:]), allowMissingColumns=True)
+        with sized(wanted):
+            found = versions.join(wanted, self.keys, "left_semi")
+            yield (latest_by_key(found, self.keys, [BATCH]) if len(parts) > 1 else found).drop(BATCH)
+
     def changelog(self) -> DataFrame:
         """Every change, with the number of its batch."""
         return self._with_batch_numbers([part for part in self.parts() if part.kind == BATCH])
@@ -163,15 +186,10 @@ class KeyedTable(Table):
         if self.is_new(before=number):
             self.upsert(rows, number)
             return
-        with cached(rows):
-            stored = self.read(before=number).join(rows, self.keys, "left_semi")
+        with self.lookup(rows, before=number) as stored:
             totals = [fold(name).alias(name) for name, fold in folds.items()]
             self.upsert(stored.unionByName(rows).groupBy(*self.keys).agg(*totals), number)
 
-    def snapshot_if_due(self, number: int) -> None:
-        if len(self._current(before=number + 1)) > self.snapshot_every:
-            self.replace(self.read(before=number + 1), number)
-
     def _with_batch_numbers(self, batches: Sequence[Part]) -> DataFrame:
         if not batches:
             return self._read(batches).withColumn(BATCH, F.lit(None).cast("bigint"))

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.joins import join_back
 from tillroll.operators.logs import WORD_BITS, bit_of, highest_bit, offset_words, once, word_of
 from tillroll.schemas import MESSAGE, PARTITION, PAYLOAD
-from tillroll.session import cached
-from tillroll.sources.tables import OPENING, KeyedTable, Table
+from tillroll.session import cached, sized
+from tillroll.sources.tables import OPENING, SNAPSHOT_EVERY, Table
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.runner import start_batches
 
@@ -35,49 +35,40 @@ class MicroBatch(NamedTuple):
 
 
 class PositionSet:
-    """A set of positions that grows in numbered steps, stored as a bitmap table."""
+    """A set of positions that grows in numbered steps, stored as a table of bitmaps."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _WORDS, _WORD_KEY)
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY):
+        self._table = Table(spark, path, _WORDS, snapshot_every)
 
-    @contextmanager
-    def unseen(self, deliveries: DataFrame, admit_as: int | None = None) -> Iterator[DataFrame]:
-        """The deliveries that are not in the set.
-
-        With `admit_as`, they join it as the step of that number once the block has succeeded. Repeating a step
-        gives the same deliveries again.
-        """
-        words = offset_words(deliveries)
-        if self._table.is_new(before=admit_as):
-            yield deliveries
-            self._store(words, admit_as)
-            return
-        with cached(words), cached(self._stored(words, admit_as)) as stored:
-            # Counting fills the cache, so the join below is planned with the real size: a few words per partition.
-            yield _without(deliveries, stored) if stored.count() else deliveries
-            self._store(stored.unionByName(words).groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits")), admit_as)
+    def add(self, messages: DataFrame, step: int) -> None:
+        """Add the positions of `messages`, unless this `step` has been taken."""
+        self._table.append(offset_words(messages), step)
+        self._table.snapshot_if_due(step, _united)
 
     def catch_up(self, log: Table) -> None:
         """Add the positions in those parts of `log` that were written since the last call."""
-        first, last = OPENING if self._table.is_new() else self._table.next_number(), log.next_number() - 1
-        if first <= last and not log.is_new():
-            with self.unseen(log.read_since(first), admit_as=last):
-                pass
+        if not log.is_new():
+            first = OPENING if self._table.is_new() else self._table.next_number()
+            self.add(log.read_since(first), log.next_number() - 1)
+
+    @contextmanager
+    def unseen(self, deliveries: DataFrame, before: int | None = None) -> Iterator[DataFrame]:
+        """The deliveries that are not in the set, or were not before the step `before`."""
+        if self._table.is_new(before):
+            yield deliveries
+            return
+        with cached(offset_words(deliveries)) as words:
+            low, high = words.select(F.min("word"), F.max("word")).first()
+            nearby = self._table.read(before).where(F.col("word").between(low, high))
+            stored = _united(nearby.join(words, _WORD_KEY, "left_semi"))
+            with sized(stored) as shared_words:
+                yield _without(deliveries, stored) if shared_words else deliveries
 
     def commits(self) -> DataFrame:
         """Per partition, the offset after the highest one in the set."""
         next_offset = F.col("word") * WORD_BITS + highest_bit("bits") + 1
         return self._table.read().groupBy(*PARTITION).agg(F.max(next_offset).alias("committed_offset"))
 
-    def _stored(self, words: DataFrame, before: int | None) -> DataFrame:
-        low, high = words.select(F.min("word"), F.max("word")).first()
-        nearby = self._table.read(before).where(F.col("word").between(low, high))
-        return nearby.join(words, _WORD_KEY, "left_semi")
-
-    def _store(self, words: DataFrame, number: int | None) -> None:
-        if number is not None:
-            self._table.upsert(words, number)
-
 
 def handled_positions(space: Workspace, job: str) -> PositionSet:
     """The positions that `job` has handled, a step for each of its micro-batches."""
@@ -91,8 +82,9 @@ def start_once_per_message(
     handled = handled_positions(space, job)
 
     def write(deliveries: DataFrame, number: int) -> None:
-        with handled.unseen(deliveries, admit_as=number) as unseen:
+        with handled.unseen(deliveries, before=number) as unseen:
             handle(MicroBatch(number, deliveries, unseen))
+            handled.add(deliveries, number)
 
     return start_batches(messages, space, job, write, outputs)
 
@@ -130,6 +122,10 @@ def _first_occurrences(identities: pa.Array) -> pa.Array:
     return pa.array(is_first)
 
 
+def _united(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
+
+
 def _without(deliveries: DataFrame, words: DataFrame) -> DataFrame:
     located = join_back(deliveries.withColumn("word", word_of("msg_offset")), words, _WORD_KEY)
     is_unseen = F.col("bits").isNull() | (F.getbit("bits", bit_of("msg_offset")) == 0)

@@ -16,7 +16,7 @@ from tillroll.operators.sequences import Running, Sequences
 from tillroll.operators.spend import paid, payments
 from tillroll.operators.windows import GRACE_MS, overrun_windows, window_arrivals, window_end
 from tillroll.schemas import ENVELOPE, NET, PARTITION, WINDOW
-from tillroll.session import cached
+from tillroll.session import cached, sized
 from tillroll.sources.tables import KeyedTable, Table, write_split
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
@@ -52,24 +52,23 @@ def start_graced_revenue(
     newest = _PARTITION | {"window_start": "bigint"}
     newest_windows = KeyedTable(space.spark, space.checkpoint_path(job, "newest-windows"), newest, PARTITION)
 
+    def write(marked: DataFrame, number: int) -> None:
+        is_late = F.col("msg_offset") > F.col("closing_offset")
+        too_late.append(once(marked.where(is_late), "msg_time", "category", NET), number)
+        accepted = once(marked.where(~is_late.eqNullSafe(True)), "category", "window_start", NET)
+        added = accepted.groupBy("category", "window_start", window_end(size_ms)).agg(
+            F.count("*").alias("orders"), F.sum(to_cents(NET)).alias("cents")
+        )
+        table.accumulate(added, number, {"orders": F.sum, "cents": F.sum})
+
     def handle(batch: MicroBatch) -> None:
         arrived = batch.unseen.where(F.col("category").isNotNull())
         arrived = arrived.withColumn("window_start", window_start("msg_time", size_ms))
         earlier = newest_windows.read(before=batch.number).withColumn("first_offset", F.lit(_BEFORE_ANY_OFFSET))
-        with (
-            cached(window_arrivals(arrived)) as arrivals,
-            cached(overrun_windows(arrivals.unionByName(earlier, True), size_ms, grace_ms)) as overrun,
-        ):
-            # Counting fills the cache, so the join is planned with the real size: few windows are overrun.
-            overrun.count()
-            marked = join_back(arrived, overrun, [*PARTITION, "window_start"])
-            is_late = F.col("msg_offset") > F.col("closing_offset")
-            too_late.append(once(marked.where(is_late), "msg_time", "category", NET), batch.number)
-            accepted = once(marked.where(~is_late.eqNullSafe(True)), "category", "window_start", NET)
-            added = accepted.groupBy("category", "window_start", window_end(size_ms)).agg(
-                F.count("*").alias("orders"), F.sum(to_cents(NET)).alias("cents")
-            )
-            table.accumulate(added, batch.number, {"orders": F.sum, "cents": F.sum})
+        with cached(window_arrivals(arrived)) as arrivals:
+            overrun = overrun_windows(arrivals.unionByName(earlier, allowMissingColumns=True), size_ms, grace_ms)
+            with sized(overrun):
+                write(join_back(arrived, overrun, [*PARTITION, "window_start"]), batch.number)
             reached = arrivals.groupBy(*PARTITION).agg(F.max("window_start").alias("window_start"))
             newest_windows.accumulate(reached, batch.number, {"window_start": F.max})
 
@@ -100,23 +99,26 @@ def start_strict_windows(orders: DataFrame, space: Workspace, size_ms: int = MIN
     outputs = {"closed": strict_window_log(space), "dropped": strict_drop_log(space)}
 
     def handle(batch: MicroBatch) -> None:
-        arrived = payments(batch.unseen).withColumns(
-            {"window_start": window_start("msg_time", size_ms), "order_count": F.lit(1)}
-        )
-        # An open window has no offset, so it comes first in its sequence, like one large earlier order.
-        carried = still_open.read(before=batch.number).join(arrived.select(*_SENDER).distinct(), _SENDER, "left_semi")
-        marked = Sequences(paid(batch.unseen), _SENDER, ["msg_offset"]).running(
-            arrived.unionByName(carried, allowMissingColumns=True), newest=Running.max("window_start")
-        )
-        start = F.col("window_start")
-        windows = marked.groupBy(*_SENDER, start, (start < F.col("newest")).alias("is_late")).agg(
-            F.sum("order_count").alias("order_count"), F.sum("cents").alias("cents")
-        )
-        # This window holds at most two rows for each minute that the batch spans, however many orders there are.
-        is_last = start == F.max(start).over(Window.partitionBy(*_SENDER))
-        state = F.when(F.col("is_late"), "dropped").when(is_last, "open").otherwise("closed")
-        decided = windows.select("*", window_end(size_ms), state.alias("state"))
-        write_split(decided, "state", outputs | {"open": still_open}, batch.number)
+        with still_open.lookup(paid(batch.unseen).select(*_SENDER).distinct(), batch.number) as carried:
+            decided = _strict_windows(batch.unseen, carried, size_ms)
+            write_split(decided, "state", outputs | {"open": still_open}, batch.number)
         still_open.snapshot_if_due(batch.number)
 
     return start_once_per_message(orders.select(*ENVELOPE, "user_id", NET), space, job, handle, list(outputs.values()))
+
+
+def _strict_windows(orders: DataFrame, carried: DataFrame, size_ms: int) -> DataFrame:
+    """The windows of `orders` and the open ones `carried` over, each with its `state`: open, closed or dropped."""
+    arrived = payments(orders).withColumns({"window_start": window_start("msg_time", size_ms), "order_count": F.lit(1)})
+    # An open window has no offset, so it comes first in its sequence, like one large earlier order.
+    marked = Sequences(paid(orders), _SENDER, ["msg_offset"]).running(
+        arrived.unionByName(carried, allowMissingColumns=True), newest=Running.max("window_start")
+    )
+    start = F.col("window_start")
+    windows = marked.groupBy(*_SENDER, start, (start < F.col("newest")).alias("is_late")).agg(
+        F.sum("order_count").alias("order_count"), F.sum("cents").alias("cents")
+    )
+    # This window holds at most two rows for each minute that the batch spans, however many orders there are.
+    is_last = start == F.max(start).over(Window.partitionBy(*_SENDER))
+    state = F.when(F.col("is_late"), "dropped").when(is_last, "open").otherwise("closed")
+    return windows.select("*", window_end(size_ms), state.alias("state"))

@@ -28,8 +28,10 @@ def start_profile_upserts(changes: DataFrame, snapshot: DataFrame, space: Worksp
     table.replace(opening, OPENING)
 
     def merge(batch: DataFrame, number: int) -> None:
-        stored = table.read(before=number).select("user_id", F.struct(*CHANGE_ORDER).alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored"))
-        table.upsert(last_changes(batch).join(stored, "user_id", "left").where(is_newer), number)
+        latest = last_changes(batch)
+        with table.lookup(latest, before=number) as current:
+            stored = current.select("user_id", F.struct(*CHANGE_ORDER).alias("stored"))
+            is_newer = F.col("stored").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored"))
+            table.upsert(latest.join(stored, "user_id", "left").where(is_newer), number)
 
     return start_batches(changes, space, "profile-upserts", merge, [table])

@@ -1,7 +1,8 @@
 """One alert per user, ever, when their lifetime spend first passes the threshold.
 
 The totals are a keyed table and each micro-batch is joined with it. A per-key state function would hand all orders
-of the walk-in account to one Python task; this way they are summed where they are, and sorted in slices.
+of the walk-in account to one Python task. This way they are summed where they are, and only the orders of users who
+pass the threshold in that batch are sorted, in slices.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import from_cents
 from tillroll.functions.times import clock_text
+from tillroll.operators.joins import join_back
 from tillroll.operators.logs import beyond, offset_bounds
 from tillroll.operators.messages import declared_orders, encode_json, written_records
 from tillroll.operators.spend import VIP_THRESHOLD, payments, spend_by_user, threshold_crossings
@@ -62,24 +64,35 @@ def start_vip_alerts(messages: DataFrame, space: Workspace, threshold: float = V
     """Watch the processed log. Within a micro-batch, a user's orders are taken in time order."""
     alerts, totals, covered = alert_log(space), spend_totals(space), _archived_offsets(space)
 
+    def write_alerts(orders: DataFrame, users: DataFrame, number: int) -> None:
+        new_vips = users.where("alerted and not alerted_before").select("user_id", "opening_cents")
+        theirs = join_back(orders, new_vips, ["user_id"], "inner")
+        crossings = threshold_crossings(theirs, threshold, F.col("opening_cents"))
+        alerts.append(encode_json(crossings.withColumn("detected_at", clock_text()), ALERT, "user_id"), number)
+
     def handle(batch: MicroBatch) -> None:
         live = batch.unseen if covered.is_new() else beyond(batch.unseen, covered.read())
-        orders = (
-            payments(declared_orders(live, "user_id", "customer_name"), "customer_name")
-            .join(totals.read(before=batch.number), "user_id", "left")
-            .fillna({"spent_cents": 0.0, "alerted": False})
-        )
-        with cached(orders):
-            crossings = threshold_crossings(orders.where(~F.col("alerted")), threshold, F.col("spent_cents"))
-            stamped = crossings.withColumn("detected_at", clock_text())
-            alerts.append(encode_json(stamped, ALERT, "user_id"), batch.number)
-            spent = F.max("spent_cents") + F.sum("cents")
-            alerted = F.max("alerted") | (from_cents(spent) > threshold)
-            changed = orders.groupBy("user_id").agg(spent.alias("spent_cents"), alerted.alias("alerted"))
-            totals.upsert(changed, batch.number)
+        with cached(payments(declared_orders(live, "user_id", "customer_name"), "customer_name")) as orders:
+            added = orders.groupBy("user_id").agg(F.sum("cents").alias("added_cents"))
+            with totals.lookup(added, batch.number) as stored, cached(_updated(added, stored, threshold)) as users:
+                totals.upsert(users, batch.number)
+                write_alerts(orders, users, batch.number)
 
     return start_once_per_message(messages, space, JOB, handle, [alerts])
 
 
+def _updated(added: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
+    """The new totals of the users in `added`, beside their former ones."""
+    opening, alerted_before = F.coalesce("spent_cents", F.lit(0.0)), F.coalesce("alerted", F.lit(False))
+    spent = opening + F.col("added_cents")
+    return added.join(stored, "user_id", "left").select(
+        "user_id",
+        opening.alias("opening_cents"),
+        alerted_before.alias("alerted_before"),
+        spent.alias("spent_cents"),
+        (alerted_before | (from_cents(spent) > threshold)).alias("alerted"),
+    )
+
+
 def _archived_offsets(space: Workspace) -> Table:
     return Table(space.spark, space.checkpoint_path(JOB, "archived-offsets"), BOUNDS)
