@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
 from tillroll.functions.times import DAY_MS
+from tillroll.operators.joins import join_back
 from tillroll.schemas import PARTITION, POSITION
 
 DEAD_LETTER_RETENTION_MS = 7 * DAY_MS
@@ -59,13 +60,13 @@ def beyond(log: DataFrame, bounds: DataFrame) -> DataFrame:
     """The messages written after `bounds` were taken, including all of a partition that they lack."""
     ends = bounds.select(*PARTITION, "high_offset")
     is_new = F.col("high_offset").isNull() | (F.col("msg_offset") >= F.col("high_offset"))
-    return log.join(ends, list(PARTITION), "left").where(is_new).drop("high_offset")
+    return join_back(log, ends, PARTITION).where(is_new).drop("high_offset")
 
 
 def within(log: DataFrame, bounds: DataFrame) -> DataFrame:
     """The messages written before `bounds` were taken."""
     ends = bounds.select(*PARTITION, "high_offset")
-    return log.join(ends, list(PARTITION)).where(F.col("msg_offset") < F.col("high_offset")).drop("high_offset")
+    return join_back(log, ends, PARTITION, "inner").where("msg_offset < high_offset").drop("high_offset")
 
 
 def word_of(offset: ColumnOrName) -> Column:
