@@ -18,11 +18,12 @@ from tillroll.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """A `component` for each `node` that occurs in the string columns `a` and `b`. The label is one of its nodes."""
+    """A `component` for each `node` that occurs in the columns `a` and `b`. The label is one of its nodes."""
+    kind = links.schema["a"].dataType.simpleString()
     merges = []
     for step in count():
         ranked = links.select("a", "b", *(F.xxhash64(end, F.lit(step)).alias(f"rank_{end}") for end in "ab"))
-        stars = materialize(ranked.mapInArrow(_stars, "node string, hub string, rank bigint"))
+        stars = materialize(ranked.mapInArrow(_stars, f"node {kind}, hub {kind}, rank bigint"))
         merged = materialize(stars.groupBy("node").agg(F.min_by("hub", F.struct("rank", "hub")).alias("component")))
         merges.append(merged)
         links = stars.select(F.col("node").alias("a"), F.col("hub").alias("b"))
