@@ -110,6 +110,11 @@ class ByteTransducer:
         self._max_states = max_states
         self._states: list[tuple[int, ...]] = []
 
+    def __getstate__(self) -> dict:
+        """The table stays behind. Each process fills in its own."""
+        fixed = ("_automaton", "_alphabetical", "_spellings", "_max_states")
+        return {name: vars(self)[name] for name in fixed} | {"_states": []}
+
     def token_counts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each byte of the words `data[start:end]`, the tokens that it adds."""
         added = np.zeros(len(data), np.int16)
