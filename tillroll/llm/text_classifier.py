@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.cluster import share
-from tillroll.llm.texts import Words, from_text, offsets_of, run_starts, utf8_bytes, whole_text
+from tillroll.llm.texts import Words, from_text, offsets_of, ranges, run_starts, utf8_bytes, whole_text
 from tillroll.session import written_out
 
 # Kinds of bytes whose shares describe a text. All other bytes are one more kind.
@@ -18,14 +18,18 @@ _BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "
 _KIND_OF_BYTE = bytes(next((at for at, kind in enumerate(_BYTE_KINDS, 1) if chr(b) in kind), 0) for b in range(256))
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
-# A likelihood-ratio statistic that chance reaches for about one word in a million.
-_SIGNIFICANT = 24
+# A likelihood-ratio statistic that chance reaches for about one word in 15,000.
+_SIGNIFICANT = 16
+_STRONGEST = 3
 _NEWTON_STEPS = 25
 
+# The forms of an inflected word may each be too rare to learn, but they share their beginning.
+_STEM_BYTES = 6
+
 
 @dataclass(frozen=True)
 class Profile:
-    """Some texts as the classifier sees them: a row of `shape` for each, and their distinct words."""
+    """Some texts as the classifier sees them: a row of `shape` for each, and their distinct words and stems."""
 
     shape: np.ndarray
     words: Words
@@ -34,17 +38,16 @@ class Profile:
     def of(cls, texts: pa.Array) -> "Profile":
         data, offsets = utf8_bytes(texts)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.translate(_NO_PUNCTUATION))]
-        words = Words.of(pa.Array.from_buffers(pa.large_binary(), len(texts), buffers))
-        ordered = [np.sort(hashes) for hashes in np.split(words.hashes, words.offsets[1:-1])]
-        sets = [hashes[run_starts(hashes)] for hashes in ordered]
-        distinct = Words(np.concatenate(sets), offsets_of([len(hashes) for hashes in sets]))
+        plain = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
+        words = Words.of(plain)
+        distinct = _united(words)
 
         kinds = np.split(np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8), offsets[1:-1])
         sizes = np.diff(offsets) + 1.0
         shares = np.array([np.bincount(text, minlength=len(_BYTE_KINDS) + 1) for text in kinds]) / sizes[:, None]
         length, variety = words.counts + 2.0, np.log(distinct.counts + 2.0) / np.log(words.counts + 2.0)
         shape = np.column_stack([np.sqrt(shares), np.log(length), length**-0.5, np.log(sizes / length), variety])
-        return cls(shape, distinct)
+        return cls(shape, _united(distinct, Words.of(plain, _STEM_BYTES)))
 
 
 @dataclass(frozen=True)
@@ -55,14 +58,18 @@ class Lexicon:
     log_odds: np.ndarray
 
     def features(self, profile: Profile) -> np.ndarray:
-        """The shape, then the strongest and the total evidence for the label, and the same against it."""
+        """The shape, then the few strongest words and the total evidence for the label, and the same against it.
+
+        One telling word may be chance, so the second and third get weights of their own.
+        """
         present = np.isin(profile.words.hashes, self.hashes)
         owners = profile.words.owners[present]
         log_odds = self.log_odds[np.searchsorted(self.hashes, profile.words.hashes[present])]
-        columns = [profile.shape]
+        place = ranges(0, np.bincount(owners))
+        leading, columns = place < _STRONGEST, [profile.shape]
         for evidence in np.maximum([log_odds, -log_odds], 0):
-            strongest = np.zeros(len(profile.shape))
-            np.maximum.at(strongest, owners, evidence)
+            strongest = np.zeros((len(profile.shape), _STRONGEST))
+            strongest[owners[leading], place[leading]] = evidence[np.lexsort((-evidence, owners))][leading]
             columns += strongest, np.log1p(np.bincount(owners, evidence, len(strongest)))
         return np.column_stack(columns)
 
@@ -119,6 +126,13 @@ def log_odds(docs: DataFrame, classifiers: dict[str, TextClassifier]) -> Column:
     return from_text(classify, ", ".join(f"`{name}` double" for name in classifiers))
 
 
+def _united(*kinds: Words) -> Words:
+    """For each text, the distinct hashes that it has in any of `kinds`."""
+    ordered = (np.sort(np.concatenate(own)) for own in zip(*(np.split(w.hashes, w.offsets[1:-1]) for w in kinds)))
+    sets = [hashes[run_starts(hashes)] for hashes in ordered]
+    return Words(np.concatenate(sets), offsets_of([len(hashes) for hashes in sets]))
+
+
 def _word_lists(texts: pa.Array) -> pa.Array:
     words = Profile.of(texts).words
     return pa.ListArray.from_arrays(words.offsets, words.hashes.view(np.int64))

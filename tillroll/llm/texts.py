@@ -55,8 +55,8 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray) -> "Words":
-        """Words are parted by ASCII white space, and A to Z count as lower case."""
+    def of(cls, texts: pa.Array | pa.ChunkedArray, stem_bytes: int | None = None) -> "Words":
+        """Words are parted by ASCII white space, and A to Z count as lower case. `stem_bytes` gives their stems."""
         data, offsets = utf8_bytes(texts)
         padded = np.frombuffer(data.lower() + b" " * 8, np.uint8)
         inside = (padded != 0x20) & (padded - np.uint8(0x09) > 4)
@@ -64,6 +64,8 @@ class Words(NamedTuple):
         continues[offsets] = False
         starts = np.flatnonzero(inside & ~continues)
         ends = np.flatnonzero(inside[:-1] & ~continues[1:]) + 1
+        if stem_bytes:
+            ends = np.minimum(ends, starts + stem_bytes)
         return cls(_hash_spans(padded, starts, ends), np.searchsorted(starts, offsets))
 
     @property
