@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import DAY, HOUR, archived, frame, values
 from tillroll.models import anomalies, demand, propensity, recommendations, segments
 from tillroll.models.holdout import day_number, first_held_out_day
+from tillroll.operators.baskets import frequent_item_sets
 from tillroll.operators.logs import once
 from tillroll.sources.inputs import read_table
 
@@ -124,6 +125,17 @@ def test_a_customer_is_offered_only_what_is_left_to_try(spark):
     assert values(found) == [("ana", 1, "bun", True)]
 
 
+def test_a_menu_of_ten_thousand_items(spark):
+    menu = spark.range(10_000).selectExpr("string(id) as item")
+    sales = [(f"user-{item}", str(item)) for item in range(9000)] + [("new", "9998")]
+    sales += [(f"fan-{fan}", item) for fan in range(10) for item in ("9998", "9999")]
+    orders = [archived(offset, 1, 0, user_id=user, item=item) for offset, (user, item) in enumerate(sales)]
+    history = frame(spark, "order_history", [*orders, archived(-1, 1, 9 * DAY, user_id="new", item="9999")])
+    found = recommendations.recommend_for_held_out_week(history, menu)
+    assert values(found.where("user_id = 'new' and place = 1"), "item", "hit") == [("9999", True)]
+    assert values(frequent_item_sets(history, menu), "item_set", "baskets") == [(["9998", "9999"], 10)]
+
+
 def test_planted_mistakes_are_the_only_suspects(spark):
     draw, list_prices = random.Random(12), {"tea": 3.0, "cake": 6.0}
 

@@ -1,70 +1,58 @@
 """Menu items that a customer has not tried and is likely to.
 
-The model is a linear item-to-item autoencoder with a closed-form solution (Steck, "Embarrassingly shallow
-autoencoders for sparse data", 2019). All it needs from the orders is how many users bought each pair of items, which
-takes one distributed pass. Its weights are a square matrix the size of the menu.
+An item's score is the logarithm of its buyers, plus for each item that the customer has tried the logarithm of how much
+more often than by chance the two share a buyer. These affinities are a sparse table that is joined to the customers'
+items. Nothing is collected or broadcast, and the menu may be of any size.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.holdout import day_number, first_held_out_day
-from tillroll.operators.baskets import NumberedMenu, count_item_sets, item_matrix
-from tillroll.session import materialize
+from tillroll.operators.baskets import on_menu
+from tillroll.operators.sequences import Running, running
+from tillroll.session import written_out
 
-# The ridge penalty is this times the square root of the number of users, as the noise in the counts is.
-_PENALTY = 5.0
+# Added to the shared buyers, both seen and expected, so that a few chance ones make no affinity.
+_PRIOR_BUYERS = 20
 
 
 def recommend_for_held_out_week(orders: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
     """The `count` best untried items of each user as of the cut, and whether they then ordered each."""
-    cut = first_held_out_day(orders)
-    items = NumberedMenu(menu)
-    number, is_known = F.col("item_no"), day_number() < cut
-    users = materialize(
-        items.number(orders)
-        .groupBy("user_id")
-        .agg(
-            F.collect_set(F.when(is_known, number)).alias("items"),
-            F.collect_set(F.when(~is_known, number)).alias("later_items"),
-        )
-        .where(F.size("items") > 0)
-    )
-    choices = F.posexplode(_chooser(users, items.size, count)("items")).alias("rank", "item_no")
-    return users.select("*", choices).select(
-        "user_id",
-        (F.col("rank") + 1).alias("place"),
-        items.name(number).alias("item"),
-        F.array_contains("later_items", number).alias("hit"),
+    is_known = (day_number() < first_held_out_day(orders)).alias("is_known")
+    bought = written_out(on_menu(orders.select("user_id", "item", is_known), menu))
+    tried, later = (bought.where(condition).select("user_id", "item") for condition in ("is_known", "not is_known"))
+    hits = recommend(tried, menu, count).join(later.withColumn("hit", F.lit(True)), ["user_id", "item"], "left")
+    return hits.select("user_id", "place", "item", F.col("hit").isNotNull().alias("hit"))
+
+
+def recommend(tried: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
+    """For each user of the distinct pairs in `tried`, the `count` best other items of the menu by `place`."""
+    buyers = menu.select("item").join(tried.groupBy("item").count(), "item", "left").fillna(0)
+    popular = buyers.selectExpr("item", "ln(count + 1) as popularity", "-count as fewer", "0 as everything")
+    popular = written_out(running(popular, ["everything"], ["fewer", "item"], rank=Running.count()))
+
+    # An item without an affinity can only be chosen if it is among the user's first untried best sellers.
+    ranks = tried.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, count + {count})) as rank")
+    best_sellers = ranks.join(popular, "rank").selectExpr("user_id", "item", "0L as affinity")
+    related = tried.toDF("user_id", "known").join(_affinities(tried), "known").select("user_id", "item", "affinity")
+    candidates = related.union(best_sellers).groupBy("user_id", "item").agg(F.sum("affinity").alias("affinity"))
+    best_first = Window.partitionBy("user_id").orderBy(F.expr("popularity + affinity / 1e9").desc(), "item")
+    return (
+        candidates.join(tried, ["user_id", "item"], "left_anti")
+        .join(popular, "item")
+        .select("user_id", F.row_number().over(best_first).alias("place"), "item")
+        .where(F.col("place") <= count)
     )
 
 
-def _chooser(users: DataFrame, menu_size: int, count: int):
-    """Learns from the `items` of `users`; returns a function from a column of tried items to the best others."""
-    pairs = count_item_sets(users, [([], range(menu_size))], menu_size)
-    singles = users.select(F.explode("items").alias("no")).groupBy(F.array("no", "no")).count()
-    together = np.zeros((menu_size, menu_size))
-    for (first, second), buyers in pairs.union(singles).collect():
-        together[first, second] = together[second, first] = buyers
-
-    inverse = np.linalg.inv(together + _PENALTY * np.sqrt(users.count() + 1) * np.eye(menu_size))
-    # Whole numbers add up exactly, so a user's scores do not depend on the batch that they are computed in.
-    weights = np.rint(-1e9 * inverse / inverse.diagonal())
-    most_bought_first = np.argsort(-together.diagonal(), kind="stable").astype(np.int32)
-    model = users.sparkSession.sparkContext.broadcast((weights[:, most_bought_first], most_bought_first))
-
-    @F.arrow_udf("array<int>")
-    def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        item_weights, candidates = model.value
-        for items in batches:
-            tried = item_matrix(items, menu_size).T
-            scores = np.where(tried[:, candidates], -np.inf, tried @ item_weights)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            is_new = np.isfinite(np.take_along_axis(scores, best, axis=1))
-            yield pa.ListArray.from_arrays(np.append(0, is_new.sum(axis=1).cumsum()), candidates[best][is_new])
-
-    return choose
+def _affinities(tried: DataFrame) -> DataFrame:
+    """The positive `affinity` of an `item` to a `known` one, in billionths: whole numbers add up alike in any order."""
+    pairs = tried.toDF("user_id", "known").join(tried, "user_id").where("known != item")
+    pairs = written_out(pairs.groupBy("known", "item").agg(F.count("*").alias("shared")))
+    margins = written_out(pairs.groupBy("item").agg(F.sum("shared").alias("margin")))
+    total = margins.agg(F.sum("margin")).first()[0] or 1
+    expected = F.col("known_margin") / total * F.col("margin")
+    affinity = F.log((F.col("shared") + _PRIOR_BUYERS) / (expected + _PRIOR_BUYERS))
+    rated = pairs.join(margins, "item").join(margins.toDF("known", "known_margin"), "known")
+    return written_out(rated.select("known", "item", (affinity * 1e9).cast("bigint").alias("affinity")).where("affinity > 0"))

@@ -1,5 +1,7 @@
 """Customer segments by how often, for how much and how recently people order."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,9 +17,6 @@ TRAITS = ("orders", "spend", "idle_days")
 _USERS_PER_PARTITION = 50_000
 _SEEDS = (1, 2, 3, 4)
 
-# A clustering that leaves no more than this share of the variance unexplained is not tried again from another seed.
-_GOOD_ENOUGH = 0.27
-
 
 def customer_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
     """Each paying user with their TRAITS and a k-means `segment`, numbered from the lowest spend up."""
@@ -34,7 +33,7 @@ def customer_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
     # The random start depends on how rows are laid out, so the layout is made to depend on the data alone.
     laid_out = _with_points(customers).repartition(users // _USERS_PER_PARTITION + 2, "user_id")
     points = materialize(laid_out.sortWithinPartitions("user_id"))
-    model = _best_clustering(points, segments, total_variance=users * len(TRAITS))
+    model = _best_clustering(points, segments)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][TRAITS.index("spend")])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int") - 1
@@ -50,10 +49,8 @@ def _with_points(customers: DataFrame) -> DataFrame:
     return customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
 
-def _best_clustering(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
-    models = []
-    for seed in _SEEDS:
-        models.append(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points))
-        if models[-1].summary.trainingCost <= _GOOD_ENOUGH * total_variance:
-            break
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
+    """All seeds are tried, side by side, and the tightest clustering wins."""
+    with ThreadPoolExecutor() as threads:
+        models = threads.map(lambda seed: KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points), _SEEDS)
+        return min(models, key=lambda model: model.summary.trainingCost)

@@ -1,126 +1,63 @@
 """Which menu items are bought together.
 
-A basket is an array of item numbers. The walk-in account's baskets can hold the whole menu, and listing their
-subsets would take millions of rows each. Instead each task counts item pairs as a matrix product over its baskets,
-and Spark adds up the counts. What is sent to the tasks depends on the size of the menu, not on the orders.
+Sets are counted level by level. For each frequent set that a basket holds, a row keeps those of the basket's later items
+that could still extend it. So no basket's subsets are listed beyond the frequent ones and their next candidates, and
+the rows of a huge basket spread over many tasks. Nothing is collected, and the menu may be of any size.
 """
 
-import json
-from collections.abc import Iterator, Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import window_start
-from tillroll.session import materialize
+from tillroll.session import written_out
 
-MAX_MENU_ITEMS = 4096
 
-# Items that all sets of a family share, and the items of which each set has two more.
-Family = tuple[Sequence[int], Sequence[int]]
-
-
-class NumberedMenu:
-    """The menu's items, numbered from 0 in the order of their names."""
-
-    def __init__(self, menu: DataFrame):
-        names = sorted(row.item for row in menu.select("item").limit(MAX_MENU_ITEMS + 1).collect())
-        if len(names) > MAX_MENU_ITEMS:
-            raise ValueError(f"item matrices are for menus of up to {MAX_MENU_ITEMS} items")
-        self.size = len(names)
-        self._names = F.from_json(F.lit(json.dumps(names)), "array<string>")
-        one_row = menu.sparkSession.range(1, numPartitions=1)
-        self._numbers = one_row.select(F.posexplode(self._names).alias("item_no", "item"))
-
-    def number(self, orders: DataFrame) -> DataFrame:
-        """The orders of known users for items on the menu, with their `item_no`."""
-        return orders.where(F.col("user_id").isNotNull()).join(F.broadcast(self._numbers), "item")
-
-    def name(self, item_no: Column) -> Column:
-        return self._names[item_no]
-
-
-def item_matrix(items: pa.ListArray, menu_size: int) -> np.ndarray:
-    """Baskets as a boolean matrix with a row per item and a column per basket."""
-    matrix = np.zeros((menu_size, len(items)), bool)
-    matrix[items.flatten().to_numpy(), items.value_parent_indices().to_numpy()] = True
-    return matrix
-
-
-def count_item_sets(baskets: DataFrame, families: Sequence[Family], menu_size: int) -> DataFrame:
-    """In how many `baskets` each set of `items` of the given families occurs, if in any."""
-    shared = baskets.sparkSession.sparkContext.broadcast(families)
-
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = [(np.array(common, np.int32), np.array(choices, np.int32)) for common, choices in shared.value]
-        totals = [np.zeros((len(choices), len(choices)), np.int64) for _, choices in arrays]
-        for batch in batches:
-            matrix = item_matrix(batch["items"], menu_size)
-            for (common, choices), total in zip(arrays, totals):
-                chosen = matrix[np.ix_(choices, matrix[common].all(axis=0))].astype(np.float64)
-                total += (chosen @ chosen.T).astype(np.int64)
-        yield _counted_sets(arrays, totals)
-
-    counts = baskets.select("items").mapInArrow(count_in_task, "items array<int>, baskets bigint")
-    return counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+def on_menu(orders: DataFrame, menu: DataFrame) -> DataFrame:
+    """The distinct rows of `orders` that are of a known user and for an item on the menu."""
+    return orders.where(F.col("user_id").isNotNull()).distinct().join(menu, "item", "left_semi")
 
 
 def frequent_item_sets(orders: DataFrame, menu: DataFrame, max_size: int = 4, one_in: int = 1000) -> DataFrame:
     """The sets of 2 to `max_size` items that are in at least two baskets and at least one in `one_in`.
 
-    A basket is what one user ordered from the menu in one minute. Sets grow an item at a time, and only from
-    frequent sets that differ in their last item.
+    A basket is what one user ordered from the menu in one minute.
     """
-    items = NumberedMenu(menu)
-    baskets = materialize(
-        items.number(orders)
-        .groupBy("user_id", window_start("msg_time"))
-        .agg(F.collect_set("item_no").alias("items"))
-        .select("items")
-    )
-    # Counted as one more item, -1 gives the number of baskets.
-    singles = dict(baskets.select(F.explode(F.array_append("items", -1)).alias("no")).groupBy("no").count().collect())
-    total = singles.pop(-1, 0)
+    bought = on_menu(orders.select("user_id", window_start("msg_time").alias("minute"), "item"), menu)
+    baskets = bought.groupBy("user_id", "minute").agg(F.sort_array(F.collect_list("item")).alias("later"))
+    rows = written_out(_alike_as_one(baskets.selectExpr("slice(later, 1, 0) as chosen", "later", "1 as baskets")))
+    total = rows.agg(F.sum("baskets")).first()[0] or 1
     least = max(2, -(-total // one_in))
 
-    families = [([], sorted(item for item, found in singles.items() if found >= least))]
     levels = []
-    for size in range(2, max_size + 1):
-        counts = count_item_sets(baskets.where(F.size("items") >= size), families, items.size)
-        levels.append(materialize(counts.where(F.col("baskets") >= least)))
-        families = _families(levels[-1], size) if size < max_size else []
-        if not families:
-            break
-
-    support = F.col("baskets") / max(total, 1)
-    shares = [singles.get(item, 0) / max(total, 1) for item in range(items.size)]
-    item_support = F.from_json(F.lit(json.dumps(shares)), "array<double>")
-    expected = F.aggregate("items", F.lit(1.0), lambda product, item: product * item_support[item])
-    return reduce(DataFrame.union, levels).select(
-        F.transform("items", items.name).alias("item_set"),
-        F.size("items").alias("set_size"),
-        "baskets",
-        support.alias("support"),
-        (support / expected).alias("lift"),
+    for size in range(1, max_size + 1):
+        counts = _alike_as_one(rows.select("chosen", F.explode("later").alias("item"), "baskets"))
+        levels.append(written_out(counts.where(F.col("baskets") >= least)))
+        if size < max_size:
+            rows = written_out(_extended(rows, levels[-1]))
+
+    sets = reduce(DataFrame.union, levels).select(F.array_append("chosen", F.col("item")).alias("item_set"), "baskets")
+    singles = levels[0].select("item", (F.col("baskets") / total).alias("item_support"))
+    support = F.col("baskets") / total
+    return (
+        sets.where(F.size("item_set") > 1)
+        .select("*", F.explode("item_set").alias("item"))
+        .join(singles, "item")
+        .groupBy("item_set", F.size("item_set").alias("set_size"), "baskets")
+        .agg(support.alias("support"), (support / F.product("item_support")).alias("lift"))
     )
 
 
-def _families(frequent: DataFrame, size: int) -> list[Family]:
-    grouped = frequent.groupBy(F.slice("items", 1, size - 1).alias("common")).agg(
-        F.sort_array(F.collect_list(F.element_at("items", size))).alias("choices")
-    )
-    return [tuple(row) for row in grouped.where(F.size("choices") > 1).collect()]
+def _alike_as_one(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("baskets").columns).agg(F.sum("baskets").alias("baskets"))
 
 
-def _counted_sets(families: Sequence[tuple[np.ndarray, np.ndarray]], totals: Sequence[np.ndarray]) -> pa.RecordBatch:
-    sets, counts = [], []
-    for (common, choices), total in zip(families, totals):
-        first, second = np.nonzero(np.triu(total, 1))
-        sets.append(np.column_stack([np.tile(common, (len(first), 1)), choices[first], choices[second]]))
-        counts.append(total[first, second])
-    table = np.concatenate(sets)
-    items = pa.FixedSizeListArray.from_arrays(table.ravel(), table.shape[1]).cast(pa.list_(pa.int32()))
-    return pa.RecordBatch.from_arrays([items, pa.array(np.concatenate(counts))], ["items", "baskets"])
+def _extended(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each row once for every later item that makes its `chosen` set a frequent one, if another such item follows."""
+    extensions = frequent.groupBy("chosen").agg(F.collect_list("item").alias("extensions"))
+    narrowed = rows.join(written_out(extensions), "chosen").withColumn("later", F.array_intersect("later", "extensions"))
+    grown = narrowed.selectExpr("*", "posexplode(later) as (place, item)").where("place + 1 < size(later)")
+    return _alike_as_one(
+        grown.selectExpr("array_append(chosen, item) as chosen", "slice(later, place + 2, size(later)) as later", "baskets")
+    )
