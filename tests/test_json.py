@@ -15,6 +15,12 @@ READABLE = {
     b'{"amount": 2.5, "amount": null}': (None, None, None),
     b'{"extra": {"amount": "nested"}, "corrupt": "just a field"}': (None, None, None),
     b'{"item": 12}': (None, "12", None),
+    b'{"item": 1.50, "amount": 1.50, "order_id": 7}': (7, "1.50", 1.5),
+    b'{"user_id": "a \\" 2.0", "item": 1e999}': (None, "1e999", None),
+    b'{"item": 12345678901234567890.123}': (None, "12345678901234567890.123", None),
+    b'{"item": -0}': (None, "-0", None),
+    b'{"item": [1.50,"2.50"]}': (None, '[1.50,"2.50"]', None),
+    b'{"item": "1.50 \\"off\\""}': (None, '1.50 "off"', None),
     b'{"item": [true,{"a":null}]}': (None, '[true,{"a":null}]', None),
 }
 
@@ -92,7 +98,7 @@ def test_written_messages_hold_every_field_in_order_and_read_back(spark):
 
 
 def test_the_census_counts_the_last_use_of_each_top_level_name(spark):
-    objects = [b'{"amount": NaN, "source": null, "x": {"y": 1}}', b'{"amount": "a", "\\u0061mount": 1, "x": [true]}']
+    objects = [b'{"amount": NaN, "source": null, "x": {"y": 1, "y": 2}}', b'{"amount": "a", "\\u0061mount": 1, "x": [true]}']
     # Made up for the test: none of these is one whole object.
     others = [None, b"null", b"[{}]", b'{"x": 1', b'{"x": 1}, "found": {"z": 1}', b'{"x": +INF}', b'{"x": "\xff"}']
     log = log_of(spark, [*objects, b"{}", *others])

@@ -13,6 +13,13 @@ _WITH_NAN = _STRICT | {"allowNonNumericNumbers": "true"}
 # Outside of strings: spellings of infinity that the parser accepts along with NaN, Infinity and -Infinity.
 _OTHER_INFINITIES = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+(?:INF|\+I)'
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_A_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)(-?\d[\d.eE+-]*+)'
+_NUMBER_MARK = "~number-as-written~"
+
+# How the parser gives a fraction, a negative zero, an overflow, an object or an array that stands in a text field.
+_REWRITTEN = r'\x00(?:[{\[]|"-?Infinity|-?\d++\.\d|0\x00)'
+
 
 def write_json(schema: Schema) -> Column:
     """The columns of `schema` as one UTF-8 JSON object. Nulls are written; NaN and infinities become null."""
@@ -42,10 +49,30 @@ def checked_record(text: Column, parsed: Column, schema: Schema) -> Column:
     return F.when(_ends_after_one_value(text), record)
 
 
+def with_numbers_as_written(text: Column, record: Column, schema: Schema) -> Column:
+    """A `checked_record` in whose text fields a number keeps its spelling; the parser turns 1.50 into 1.5.
+
+    Only a message that may hold such a number is read again, with all its numbers made marked strings.
+    """
+    names = [name for name, kind in schema.items() if kind == "string"]
+    is_suspect = F.concat_ws("\x00", F.lit(""), *(record[name] for name in names), F.lit("")).rlike(_REWRITTEN)
+    marked = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_NUMBER_MARK}$2~"')
+
+    def restored(again: Column) -> Column:
+        texts = {name: F.regexp_replace(again[name], f'"?{_NUMBER_MARK}([^~]*)~"?', "$1") for name in names}
+        return F.struct(*(texts.get(name, record[name]).alias(name) for name in (*schema, "corrupt")))
+
+    reread = F.transform(F.array(parse_record(marked, dict.fromkeys(schema, "string"))), restored)[0]
+    return F.when(is_suspect, reread).otherwise(record)
+
+
 def parse_fields(text: Column) -> Column:
-    """Like `parse_record`, with all top-level fields in the map `found`. A repeated name is there once per use."""
-    wrapped = F.concat(F.lit('{"found":'), text, F.lit("}"))
-    return F.from_json(wrapped, "found map<string, variant>, corrupt string", _WITH_NAN)
+    """Like `parse_record`, with the JSON text of all top-level fields in the map `found`, a repeated name once per use.
+
+    Every string, names included, gets an `s` in front, so that a value's first character tells its type.
+    """
+    wrapped = F.concat(F.lit('{"found":'), F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"'), F.lit("}"))
+    return F.from_json(wrapped, "found map<string, string>, corrupt string", _WITH_NAN)
 
 
 def checked_fields(text: Column, parsed: Column) -> Column:
@@ -54,14 +81,13 @@ def checked_fields(text: Column, parsed: Column) -> Column:
     return F.when(_is_clean(parsed) & _ends_after_one_value(text) & ~misspelt, parsed["found"])
 
 
-def json_type(spark_type: ColumnOrName) -> Column:
-    """The JSON name of a type given by `schema_of_variant`."""
-    kind = F.substring_index(spark_type, "<", 1)
-    return (
-        F.when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
-        .otherwise("number")
-    )
+def json_type(value: ColumnOrName) -> Column:
+    """The JSON name of the type of a value from `parse_fields`."""
+    first = F.substring(value, 1, 1)
+    kind = F.when(first.isNull(), "null")
+    for letters, name in {"s": "string", "tf": "boolean", "{": "object", "[": "array"}.items():
+        kind = kind.when(first.isin(*letters), name)
+    return kind.otherwise("number")
 
 
 def _is_clean(parsed: Column) -> Column:

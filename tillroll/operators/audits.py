@@ -26,10 +26,10 @@ def reprocessed_orders(orders: DataFrame) -> DataFrame:
 
     Fingerprints rule out the orders that occur once, so only the few others are sorted and compared in full.
     """
-    printed = orders.withColumn("fingerprint", F.xxhash64(*ORDER))
+    messages = once(orders, "msg_time", *ORDER, F.when(is_finite(NET), F.col(NET)).alias("overstated"))
+    printed = written_out(messages.withColumn("fingerprint", F.xxhash64(*ORDER)))
     repeated = written_out(printed.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
-    overstated = F.when(is_finite(NET), F.col(NET)).alias("overstated")
-    suspects = materialize(once(printed.join(repeated, "fingerprint", "left_semi"), "msg_time", *ORDER, overstated))
+    suspects = materialize(printed.join(repeated, "fingerprint", "left_semi"))
     numbered = running(suspects, ORDER, TIME_ORDER, copy_no=Running.count(), first=Running.min(F.struct(*TIME_ORDER)))
     return numbered.where(F.col("copy_no") > 1).select(
         *POSITION,
@@ -81,8 +81,8 @@ def field_census(messages: DataFrame) -> DataFrame:
         .selectExpr("*", "map_keys(fields) as names")
         .selectExpr("*", "size(array_distinct(names)) < size(names) as repeats")
     )
-    fields = objects.select("*", F.posexplode("fields").alias("place", "field_name", "value")).where(
-        "not repeats or not array_contains(slice(names, place + 2, size(names)), field_name)"
+    fields = objects.select("*", F.posexplode("fields").alias("place", "marked_name", "value")).where(
+        "not repeats or not array_contains(slice(names, place + 2, size(names)), marked_name)"
     )
     name = F.col("field_name")
     standing = (
@@ -91,8 +91,8 @@ def field_census(messages: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        fields.select(name, "msg_time", F.schema_of_variant("value").alias("spark_type"))
-        .groupBy(name, json_type("spark_type").alias("json_type"))
+        fields.withColumn("field_name", F.expr("substring(marked_name, 2)"))
+        .groupBy(name, json_type("value").alias("json_type"))
         .agg(
             standing.alias("standing"),
             F.count("*").alias("messages"),

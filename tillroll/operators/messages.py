@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import avro
 from tillroll.functions.columns import ColumnOrName, column, computed_once
-from tillroll.functions.json_values import checked_record, parse_record, write_json
+from tillroll.functions.json_values import checked_record, parse_record, with_numbers_as_written, write_json
 from tillroll.functions.money import is_finite
 from tillroll.functions.text import key_text, utf8_text
 from tillroll.schemas import DECLARED_ORDER, ENVELOPE, PROCESSED_ORDER, Schema, ddl
@@ -51,7 +51,8 @@ def decode_json(messages: DataFrame, schema: Schema = PROCESSED_ORDER) -> DataFr
     return (
         messages.withColumn("_text", utf8_text("msg_value"))
         .withColumn("_parsed", computed_once(parse_record(text, schema)))
-        .withColumn("_record", computed_once(checked_record(text, F.col("_parsed"), schema)))
+        .withColumn("_checked", computed_once(checked_record(text, F.col("_parsed"), schema)))
+        .withColumn("_record", computed_once(with_numbers_as_written(text, F.col("_checked"), schema)))
         .select(*messages.columns, is_readable.alias("is_readable"), *(f"_record.{name}" for name in schema))
     )
 
