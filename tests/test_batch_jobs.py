@@ -81,7 +81,8 @@ def test_repricing_touches_only_old_valid_orders_and_only_once(spark, space):
     assert [archive.reprice_old_versions(rates, space) for _ in range(2)] == [3, 0]
     assert dict(values(stored.read(), "msg_offset", NET)) == {0: 1.03, 1: 3.0, 2: 2.7, 3: -3.0, 4: 7.0, 5: 7.0}
     assert values(archive.read_repricings(space), "msg_offset", "net_changed") == [(0, True), (1, True), (2, False)]
-    assert len(stored.superseded()) == 1
+    assert [part.number for part in stored.parts()] == [-1, 0]
+    assert values(spark.read.parquet(stored.path), "msg_offset", NET) == values(stored.read(), "msg_offset", NET)
 
 
 def test_a_merge_that_dies_is_finished_and_none_counts_twice(spark, space, monkeypatch):
@@ -119,6 +120,7 @@ def test_a_window_expires_a_day_after_its_end(spark, space):
     assert backfill.expire_user_windows(space, now_ms) == [at(0).date(), at(DAY).date()]
     assert backfill.expire_user_windows(space, now_ms) == []
     assert values(table.read(), "window_end") == [START_MS + 2 * DAY * 1000]
+    assert spark.read.parquet(table.path).count() == 1 and table.set_aside() == []
 
 
 def test_retention_keeps_a_letter_exactly_at_the_horizon(spark, space):

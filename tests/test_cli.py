@@ -1,10 +1,22 @@
-import re
+import json
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import DAY, DISCOUNTS, PROFILES, START_MS, archived, arrow_table, at, letter, profile_change, request
+from tests.rows import (
+    DAY,
+    DISCOUNTS,
+    PROFILES,
+    START_MS,
+    archived,
+    arrow_table,
+    at,
+    letter,
+    profile_change,
+    request,
+    values,
+)
 from tillroll import cli
 from tillroll.schemas import INPUT_TABLES
 
@@ -19,6 +31,7 @@ TABLES = {
     "partition_bounds": [{"topic": "orders", "partition_id": 0, "polled_at": at(0), "high_offset": 150}],
     "offset_commits": [],
 }
+OUTPUTS = "orders processed-orders order-archive profiles orders-dlq user-lifetime-stats category-revenue".split()
 
 
 @pytest.fixture
@@ -27,13 +40,13 @@ def run(spark, space, tmp_path, capsys):
     for name, rows in TABLES.items():
         pq.write_table(arrow_table(INPUT_TABLES[name], rows), tmp_path / f"{name}.parquet")
     paths = {name: tmp_path / f"{name}.parquet" for name in TABLES}
-    paths |= {name: space.output_path(name) for name in ("orders", "processed-orders", "order-archive")}
+    paths |= {name: space.output_path(name) for name in OUTPUTS}
 
     def run_job(job, **options):
         options = {"output": space.output, "checkpoint": space.checkpoint} | options
         arguments = [f"--{name.replace('_', '-')}={paths.get(value, value)}" for name, value in options.items()]
         cli.run(spark, cli.parser().parse_args([job, *arguments]))
-        return re.sub(r" +\|", "|", capsys.readouterr().out)
+        return capsys.readouterr().out
 
     return run_job
 
@@ -56,7 +69,7 @@ def test_the_live_jobs_feed_one_another(run, space, processed):
 
     alerts = run("pull", sql="SELECT message, order_count FROM order_alerts JOIN order_counts USING (user_id)")
     assert "|VIP ALERT: Ana reached £55.0 lifetime spend|1|" in alerts
-    assert pq.read_table(space.output_path("lag-reports"))["lag"].to_pylist() == [0, 0]
+    assert pq.read_table(space.output_path("health-reports"))["messages"].to_pylist() == [0, 0, 0, 0, 0, 1, None]
     assert "|ana|56.7|" in run("pull", sql="SELECT user_id, lifetime_spend FROM user_lifetime_stats LIMIT 5")
     report = run("monitor", groups="consumer_groups", polls="partition_bounds", commits="offset_commits")
     assert "|readers|orders|150|WARN|" in report and "|ana|Ana|GOLD|2|56.7|" in report
@@ -65,6 +78,7 @@ def test_the_live_jobs_feed_one_another(run, space, processed):
 def test_the_archive_jobs_feed_one_another(run, space, processed):
     run("archive", history="order_history", processed=processed)
     assert run("reprice", discounts="tier_discounts") == "repriced=1\n"
+    assert space.spark.read.parquet(space.output_path("order-archive")).count() == 3
     run("backfill-windows", history="order-archive")
     assert f"day={at(-3 * DAY).date()}" in run("expire-windows", now_ms=START_MS)
     run("merge-statistics", history="order_history", processed=processed)
@@ -81,6 +95,44 @@ def test_the_housekeeping_jobs_write_their_outputs(run, space):
         assert pq.read_table(space.output_path(output)).num_rows == 1
 
 
+def test_upserted_profiles_and_the_processors_letters_feed_the_next_job(run, space):
+    run("publish", requests="order_requests")
+    run("upsert-profiles", changes="profile_log", profiles="user_profiles")
+    inputs = {"orders": "orders", "profiles": "profiles", "discounts": "tier_discounts"}
+    assert run("process", **inputs) == "processed=2 dead_letters=1\n"
+    run("retain-letters", letters="orders-dlq")
+    run("replay", letters="orders-dlq", **inputs)
+
+    def stored(output, *columns):
+        return values(space.spark.read.parquet(space.output_path(output)), *columns)
+
+    assert stored("processed-orders", "customer_tier", "amount_after_discount") == [("PLATINUM", 2.4), ("PLATINUM", 48.0)]
+    assert stored("retained-log", "original_offset", "error_message") == [(1, "Invalid amount: -1.0")]
+    assert stored("unrecovered-orders", "msg_offset", "outcome") == [(1, "invalid")]
+    assert "orders-dlq expired=0" in run("expire-logs", now_ms=START_MS + (7 * DAY + 2) * 1000)
+    assert "orders-dlq expired=1" in run("expire-logs", now_ms=START_MS + (7 * DAY + 2) * 1000 + 1)
+    assert stored("orders-dlq", "msg_offset") == []
+
+
+def test_the_changelogs_are_forwarded_as_keyed_json(run, processed, monkeypatch):
+    sent = []
+    monkeypatch.setattr(cli.kafka, "send", lambda records, options: sent.extend(records.collect()))
+    run("sql-app", processed=processed)
+    for log in ("user-lifetime-stats", "category-revenue"):
+        run("forward", messages=log, to=f"kafka://nowhere:1/{log}")
+    statistics, *revenue = ((json.loads(key), json.loads(value)) for key, value in sent)
+    assert statistics == (
+        {"user_id": "ana", "customer_name": "Ana", "customer_tier": "GOLD"},
+        {"total_orders": 2, "lifetime_spend": 56.7, "avg_order_value": 28.35, "largest_order": 54.0},
+    )
+    first_minute = {"orders": 1, "revenue": 54.0, "window_start": START_MS, "window_end": START_MS + 60_000}
+    assert len(revenue) == 2 and ({"category": "drinks", "window_start": START_MS}, first_minute) in revenue
+
+
+def test_a_pull_prints_every_row(run):
+    assert run("pull", sql="SELECT * FROM range(1000)").split() == ["|id|", *(f"|{id}|" for id in range(1000))]
+
+
 def test_a_named_query_is_saved(spark, run, tmp_path):
     saved = tmp_path / "saved"
     cli.run(spark, cli.parser().parse_args(["query", "top_spenders", f"--data={tmp_path}", f"--save={saved}"]))

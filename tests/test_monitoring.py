@@ -3,8 +3,9 @@ import random
 from tests.rows import HOUR, Feed, at, avro_message, envelope, frame, prices, values
 from tillroll.operators import lag, log_health
 from tillroll.operators.customers import STATISTICS
-from tillroll.streaming import processor
-from tillroll.streaming.watch import LagWatch
+from tillroll.streaming import apps, processor, windows
+from tillroll.streaming.runner import drain
+from tillroll.streaming.watch import HealthWatch, RunningTotal
 
 
 def groups(spark, *topics):
@@ -60,8 +61,12 @@ def test_history_and_incidents_follow_the_status_bands(spark):
 def test_only_a_group_that_gains_has_a_time_to_catch_up(spark):
     bounds = polls(spark, (0, 0, 300), (HOUR, 0, 400), (0, 0, 5, 0, "stalled"), (HOUR, 0, 9, 0, "stalled"))
     outlook = lag.lag_outlook(groups(spark, "log", "stalled", "missing"), bounds, commits(spark, (60, 300)))
-    found = values(outlook, "topic", "lag_before", "total_lag", "catch_up_ms")
-    assert found == [("log", 300, 100, 1_800_000), ("stalled", 5, 9, None)]
+    found = values(outlook, "topic", "lag_before", "total_lag", "catch_up_ms", "status")
+    assert found == [
+        ("log", 300, 100, 1_800_000, "WARN"),
+        ("missing", None, None, None, "CRITICAL"),
+        ("stalled", 5, 9, None, "OK"),
+    ]
 
 
 def test_a_message_waits_for_the_first_commit_past_it(spark):
@@ -89,11 +94,30 @@ def test_gaps_and_rewinds_equal_a_loop_over_the_offsets(spark, short_slices):
 
 def test_the_watch_sees_a_job_fall_behind_and_catch_up(spark, space, tmp_path):
     feed = Feed(spark, tmp_path, "order_log").send(*map(avro_message, range(500, 650)), avro_message(650, item=""))
-    watch = LagWatch(space, {processor.JOB: feed.stream()})
+    watch = HealthWatch(space, {"orders": feed.stream()}, {processor.JOB: "orders"})
     watch.catch_up()
     watch.poll()
     watch.run([processor.start_processor(feed.stream(), *prices(spark), space)], every_seconds=600)
-    feed.send(avro_message(651), avro_message(652))
+    feed.send(avro_message(649), avro_message(651), avro_message(900))
     watch.run(watch.catch_up())
-    reports = values(watch.reports.read(), "poll_no", "lag", "status", "dead_letter_depth")
-    assert reports == [(0, 151, "WARN", 0), (1, 0, "OK", 1), (2, 2, "OK", 1)]
+    assert values(watch.reports.read().where("section != 'top_users'"), "section", "poll_no", "messages", "status") == [
+        *(("dlq", poll, depth, None) for poll, depth in enumerate([0, 1, 1])),
+        ("lag", 0, 151, "WARN"),
+        ("lag", 1, 0, "OK"),
+        ("lag", 2, 2, "OK"),
+    ]
+
+
+def test_a_stalled_window_job_shows_and_a_failed_check_stops_no_other(spark, space, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, "order_log").send(*map(avro_message, range(120)))
+    drain(processor.start_processor(feed.stream(), *prices(spark), space))
+    watch = apps.watch_jobs(feed.stream(), apps.processed_stream(space), space)
+    running = apps.start_analytics(space, apps.ANALYTIC_JOBS.keys() - {windows.ORDER_COUNTS})
+    report = watch.reports.read_since(watch.run([*watch.catch_up(), *running], every_seconds=600))
+    assert values(report.where("status != 'OK'"), "job", "messages", "status") == [("order-counts", 120, "WARN")]
+    assert report.where("status = 'OK'").count() == 6
+
+    monkeypatch.setattr(RunningTotal, "current", lambda _: 1 / 0)
+    report = watch.reports.read_since(watch.poll())
+    assert values(report.where("user_id is null"), "messages", "status") == [(None, "CRITICAL")] * 8
+    assert values(report.where("section = 'top_users'"), "user_id", "lifetime_spend") == [("ana", 324.0)]

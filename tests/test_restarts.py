@@ -1,6 +1,7 @@
 """Every streaming job gives the result of plain SQL, though its input comes in pieces and it crashes on the way."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -9,14 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import Feed
+from tests.rows import Feed, json_message, values
 from tillroll.plans import live, processing, profiles, sql_parts
 from tillroll.plans import windows as archive_windows
 from tillroll.schemas import POSITION, TIME_ORDER
+from tillroll.sources.files import Files
 from tillroll.sources.inputs import read_table
 from tillroll.streaming import apps, declared, deliveries, out_of_order, processor, vip, visits, windows
 from tillroll.streaming.profiles import read_profiles, start_profile_upserts
-from tillroll.streaming.runner import drain
+from tillroll.streaming.runner import drain, stopping
 
 BY_OFFSET = ("msg_offset", "partition_id")
 NO_ORDER = ("msg_key", "msg_offset")
@@ -122,6 +124,13 @@ JOBS = {
     ),
 }
 
+# A backlog need not be in time order, even for the jobs whose results are final once written.
+JOBS |= {
+    "user windows by partition": JOBS["user windows"]._replace(order=POSITION),
+    "visits by offset": JOBS["visits"]._replace(order=BY_OFFSET),
+    "vip alerts by key": JOBS["vip alerts"]._replace(order=NO_ORDER, start=apps.start_stream_app),
+}
+
 
 def installments(data_dir, table, order):
     """The table in three parts, each of which delivers some rows of the earlier ones again."""
@@ -132,10 +141,7 @@ def installments(data_dir, table, order):
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """Lets a job die once: when its second micro-batch has been written, but its position not yet saved.
-
-    A job that ends in Spark's own file sink is only stopped after that batch.
-    """
+    """Lets a job die once: when its second micro-batch has been written, but its position not yet saved."""
     crashed, for_each_batch = [], DataStreamWriter.foreachBatch
 
     def with_crash(writer, write):
@@ -168,6 +174,35 @@ def test_pieces_redeliveries_and_a_crash_change_nothing(spark, space, tmp_path,
     assert_same_rows(job.read(space).select(*expected.column_names), expected)
 
 
+def test_on_a_growing_log_every_order_is_counted_open_or_set_aside(spark, space, tmp_path, data_root):
+    data_dir, feed = str(data_root / "sf0.01"), Feed(spark, tmp_path, "processed_log")
+    job = windows.start_user_windows(feed.stream(), replace(space, interval="100 milliseconds"))
+    with stopping(job):
+        for rows in installments(data_dir, "processed_log", BY_OFFSET):
+            feed.send(*rows)
+            job.processAllAvailable()
+    closed = windows.read_user_windows(space, windows.ORDER_COUNTS)
+    counts = [sum(values(rows, "order_count")) for rows in (closed, windows.read_open_windows(space))]
+    counts.append(sum(values(windows.read_late_orders(space), "order_count")))
+    assert all(counts) and sum(counts) == run_sql(f"FROM {sql_parts.paid(sql_parts.LIVE_ORDERS)}", data_dir).num_rows
+
+
+def test_a_crash_between_emitting_a_window_and_forgetting_it_emits_it_once(spark, space, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, "processed_log").send(json_message(0, 1, 0), json_message(1, 2, 60))
+    publish = Files.publish
+
+    def die_before_the_state(files, staged, target):
+        if target.endswith("snapshot"):
+            raise OSError("disk full")
+        publish(files, staged, target)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(Files, "publish", die_before_the_state)
+        drain(windows.start_user_windows(feed.stream(), space))
+    drain(windows.start_user_windows(feed.send(json_message(2, 4, 120)).stream(), space))
+    assert values(windows.read_user_windows(space, windows.ORDER_REVENUE), "total_revenue") == [1, 2]
+
+
 def test_the_whole_chain_resumes(spark, space, tmp_path, data_root):
     data_dir, feed = str(data_root / "sf0.001"), Feed(spark, tmp_path, "order_log")
     lookups = [read_table(spark, data_dir, table) for table in ("user_profiles", "tier_discounts")]

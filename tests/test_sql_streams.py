@@ -1,10 +1,13 @@
+import json
 from dataclasses import replace
 
 import pytest
 
 from tests.rows import DAY, Feed, json_message, values
-from tillroll.jobs.pull import live_tables, pull
+from tillroll.jobs.pull import live_tables, pull, pull_while_catching_up
+from tillroll.sources.inputs import BATCH_BYTES_SETTING, stream_location
 from tillroll.streaming import apps, declared
+from tillroll.streaming.deliveries import handled_positions
 from tillroll.streaming.runner import drain, read_file_sink, stopping
 
 
@@ -13,20 +16,41 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path, "processed_log")
 
 
-@pytest.mark.parametrize("horizon, positions_kept", [(None, 4), ("1 day", 2)])
-def test_a_declared_stream_shows_each_message_once(space, feed, horizon, positions_kept):
-    feed.send(json_message(0, 1), json_message(1, 1)).send(json_message(1, 1), json_message(2, 2, 3 * DAY))
-    declared.declare_stream(feed.send(json_message(0, 1), json_message(3, 3, 3 * DAY)).stream(), horizon=horizon)
+def test_a_declared_stream_shows_each_message_once_however_late_its_copy(space, feed):
+    feed.send(json_message(0, 1), json_message(1, 1)).send(json_message(1, 1), json_message(2, 2, 300 * DAY))
+    feeding = declared.declare_stream(feed.send(json_message(0, 1), json_message(3, 3, 0)).stream(), space)
+    drain(feeding)
     drain(query := declared.start_sql("SELECT amount_after_discount AS net FROM processed_orders", space, "nets"))
     assert values(read_file_sink(space, "nets", {"net": "double"})) == [1, 1, 2, 3]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == positions_kept
+    assert feeding.lastProgress.stateOperators == query.lastProgress.stateOperators == []
 
 
-def test_a_flood_of_copies_does_not_reach_the_state_store(space, feed):
-    declared.declare_stream(feed.send(*[json_message(0)] * 20_000).stream())
-    drain(query := declared.start_sql("SELECT * FROM processed_orders", space, "orders"))
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
-    assert read_file_sink(space, "orders", {"item": "string"}).count() == 1
+def test_a_declared_stream_keeps_no_row_per_message(space, feed):
+    feed.send(*[json_message(0)] * 20_000, *map(json_message, range(6400)))
+    drain(declared.declare_stream(feed.stream(), space))
+    drain(declared.start_sql("SELECT * FROM processed_orders", space, "orders"))
+    assert read_file_sink(space, "orders", {"item": "string"}).count() == 6400
+    assert handled_positions(space, "declared-processed_orders").table.read().count() == 100
+
+
+def test_a_backlog_is_drained_in_batches_of_a_bounded_size(spark, space, feed, configure):
+    configure(BATCH_BYTES_SETTING, 1)
+    feed.send(json_message(0, 1)).send(json_message(1, None)).send(json_message(2, 2))
+    drain(declared.start_lifetime_stats(stream_location(spark, str(feed.folder), feed.schema), space))
+    messages = values(declared.lifetime_stats_changelog(space).log.read(), "change_no", "msg_key", "msg_value")
+    assert len({key for _, key, _ in messages}) == 1
+    assert [json.loads(value)["total_orders"] for *_, value in messages] == [1, 2, 3]
+
+
+def test_a_pull_is_answered_while_input_is_still_being_taken(space, feed):
+    space = replace(space, interval="100 milliseconds")
+    for offset in range(4):
+        feed.send(json_message(offset))
+    streams = apps.start_tables(feed.stream(), space)
+    with stopping(*streams):
+        answers = pull_while_catching_up("SELECT total_orders FROM user_lifetime_stats", space, streams)
+        first, *_, last = map(values, answers)
+    assert first < last == [4]
 
 
 def test_the_changelog_holds_only_the_customers_that_a_batch_changed(space, feed):

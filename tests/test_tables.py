@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from tests.rows import envelope, frame, values
 from tillroll import session
 from tillroll.schemas import ENVELOPE
-from tillroll.sources import kafka
-from tillroll.sources.inputs import read_location
+from tillroll.sources import files, kafka
+from tillroll.sources.inputs import read_location, stream_location
 from tillroll.sources.tables import DailyTable, KeyedTable, Table, write_split
-from tillroll.streaming.deliveries import PositionSet
+from tillroll.streaming.deliveries import POSITION_COUNT, PositionSet
 
 PAIR = {"key": "string", "value": "bigint"}
 DATED = {"sold_on": "date", "value": "bigint"}
@@ -41,7 +41,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, space):
     table.replace(pairs(spark, b=2))
     assert values(opened) == [("a", 1)]
     assert values(table.read()) == values(read_location(spark, table.path, PAIR)) == [("b", 2)]
-    assert [os.path.basename(folder) for folder in table.superseded()] == ["snapshot=0"]
+    assert [os.path.basename(folder) for folder in table.superseded()] == ["batch=0_snapshot"]
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, space):
@@ -92,7 +92,7 @@ def test_a_position_set_remembers_across_its_snapshots(spark, space):
     for before, remainders in ((None, [4]), (3, [3, 4]), (2, [2, 3, 4])):
         with positions.unseen(log_of(range(200)), before) as unseen:
             assert values(unseen, f"msg_offset - {2**33}") == [i for i in range(200) if i % 5 in remainders]
-    assert values(positions.commits(), "committed_offset") == [2**33 + 199]
+    assert values(positions.table.read(), POSITION_COUNT) == [160]
 
 
 def test_a_daily_table_changes_only_the_days_written(spark, space):
@@ -104,6 +104,46 @@ def test_a_daily_table_changes_only_the_days_written(spark, space):
     table.rewrite_days([MONDAY, TUESDAY], lambda rows: rows.where("value > 3"))
     assert values(table.read()) == [(MONDAY, 4)]
     assert table.days() == [MONDAY]
+    table.append(dated(spark, (MONDAY, 5)))
+    assert values(spark.read.parquet(table.path), *DATED) == [(MONDAY, 4), (MONDAY, 5)]
+
+
+def test_only_what_this_run_wrote_is_ever_removed(spark, space, monkeypatch):
+    table = Table(spark, space.output_path("result"), PAIR)
+    table.overwrite(pairs(spark, earlier=1))
+    monkeypatch.setattr(files, "_made_here", set())
+    for value in (2, 3):
+        table.overwrite(pairs(spark, now=value))
+    assert values(spark.read.parquet(table.path), *PAIR) == [("now", 3)]
+    assert values(spark.read.parquet(*table.set_aside())) == [("earlier", 1)]
+
+
+def test_expiry_rewrites_only_mixed_parts_and_a_replay_brings_nothing_back(spark, space):
+    table = Table(spark, space.output_path("log"), PAIR)
+    for rows in ({"a": 1}, {"b": 8}, {"c": 2, "d": 6}):
+        table.append(pairs(spark, **rows))
+    assert [table.expire(F.col("value") > 5) for _ in range(2)] == [2, 0]
+    table.append(pairs(spark, c=2, d=6), 2)
+    assert values(table.read()) == values(spark.read.parquet(table.path), *PAIR) == [("b", 8), ("d", 6)]
+    assert [os.path.basename(part.path) for part in table.current()] == ["batch=1", "batch=2_rev1"]
+    assert table.expire(F.lit(False)) == 2 and table.next_number() == 3
+    assert spark.read.parquet(table.path).count() == 0
+
+
+def rows_scanned(plan):
+    if "Adaptive" in plan.nodeName() or "QueryStage" in plan.nodeName():
+        return rows_scanned(plan.executedPlan() if "Adaptive" in plan.nodeName() else plan.plan())
+    if plan.nodeName().startswith("Scan parquet"):
+        return plan.metrics().apply("numOutputRows").value()
+    return sum(rows_scanned(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_a_small_lookup_reads_a_small_part_of_the_table(spark, space):
+    table = KeyedTable(spark, space.output_path("totals"), PAIR, ["key"])
+    table.replace(spark.range(500_000).selectExpr("string(id) as key", "id as value"), 0)
+    with table.lookup(pairs(spark, **{"7": 0, "123456": 0}), before=1) as found:
+        assert sorted(found.collect()) == [("123456", 123456), ("7", 7)]
+        assert 0 < rows_scanned(found._jdf.queryExecution().executedPlan()) < 50_000
 
 
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
@@ -127,6 +167,19 @@ def test_kafka_addresses_name_brokers_and_a_topic():
             kafka.split_address(address)
 
 
+def test_producer_settings_can_be_replaced():
+    options = kafka.sink_options("kafka://a:1/orders", {"linger.ms": "50"})
+    assert (options["kafka.linger.ms"], options["kafka.compression.type"], options["topic"]) == ("50", "snappy", "orders")
+
+
+def test_an_input_that_lacks_columns_is_refused(spark, space):
+    table = Table(spark, space.output_path("log"), PAIR)
+    table.append(pairs(spark, a=1))
+    for read in (read_location, stream_location):
+        with pytest.raises(ValueError, match="lacks the columns sold_on"):
+            read(spark, table.path, DATED)
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     layout = {"key": "binary", "value": "binary", "topic": "string", "partition": "int", "offset": "bigint"}
     record = {"key": b"k", "value": b"v", "topic": "orders", "partition": 2, "offset": 2**40}

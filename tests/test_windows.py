@@ -1,8 +1,10 @@
+from datetime import timedelta
+
 import pytest
 
 from tests.rows import DAY, START_MS, Feed, archived, at, envelope, frame, json_message, letter, values
 from tillroll.operators import windows as stored_windows
-from tillroll.streaming import out_of_order, payloads, runner, visits, windows
+from tillroll.streaming import out_of_order, payloads, visits, windows
 from tillroll.streaming.runner import drain
 
 SECOND = f"(window_start - {START_MS}) div 1000"
@@ -13,18 +15,35 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path, "processed_log")
 
 
-@pytest.mark.parametrize("on_cluster", [False, True])
-def test_a_user_window_is_emitted_once_when_any_order_reaches_its_end(space, feed, monkeypatch, on_cluster):
-    monkeypatch.setattr(runner, "runs_locally", lambda _: not on_cluster)
+def test_a_user_window_is_emitted_once_when_any_order_reaches_its_end(space, feed):
     feed.send(json_message(0, 1, 59.999999), json_message(1, 0, 600))
     feed.send(json_message(2, 2, 0), json_message(3, 4, 60, user_id="bo"))
     drain(windows.start_user_windows(feed.stream(), space))
-    drain(query := windows.start_user_windows(feed.send(json_message(4, 8, 30)).stream(), space))
+    drain(windows.start_user_windows(feed.send(json_message(4, 8, 30)).stream(), space))
 
     counts, revenue = (windows.read_user_windows(space, name) for name in windows.USER_WINDOW_MESSAGES)
     assert values(counts, "user_id", SECOND, "order_count") == [("ana", 0, 2)]
     assert values(revenue, "user_id", SECOND, "total_revenue") == [("ana", 0, 3.0)]
-    assert ("rocksdb" in query.lastProgress.json) == on_cluster
+    assert values(windows.read_open_windows(space), "user_id", SECOND, "order_count") == [("bo", 60, 1)]
+    assert values(windows.read_late_orders(space), "user_id", SECOND, "order_count", "cents") == [("ana", 0, 1, 800)]
+
+
+def test_stamps_at_and_before_the_epoch_count(space, feed):
+    epoch = -START_MS // 1000
+    just_before = json_message(0, 1) | {"msg_time": at(epoch) - timedelta(milliseconds=1)}
+    feed.send(just_before, json_message(1, 2, epoch, user_id="bo"), json_message(2, 4, 0))
+    starts = windows.start_user_windows, windows.start_category_revenue, visits.start_visits
+    drain(*(start(feed.stream(), space) for start in starts))
+    closed = [(-60_000, 1.0), (0, 2.0)]
+    assert values(windows.read_user_windows(space, windows.ORDER_REVENUE), "window_start", "total_revenue") == closed
+    assert values(windows.category_revenue_table(space).read(), "window_start", "revenue") == [*closed, (START_MS, 4.0)]
+    assert values(visits.read_visits(space), "spend") == [1.0, 2.0]
+
+
+def test_visits_end_in_the_far_future_too(space, feed):
+    feed.send(*(json_message(hour, 1, 300 * 365 * DAY + hour * 3600) for hour in range(3)))
+    drain(visits.start_visits(feed.stream(), space))
+    assert values(visits.read_visits(space), "orders") == [1, 1]
 
 
 def test_a_category_window_changes_as_its_orders_come(space, feed):
@@ -70,8 +89,19 @@ def test_lateness_counts_from_the_end_of_the_window(spark):
         (8, 86_400_000, True),
         (9, 86_340_000, False),
     ]
-    losses = stored_windows.losses_by_grace(history, [0, 86_400_000, 10**9])
-    assert values(losses) == [(0, 4, 4.0), (86_400_000, 1, 1.0)]
+
+
+def test_each_kind_of_window_loses_orders_by_its_own_rule(spark):
+    orders = [archived(offset, 1, second) for offset, second in enumerate(OUT_OF_ORDER)]
+    orders += [archived(20, 10, 0, user_id="bo"), archived(21, 100, 0, category=None)]
+    assert values(stored_windows.losses_by_grace(frame(spark, "order_history", orders * 2), [0, 86_400_000, 10**9])) == [
+        ("category", 0, 5, 14.0),
+        ("category", 86_400_000, 2, 11.0),
+        ("category", 10**9, 0, 0.0),
+        ("user", 0, 5, 104.0),
+        ("user", 86_400_000, 2, 101.0),
+        ("user", 10**9, 0, 0.0),
+    ]
 
 
 @pytest.mark.parametrize("first_batch", [5, 8])

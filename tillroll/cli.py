@@ -10,11 +10,14 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.jobs import archive, backfill, housekeeping, publish, pull, replay
+from tillroll.functions.times import MINUTE_MS
+from tillroll.jobs import archive, backfill, erasure, housekeeping, publish, pull, replay
 from tillroll.jobs.statistics import StoredStatistics
 from tillroll.operators import log_health
 from tillroll.plans.catalog import named_queries
@@ -24,17 +27,17 @@ from tillroll.sources import kafka
 from tillroll.sources.inputs import read_location, stream_location
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import apps, archiver, declared, processor, runner, vip
-from tillroll.streaming.profiles import start_profile_upserts
-from tillroll.streaming.watch import LagWatch
+from tillroll.streaming.profile_join import start_processor_with_changes
+from tillroll.streaming.profiles import profiles_at, start_profile_upserts
 
 INPUTS = {
     "requests": (INPUT_TABLES["order_requests"], "incoming orders"),
     "orders": (INPUT_TABLES["order_log"], "the log of Avro orders"),
     "processed": (INPUT_TABLES["processed_log"], "the log of processed orders"),
     "history": (INPUT_TABLES["order_history"], "typed processed orders"),
-    "letters": (INPUT_TABLES["dead_letter_log"], "typed dead letters"),
+    "letters": (INPUT_TABLES["dead_letter_log"], "dead letters, typed or as JSON messages"),
     "changes": (INPUT_TABLES["profile_log"], "the log of profile changes"),
-    "profiles": (INPUT_TABLES["user_profiles"], "one profile per user"),
+    "profiles": (INPUT_TABLES["user_profiles"], "one profile per user, or the table that upsert-profiles keeps"),
     "discounts": (INPUT_TABLES["tier_discounts"], "one rate per tier"),
     "groups": (INPUT_TABLES["consumer_groups"], "the watched consumer groups"),
     "polls": (INPUT_TABLES["partition_bounds"], "the polled bounds of each partition"),
@@ -42,24 +45,38 @@ INPUTS = {
     "messages": (RESULT_MESSAGE, "any log of keyed messages"),
 }
 
-_PRINTED_ROWS = 200
+# Inputs that other jobs store in another form.
+_READERS = {"profiles": profiles_at, "letters": processor.letters_at}
+
+_SAVE = {"metavar": "FOLDER", "help": "write the result to this new folder instead of printing it"}
+_NOW = {"type": int, "help": "epoch milliseconds; default: the clock"}
 
 
 class Command(NamedTuple):
-    """`run` is called with a workspace, its `tables` and `streams` as DataFrames, and its other `options`."""
+    """`run` is called with a workspace, its `tables` and `streams` as DataFrames, and its other `options`.
+
+    `lookups` are passed as functions that read the table as it is at that moment.
+    """
 
     run: Callable[..., None]
     tables: Sequence[str]
     streams: Sequence[str]
+    lookups: Sequence[str]
     options: dict[str, dict[str, Any]]
 
 
 COMMANDS: dict[str, Command] = {}
 
 
-def command(name: str, tables: Sequence[str] = (), streams: Sequence[str] = (), **options: dict[str, Any]):
+def command(
+    name: str,
+    tables: Sequence[str] = (),
+    streams: Sequence[str] = (),
+    lookups: Sequence[str] = (),
+    **options: dict[str, Any],
+):
     def register(run: Callable[..., None]) -> Callable[..., None]:
-        COMMANDS[name] = Command(run, tables, streams, options)
+        COMMANDS[name] = Command(run, tables, streams, lookups, options)
         return run
 
     return register
@@ -71,16 +88,29 @@ def _publish(space: Workspace, requests: DataFrame, partitions: int) -> None:
     print("produced={} refused={}".format(*publish.publish_orders(requests, space, partitions)))
 
 
-@command("process", tables=["profiles", "discounts"], streams=["orders"])
-def _process(space: Workspace, orders: DataFrame, profiles: DataFrame, discounts: DataFrame) -> None:
+@command("process", streams=["orders"], lookups=["profiles", "discounts"])
+def _process(space: Workspace, orders: DataFrame, profiles: processor.Lookup, discounts: processor.Lookup) -> None:
     """Decode, validate and price orders; write processed orders and dead letters."""
     print("processed={} dead_letters={}".format(*processor.run_processor(orders, profiles, discounts, space)))
 
 
+@command(
+    "process-with-changes",
+    tables=["profiles", "discounts"],
+    streams=["orders", "changes"],
+    max_wait_ms={"type": int, "default": MINUTE_MS, "help": "how long an order waits for changes; 0 for complete logs"},
+)
+def _process_with_changes(
+    space: Workspace, orders: DataFrame, changes: DataFrame, profiles: DataFrame, discounts: DataFrame, max_wait_ms: int
+) -> None:
+    """Like process, with the profile that each customer had when the order was sent."""
+    runner.drain(start_processor_with_changes(orders, changes, profiles, discounts, space, max_wait_ms))
+
+
 @command("stream-app", streams=["processed"])
 def _stream_app(space: Workspace, processed: DataFrame) -> None:
     """Write VIP alerts, and counts and revenue per user and minute."""
-    runner.drain(*apps.start_stream_app(processed, space))
+    runner.drain(apps.start_stream_app(processed, space))
 
 
 @command("sql-app", streams=["processed"])
@@ -89,17 +119,17 @@ def _sql_app(space: Workspace, processed: DataFrame) -> None:
     runner.drain(*apps.start_tables(processed, space), declared.start_high_value_orders(processed, space))
 
 
-@command("end-to-end", tables=["profiles", "discounts"], streams=["orders"])
-def _end_to_end(space: Workspace, orders: DataFrame, profiles: DataFrame, discounts: DataFrame) -> None:
+@command("end-to-end", streams=["orders"], lookups=["profiles", "discounts"])
+def _end_to_end(space: Workspace, orders: DataFrame, profiles: processor.Lookup, discounts: processor.Lookup) -> None:
     """Run the processor and all six analytic jobs, and account for each output."""
     apps.run_end_to_end(orders, profiles, discounts, space)
     _print(apps.output_totals(space))
 
 
-@command("pull", sql={"required": True, "help": "Spark SQL; an output's name has _ in place of -"})
-def _pull(space: Workspace, sql: str) -> None:
+@command("pull", sql={"required": True, "help": "Spark SQL; an output's name has _ in place of -"}, save=_SAVE)
+def _pull(space: Workspace, sql: str, save: str | None) -> None:
     """Run one SQL query on the current state of the six analytic outputs."""
-    _print(pull.pull(space.spark, sql, **pull.live_tables(space)))
+    _deliver(pull.pull(space.spark, sql, **pull.live_tables(space)), save)
 
 
 @command(
@@ -110,7 +140,7 @@ def _pull(space: Workspace, sql: str) -> None:
 def _monitor(space: Workspace, every: float | None, **locations: str) -> None:
     """Report lag per consumer group, dead-letter depth and the top customers."""
     while True:
-        tables = {name: read_location(space.spark, path, INPUTS[name][0]) for name, path in locations.items()}
+        tables = {name: _read_input(space.spark, name, path) for name, path in locations.items()}
         report = log_health.health_report(**tables, stats=declared.read_lifetime_stats(space))
         _print(report.orderBy("section", "entry_no"))
         if every is None:
@@ -120,15 +150,15 @@ def _monitor(space: Workspace, every: float | None, **locations: str) -> None:
 
 @command("watch", streams=["orders", "processed"], every={"type": float, "metavar": "SECONDS", "default": 10})
 def _watch(space: Workspace, orders: DataFrame, processed: DataFrame, every: float) -> None:
-    """Report how far the processor and the VIP stream that use the same --checkpoint are behind their logs."""
-    watch = LagWatch(space, {processor.JOB: orders, vip.JOB: processed})
+    """Report the lag of each job that uses the same --checkpoint, the dead-letter depth and the top customers."""
+    watch = apps.watch_jobs(orders, processed, space)
     watch.run(watch.catch_up(), every)
 
 
 @command("replay", tables=["orders", "profiles", "discounts"], letters={"help": "default: the processor's own"})
 def _replay(space: Workspace, letters: str | None, orders: DataFrame, **prices: DataFrame) -> None:
     """Process the message behind each dead letter again."""
-    typed = read_location(space.spark, letters, INPUTS["letters"][0]) if letters else processor.read_dead_letters(space)
+    typed = processor.letters_at(space.spark, letters) if letters else processor.read_dead_letters(space)
     replay.replay_dead_letters(typed, orders, **prices, space=space)
 
 
@@ -184,18 +214,46 @@ def _backfill_windows(space: Workspace, history: DataFrame, days: Sequence[date]
     backfill.backfill_user_windows(history, space, days)
 
 
-@command("expire-windows", now_ms={"type": int, "help": "epoch milliseconds; default: the clock"})
+@command("expire-windows", now_ms=_NOW)
 def _expire_windows(space: Workspace, now_ms: int | None) -> None:
-    """Take the per-user windows that ended over a day ago out of their table, and list the folders this frees."""
-    backfill.expire_user_windows(space, int(time.time() * 1000) if now_ms is None else now_ms)
-    for folder in backfill.user_window_table(space).superseded():
-        print(folder)
+    """Take the backfilled per-user windows that ended over a day ago out of their table, and list the days affected."""
+    for day in backfill.expire_user_windows(space, _or_clock(now_ms)):
+        print(f"day={day}")
+
+
+@command("expire-logs", now_ms=_NOW)
+def _expire_logs(space: Workspace, now_ms: int | None) -> None:
+    """Age out the dead letters after seven days, and the counts and revenue per minute after one."""
+    for name, expired in housekeeping.expire_live_logs(space, _or_clock(now_ms) * 1000).items():
+        print(f"{name} expired={expired}")
+
+
+@command("rekey", tables=["processed"])
+def _rekey(space: Workspace, processed: DataFrame) -> None:
+    """Write the processed log anew, with each user's orders in one partition and in time order."""
+    publish.rekey_by_user(processed, space)
+
 
+@command("erase", tables=["changes", "profiles", "orders", "processed", "history", "letters"])
+def _erase(space: Workspace, **tables: DataFrame) -> None:
+    """Copy the six inputs without the records of deleted customers."""
+    _print(erasure.erase_deleted_users(dict(zip(erasure.TABLES, tables.values())), space))
 
-@command("forward", streams=["messages"], to={"required": True, "metavar": f"{kafka.SCHEME}BROKERS/TOPIC"})
-def _forward(space: Workspace, messages: DataFrame, to: str) -> None:
-    """Send a log that one of the jobs writes on to a Kafka topic."""
-    runner.drain(runner.start(kafka.topic_writer(messages, to), space, f"forward-{kafka.split_address(to)[1]}"))
+
+@command(
+    "forward",
+    streams=["messages"],
+    to={"required": True, "metavar": f"{kafka.SCHEME}BROKERS/TOPIC"},
+    producer={"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a setting such as linger.ms=50"},
+)
+def _forward(space: Workspace, messages: DataFrame, to: str, producer: Sequence[str]) -> None:
+    """Send a log that one of the jobs writes on to a Kafka topic, at least once."""
+    options = kafka.sink_options(to, dict(setting.split("=", 1) for setting in producer))
+
+    def send(batch: DataFrame, _: int) -> None:
+        kafka.send(kafka.to_records(batch), options)
+
+    runner.drain(runner.start_batches(messages, space, f"forward-{options['topic']}", send))
 
 
 def parser() -> argparse.ArgumentParser:
@@ -203,7 +261,7 @@ def parser() -> argparse.ArgumentParser:
     jobs = top.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, spec in COMMANDS.items():
         job = jobs.add_parser(name, help=inspect.getdoc(spec.run), description=inspect.getdoc(spec.run))
-        for source in (*spec.streams, *spec.tables):
+        for source in (*spec.streams, *spec.tables, *spec.lookups):
             job.add_argument(f"--{source}", required=True, metavar="LOCATION", help=INPUTS[source][1])
         for option, settings in spec.options.items():
             job.add_argument(f"--{option.replace('_', '-')}", **settings)
@@ -216,23 +274,20 @@ def parser() -> argparse.ArgumentParser:
     query = jobs.add_parser("query", help="Run a named query on a folder of input tables.")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER", help="holds each table as <name>.parquet")
-    query.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of printing it")
+    query.add_argument("--save", **_SAVE)
     return top
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.job == "query":
-        result = named_queries()[arguments.name](spark, arguments.data)
-        if arguments.save:
-            result.write.parquet(arguments.save)
-        else:
-            _print(result)
+        _deliver(named_queries()[arguments.name](spark, arguments.data), arguments.save)
         return
     spec, given = COMMANDS[arguments.job], vars(arguments)
-    tables = {name: read_location(spark, given[name], INPUTS[name][0]) for name in spec.tables}
+    tables = {name: _read_input(spark, name, given[name]) for name in spec.tables}
+    lookups = {name: partial(_read_input, spark, name, given[name]) for name in spec.lookups}
     streams = {name: stream_location(spark, given[name], INPUTS[name][0], given["max_files"]) for name in spec.streams}
-    space = Workspace(spark, arguments.output, arguments.checkpoint, given.get("interval"))
-    spec.run(space, **tables, **streams, **{name: given[name] for name in spec.options})
+    space = Workspace(spark, arguments.output, arguments.checkpoint, given.get("interval"), given.get("max_files"))
+    spec.run(space, **tables, **lookups, **streams, **{name: given[name] for name in spec.options})
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -242,5 +297,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     run(build_session(f"tillroll {arguments.job}"), arguments)
 
 
+def _read_input(spark: SparkSession, name: str, location: str) -> DataFrame:
+    return _READERS[name](spark, location) if name in _READERS else read_location(spark, location, INPUTS[name][0])
+
+
+def _or_clock(now_ms: int | None) -> int:
+    return int(time.time() * 1000) if now_ms is None else now_ms
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _print(rows)
+
+
 def _print(rows: DataFrame) -> None:
-    rows.show(_PRINTED_ROWS, truncate=False)
+    """Every row, fetched a partition at a time."""
+    print("", *rows.columns, "", sep="|")
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    texts = (F.hex(name) if kind == "binary" else F.col(name).cast("string") for name, kind in numbered.dtypes)
+    for row in numbered.select(*texts).toLocalIterator():
+        print("", *("NULL" if text is None else text for text in row), "", sep="|")

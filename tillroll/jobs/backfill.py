@@ -41,7 +41,7 @@ def present_ms(orders: DataFrame) -> int:
 def store_closed_windows(orders: DataFrame, space: Workspace, now_ms: int) -> DailyTable:
     """Store the per-user minute windows that have ended by `now_ms`."""
     table = user_window_table(space)
-    table.replace(windows.user_windows(orders).where(F.col("window_end") <= now_ms))
+    table.overwrite(windows.user_windows(orders).where(F.col("window_end") <= now_ms))
     return table
 
 
@@ -65,7 +65,7 @@ def backfill_category_revenue(orders: DataFrame, space: Workspace) -> Table:
     """Replace the table of orders and revenue per category and minute of creation."""
     schema = {"category": "string", "orders": "bigint", "revenue": "double"} | WINDOW | {"fallback_orders": "bigint"}
     table = Table(space.spark, space.output_path("category-revenue-by-creation"), schema)
-    table.replace(windows.category_windows_by_creation(orders))
+    table.overwrite(windows.category_windows_by_creation(orders))
     return table
 
 
@@ -73,7 +73,7 @@ def backfill_high_value_orders(orders: DataFrame, space: Workspace) -> Table:
     """Replace the table of archived orders that the high-value feed would have passed on."""
     schema = ENVELOPE | {name: ARCHIVED_ORDER[name] for name in DECLARED_ORDER}
     table = Table(space.spark, space.output_path("archived-high-value-orders"), schema)
-    table.replace(once_whole(high_value(orders).select(*schema)))
+    table.overwrite(once_whole(high_value(orders).select(*schema)))
     return table
 
 
@@ -81,5 +81,5 @@ def store_user_sketches(orders: DataFrame, space: Workspace) -> DailyTable:
     """Replace the distinct-user sketches of the days that `orders` cover."""
     schema = {"category": "string", "order_day": "date", "sketch": "binary"}
     table = DailyTable(space.spark, space.output_path("user-sketches"), schema, "order_day")
-    table.replace(sketches.daily_user_sketches(orders))
+    table.overwrite(sketches.daily_user_sketches(orders))
     return table

@@ -1,25 +1,41 @@
-"""Retention and compaction of logs. The input is left as it is; a rerun replaces the output."""
+"""Retention and compaction of logs. An input is left as it is; a rerun replaces the output."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillroll.jobs.backfill import WINDOW_RETENTION_MS
 from tillroll.operators import profiles
 from tillroll.operators.logs import DEAD_LETTER_RETENTION_MS, is_retained, once_whole
 from tillroll.schemas import INPUT_TABLES, PROFILE
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming import processor, windows
+
+
+def expire_live_logs(space: Workspace, now_us: int) -> dict[str, int]:
+    """Age out the logs that the streaming jobs write in `space`, and return how many messages each lost.
+
+    Dead letters stay for seven days, and the counts and revenue per minute for one. The jobs may be running.
+    """
+    logs = {processor.DEAD_LETTERS: (processor.dead_letter_log(space), DEAD_LETTER_RETENTION_MS)}
+    logs |= {name: (windows.user_window_log(space, name), WINDOW_RETENTION_MS) for name in windows.USER_WINDOWS}
+    return {
+        name: log.expire(F.col("msg_time") >= F.timestamp_micros(F.lit(now_us - retention_ms * 1000)))
+        for name, (log, retention_ms) in logs.items()
+    }
 
 
 def enforce_retention(log: DataFrame, space: Workspace, retention_ms: int = DEAD_LETTER_RETENTION_MS) -> Table:
     """Write the messages that are at most `retention_ms` older than the newest, whatever their offsets."""
     retained = Table(space.spark, space.output_path("retained-log"), dict(log.dtypes))
-    retained.replace(once_whole(log.where(is_retained(log, retention_ms))))
+    retained.overwrite(once_whole(log.where(is_retained(log, retention_ms))))
     return retained
 
 
 def compact_profiles(profile_log: DataFrame, space: Workspace) -> Table:
     """Write the profile log with only the last message of each user, and nothing of deleted users."""
     compacted = Table(space.spark, space.output_path("compacted-profiles"), INPUT_TABLES["profile_log"])
-    compacted.replace(profiles.compacted(profile_log))
+    compacted.overwrite(profiles.compacted(profile_log))
     return compacted
 
 
@@ -28,5 +44,5 @@ def write_profile_history(profile_log: DataFrame, space: Workspace) -> Table:
     validity = {"valid_from": "timestamp", "valid_to": "timestamp"}
     schema = {"user_id": "string", "version_no": "bigint"} | PROFILE | validity
     history = Table(space.spark, space.output_path("profile-history"), schema)
-    history.replace(profiles.history(profile_log))
+    history.overwrite(profiles.history(profile_log))
     return history

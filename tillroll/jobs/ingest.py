@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.logs import once
 from tillroll.operators.messages import decode_json, undecodable
 from tillroll.schemas import ENVELOPE, MESSAGE, PAYLOAD, PROCESSED_ORDER
-from tillroll.sources.tables import SNAPSHOT, Table, write_split
+from tillroll.sources.tables import Table, write_split
 from tillroll.sources.workspace import Workspace
 
 
@@ -27,11 +27,13 @@ def ingest_json(messages: DataFrame, space: Workspace) -> None:
         {"verdict": F.when(readable, "typed").otherwise("unreadable")}
         | {name: F.when(~readable, F.col(name)) for name in PAYLOAD}
     )
-    write_split(decoded, "verdict", tables, max(table.next_number() for table in tables.values()), SNAPSHOT)
+    write_split(decoded, "verdict", tables, max(table.next_number() for table in tables.values()), snapshots=tables)
+    for table in tables.values():
+        table.vacuum()
 
 
 def quarantine_malformed(messages: DataFrame, space: Workspace) -> Table:
     """Store the messages of an Avro log that do not decode, with their key, their bytes and the reason."""
     quarantine = Table(space.spark, space.output_path("malformed-orders"), MESSAGE | {"reason": "string"})
-    quarantine.replace(once(undecodable(messages), "msg_time", *PAYLOAD, "reason"))
+    quarantine.overwrite(once(undecodable(messages), "msg_time", *PAYLOAD, "reason"))
     return quarantine

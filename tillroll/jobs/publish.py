@@ -7,11 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import avro
-from tillroll.operators.logs import offset_bounds, once_whole
-from tillroll.operators.messages import encode_json
-from tillroll.operators.sequences import Running, Sequences
+from tillroll.operators.logs import offset_bounds, once, once_whole
+from tillroll.operators.messages import decode_json, encode_json
+from tillroll.operators.sequences import Running, Sequences, running
 from tillroll.operators.validation import schema_misfit
-from tillroll.schemas import INPUT_TABLES, MESSAGE, ORDER, PARTITION, POSITION, PROCESSED_ORDER
+from tillroll.schemas import (
+    DEAD_LETTER,
+    INPUT_TABLES,
+    MESSAGE,
+    ORDER,
+    ORIGINAL_POSITION,
+    PARTITION,
+    PAYLOAD,
+    POSITION,
+    PROCESSED_ORDER,
+)
+from tillroll.session import written_out
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
 
@@ -41,7 +52,8 @@ def publish_orders(requests: DataFrame, space: Workspace, partitions: int = DEFA
     """Append the requests that are not in the order log yet, and report what this run did.
 
     Only the schema is checked; business rules are the processor's concern. A user always goes to the same partition,
-    where offsets follow the order of arrival and carry on from the end of the log.
+    where offsets follow the order of arrival and carry on from the end of the log. A retry has the time of its
+    original, so only the stretch of the log that the requests span is searched for them.
     """
     published, refused = order_log(space), refused_requests(space)
     checked = requests.withColumn("reason", schema_misfit())
@@ -50,6 +62,11 @@ def publish_orders(requests: DataFrame, space: Workspace, partitions: int = DEFA
     placed = fitting.withColumns({"topic": F.lit(ORDERS_TOPIC), "partition_id": partition})
 
     earlier = published.read()
+    if not published.is_new():
+        span = requests.select(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+        earlier = earlier.where(F.col("msg_time").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span)))
+    ends = _end_offsets(published)
+    first_offset = F.lit([ends.get(number, 0) for number in range(partitions)])[F.col("partition_id").cast("int")]
 
     def unpublished(rows: DataFrame) -> DataFrame:
         return once_whole(rows).join(earlier, "request_id", "left_anti")
@@ -58,10 +75,9 @@ def publish_orders(requests: DataFrame, space: Workspace, partitions: int = DEFA
     messages = (
         Sequences(arrivals, ["partition_id"], ["received_at", "request_id"])
         .running(unpublished(placed), unpublished(arrivals), place=Running.count())
-        .join(offset_bounds(earlier), list(PARTITION), "left")
         .withColumns(
             {
-                "msg_offset": F.coalesce("high_offset", F.lit(0)) + F.col("place") - 1,
+                "msg_offset": first_offset + F.col("place") - 1,
                 "msg_time": F.col("received_at"),
                 "msg_key": F.col("user_id"),
                 "msg_value": avro.write_frame(F.struct(*ORDER)),
@@ -86,3 +102,32 @@ def publish_json(orders: DataFrame, space: Workspace) -> Table:
     target = json_order_log(space)
     target.append_missing(encode_json(once_whole(orders), PROCESSED_ORDER, "user_id"), POSITION)
     return target
+
+
+def rekey_by_user(messages: DataFrame, space: Workspace) -> Table:
+    """Write a JSON log anew with each user's orders in one partition, in time order, beside their old positions.
+
+    A topic keeps its number of partitions. A message without a readable user keeps its key; if it has none either, its
+    old position decides on the partition.
+    """
+    schema = MESSAGE | {name: DEAD_LETTER[name] for name in ORIGINAL_POSITION}
+    target = Table(space.spark, space.output_path("rekeyed-orders"), schema)
+    sizes = written_out(messages.groupBy("topic").agg(F.count_distinct("partition_id").alias("partitions")))
+    key = F.coalesce(F.when(F.col("is_readable"), F.col("user_id").cast("binary")), F.col("msg_key"))
+    partition = F.pmod(F.when(key.isNull(), F.xxhash64(*POSITION)).otherwise(F.xxhash64(key)), F.col("partitions"))
+    moved = {original: F.col(name) for original, name in zip(ORIGINAL_POSITION, POSITION)}
+    decoded = decode_json(once(messages, "msg_time", *PAYLOAD)).join(sizes, "topic")
+    placed = written_out(decoded.withColumns(moved | {"msg_key": key, "partition_id": partition}).select(*schema))
+    numbered = running(placed, PARTITION, ["msg_time", *ORIGINAL_POSITION], place=Running.count())
+    target.overwrite(numbered.withColumn("msg_offset", F.col("place") - 1))
+    return target
+
+
+def _end_offsets(published: Table) -> dict[int, int]:
+    """The next offset of each partition. They are kept beside the log, so only the parts written since are read."""
+    ends = Table(published.spark, f"{published.path}-ends", {"partition_id": "bigint", "high_offset": "bigint"})
+    first, last = ends.next_number(), published.next_number() - 1
+    if first <= last:
+        known = ends.read().unionByName(offset_bounds(published.read_since(first)).select(*ends.schema))
+        ends.replace(known.groupBy("partition_id").agg(F.max("high_offset").alias("high_offset")), last)
+    return {} if ends.is_new() else dict(ends.read().collect())

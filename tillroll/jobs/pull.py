@@ -1,12 +1,16 @@
 """One-shot SQL on the current state of materialized tables."""
 
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.spend import alert_message
+from tillroll.session import written_out
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import declared, vip, windows
+from tillroll.streaming.runner import Job
 
 
 def pull(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
@@ -16,6 +20,24 @@ def pull(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(sql)
 
 
+def pull_while_catching_up(sql: str, space: Workspace, jobs: Sequence[Job]) -> Iterator[DataFrame]:
+    """Answer `sql` on the two materialized tables whenever they have changed, until `jobs` have taken all their input.
+
+    Each answer is computed at once, while the jobs run on. The first waits for both tables' first micro-batch.
+    """
+    tables, answered = (declared.lifetime_totals_table(space), windows.category_revenue_table(space)), None
+    with ThreadPoolExecutor() as threads:
+        catching_up = [threads.submit(job.processAllAvailable) for job in jobs]
+        while catching_up:
+            done, catching_up = wait(catching_up, timeout=0.2)
+            for job in done:
+                job.result()
+            versions = [table.next_number() for table in tables]
+            if all(versions) and versions != answered:
+                answered = versions
+                yield written_out(pull(space.spark, sql, **live_tables(space)))
+
+
 def live_tables(space: Workspace) -> dict[str, DataFrame]:
     """The outputs of the analytic streams by their names in SQL, as their last finished micro-batches left them.
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.enrichment import enrich
-from tillroll.operators.joins import join_back
 from tillroll.operators.logs import once
 from tillroll.operators.messages import encode_json
 from tillroll.operators.routing import inspect
@@ -37,7 +36,7 @@ def replay_dead_letters(
         .agg(F.count("*").alias("letters"))
         .join(recovered.read(), position, "left_anti")
     )
-    found = once(join_back(messages, wanted, POSITION, "left_semi"), "msg_time", *PAYLOAD)
+    found = once(messages, "msg_time", *PAYLOAD)
     is_expired, cause = F.col("msg_time").isNull(), F.col("cause")
     outcome = (
         F.when(is_expired, "expired")
@@ -49,4 +48,4 @@ def replay_dead_letters(
     retried = materialize(inspect(wanted.join(found, position, "left")).withColumns(verdict).drop("msg_value"))
     passed = F.col("outcome") == "recovered"
     recovered.append(encode_json(enrich(retried.where(passed), profiles, discounts), PROCESSED_ORDER, "msg_key"))
-    unrecovered_table(space).replace(retried.where(~passed))
+    unrecovered_table(space).overwrite(retried.where(~passed))

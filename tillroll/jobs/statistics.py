@@ -66,5 +66,5 @@ def rebuild_changelog(archive: DataFrame, space: Workspace) -> Table:
     schema = ENVELOPE | {"msg_key": "binary"} | customers.STATISTICS
     changelog = Table(space.spark, space.output_path("user-lifetime-stats-changelog"), schema)
     changes = customers.statistics_after_each_order(archive)
-    changelog.replace(changes.withColumn("msg_key", F.to_json(F.struct(*CUSTOMER))))
+    changelog.overwrite(changes.withColumn("msg_key", F.to_json(F.struct(*CUSTOMER))))
     return changelog

@@ -11,6 +11,7 @@ from tillroll.functions.money import round_money
 from tillroll.functions.text import or_unknown
 from tillroll.functions.times import clock_text
 from tillroll.operators.logs import once
+from tillroll.operators.profiles import CHANGE_ORDER
 from tillroll.operators.sequences import Running, as_of
 from tillroll.schemas import NET, POSITION
 
@@ -32,6 +33,20 @@ def with_customer_as_of(requests: DataFrame, profile_log: DataFrame) -> DataFram
     return _named(as_of(requests, changes, ["user_id"], "received_at", ties, profile=Running.last("profile")))
 
 
+def with_customer_at_send_time(orders: DataFrame, changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """`orders` with the name and tier from the last of the `changes` stamped up to their time, or else from `snapshot`.
+
+    `profile_source` tells which: 'change', 'deleted', 'snapshot' or 'none'. Neither log may hold copies.
+    """
+    ordered = changes.select("user_id", "msg_time", *POSITION, F.struct(*CHANGE_ORDER, "profile").alias("change"))
+    decided = as_of(orders, ordered, ["user_id"], "msg_time", POSITION, change=Running.max("change"))
+    stored = snapshot.select("user_id", F.struct("name", "tier", "email").alias("stored"))
+    source = """case when change.profile is not null then 'change' when change is not null then 'deleted'
+                     when stored is not null then 'snapshot' else 'none' end"""
+    found = {"profile": F.expr("if(change is null, stored, change.profile)"), "profile_source": F.expr(source)}
+    return _named(decided.join(stored, "user_id", "left").withColumns(found)).drop("change", "stored")
+
+
 def with_tier_rate(orders: DataFrame, discounts: DataFrame, name: str = "discount") -> DataFrame:
     """`orders` with their `customer_tier`'s rate in the column `name`; 0 for a tier that has none."""
     rates = discounts.select(F.col("tier").alias("customer_tier"), F.col("discount").alias("_rate"))
@@ -46,7 +61,11 @@ def priced(orders: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def enrich(orders: DataFrame, profiles: DataFrame, discounts: DataFrame) -> DataFrame:
     """Orders as processed orders. None is dropped or repeated."""
-    return priced(with_customer(orders, profiles), discounts).withColumn("processed_at", clock_text())
+    return stamped(priced(with_customer(orders, profiles), discounts))
+
+
+def stamped(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("processed_at", clock_text())
 
 
 def _named(orders: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from tillroll.functions.money import from_cents, is_finite, is_positive, to_cent
 from tillroll.functions.text import or_unknown
 from tillroll.functions.times import utc_day, utc_week
 from tillroll.operators.enrichment import with_tier_rate
-from tillroll.operators.joins import join_back
 from tillroll.operators.logs import once
 from tillroll.operators.spend import HIGH_VALUE_THRESHOLD
 from tillroll.schemas import NET
@@ -103,9 +102,8 @@ def discount_cost(orders: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def menu_ranking(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu item with its sales, its `place` in its category and its share of it."""
-    on_menu = join_back(orders.where(is_positive(NET)), menu, ["item"], "left_semi")
     sales = (
-        once(on_menu, "item", "user_id", to_cents(NET).alias("cents"))
+        once(orders.where(is_positive(NET)), "item", "user_id", to_cents(NET).alias("cents"))
         .groupBy("item")
         .agg(F.count("*").alias("orders"), F.count_distinct("user_id").alias("buyers"), F.sum("cents").alias("cents"))
     )

@@ -10,7 +10,7 @@ from tillroll.operators.enrichment import enrich
 from tillroll.operators.logs import once
 from tillroll.operators.messages import decode_avro, encode_json
 from tillroll.operators.validation import UNDECODABLE, Rule, business_rules, check
-from tillroll.schemas import DEAD_LETTER, ENVELOPE, MESSAGE, ORIGINAL_POSITION, POSITION, PROCESSED_ORDER
+from tillroll.schemas import DEAD_LETTER, MESSAGE, ORIGINAL_POSITION, POSITION, PROCESSED_ORDER
 
 PROCESSED, DEAD = "processed", "dead_letter"
 CAUSES = ("undecodable", "invalid_amount", "missing_item")
@@ -30,15 +30,18 @@ def route(messages: DataFrame, profiles: DataFrame, discounts: DataFrame) -> Dat
 
     A processed order also has its 13 fields as columns.
     """
-    orders = enrich(inspect(once(messages, "msg_time", "msg_key", "msg_value")), profiles, discounts)
+    return as_messages(enrich(inspect(once(messages, "msg_time", "msg_key", "msg_value")), profiles, discounts))
+
+
+def as_messages(orders: DataFrame) -> DataFrame:
+    """Inspected and priced `orders` with their `outcome` and its JSON. A dead letter keeps none of the order's fields."""
     passed = F.col("cause").isNull()
-    return _with_letter_fields(orders).select(
-        *ENVELOPE,
-        "msg_key",
-        F.when(passed, write_json(PROCESSED_ORDER)).otherwise(write_json(DEAD_LETTER)).alias("msg_value"),
-        F.when(passed, PROCESSED).otherwise(DEAD).alias("outcome"),
-        *(F.when(passed, F.col(name)).alias(name) for name in PROCESSED_ORDER),
-    )
+    message = {
+        "msg_value": F.when(passed, write_json(PROCESSED_ORDER)).otherwise(write_json(DEAD_LETTER)),
+        "outcome": F.when(passed, PROCESSED).otherwise(DEAD),
+    }
+    fields = {name: F.when(passed, F.col(name)) for name in PROCESSED_ORDER}
+    return _with_letter_fields(orders).withColumns(message | fields)
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, is_positive, money_text, to_cents
+from tillroll.operators.joins import join_back
 from tillroll.operators.logs import once
 from tillroll.operators.sequences import Running, running
 from tillroll.schemas import ENVELOPE, NET, POSITION, TIME_ORDER
+from tillroll.session import materialize
 
 # Both thresholds are in pounds and strict.
 VIP_THRESHOLD = 50.0
@@ -65,7 +67,10 @@ def threshold_crossings(named_payments: DataFrame, threshold: float, opening_cen
 
 def vip_alerts(orders: DataFrame, threshold: float = VIP_THRESHOLD) -> DataFrame:
     """The one alert of each user who ever passed `threshold`, with the envelope of the order that did it."""
-    crossings = threshold_crossings(payments(orders, "customer_name"), threshold, F.lit(0.0))
+    named = payments(orders, "customer_name")
+    vips = named.groupBy("user_id").agg(F.sum("cents").alias("spent")).where(from_cents("spent") > threshold)
+    theirs = materialize(join_back(named, vips, ["user_id"], "left_semi"))
+    crossings = threshold_crossings(theirs, threshold, F.lit(0.0))
     return crossings.select(
         *ENVELOPE, "alert_type", "user_id", "name", "lifetime", "orders_needed", alert_message().alias("message")
     )

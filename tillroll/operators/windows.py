@@ -9,7 +9,7 @@ from tillroll.functions.money import from_cents, to_cents, total_or_zero
 from tillroll.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, day_of_ms, floor_ms, iso_seconds, window_start
 from tillroll.operators.logs import once
 from tillroll.operators.sequences import Running, running
-from tillroll.operators.spend import payments
+from tillroll.operators.spend import paid, payments
 from tillroll.schemas import NET, PARTITION, POSITION, WINDOW
 
 # How long a category's window still takes late orders.
@@ -59,14 +59,31 @@ def late_orders(orders: DataFrame, size_ms: int = MINUTE_MS, grace_ms: int = GRA
 
 
 def losses_by_grace(orders: DataFrame, graces_ms: Sequence[int] = USUAL_GRACES_MS) -> DataFrame:
-    """For each grace under which minute windows would drop any order: how many, and their revenue."""
-    return (
-        _late(orders, MINUTE_MS, NET)
-        .withColumn("grace_ms", F.explode(F.lit(list(graces_ms)).cast("array<bigint>")))
-        .where(F.col("late_ms") >= F.col("grace_ms"))
-        .groupBy("grace_ms")
-        .agg(F.count("*").alias("dropped_orders"), total_or_zero(to_cents(NET)).alias("dropped_revenue"))
+    """For each `window_kind` and grace, how many orders the minute windows would drop, if any, and their revenue.
+
+    A category's window is closed by any order with a category in the same partition; a user's window only by that
+    user's own paid orders there.
+    """
+    late = {
+        "category": _late(orders.where(F.col("category").isNotNull()), MINUTE_MS, NET),
+        "user": _late(paid(orders), MINUTE_MS, NET, "user_id", sender=[*PARTITION, "user_id"]),
+    }
+
+    def losses(grace_ms: int) -> Column:
+        is_dropped = F.col("late_ms") >= grace_ms
+        return F.struct(
+            F.lit(grace_ms).cast("bigint").alias("grace_ms"),
+            F.count_if(is_dropped).alias("dropped_orders"),
+            total_or_zero(F.when(is_dropped, F.col("cents"))).alias("dropped_revenue"),
+        )
+
+    by_kind = (
+        rows.withColumn("cents", to_cents(NET))
+        .agg(F.array(*map(losses, graces_ms)).alias("losses"))
+        .select(F.lit(kind).alias("window_kind"), F.inline("losses"))
+        for kind, rows in late.items()
     )
+    return DataFrame.union(*by_kind)
 
 
 def window_arrivals(messages: DataFrame) -> DataFrame:
@@ -92,10 +109,10 @@ def overrun_windows(arrivals: DataFrame, size_ms: int = MINUTE_MS, grace_ms: int
     )
 
 
-def _late(orders: DataFrame, size_ms: int, *columns: str) -> DataFrame:
+def _late(orders: DataFrame, size_ms: int, *columns: str, sender: Sequence[str] = PARTITION) -> DataFrame:
     newest_so_far = Running.max(F.unix_millis("msg_time"))
     return (
-        running(once(orders, "msg_time", *columns), PARTITION, ["msg_offset"], stream_ms=newest_so_far)
+        running(once(orders, "msg_time", *columns), sender, ["msg_offset"], stream_ms=newest_so_far)
         .withColumn("window_start", window_start("msg_time", size_ms))
         .select("*", window_end(size_ms))
         .withColumn("late_ms", F.col("stream_ms") - F.col("window_end"))

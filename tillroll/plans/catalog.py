@@ -15,12 +15,13 @@ from tillroll.plans import (
     processing,
     profiles,
     sales,
+    upkeep,
     windows,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (ingestion, processing, live, windows, customers, profiles, monitoring, archive, sales, predictions)
+MODULES = (ingestion, processing, live, windows, customers, profiles, monitoring, archive, upkeep, sales, predictions)
 
 
 def named_queries() -> dict[str, Query]:

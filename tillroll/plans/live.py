@@ -1,10 +1,12 @@
 """Analytics on the live stream of processed orders."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents
-from tillroll.jobs.pull import live_tables, pull
+from tillroll.jobs.pull import pull_while_catching_up
 from tillroll.plans import sql_parts as sql
 from tillroll.schemas import DECLARED_ORDER, WINDOW
 from tillroll.sources.inputs import read_table, stream_table
@@ -16,7 +18,7 @@ from tillroll.streaming.runner import drain, read_file_sink, stopping
 def declared_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the JSON log as the ten-column stream `processed_orders`, and select all of it in SQL."""
     space = Workspace.scratch(spark)
-    declared.declare_stream(stream_table(spark, data_dir, "processed_log"))
+    drain(declared.declare_stream(stream_table(spark, data_dir, "processed_log"), space))
     drain(declared.start_sql("SELECT * FROM processed_orders", space, "all-orders"))
     return read_file_sink(space, "all-orders", DECLARED_ORDER)
 
@@ -27,7 +29,7 @@ DECLARED_STREAM_SQL = f"SELECT {sql.DECLARED_FIELDS} FROM {sql.LIVE_ORDERS}"
 def run_stream_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream application, and return its alerts, window counts and window revenue in one table."""
     space = Workspace.scratch(spark)
-    drain(*apps.start_stream_app(stream_table(spark, data_dir, "processed_log"), space))
+    drain(apps.start_stream_app(stream_table(spark, data_dir, "processed_log"), space))
     result = vip.read_alerts(space).selectExpr(
         "'order-alerts' as output_topic", "user_id", "unix_millis(msg_time) as at_ms", "lifetime as measure"
     )
@@ -127,6 +129,16 @@ def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CATEGORY_REVENUE_SQL = f"SELECT * FROM {sql.category_windows(sql.LIVE_ORDERS)}"
 
 
+def publish_table_changelogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the changes of the statistics and the category revenue as keyed JSON, and rebuild both from that alone."""
+    space = Workspace.scratch(spark)
+    drain(*apps.start_tables(stream_table(spark, data_dir, "processed_log"), space))
+    changelogs = declared.lifetime_stats_changelog(space), windows.category_revenue_changelog(space)
+    statistics, revenue = (log.rebuild().select(F.lit(log.name).alias("output_topic"), "*") for log in changelogs)
+    revenue = revenue.select("output_topic", "msg_key", "msg_value", "category", *WINDOW, "orders", "revenue")
+    return statistics.unionByName(revenue, allowMissingColumns=True)
+
+
 def stream_hopping_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep orders and revenue per category over five-minute windows that start every minute."""
     space = Workspace.scratch(spark)
@@ -172,20 +184,23 @@ SELECT 'category', category, sum(orders), round(sum(revenue), 2) FROM category_r
 
 
 def adhoc_pull_sql(spark: SparkSession, data_dir: str, statement: str = TIER_AND_CATEGORY_SUMMARY) -> DataFrame:
-    """Answer a Spark SQL `statement` on `user_lifetime_stats` and `category_revenue` while their streams run."""
+    """Answer a Spark SQL `statement` on `user_lifetime_stats` and `category_revenue` while their streams run.
+
+    It is asked again after every change until the log is worked off. `pull_no` numbers the answers.
+    """
     space = Workspace.scratch(spark, interval="100 milliseconds")
     streams = apps.start_tables(stream_table(spark, data_dir, "processed_log"), space)
     with stopping(*streams):
-        for stream in streams:
-            stream.processAllAvailable()
-        return pull(spark, statement, **live_tables(space))
+        answers = enumerate(pull_while_catching_up(statement, space, streams), 1)
+        return reduce(DataFrame.union, [rows.selectExpr(f"{number} as pull_no", "*") for number, rows in answers])
 
 
+# For a log that fits into one micro-batch.
 ADHOC_PULL_SQL = f"""
 WITH live AS {sql.LIVE_ORDERS},
      user_lifetime_stats AS {sql.statistics("live")},
      category_revenue AS {sql.category_windows("live")}
-SELECT * REPLACE (orders::BIGINT AS orders) FROM ({TIER_AND_CATEGORY_SUMMARY})"""
+SELECT 1 AS pull_no, * REPLACE (orders::BIGINT AS orders) FROM ({TIER_AND_CATEGORY_SUMMARY})"""
 
 
 def _closed_windows(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

@@ -9,8 +9,8 @@ from tillroll.plans import live
 from tillroll.plans import sql_parts as sql
 from tillroll.sources.inputs import read_table, stream_table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming import processor, vip
-from tillroll.streaming.watch import LagWatch
+from tillroll.streaming import apps, processor, windows
+from tillroll.streaming.watch import ENTRY, HealthWatch
 
 _LIVE_LOGS = ("order_log", "processed_log", "dead_letter_log")
 
@@ -116,7 +116,7 @@ SELECT *, {sql.status("total_lag")} AS status,
        CASE WHEN total_lag <= 0 THEN 0
             WHEN lag_before > total_lag THEN ceil(total_lag / (lag_before - total_lag) * 3600000)::BIGINT
        END AS catch_up_ms
-FROM lags WHERE total_lag IS NOT NULL"""
+FROM consumer_groups LEFT JOIN lags USING (group_id, topic)"""
 
 
 def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,15 +221,31 @@ ENFORCE_RETENTION_SQL = f"SELECT * FROM {sql.LETTERS} QUALIFY {_IS_RETAINED}"
 
 
 def live_lag_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the processor and the VIP stream, and report their lag at the start, every ten seconds, and at the end."""
+    """Run the processor and the stream application, and report their lag at the start, every ten seconds and the end."""
     space = Workspace.scratch(spark)
     orders, processed = stream_table(spark, data_dir, "order_log"), stream_table(spark, data_dir, "processed_log")
-    watch = LagWatch(space, {processor.JOB: orders, vip.JOB: processed})
+    jobs = {processor.JOB: "orders", apps.STREAM_APP: "processed"}
+    watch = HealthWatch(space, {"orders": orders, "processed": processed}, jobs)
     followers = watch.catch_up()
     watch.poll()
     processing = processor.start_processor(orders, *_read(spark, data_dir, "user_profiles", "tier_discounts"), space)
-    watch.run([*followers, processing, vip.start_vip_alerts(processed, space)])
-    return watch.reports.read()
+    watch.run([*followers, processing, apps.start_stream_app(processed, space)])
+    reports = watch.reports.read()
+    lags = reports.where("section = 'lag'").selectExpr("poll_no", "polled_at", "job", "messages as lag", "status")
+    return lags.join(reports.where("section = 'dlq'").selectExpr("poll_no", "messages as dead_letter_depth"), "poll_no")
+
+
+def monitor_running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the whole chain: one health report while its two per-user window jobs are held up, and one at the end."""
+    space, orders = Workspace.scratch(spark), stream_table(spark, data_dir, "order_log")
+    watch = apps.watch_jobs(orders, apps.processed_stream(space), space)
+    prices = _read(spark, data_dir, "user_profiles", "tier_discounts")
+    watch.run([*watch.catch_up(), processor.start_processor(orders, *prices, space)])
+    others = [job for job in apps.ANALYTIC_JOBS if job not in windows.USER_WINDOWS]
+    held_up = watch.run([*watch.catch_up(), *apps.start_analytics(space, others)])
+    caught_up = watch.run(apps.start_analytics(space, windows.USER_WINDOWS))
+    reports = watch.reports.read().where(f"poll_no in ({held_up}, {caught_up})")
+    return reports.selectExpr(f"if(poll_no = {held_up}, 1, 2) as report_no", *ENTRY)
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -9,6 +9,7 @@ from tillroll.plans import sql_parts as sql
 from tillroll.schemas import NET, POSITION
 from tillroll.sources.inputs import read_table, stream_table
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming.profile_join import sourced_log, start_processor_with_changes
 from tillroll.streaming.profiles import read_profiles, start_profile_upserts
 from tillroll.streaming.runner import drain
 
@@ -73,6 +74,17 @@ SELECT user_id, count(profile) OVER timeline AS version_no, profile.*,
 FROM changes WINDOW timeline AS (PARTITION BY user_id ORDER BY msg_time) QUALIFY profile IS NOT NULL"""
 
 
+def join_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the order stream beside the stream of profile changes, so that a new tier or a delete takes effect."""
+    space = Workspace.scratch(spark)
+    streams = (stream_table(spark, data_dir, name) for name in ("order_log", "profile_log"))
+    prices = (read_table(spark, data_dir, name) for name in ("user_profiles", "tier_discounts"))
+    # Both logs are complete, so no order needs to wait for a change that is still on its way.
+    drain(start_processor_with_changes(*streams, *prices, space, max_wait_ms=0))
+    customer = "profile_source", "customer_name", "customer_tier"
+    return sourced_log(space).read().select(*POSITION, "user_id", "amount", *customer, "discount", NET)
+
+
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each valid request with the profile that its user had when it came in."""
     requests = read_table(spark, data_dir, "order_requests").where(is_valid())

@@ -69,14 +69,21 @@ FROM {sql.HISTORY} QUALIFY late_ms >= 0"""
 
 
 def grace_period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the minute windows would have lost with each of the usual grace periods, to choose one by."""
+    """What category windows and user windows would have lost with each usual grace period, to choose one by."""
     return windows.losses_by_grace(read_table(spark, data_dir, "order_history"))
 
 
 GRACE_PERIOD_LOSSES_SQL = f"""
-SELECT grace_ms, count(*) AS dropped_orders, coalesce(sum(net), 0)::DOUBLE AS dropped_revenue
-FROM (SELECT *, unnest({list(windows.USUAL_GRACES_MS)})::BIGINT AS grace_ms FROM ({LATE_ORDERS_SQL}))
-JOIN {sql.HISTORY} USING ({sql.POSITION}) WHERE late_ms >= grace_ms GROUP BY ALL"""
+WITH lateness AS (
+    SELECT 'category' AS window_kind, net, {_STREAM_TIME} - ({sql.minute()}) - 60000 AS late_ms
+    FROM {sql.HISTORY} WHERE category IS NOT NULL
+    UNION ALL
+    SELECT 'user', net, {_STREAM_TIME.replace("partition_id", "partition_id, user_id")} - ({sql.minute()}) - 60000
+    FROM {sql.paid(sql.HISTORY)}
+    UNION ALL SELECT unnest(['category', 'user']), NULL, NULL)
+SELECT window_kind, grace_ms, count(*) FILTER (late_ms >= grace_ms) AS dropped_orders,
+       coalesce(sum(net) FILTER (late_ms >= grace_ms), 0)::DOUBLE AS dropped_revenue
+FROM (SELECT *, unnest({list(windows.USUAL_GRACES_MS)})::BIGINT AS grace_ms FROM lateness) GROUP BY ALL"""
 
 
 def stream_category_grace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. No others are ever removed.
+_made_here: set[str] = set()
+
 
 class Files:
     """The Hadoop file system that holds `location`."""
@@ -38,13 +41,23 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def publish(self, staged: str, target: str) -> None:
         """Make a finished folder visible in one step, under a name that is not taken."""
-        if self.exists(target):
-            raise FileExistsError(f"{target} exists; is another job writing the same table?")
-        self.make_folder(posixpath.dirname(target))
-        if not self._fs.rename(self._path(staged), self._path(target)):
-            raise OSError(f"could not rename {staged} to {target}")
+        made = [self._qualified(staged), *self.glob(f"{staged}/*=*/*=*")]
+        self._rename(staged, target)
+        _made_here.update(self._qualified(target) + folder.removeprefix(made[0]) for folder in made)
+
+    def discard(self, folder: str, aside: str) -> None:
+        """Remove a folder that this process published. Any other is moved into `aside`, for its owner to decide on."""
+        name = self._qualified(folder)
+        if name in _made_here:
+            self._fs.delete(self._path(folder), True)
+            _made_here.remove(name)
+        else:
+            self._rename(folder, f"{aside}/{uuid.uuid4().hex}")
 
     @contextmanager
     def staging(self, beside: str) -> Iterator[str]:
@@ -54,3 +67,13 @@ class Files:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+
+    def _qualified(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def _rename(self, folder: str, target: str) -> None:
+        if self.exists(target):
+            raise FileExistsError(f"{target} exists; is another job writing the same table?")
+        self.make_folder(posixpath.dirname(target))
+        if not self._fs.rename(self._path(folder), self._path(target)):
+            raise OSError(f"could not rename {folder} to {target}")

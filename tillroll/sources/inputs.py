@@ -2,18 +2,38 @@
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schemas import INPUT_TABLES, Schema, ddl
+from tillroll.schemas import INPUT_TABLES, MESSAGE, Schema, ddl
 from tillroll.sources import kafka
 from tillroll.sources.files import Files
 from tillroll.sources.tables import current_parts, find_parts
 
+# The most that a micro-batch takes of files and of a topic. Unless set, this much for each core of the cluster.
+BATCH_BYTES_SETTING, _BYTES_PER_CORE = "spark.tillroll.batchBytes", 256 << 20
+BATCH_OFFSETS_SETTING, _OFFSETS_PER_CORE = "spark.tillroll.batchOffsets", 2_000_000
+
+_checked_tables: set[str] = set()
+
+
+def stored_columns(spark: SparkSession, location: str) -> list[str] | None:
+    """The columns of a location, or None if it holds no file yet."""
+    if location.startswith(kafka.SCHEME):
+        return list(MESSAGE)
+    try:
+        return spark.read.parquet(location).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
 
 def read_location(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """A Parquet file or folder, a table that one of the jobs wrote, or a Kafka topic."""
+    _require_columns(spark, location, schema)
     if location.startswith(kafka.SCHEME):
-        return kafka.read_topic(spark, location, streaming=False)
+        return kafka.read_topic(spark.read, spark, location)
     files = Files(spark, location)
     parts = current_parts(find_parts(files, location) or find_parts(files, f"{location}/day=*"))
     return spark.read.schema(ddl(schema)).parquet(*([part.path for part in parts] or [location])).select(*schema)
@@ -22,25 +42,49 @@ def read_location(spark: SparkSession, location: str, schema: Schema) -> DataFra
 def stream_location(spark: SparkSession, location: str, schema: Schema, max_files: int | None = None) -> DataFrame:
     """A log from its beginning: a Parquet file, a folder that files are added to, or a Kafka topic.
 
-    Files are taken in the order in which they were written, at most `max_files` to a micro-batch.
+    Files are taken in the order in which they were written. A micro-batch is bounded by `max_files`, or else by size.
     """
+    _require_columns(spark, location, schema)
+    return _stream(spark, location, schema, max_files)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table `name`, stored as `<data_dir>/<name>.parquet`."""
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(ddl(schema)).parquet(_checked_table(spark, data_dir, name)).selectExpr(*schema)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _stream(spark, _checked_table(spark, data_dir, name), INPUT_TABLES[name], None)
+
+
+def _stream(spark: SparkSession, location: str, schema: Schema, max_files: int | None) -> DataFrame:
+    def bound(setting: str, per_core: int) -> str:
+        return spark.conf.get(setting, str(per_core * spark.sparkContext.defaultParallelism))
+
     if location.startswith(kafka.SCHEME):
-        return kafka.read_topic(spark, location, streaming=True)
+        reader = spark.readStream.option("maxOffsetsPerTrigger", bound(BATCH_OFFSETS_SETTING, _OFFSETS_PER_CORE))
+        return kafka.read_topic(reader, spark, location)
     if Files(spark, location).is_file(location):
         # The file source takes a folder or a pattern, but not the name of one file.
         folder, name = posixpath.split(location)
         location = posixpath.join(folder, f"{{{name}}}")
     reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(location)
+    if max_files is None:
+        return reader.option("maxBytesPerTrigger", bound(BATCH_BYTES_SETTING, _BYTES_PER_CORE)).parquet(location)
+    return reader.option("maxFilesPerTrigger", max_files).parquet(location)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `name`, stored as `<data_dir>/<name>.parquet`."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(ddl(schema)).parquet(f"{data_dir}/{name}.parquet").selectExpr(*schema)
+def _checked_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    location = f"{data_dir}/{name}.parquet"
+    if location not in _checked_tables:
+        _require_columns(spark, location, INPUT_TABLES[name])
+        _checked_tables.add(location)
+    return location
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_location(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
+def _require_columns(spark: SparkSession, location: str, schema: Schema) -> None:
+    """Under a declared schema, Spark would read a missing column as nulls."""
+    stored = {name.lower() for name in stored_columns(spark, location) or schema}
+    if missing := [name for name in schema if name not in stored]:
+        raise ValueError(f"{location} lacks the columns {', '.join(missing)}")

@@ -3,12 +3,24 @@
 Needs Spark's Kafka connector on the class path.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEME = "kafka://"
 
+# Kafka's own producer settings: acknowledged by all replicas, retried without copies, sent in compressed batches.
+PRODUCER_SETTINGS = {
+    "acks": "all",
+    "enable.idempotence": "true",
+    "retries": "10",
+    "retry.backoff.ms": "200",
+    "compression.type": "snappy",
+    "linger.ms": "5",
+}
+
 
 def split_address(address: str) -> tuple[str, str]:
     """The brokers and the topic of an address."""
@@ -31,20 +43,26 @@ def from_records(records: DataFrame) -> DataFrame:
 
 
 def to_records(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """One micro-batch as keys and values. A key's messages leave from one task, in the order of their times."""
+    spread = F.coalesce(F.nullif(F.col("msg_key"), F.lit(b"")), F.col("msg_value"))
+    in_order = messages.repartition(spread).sortWithinPartitions("msg_time")
+    return in_order.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
-def read_topic(spark: SparkSession, address: str, streaming: bool) -> DataFrame:
+def read_topic(reader: DataFrameReader | DataStreamReader, spark: SparkSession, address: str) -> DataFrame:
     """A topic from its earliest offset, read by all cores even if it has few partitions."""
     brokers, topic = split_address(address)
     options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
     options["minPartitions"] = str(spark.sparkContext.defaultParallelism)
-    reader = spark.readStream if streaming else spark.read
     return from_records(reader.format("kafka").options(**options).load())
 
 
-def topic_writer(messages: DataFrame, address: str) -> DataStreamWriter:
-    """Sends a stream of messages to a topic, at least once and acknowledged by all replicas."""
+def sink_options(address: str, settings: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The connector's options for a topic. `settings` add to or replace PRODUCER_SETTINGS."""
     brokers, topic = split_address(address)
-    options = {"kafka.bootstrap.servers": brokers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
-    return to_records(messages).writeStream.format("kafka").options(topic=topic, **options)
+    producer = PRODUCER_SETTINGS | dict(settings or {}) | {"bootstrap.servers": brokers}
+    return {f"kafka.{name}": value for name, value in producer.items()} | {"topic": topic}
+
+
+def send(records: DataFrame, options: Mapping[str, str]) -> None:
+    records.write.format("kafka").options(**options).save()

@@ -1,18 +1,20 @@
-"""Parquet outputs that survive replays and reruns without overwriting anything.
+"""Parquet outputs that survive replays and reruns.
 
 A table is a folder of numbered parts, each written aside and then renamed into place:
 
-    batch=7       adds rows
-    snapshot=9    stands for the whole table up to and including number 9
+    batch=7             adds rows
+    batch=9_snapshot    stands for the whole table up to and including number 9
+    batch=7_rev1        stands for batch=7, after some of its rows have expired
 
 Its contents are the newest snapshot and the batches after it. A streaming job numbers parts by micro-batch, so a
 replayed batch finds its part and writes nothing. Parts never change, so readers need no locks. A table has one
-writer at a time.
+writer at a time. After `vacuum`, a plain Parquet read of the folder gives exactly the contents.
 """
 
 import posixpath
+import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.logs import latest_by_key
 from tillroll.schemas import Schema, ddl
-from tillroll.session import sized
+from tillroll.session import cached
 from tillroll.sources.files import Files
 
 BATCH, SNAPSHOT = "batch", "snapshot"
@@ -32,28 +34,35 @@ OPENING = -1
 
 SNAPSHOT_EVERY = 20
 
+# Opening a part is taken to cost as much as reading this many bytes.
+_PART_COST = 4 << 20
+
+_HASH_BUCKETS, _MOST_BUCKETS_ASKED = 1 << 20, 1000
+_PART_NAME = re.compile(rf"{BATCH}=(-?\d+)(_{SNAPSHOT})?(?:_rev(\d+))?")
+
 
 class Part(NamedTuple):
     number: int
     kind: str
+    revision: int
     path: str
 
 
 def find_parts(files: Files, folders: str) -> list[Part]:
     """The parts in the folders that match the pattern `folders`, oldest first."""
-    named = ((path, *posixpath.basename(path).split("=")) for path in files.glob(f"{folders}/*=*[0-9]"))
-    return sorted(Part(int(number), kind, path) for path, kind, number in named if kind in (BATCH, SNAPSHOT))
+    named = ((path, _PART_NAME.fullmatch(posixpath.basename(path))) for path in files.glob(f"{folders}/{BATCH}=*"))
+    return sorted(Part(int(n[1]), SNAPSHOT if n[2] else BATCH, int(n[3] or 0), path) for path, n in named if n)
 
 
 def current_parts(parts: Iterable[Part]) -> list[Part]:
-    """Of `parts`, oldest first, those that no later snapshot in their folder stands for."""
-    by_folder = defaultdict(list)
+    """Of `parts`, oldest first, those that no later snapshot or revision in their folder stands for."""
+    by_folder = defaultdict(dict)
     for part in parts:
         folder = by_folder[posixpath.dirname(part.path)]
         if part.kind == SNAPSHOT:
             folder.clear()
-        folder.append(part)
-    return [part for folder in by_folder.values() for part in folder]
+        folder[part.number] = part
+    return [part for folder in by_folder.values() for part in folder.values()]
 
 
 class Table:
@@ -67,10 +76,19 @@ class Table:
         return find_parts(self.files, self.path)
 
     def superseded(self) -> list[str]:
-        """Folders that are no longer part of the contents. Their owner may remove them once readers have moved on."""
+        """Folders that are no longer part of the contents. They stay, for readers that have them open, until `vacuum`."""
         parts = self.parts()
         return sorted(part.path for part in set(parts) - set(current_parts(parts)))
 
+    def vacuum(self) -> None:
+        """Take the superseded parts out of the folder. Those of this run are removed, and older ones `set_aside`."""
+        for folder in self.superseded():
+            self.files.discard(folder, self._aside())
+
+    def set_aside(self) -> list[str]:
+        """Former parts that earlier runs wrote. Their owner may remove them."""
+        return self.files.glob(f"{self._aside()}/*")
+
     def next_number(self) -> int:
         return max((part.number for part in self.parts()), default=OPENING) + 1
 
@@ -79,15 +97,19 @@ class Table:
 
     def is_new(self, before: int | None = None) -> bool:
         """True if nothing has been written, or nothing before the part numbered `before`."""
-        return not self._current(before)
+        return not self.current(before)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The contents now, or as they were before the part numbered `before`."""
-        return self._read(self._current(before))
+        return self.read_parts(self.current(before))
 
     def read_since(self, number: int) -> DataFrame:
         """Of the contents, the rows in the part numbered `number` and in later ones."""
-        return self._read([part for part in self._current(None) if part.number >= number])
+        return self.read_parts([part for part in self.current() if part.number >= number])
+
+    def read_snapshot(self) -> DataFrame:
+        """Of the contents, the rows in the snapshot."""
+        return self.read_parts([part for part in self.current() if part.kind == SNAPSHOT])
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add `rows` as the batch `number` unless it is there, or as the next one. Returns the number."""
@@ -103,32 +125,95 @@ class Table:
         """Make `rows` the contents, as the snapshot `number` unless it is there, or as the next one."""
         self._write(rows, SNAPSHOT, self.next_number() if number is None else number)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the contents, and leave nothing else in the folder, unless it is what `rows` are read from."""
+        own_part = f"/{posixpath.basename(self.path)}/{BATCH}="
+        is_input = not self.is_new() and any(own_part in path for path in rows.inputFiles())
+        self.replace(rows)
+        if not is_input:
+            self.vacuum()
+
+    def clear(self, number: int) -> None:
+        """Make the contents empty, as the snapshot `number`."""
+        self._publish(None, self._part_path(SNAPSHOT, number))
+
+    def expire(self, is_kept: Column) -> int:
+        """Take the other rows out of the folder, and return their number. The job that appends to it may go on.
+
+        Only a part that holds rows of both kinds is written again.
+        """
+        self.vacuum()
+        parts = self.current()
+        counts = self._labelled(parts).groupBy(BATCH).agg(F.count_if(is_kept), F.count("*")).collect()
+        counts = {label: (kept, rows - kept) for label, kept, rows in counts}
+        for part in parts:
+            kept, expired = counts.get(_label(*part[:3]), (0, 0))
+            if not kept and part != parts[-1]:
+                self.files.discard(part.path, self._aside())
+            elif expired:
+                revised = self._part_path(part.kind, part.number, part.revision + 1)
+                self._publish(self.read_parts([part]).where(is_kept), revised)
+        self.vacuum()
+        if parts:
+            # The last batch may yet be replayed, and must then find its name taken.
+            self._publish(None, self._part_path(parts[-1].kind, parts[-1].number))
+        return sum(expired for _, expired in counts.values())
+
     def snapshot_if_due(self, number: int, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Keep reads short: once enough batches have piled up, let a snapshot stand for those up to `number`."""
-        if len(self._current(before=number + 1)) > self.snapshot_every:
-            self.replace(condense(self.read(before=number + 1)), number)
+        """Keep reads short: once enough batches have piled up, let a snapshot stand for those up to `number`.
 
-    def _part_path(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}={number}"
+        They must also cost a quarter of the oldest part to read, so a large table is rewritten that much more rarely.
+        """
+        parts = self.current(before=number + 1)
+        if len(parts) > 1 and (len(parts) - 1) % self.snapshot_every == 0:
+            oldest, *later = (self.files.size(part.path) for part in parts)
+            if 4 * (sum(later) + _PART_COST * len(later)) >= oldest:
+                self.replace(condense(self.read(before=number + 1)), number)
 
-    def _current(self, before: int | None) -> list[Part]:
+    def current(self, before: int | None = None) -> list[Part]:
         return current_parts(part for part in self.parts() if before is None or part.number < before)
 
-    def _read(self, parts: Sequence[Part]) -> DataFrame:
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], ddl(self.schema)).limit(0)
         return self.spark.read.schema(ddl(self.schema)).parquet(*(part.path for part in parts))
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        if not self.has(number, kind):
-            with self.files.staging(self.path) as staged:
-                _conform(rows, self.schema).write.parquet(staged)
-                self.files.publish(staged, self._part_path(kind, number))
+    def _labelled(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of `parts`, with what follows `batch=` in the name of each one's folder."""
+        if not parts:
+            return self.read_parts(parts).withColumn(BATCH, F.lit(None).cast("string"))
+        reader = self.spark.read.schema(ddl(self.schema | {BATCH: "string"})).option("basePath", self.path)
+        return reader.parquet(*(part.path for part in parts))
+
+    def _part_path(self, kind: str, number: int, revision: int = 0) -> str:
+        return f"{self.path}/{BATCH}={_label(number, kind, revision)}"
 
+    def _aside(self) -> str:
+        return "{}/_superseded/{}".format(*posixpath.split(self.path))
 
-def write_split(rows: DataFrame, by: str, tables: Mapping[str, Table], number: int, kind: str = BATCH) -> None:
-    """Send each row to the table that its column `by` names, computing `rows` only once."""
-    waiting = {label: table for label, table in tables.items() if not table.has(number, kind)}
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        self._publish(_conform(rows, self.schema), self._part_path(kind, number))
+
+    def _publish(self, rows: DataFrame | None, part_path: str) -> None:
+        """Write a part unless it is there. Without `rows` it is an empty folder."""
+        if not self.files.exists(part_path):
+            with self.files.staging(self.path) as staged:
+                if rows is None:
+                    self.files.make_folder(staged)
+                else:
+                    rows.write.parquet(staged)
+                self.files.publish(staged, part_path)
+
+
+def write_split(
+    rows: DataFrame, by: str, tables: Mapping[str, Table], number: int, snapshots: Collection[str] = ()
+) -> None:
+    """Send each row to the table that its column `by` names, computing `rows` only once.
+
+    The parts appear in the order of `tables`. Those named in `snapshots` replace their table's contents.
+    """
+    kinds = {label: SNAPSHOT if label in snapshots else BATCH for label in tables}
+    waiting = {label: table for label, table in tables.items() if not table.has(number, kinds[label])}
     if not waiting:
         return
     first = next(iter(waiting.values()))
@@ -137,41 +222,61 @@ def write_split(rows: DataFrame, by: str, tables: Mapping[str, Table], number: i
         _conform(rows, columns | {by: "string"}).write.partitionBy(by).parquet(staged)
         for label, table in waiting.items():
             first.files.make_folder(f"{staged}/{by}={label}")
-            first.files.publish(f"{staged}/{by}={label}", table._part_path(kind, number))
+            first.files.publish(f"{staged}/{by}={label}", table._part_path(kinds[label], number))
 
 
 class KeyedTable(Table):
-    """One current row per key. Its batches are the changelog; a snapshot now and then keeps reads short."""
+    """One current row per key. Its batches are the changes; a snapshot now and then keeps reads short.
+
+    A snapshot is sorted by `bucket`, a number made from the key: by default its hash. Parquet's statistics then let a
+    lookup skip all but the buckets that it asks for.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+        bucket: Column | None = None,
     ):
         super().__init__(spark, path, schema, snapshot_every)
         self.keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(_HASH_BUCKETS)) if bucket is None else bucket
 
     def read(self, before: int | None = None) -> DataFrame:
-        parts = self._current(before)
+        parts = self.current(before)
         if len(parts) < 2:
-            return self._read(parts)
+            return self.read_parts(parts)
         # The oldest part is usually far the largest, and this way it is not shuffled while the changes are small.
         changes = self._with_batch_numbers(parts[1:])
-        unchanged = self._read(parts[:1]).join(changes, self.keys, "left_anti")
+        unchanged = self.read_parts(parts[:1]).join(changes, self.keys, "left_anti")
         changed = latest_by_key(changes, self.keys, [BATCH]) if len(parts) > 2 else changes
         return unchanged.unionByName(changed.drop(BATCH)).select(*self.schema)
 
     @contextmanager
     def lookup(self, wanted: DataFrame, before: int) -> Iterator[DataFrame]:
-        """The rows of the keys in `wanted`. For a micro-batch's few keys, the table is scanned but not shuffled."""
-        parts = self._current(before)
+        """The rows of the keys in `wanted`. For a micro-batch's few keys, little is read and none of it shuffled."""
+        parts = self.current(before)
         if not parts:
-            yield self._read(parts)
+            yield self.read_parts(parts)
             return
-        # The oldest part gets a null batch number, which sorts first.
-        versions = self._read(parts[:1]).unionByName(self._with_batch_numbers(parts[1:]), allowMissingColumns=True)
-        with sized(wanted):
+        with cached(wanted):
+            buckets = [bucket for (bucket,) in wanted.select(self._bucket).distinct().take(_MOST_BUCKETS_ASKED + 1)]
+            oldest = self.read_parts(parts[:1])
+            if parts[0].kind == SNAPSHOT and len(buckets) <= _MOST_BUCKETS_ASKED:
+                bucketed = self.spark.read.schema(ddl(self.schema | {"bucket": "bigint"})).parquet(parts[0].path)
+                oldest = bucketed.where(F.col("bucket").isin(buckets)).drop("bucket")
+            # The oldest part gets a null batch number, which sorts first.
+            versions = oldest.unionByName(self._with_batch_numbers(parts[1:]), allowMissingColumns=True)
             found = versions.join(wanted, self.keys, "left_semi")
             yield (latest_by_key(found, self.keys, [BATCH]) if len(parts) > 1 else found).drop(BATCH)
 
+    def changes(self, number: int) -> DataFrame:
+        """The rows that the batch `number` made current."""
+        return self.read_parts([Part(number, BATCH, 0, self._part_path(BATCH, number))])
+
     def changelog(self) -> DataFrame:
         """Every change, with the number of its batch."""
         return self._with_batch_numbers([part for part in self.parts() if part.kind == BATCH])
@@ -191,10 +296,13 @@ class KeyedTable(Table):
             self.upsert(stored.unionByName(rows).groupBy(*self.keys).agg(*totals), number)
 
     def _with_batch_numbers(self, batches: Sequence[Part]) -> DataFrame:
-        if not batches:
-            return self._read(batches).withColumn(BATCH, F.lit(None).cast("bigint"))
-        reader = self.spark.read.schema(ddl(self.schema | {BATCH: "bigint"})).option("basePath", self.path)
-        return reader.parquet(*(part.path for part in batches))
+        return self._labelled(batches).withColumn(BATCH, F.col(BATCH).cast("bigint"))
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows = _conform(rows, self.schema)
+        if kind == SNAPSHOT:
+            rows = rows.withColumn("bucket", self._bucket).orderBy("bucket")
+        self._publish(rows, self._part_path(kind, number))
 
 
 class DailyTable(Table):
@@ -209,14 +317,14 @@ class DailyTable(Table):
 
     def days(self) -> list[date]:
         """The days that hold rows."""
-        return sorted({_day(part) for part in self._current(None) if self.files.glob(f"{part.path}/*.parquet")})
+        return sorted({_day(part) for part in self.current() if self.files.glob(f"{part.path}/*.parquet")})
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         wanted = set(days)
-        return self._read([part for part in self._current(None) if _day(part) in wanted])
+        return self.read_parts([part for part in self.current() if _day(part) in wanted])
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Like `replace`, and those of `days` for which there are no rows end up empty."""
+        """Like `overwrite`, and those of `days` for which there are no rows end up empty."""
         number = self.next_number()
         self.replace(rows, number)
         self.empty_days(days, number)
@@ -224,7 +332,8 @@ class DailyTable(Table):
     def empty_days(self, days: Iterable[date], number: int | None = None) -> None:
         number = self.next_number() if number is None else number
         for day in days:
-            self.files.make_folder(f"{self.path}/day={day}/{SNAPSHOT}={number}")
+            self._publish(None, f"{self.path}/day={day}/{BATCH}={_label(number, SNAPSHOT)}")
+        self.vacuum()
 
     def rewrite_days(self, days: Iterable[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `days` with what `change` makes of them. They stay in their day and are not shuffled."""
@@ -237,14 +346,19 @@ class DailyTable(Table):
         self._write_days(_conform(rows, self.schema).hint("rebalance", self.day_column), kind, number)
 
     def _write_days(self, rows: DataFrame, kind: str, number: int) -> None:
-        labelled = _conform(rows, self.schema).withColumns({"day": F.col(self.day_column), kind: F.lit(number)})
+        label = _label(number, kind)
+        labelled = _conform(rows, self.schema).withColumns({"day": F.col(self.day_column), BATCH: F.lit(label)})
         with self.files.staging(self.path) as staged:
-            labelled.write.partitionBy("day", kind).parquet(staged)
+            labelled.write.partitionBy("day", BATCH).parquet(staged)
             if not self.files.exists(self.path):
                 self.files.publish(staged, self.path)
                 return
             for part in find_parts(self.files, f"{staged}/day=*"):
-                self.files.publish(part.path, f"{self.path}/day={_day(part)}/{kind}={number}")
+                self.files.publish(part.path, f"{self.path}/day={_day(part)}/{BATCH}={label}")
+
+
+def _label(number: int, kind: str, revision: int = 0) -> str:
+    return str(number) + (f"_{SNAPSHOT}" if kind == SNAPSHOT else "") + (f"_rev{revision}" if revision else "")
 
 
 def _day(part: Part) -> date:

@@ -12,13 +12,14 @@ class Workspace:
     """Each output is a folder in `output`; each streaming job has a folder in `checkpoint`.
 
     With an `interval` such as "10 seconds", streaming jobs keep running. Without one they work off what is there
-    and stop.
+    and stop. `max_files` bounds the micro-batches of jobs that read another job's output.
     """
 
     spark: SparkSession
     output: str
     checkpoint: str | None = None
     interval: str | None = None
+    max_files: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, interval: str | None = None) -> "Workspace":
@@ -26,6 +27,11 @@ class Workspace:
         root = scratch_folder(spark)
         return cls(spark, f"{root}/output", f"{root}/checkpoint", interval)
 
+    def interval_seconds(self) -> float | None:
+        if self.interval is None:
+            return None
+        return self.spark.sql(f"SELECT INTERVAL {self.interval!r}").first()[0].total_seconds()
+
     def output_path(self, name: str) -> str:
         return f"{self.output.rstrip('/')}/{name}"
 

@@ -1,6 +1,7 @@
 """The jobs put together as they are deployed."""
 
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,27 @@ from tillroll.schemas import DECLARED_ORDER, ENVELOPE, NET
 from tillroll.sources.inputs import stream_location
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import declared, processor, vip, windows
-from tillroll.streaming.runner import drain, stopping
+from tillroll.streaming.rounds import Rounds, start_in_rounds
+from tillroll.streaming.runner import Job, drain, has_started, stopping
+from tillroll.streaming.watch import HealthWatch
 
+STREAM_APP = "stream-app"
 
-def start_stream_app(processed: DataFrame, space: Workspace) -> list[StreamingQuery]:
-    """VIP alerts, and counts and revenue per user and minute, from the processed log."""
-    return [vip.start_vip_alerts(processed, space), windows.start_user_windows(processed, space)]
+# Each job is named after its output.
+ANALYTIC_JOBS: dict[str, Callable[[DataFrame, Workspace], Job]] = {
+    vip.JOB: vip.start_vip_alerts,
+    windows.ORDER_COUNTS: partial(windows.start_user_windows, outputs=[windows.ORDER_COUNTS]),
+    windows.ORDER_REVENUE: partial(windows.start_user_windows, outputs=[windows.ORDER_REVENUE]),
+    declared.LIFETIME_STATS: declared.start_lifetime_stats,
+    windows.CATEGORY_REVENUE: windows.start_category_revenue,
+    declared.HIGH_VALUE_ORDERS: declared.start_high_value_orders,
+}
+
+
+def start_stream_app(processed: DataFrame, space: Workspace) -> Rounds:
+    """VIP alerts, and counts and revenue per user and minute, from one reading of the processed log."""
+    settlements = vip.alerting(space), windows.closing_user_windows(space)
+    return start_in_rounds(processed, space, STREAM_APP, vip.named_payments, *settlements)
 
 
 def start_tables(processed: DataFrame, space: Workspace) -> list[StreamingQuery]:
@@ -24,25 +40,31 @@ def start_tables(processed: DataFrame, space: Workspace) -> list[StreamingQuery]
     return [declared.start_lifetime_stats(processed, space), windows.start_category_revenue(processed, space)]
 
 
-def start_analytics(space: Workspace) -> list[StreamingQuery]:
-    """All six outputs of the log that the processor writes in `space`, which has typed columns and no copies.
-
-    Each output has its own checkpoint, so each can stop or be rebuilt alone.
-    """
+def processed_stream(space: Workspace) -> DataFrame:
+    """The log that the processor writes in `space`, by its typed columns."""
     log = processor.processed_log(space)
     log.files.make_folder(log.path)
-    processed = stream_location(space.spark, log.path, ENVELOPE | {"msg_key": "binary"} | DECLARED_ORDER)
-    return [
-        vip.start_vip_alerts(processed, space),
-        windows.start_user_windows(processed, space, [windows.ORDER_COUNTS], identity=None),
-        windows.start_user_windows(processed, space, [windows.ORDER_REVENUE], identity=None),
-        declared.start_lifetime_stats(processed, space),
-        windows.start_category_revenue(processed, space, identity=None),
-        declared.start_high_value_orders(processed, space),
-    ]
-
-
-def run_end_to_end(messages: DataFrame, profiles: DataFrame, discounts: DataFrame, space: Workspace) -> None:
+    return stream_location(space.spark, log.path, ENVELOPE | {"msg_key": "binary"} | DECLARED_ORDER, space.max_files)
+
+
+def start_analytics(space: Workspace, jobs: Iterable[str] = ANALYTIC_JOBS) -> list[Job]:
+    """Analytic `jobs` on the processor's log. Each has its own checkpoint, so each can stop or be rebuilt alone."""
+    processed = processed_stream(space)
+    return [ANALYTIC_JOBS[job](processed, space) for job in jobs]
+
+
+def watch_jobs(orders: DataFrame, processed: DataFrame, space: Workspace) -> HealthWatch:
+    """A watch on the processor and every analytic job. The stream application, once started, stands for its three."""
+    readers = set(ANALYTIC_JOBS)
+    if has_started(space, STREAM_APP):
+        readers = readers - {vip.JOB, *windows.USER_WINDOWS} | {STREAM_APP}
+    jobs = {processor.JOB: "orders"} | dict.fromkeys(readers, "processed")
+    return HealthWatch(space, {"orders": orders, "processed": processed}, jobs)
+
+
+def run_end_to_end(
+    messages: DataFrame, profiles: processor.Lookup, discounts: processor.Lookup, space: Workspace
+) -> None:
     """The processor, and the six analytic jobs on the log that it writes."""
     processing = processor.start_processor(messages, profiles, discounts, space)
     with stopping(processing):

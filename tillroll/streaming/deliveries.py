@@ -6,16 +6,15 @@ cannot use adaptive execution against skew. Offsets are dense, so a job remember
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial, reduce
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.joins import join_back
-from tillroll.operators.logs import WORD_BITS, bit_of, highest_bit, offset_words, once, word_of
+from tillroll.operators.logs import bit_of, offset_words, once, word_of
 from tillroll.schemas import MESSAGE, PARTITION, PAYLOAD
 from tillroll.session import cached, sized
 from tillroll.sources.tables import OPENING, SNAPSHOT_EVERY, Table
@@ -25,6 +24,9 @@ from tillroll.streaming.runner import start_batches
 _WORDS = {"topic": "string", "partition_id": "bigint", "word": "bigint", "bits": "bigint"}
 _WORD_KEY = [*PARTITION, "word"]
 
+# The size of a set whose steps have no position in common, as SQL over its table.
+POSITION_COUNT = "sum(bit_count(bits))"
+
 
 class MicroBatch(NamedTuple):
     """`unseen` is `deliveries` without the messages of earlier batches. Copies within the batch are still there."""
@@ -38,40 +40,35 @@ class PositionSet:
     """A set of positions that grows in numbered steps, stored as a table of bitmaps."""
 
     def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY):
-        self._table = Table(spark, path, _WORDS, snapshot_every)
+        self.table = Table(spark, path, _WORDS, snapshot_every)
 
     def add(self, messages: DataFrame, step: int) -> None:
         """Add the positions of `messages`, unless this `step` has been taken."""
-        self._table.append(offset_words(messages), step)
-        self._table.snapshot_if_due(step, _united)
+        self.table.append(offset_words(messages), step)
+        self.table.snapshot_if_due(step, _united)
 
     def catch_up(self, log: Table) -> None:
         """Add the positions in those parts of `log` that were written since the last call."""
         if not log.is_new():
-            first = OPENING if self._table.is_new() else self._table.next_number()
+            first = OPENING if self.table.is_new() else self.table.next_number()
             self.add(log.read_since(first), log.next_number() - 1)
 
     @contextmanager
     def unseen(self, deliveries: DataFrame, before: int | None = None) -> Iterator[DataFrame]:
         """The deliveries that are not in the set, or were not before the step `before`."""
-        if self._table.is_new(before):
+        if self.table.is_new(before):
             yield deliveries
             return
         with cached(offset_words(deliveries)) as words:
             low, high = words.select(F.min("word"), F.max("word")).first()
-            nearby = self._table.read(before).where(F.col("word").between(low, high))
+            nearby = self.table.read(before).where(F.col("word").between(low, high))
             stored = _united(nearby.join(words, _WORD_KEY, "left_semi"))
             with sized(stored) as shared_words:
                 yield _without(deliveries, stored) if shared_words else deliveries
 
-    def commits(self) -> DataFrame:
-        """Per partition, the offset after the highest one in the set."""
-        next_offset = F.col("word") * WORD_BITS + highest_bit("bits") + 1
-        return self._table.read().groupBy(*PARTITION).agg(F.max(next_offset).alias("committed_offset"))
-
 
 def handled_positions(space: Workspace, job: str) -> PositionSet:
-    """The positions that `job` has handled, a step for each of its micro-batches."""
+    """The positions that `job` has handled, a step with the new ones of each of its micro-batches."""
     return PositionSet(space.spark, space.checkpoint_path(job, "seen"))
 
 
@@ -84,19 +81,23 @@ def start_once_per_message(
     def write(deliveries: DataFrame, number: int) -> None:
         with handled.unseen(deliveries, before=number) as unseen:
             handle(MicroBatch(number, deliveries, unseen))
-            handled.add(deliveries, number)
+            handled.add(unseen, number)
 
     return start_batches(messages, space, job, write, outputs)
 
 
-def first_deliveries(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Each `identity` once, by Spark's state store. A watermarked column among them bounds the state.
+def interleaved(**streams: DataFrame) -> DataFrame:
+    """Several logs as one, each message with the name of its `side`. Topics get that name too, so positions differ."""
+    sides = (
+        stream.withColumns({"side": F.lit(side), "topic": F.concat(F.lit(f"{side}/"), "topic")})
+        for side, stream in streams.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+
 
-    On a stream, `dropDuplicates` combines nothing before its shuffle, so a message caught in a retry loop would
-    flood one task. The copies within each Arrow batch are therefore dropped where they are read.
-    """
-    is_first_in_batch = F.arrow_udf(_first_occurrences, "boolean").asNondeterministic()
-    return stream.where(is_first_in_batch(F.struct(*identity))).dropDuplicates(list(identity))
+def with_own_topic(messages: DataFrame) -> DataFrame:
+    """Messages of `interleaved` logs with the topic that they came with."""
+    return messages.withColumn("topic", F.expr("substring(topic, length(side) + 2)"))
 
 
 def deduplicated_log(space: Workspace) -> Table:
@@ -113,15 +114,6 @@ def start_deduplication(messages: DataFrame, space: Workspace) -> StreamingQuery
     return start_once_per_message(messages, space, "deduplication", handle, [log])
 
 
-def _first_occurrences(identities: pa.Array) -> pa.Array:
-    rows = pa.Table.from_struct_array(identities)
-    numbered = rows.append_column("_row", pa.array(np.arange(len(rows))))
-    firsts = numbered.group_by(rows.column_names, use_threads=False).aggregate([("_row", "min")])
-    is_first = np.zeros(len(rows), bool)
-    is_first[firsts["_row_min"].to_numpy()] = True
-    return pa.array(is_first)
-
-
 def _united(words: DataFrame) -> DataFrame:
     return words.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
 

@@ -1,7 +1,7 @@
 """Windows for streams that arrive in offset order but not in time order.
 
-Whether a watermark drops a late row depends on where micro-batches happen to end. Here it depends only on the orders
-before it in its own partition, so any split into batches gives the same result. The jobs keep what they drop.
+Whether an order is late depends only on the orders before it in its own partition, not on when the job happened to run,
+so any split into batches and runs gives the same result. The jobs keep what they drop.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -54,18 +54,18 @@ def start_graced_revenue(
 
     def write(marked: DataFrame, number: int) -> None:
         is_late = F.col("msg_offset") > F.col("closing_offset")
-        too_late.append(once(marked.where(is_late), "msg_time", "category", NET), number)
-        accepted = once(marked.where(~is_late.eqNullSafe(True)), "category", "window_start", NET)
+        too_late.append(marked.where(is_late), number)
+        accepted = marked.where(~is_late.eqNullSafe(True))
         added = accepted.groupBy("category", "window_start", window_end(size_ms)).agg(
             F.count("*").alias("orders"), F.sum(to_cents(NET)).alias("cents")
         )
         table.accumulate(added, number, {"orders": F.sum, "cents": F.sum})
 
     def handle(batch: MicroBatch) -> None:
-        arrived = batch.unseen.where(F.col("category").isNotNull())
+        arrived = once(batch.unseen.where(F.col("category").isNotNull()), "msg_time", "category", NET)
         arrived = arrived.withColumn("window_start", window_start("msg_time", size_ms))
         earlier = newest_windows.read(before=batch.number).withColumn("first_offset", F.lit(_BEFORE_ANY_OFFSET))
-        with cached(window_arrivals(arrived)) as arrivals:
+        with cached(arrived), cached(window_arrivals(arrived)) as arrivals:
             overrun = overrun_windows(arrivals.unionByName(earlier, allowMissingColumns=True), size_ms, grace_ms)
             with sized(overrun):
                 write(join_back(arrived, overrun, [*PARTITION, "window_start"]), batch.number)

@@ -2,38 +2,63 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.times import HOUR_MS
+from tillroll.operators.logs import once_whole
 from tillroll.schemas import DEAD_LETTER, ENVELOPE, ORIGINAL_POSITION, POSITION
+from tillroll.sources.tables import Table, write_split
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.deliveries import first_deliveries
-from tillroll.streaming.runner import read_file_sink, start_file_sink
+from tillroll.streaming.deliveries import interleaved, with_own_topic
+from tillroll.streaming.rounds import LATE, OPEN, Rounds, Settlement, late_log, pending_table, start_in_rounds
 
 OUTPUT = "letters-with-payload"
 _LETTER = ENVELOPE | {name: DEAD_LETTER[name] for name in (*ORIGINAL_POSITION, "error_message")}
 LETTER_WITH_PAYLOAD = _LETTER | {"order_msg_time": "timestamp", "payload": "binary"}
 
+_HOUR_US = HOUR_MS * 1000
+
 
 def start_attaching_payloads(
-    letters: DataFrame, orders: DataFrame, space: Workspace, within_hours: int = 24, grace: str = "24 hours"
-) -> StreamingQuery:
+    letters: DataFrame, orders: DataFrame, space: Workspace, within_hours: int = 24, grace_hours: int = 24
+) -> Rounds:
     """Match each letter with the message it points at, if their times are at most `within_hours` apart.
 
-    Either side may come first. It waits in the state store until the watermark, which trails both streams by
-    `grace`, shows that no partner can come any more.
+    Either side may come first. It waits until both streams are `grace_hours` past the last time that a partner could
+    have. A letter that has none by then goes to the late log.
     """
-    sides = letters.select(*_LETTER), orders.select(*ENVELOPE, F.col("msg_value").alias("payload"))
-    letters, orders = (first_deliveries(side.withWatermark("msg_time", grace), ENVELOPE) for side in sides)
-    orders = orders.withColumnsRenamed({name: f"order_{name}" for name in ENVELOPE})
-    same_message = [F.col(original) == F.col(f"order_{name}") for original, name in zip(ORIGINAL_POSITION, POSITION)]
-    # Spark learns from intervals when to evict, but adds their whole days on the session's calendar. So they get an
-    # hour to spare for daylight saving, and the exact bound is checked after the join.
-    reach = f"interval {within_hours + 1} hours"
-    near = F.expr(f"msg_time >= order_msg_time - {reach} and msg_time <= order_msg_time + {reach}")
-    apart = F.abs(F.unix_micros("msg_time") - F.unix_micros("order_msg_time"))
-    matches = letters.join(orders, [*same_message, near]).where(apart <= within_hours * 3_600_000_000)
-    return start_file_sink(matches.select(*LETTER_WITH_PAYLOAD), space, OUTPUT)
+    pending = pending_table(space, OUTPUT, _LETTER | {"side": "string", "payload": "binary"})
+    outputs = {OUTPUT: _matched_log(space), LATE: late_log(space, OUTPUT, _LETTER)}
+    sent = F.unix_micros("msg_time")
+
+    def settle(number: int) -> None:
+        rows = pending.read()
+        newest = dict(rows.groupBy("side").agg(F.max(sent)).collect())
+        is_waiting = F.lit(True)
+        if len(newest) == 2:
+            is_waiting = sent >= min(newest.values()) - (within_hours + grace_hours) * _HOUR_US
+
+        messages = rows.where("side = 'orders'")
+        position = (F.col(name).alias(original) for name, original in zip(POSITION, ORIGINAL_POSITION))
+        partners = messages.select(*position, F.col("msg_time").alias("order_msg_time"), "payload")
+        waiting_letters = rows.where("side = 'letters' and msg_offset is not null").drop("payload")
+        is_near = F.abs(sent - F.unix_micros("order_msg_time")) <= within_hours * _HOUR_US
+        routed = waiting_letters.join(partners, list(ORIGINAL_POSITION), "left").withColumn(
+            "output", F.when(is_near, OUTPUT).when(is_waiting, OPEN).otherwise(LATE)
+        )
+        # Matched letters leave, so a row without a position remembers how far their stream has come.
+        reached = rows.where("side = 'letters'").groupBy("side").agg(F.max("msg_time").alias("msg_time"))
+        staying = messages.where(is_waiting).unionByName(reached, allowMissingColumns=True)
+        routed = routed.unionByName(staying.withColumn("output", F.lit(OPEN)), allowMissingColumns=True)
+        write_split(routed, "output", outputs | {OPEN: pending}, number, snapshots=[OPEN])
+
+    both = interleaved(letters=letters.select(*_LETTER), orders=orders.selectExpr(*ENVELOPE, "msg_value as payload"))
+    settlement = Settlement(pending, list(outputs.values()), once_whole, settle)
+    return start_in_rounds(both, space, OUTPUT, with_own_topic, settlement)
 
 
 def read_letters_with_payload(space: Workspace) -> DataFrame:
-    return read_file_sink(space, OUTPUT, LETTER_WITH_PAYLOAD)
+    return _matched_log(space).read()
+
+
+def _matched_log(space: Workspace) -> Table:
+    return Table(space.spark, space.output_path(OUTPUT), LETTER_WITH_PAYLOAD)

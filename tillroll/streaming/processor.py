@@ -1,15 +1,17 @@
 """The processor: Avro orders in, processed orders and dead letters out, each message exactly once."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import routing
 from tillroll.operators.messages import written_records
-from tillroll.schemas import DEAD_LETTER, MESSAGE, NET, POSITION, PROCESSED_ORDER
+from tillroll.schemas import DEAD_LETTER, INPUT_TABLES, MESSAGE, NET, POSITION, PROCESSED_ORDER
+from tillroll.sources.inputs import read_location, stored_columns
 from tillroll.sources.tables import KeyedTable, Table, write_split
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
@@ -18,6 +20,10 @@ from tillroll.streaming.runner import drain
 log = logging.getLogger(__name__)
 
 JOB = "order-processor"
+DEAD_LETTERS = "orders-dlq"
+
+# A table that stays as it is, or a function that reads it anew for each micro-batch.
+Lookup = DataFrame | Callable[[], DataFrame]
 
 
 class ProcessorCounts(NamedTuple):
@@ -35,24 +41,33 @@ def processed_log(space: Workspace) -> Table:
 
 def dead_letter_log(space: Workspace) -> Table:
     """7-field JSON messages without payload, each under the key bytes of the message that failed."""
-    return Table(space.spark, space.output_path("orders-dlq"), MESSAGE)
+    return Table(space.spark, space.output_path(DEAD_LETTERS), MESSAGE)
 
 
 def read_dead_letters(space: Workspace) -> DataFrame:
     return written_records(dead_letter_log(space).read(), DEAD_LETTER)
 
 
-def start_processor(messages: DataFrame, profiles: DataFrame, discounts: DataFrame, space: Workspace) -> StreamingQuery:
+def letters_at(spark: SparkSession, location: str) -> DataFrame:
+    """The dead letters at a location that holds them as typed columns or as JSON messages."""
+    typed = INPUT_TABLES["dead_letter_log"]
+    if "msg_value" in (stored_columns(spark, location) or ()):
+        return written_records(read_location(spark, location, MESSAGE), DEAD_LETTER).select(*typed)
+    return read_location(spark, location, typed)
+
+
+def start_processor(messages: DataFrame, profiles: Lookup, discounts: Lookup, space: Workspace) -> StreamingQuery:
     """Decode, validate and price `messages`. One pass over each micro-batch writes both logs."""
     logs = {routing.PROCESSED: processed_log(space), routing.DEAD: dead_letter_log(space)}
 
     def handle(batch: MicroBatch) -> None:
-        write_split(routing.route(batch.unseen, profiles, discounts), "outcome", logs, batch.number)
+        prices = (table() if callable(table) else table for table in (profiles, discounts))
+        write_split(routing.route(batch.unseen, *prices), "outcome", logs, batch.number)
 
     return start_once_per_message(messages, space, JOB, handle, list(logs.values()))
 
 
-def run_processor(messages: DataFrame, profiles: DataFrame, discounts: DataFrame, space: Workspace) -> ProcessorCounts:
+def run_processor(messages: DataFrame, profiles: Lookup, discounts: Lookup, space: Workspace) -> ProcessorCounts:
     """Run the processor until it ends, and report how many messages its two logs then hold."""
     drain(start_processor(messages, profiles, discounts, space))
     counts = ProcessorCounts(processed_log(space).read().count(), dead_letter_log(space).read().count())

@@ -1,11 +1,12 @@
 """Keeps the profile table current from the stream of profile changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.profiles import CHANGE_ORDER, last_changes
 from tillroll.schemas import ENVELOPE, INPUT_TABLES, PROFILE
+from tillroll.sources.inputs import read_location, stored_columns
 from tillroll.sources.tables import OPENING, KeyedTable
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.runner import start_batches
@@ -17,7 +18,14 @@ def profile_table(space: Workspace) -> KeyedTable:
 
 
 def read_profiles(space: Workspace) -> DataFrame:
-    return profile_table(space).read().where(F.col("profile").isNotNull()).select("user_id", "profile.*")
+    return _profiles_of(profile_table(space).read())
+
+
+def profiles_at(spark: SparkSession, location: str) -> DataFrame:
+    """One profile per user, from a snapshot or from anything that holds changes, as the table of upserts does."""
+    if "profile" in (stored_columns(spark, location) or ()):
+        return _profiles_of(last_changes(read_location(spark, location, INPUT_TABLES["profile_log"])))
+    return read_location(spark, location, INPUT_TABLES["user_profiles"])
 
 
 def start_profile_upserts(changes: DataFrame, snapshot: DataFrame, space: Workspace) -> StreamingQuery:
@@ -35,3 +43,7 @@ def start_profile_upserts(changes: DataFrame, snapshot: DataFrame, space: Worksp
             table.upsert(latest.join(stored, "user_id", "left").where(is_newer), number)
 
     return start_batches(changes, space, "profile-upserts", merge, [table])
+
+
+def _profiles_of(deciding_changes: DataFrame) -> DataFrame:
+    return deciding_changes.where(F.col("profile").isNotNull()).select("user_id", "profile.*")

@@ -1,0 +1,160 @@
+"""Jobs whose results are final once written, such as a closed window or a user's one alert.
+
+A backlog is read in micro-batches of a bounded size, and in the order of its files or offsets, not of time. A watermark
+would close windows that most of the backlog has yet to reach. So these jobs work in rounds. A round takes all input
+that exists when it begins; each micro-batch only adds a summary of its messages to a table of pending rows. Then, with
+every partition read to its end, the pending rows are settled. Neither the batches' bounds nor a crash changes the result.
+"""
+
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from dataclasses import replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillroll.schemas import Schema
+from tillroll.session import cached
+from tillroll.sources.tables import SNAPSHOT, Table, write_split
+from tillroll.sources.workspace import Workspace
+from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
+
+OPEN, LATE = "open", "late"
+
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+class Settlement(NamedTuple):
+    """`summarize` makes a micro-batch's rows for `pending`.
+
+    `settle` gets the number of the last micro-batch. Under that number it writes to `outputs`, and last of all it makes
+    what is still pending a snapshot.
+    """
+
+    pending: Table
+    outputs: Sequence[Table]
+    summarize: Transformation
+    settle: Callable[[int], None]
+
+
+class Rounds:
+    """One round, or with the workspace's interval one after another. Stopped and awaited like a streaming query."""
+
+    def __init__(self, space: Workspace, read: Callable[[Workspace], StreamingQuery], settle: Callable[[], None]):
+        self._read, self._settle = lambda: read(replace(space, interval=None)), settle
+        self._pause = space.interval_seconds()
+        self._stopped, self._starting = threading.Event(), threading.Lock()
+        self._finished, self._error = 0, None
+        self._query = self._read()
+        self._thread = threading.Thread(target=self._run, daemon=True)
+        self._thread.start()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        self._thread.join(timeout)
+        has_ended = not self._thread.is_alive()
+        if self._error:
+            raise self._error
+        return has_ended
+
+    def processAllAvailable(self) -> None:
+        """The round under way may have begun before the latest input came, so wait for the next one too."""
+        enough = self._finished + 2
+        while self._finished < enough and not self.awaitTermination(0.05):
+            pass
+
+    def stop(self) -> None:
+        with self._starting:
+            self._stopped.set()
+            self._query.stop()
+        self._thread.join()
+
+    def _run(self) -> None:
+        try:
+            while True:
+                self._query.awaitTermination()
+                if self._stopped.is_set():
+                    return
+                self._settle()
+                self._finished += 1
+                if self._pause is None or self._stopped.wait(self._pause):
+                    return
+                with self._starting:
+                    if not self._stopped.is_set():
+                        self._query = self._read()
+        except Exception as error:
+            self._error = error
+
+
+def pending_table(space: Workspace, name: str, schema: Schema) -> Table:
+    return Table(space.spark, space.checkpoint_path(name, "pending"), schema)
+
+
+def late_log(space: Workspace, name: str, schema: Schema) -> Table:
+    """What came too late for the output `name`."""
+    return Table(space.spark, space.output_path(f"{name}-late"), schema)
+
+
+def start_in_rounds(
+    messages: DataFrame, space: Workspace, job: str, prepare: Transformation, *settlements: Settlement
+) -> Rounds:
+    """`prepare` gets each micro-batch without the messages of earlier ones. All `settlements` summarize its result."""
+
+    def handle(batch: MicroBatch) -> None:
+        rows = prepare(batch.unseen)
+        with cached(rows) if len(settlements) > 1 else nullcontext():
+            for pending, _, summarize, _ in settlements:
+                pending.append(summarize(rows), batch.number)
+
+    def read(once: Workspace) -> StreamingQuery:
+        tables = [table for settlement in settlements for table in (settlement.pending, *settlement.outputs)]
+        return start_once_per_message(messages, once, job, handle, tables)
+
+    def settle() -> None:
+        with ThreadPoolExecutor() as threads:
+            list(threads.map(_settle, settlements))
+
+    # A settlement that a crash cut short is completed before new input can change what it has decided.
+    for settlement in settlements:
+        if any(table.has(settlement.pending.next_number() - 1) for table in settlement.outputs):
+            _settle(settlement)
+    return Rounds(space, read, settle)
+
+
+def closing(
+    space: Workspace,
+    name: str,
+    schema: Schema,
+    summarize: Transformation,
+    merge: Transformation,
+    outputs: Mapping[str, Table],
+    finish: Transformation,
+    grace_ms: int = 0,
+) -> Settlement:
+    """Aggregates that close when the stream's newest time, less `grace_ms`, reaches their `due_us`.
+
+    `summarize` gives partial aggregates of `schema`, each with its `newest_us`. `merge` combines them and adds `due_us`.
+    A closed one is repeated for each of `outputs`, named in `output`, and `finish` adds their columns. One that was due
+    in an earlier round already goes to the late log, so every message is closed, open or late, and none is lost.
+    """
+    pending, late = pending_table(space, name, schema), late_log(space, name, schema)
+
+    def settle(number: int) -> None:
+        rows, route = pending.read(), F.array(F.lit(OPEN))
+        for known, labels in ((rows, list(outputs)), (pending.read_snapshot(), [LATE])):
+            if (newest := known.agg(F.max("newest_us")).first()[0]) is not None:
+                route = F.when(F.col("due_us") <= newest - grace_ms * 1000, F.lit(labels)).otherwise(route)
+        routed = finish(merge(rows).withColumn("output", F.explode(route)))
+        write_split(routed, "output", {**outputs, LATE: late, OPEN: pending}, number, snapshots=[OPEN])
+
+    return Settlement(pending, [*outputs.values(), late], summarize, settle)
+
+
+def _settle(settlement: Settlement) -> None:
+    parts = settlement.pending.parts()
+    if parts and parts[-1].kind != SNAPSHOT:
+        settlement.settle(parts[-1].number)
+        settlement.pending.vacuum()

@@ -4,18 +4,16 @@ import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.schemas import Schema, ddl
-from tillroll.session import runs_locally
 from tillroll.sources.files import Files
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 # The next three groups of settings apply unless the session has set them.
 _QUICK_BATCHES = {
     # A query with a class loader of its own is much slower to start, and these have no artifacts to keep apart.
@@ -31,7 +29,7 @@ _PLAIN_RENAMES = {
     ),
 }
 
-# A backlog comes as one large batch, whose state must be able to spill to disk.
+# The jobs here keep their state in tables. That of a user's own streaming SQL must be able to spill to disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,76 +37,61 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# For jobs that emit when the watermark passes: it takes one more, empty batch after the last input.
-EMIT_ON_WATERMARK = {_EMPTY_BATCHES: "true"}
-
 _starting = threading.Lock()
 
 
-def start(
-    writer: DataStreamWriter, space: Workspace, job: str, settings: Mapping[str, str] | None = None
-) -> StreamingQuery:
-    """Start `writer` from the checkpoint of `job`, with Spark `settings` that hold for this query only."""
+class Job(Protocol):
+    """What is needed of a running streaming query, or of a job that runs several in turn."""
+
+    def awaitTermination(self, timeout: float) -> bool: ...
+
+    def processAllAvailable(self) -> None: ...
+
+    def stop(self) -> None: ...
+
+
+def start(writer: DataStreamWriter, space: Workspace, job: str) -> StreamingQuery:
+    """Start `writer` from the checkpoint of `job`."""
     checkpoint = space.checkpoint_path(job, "query")
     trigger = {"processingTime": space.interval} if space.interval else {"availableNow": True}
     writer = writer.queryName(f"{job}-{zlib.crc32(checkpoint.encode()):08x}").trigger(**trigger)
-    with _session_settings(space.spark, _defaults(space.spark, checkpoint) | dict(settings or {})):
+    with _session_settings(space.spark, _defaults(space.spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def has_started(space: Workspace, job: str) -> bool:
+    checkpoint = space.checkpoint_path(job, "query")
+    return Files(space.spark, checkpoint).exists(checkpoint)
+
+
 def start_batches(
     stream: DataFrame,
     space: Workspace,
     job: str,
     write: Callable[[DataFrame, int], None],
     outputs: Sequence[Table] = (),
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `write` with each micro-batch and its number. `outputs` are the tables it writes under that number.
 
     The read position is saved only after `write` has returned.
     """
-    checkpoint = space.checkpoint_path(job, "query")
-    if not Files(space.spark, checkpoint).exists(checkpoint):
+    if not has_started(space, job):
         for table in outputs:
             if table.next_number() > 0:
-                raise ValueError(f"{table.path} was written under another checkpoint than {checkpoint}")
-    return start(stream.writeStream.outputMode(mode).foreachBatch(write), space, job, settings)
+                raise ValueError(f"{table.path} was written under another checkpoint than {space.checkpoint_path(job)}")
+    return start(stream.writeStream.foreachBatch(write), space, job)
 
 
-def start_stateful(
-    stream: DataFrame,
-    space: Workspace,
-    job: str,
-    write: Callable[[DataFrame, int], None],
-    outputs: Sequence[Table],
-    mode: str,
-) -> StreamingQuery:
-    """`start_batches` for a stream with state, which must run through a replayed batch even if it is written."""
-
-    def write_or_replay(batch: DataFrame, number: int) -> None:
-        if all(table.has(number) for table in outputs):
-            batch.write.format("noop").mode("append").save()
-        else:
-            write(batch, number)
-
-    settings = EMIT_ON_WATERMARK if mode == "append" else None
-    return start_batches(stream, space, job, write_or_replay, outputs, mode, settings)
-
-
-def start_file_sink(
-    stream: DataFrame, space: Workspace, name: str, settings: Mapping[str, str] | None = None
-) -> StreamingQuery:
+def start_file_sink(stream: DataFrame, space: Workspace, name: str) -> StreamingQuery:
     """Append `stream` exactly once to the output `name`, with Spark's own Parquet sink."""
-    return start(stream.writeStream.format("parquet").option("path", space.output_path(name)), space, name, settings)
+    return start(stream.writeStream.format("parquet").option("path", space.output_path(name)), space, name)
 
 
 def read_file_sink(space: Workspace, name: str, schema: Schema) -> DataFrame:
     return space.spark.read.schema(ddl(schema)).parquet(space.output_path(name))
 
 
-def drain(*queries: StreamingQuery) -> None:
+def drain(*queries: Job) -> None:
     """Wait until all `queries` have ended. If one fails, stop the others and raise its error."""
     with stopping(*queries):
         waiting = list(queries)
@@ -117,7 +100,7 @@ def drain(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def stopping(*queries: StreamingQuery) -> Iterator[None]:
+def stopping(*queries: Job) -> Iterator[None]:
     try:
         yield
     finally:
@@ -126,16 +109,8 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
 
 
 def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    settings, unless_set = {_EMPTY_BATCHES: "false"}, dict(_QUICK_BATCHES)
-    if runs_locally(spark):
-        # Every state partition costs files in each batch, and one machine gains nothing from more than its cores.
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    else:
-        unless_set |= _STATE_ON_DISK
-    if Files(spark, checkpoint).is_local:
-        unless_set |= _PLAIN_RENAMES
-    return settings | {key: spark.conf.get(key, value) for key, value in unless_set.items()}
+    unless_set = _QUICK_BATCHES | _STATE_ON_DISK | (_PLAIN_RENAMES if Files(spark, checkpoint).is_local else {})
+    return {key: spark.conf.get(key, value) for key, value in unless_set.items()}
 
 
 @contextmanager

@@ -1,13 +1,12 @@
 """One alert per user, ever, when their lifetime spend first passes the threshold.
 
-The totals are a keyed table and each micro-batch is joined with it. A per-key state function would hand all orders
-of the walk-in account to one Python task. This way they are summed where they are, and only the orders of users who
-pass the threshold in that batch are sorted, in slices.
+The totals are a keyed table and each round's payments are joined with it. A per-key state function would hand all
+orders of the walk-in account to one Python task. This way they are summed where they are, and only the orders of users
+who pass the threshold in that round are sorted, in slices.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import from_cents
 from tillroll.functions.times import clock_text
@@ -15,13 +14,13 @@ from tillroll.operators.joins import join_back
 from tillroll.operators.logs import beyond, offset_bounds
 from tillroll.operators.messages import declared_orders, encode_json, written_records
 from tillroll.operators.spend import VIP_THRESHOLD, payments, spend_by_user, threshold_crossings
-from tillroll.schemas import BOUNDS, MESSAGE, Schema
+from tillroll.schemas import BOUNDS, ENVELOPE, MESSAGE, Schema
 from tillroll.session import cached
 from tillroll.sources.tables import OPENING, SNAPSHOT, KeyedTable, Table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
+from tillroll.streaming.rounds import Rounds, Settlement, pending_table, start_in_rounds
 
-JOB = "vip-alerts"
+JOB = "order-alerts"
 ALERT: Schema = {
     "alert_type": "string",
     "user_id": "string",
@@ -33,7 +32,7 @@ ALERT: Schema = {
 
 def alert_log(space: Workspace) -> Table:
     """ALERT messages keyed by user, each with the position and time of the order that set it off."""
-    return Table(space.spark, space.output_path("order-alerts"), MESSAGE)
+    return Table(space.spark, space.output_path(JOB), MESSAGE)
 
 
 def read_alerts(space: Workspace) -> DataFrame:
@@ -60,25 +59,35 @@ def load_opening_totals(archive: DataFrame, space: Workspace, threshold: float =
     covered.replace(offset_bounds(archive), OPENING)
 
 
-def start_vip_alerts(messages: DataFrame, space: Workspace, threshold: float = VIP_THRESHOLD) -> StreamingQuery:
-    """Watch the processed log. Within a micro-batch, a user's orders are taken in time order."""
+def named_payments(messages: DataFrame) -> DataFrame:
+    return payments(declared_orders(messages, "user_id", "customer_name"), "customer_name")
+
+
+def alerting(space: Workspace, threshold: float = VIP_THRESHOLD) -> Settlement:
+    """From `named_payments` to alerts. Within a round, a user's orders are taken in time order."""
     alerts, totals, covered = alert_log(space), spend_totals(space), _archived_offsets(space)
+    pending = pending_table(space, JOB, ENVELOPE | {"user_id": "string", "cents": "double", "customer_name": "string"})
+
+    def summarize(orders: DataFrame) -> DataFrame:
+        return orders if covered.is_new() else beyond(orders, covered.read())
+
+    def settle(number: int) -> None:
+        orders = pending.read()
+        added = orders.groupBy("user_id").agg(F.sum("cents").alias("added_cents"))
+        with totals.lookup(added, number) as stored, cached(_updated(added, stored, threshold)) as users:
+            totals.upsert(users, number)
+            new_vips = users.where("alerted and not alerted_before").select("user_id", "opening_cents")
+            theirs = join_back(orders, new_vips, ["user_id"], "inner")
+            crossings = threshold_crossings(theirs, threshold, F.col("opening_cents"))
+            alerts.append(encode_json(crossings.withColumn("detected_at", clock_text()), ALERT, "user_id"), number)
+        pending.clear(number)
+
+    return Settlement(pending, [totals, alerts], summarize, settle)
+
 
-    def write_alerts(orders: DataFrame, users: DataFrame, number: int) -> None:
-        new_vips = users.where("alerted and not alerted_before").select("user_id", "opening_cents")
-        theirs = join_back(orders, new_vips, ["user_id"], "inner")
-        crossings = threshold_crossings(theirs, threshold, F.col("opening_cents"))
-        alerts.append(encode_json(crossings.withColumn("detected_at", clock_text()), ALERT, "user_id"), number)
-
-    def handle(batch: MicroBatch) -> None:
-        live = batch.unseen if covered.is_new() else beyond(batch.unseen, covered.read())
-        with cached(payments(declared_orders(live, "user_id", "customer_name"), "customer_name")) as orders:
-            added = orders.groupBy("user_id").agg(F.sum("cents").alias("added_cents"))
-            with totals.lookup(added, batch.number) as stored, cached(_updated(added, stored, threshold)) as users:
-                totals.upsert(users, batch.number)
-                write_alerts(orders, users, batch.number)
-
-    return start_once_per_message(messages, space, JOB, handle, [alerts])
+def start_vip_alerts(messages: DataFrame, space: Workspace, threshold: float = VIP_THRESHOLD) -> Rounds:
+    """Watch the processed log for users whose spend passes `threshold`."""
+    return start_in_rounds(messages, space, JOB, named_payments, alerting(space, threshold))
 
 
 def _updated(added: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:

@@ -1,17 +1,16 @@
 """Visits: runs of one user's orders without a long pause between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import from_cents
-from tillroll.functions.times import MINUTE_MS
+from tillroll.functions.times import MINUTE_MS, window_start
 from tillroll.operators.messages import declared_orders
-from tillroll.operators.spend import paid
-from tillroll.schemas import ENVELOPE, POSITION, Schema
+from tillroll.operators.spend import payments
+from tillroll.schemas import Schema
+from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.deliveries import first_deliveries
-from tillroll.streaming.runner import EMIT_ON_WATERMARK, read_file_sink, start_file_sink
+from tillroll.streaming.rounds import Rounds, closing, start_in_rounds
 
 OUTPUT = "user-visits"
 VISIT: Schema = {
@@ -21,34 +20,48 @@ VISIT: Schema = {
     "orders": "bigint",
     "spend": "double",
 }
+_RUN: Schema = {"user_id": "string", "oldest_us": "bigint", "newest_us": "bigint", "orders": "bigint", "cents": "double"}
 
-# Each task merges a hot user's orders into visits before the shuffle.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-# In the year 2255, where the stretched clock below would overflow.
-_LAST_MICROSECOND = 9 * 10**15
-
-
-def start_visits(
-    messages: DataFrame, space: Workspace, max_pause_ms: int = 5 * MINUTE_MS, grace_ms: int = 0
-) -> StreamingQuery:
-    """Emit a visit once the stream is more than `max_pause_ms` (and `grace_ms`) past its last order."""
-    # Watermarks have whole milliseconds. On a clock stretched a thousandfold, one can trail the newest order by a
-    # single microsecond: a tie is not late, and a pause of exactly `max_pause_ms` does not end a visit.
-    tick = F.timestamp_millis(F.least(F.unix_micros("msg_time"), F.lit(_LAST_MICROSECOND)))
-    orders = paid(declared_orders(messages, "user_id")).select(*ENVELOPE, "user_id", "cents", tick.alias("tick"))
-    visits = (
-        first_deliveries(orders.withWatermark("tick", f"{grace_ms} seconds 1 millisecond"), [*POSITION, "tick"])
-        .groupBy("user_id", F.session_window("tick", f"{max_pause_ms} seconds"))
-        .agg(
-            F.min("msg_time").alias("first_order_at"),
-            F.max("msg_time").alias("last_order_at"),
-            F.count("*").alias("orders"),
-            from_cents(F.sum("cents")).alias("spend"),
-        )
-    )
-    return start_file_sink(visits.select(*VISIT), space, OUTPUT, EMIT_ON_WATERMARK | _MERGE_BEFORE_SHUFFLE)
+
+def start_visits(messages: DataFrame, space: Workspace, max_pause_ms: int = 5 * MINUTE_MS, grace_ms: int = 0) -> Rounds:
+    """Emit a visit once the stream is more than `max_pause_ms` (and `grace_ms`) past its last order.
+
+    A user's orders within one slot of that length always share a visit, so they are summed per slot first. What is
+    then sorted is a row per slot, however many orders the walk-in account has.
+    """
+    pause_us = max_pause_ms * 1000
+
+    def prepare(unseen: DataFrame) -> DataFrame:
+        return payments(declared_orders(unseen, "user_id"))
+
+    def summarize(orders: DataFrame) -> DataFrame:
+        sent = F.unix_micros("msg_time")
+        runs = orders.withColumns({"oldest_us": sent, "newest_us": sent, "orders": F.lit(1)})
+        return _joined(runs.groupBy("user_id", window_start("msg_time", max_pause_ms)))
+
+    def merge(runs: DataFrame) -> DataFrame:
+        in_turn = Window.partitionBy("user_id").orderBy("oldest_us")
+        reached = F.max("newest_us").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+        marked = runs.withColumn("follows_pause", F.col("oldest_us") - reached > pause_us)
+        numbered = marked.withColumn("visit", F.count_if("follows_pause").over(in_turn))
+        return _joined(numbered.groupBy("user_id", "visit")).withColumn("due_us", F.col("newest_us") + pause_us + 1)
+
+    def finish(visits: DataFrame) -> DataFrame:
+        times = {"first_order_at": F.timestamp_micros("oldest_us"), "last_order_at": F.timestamp_micros("newest_us")}
+        return visits.withColumns(times | {"spend": from_cents("cents")})
+
+    settlement = closing(space, OUTPUT, _RUN, summarize, merge, {OUTPUT: _visit_log(space)}, finish, grace_ms)
+    return start_in_rounds(messages, space, OUTPUT, prepare, settlement)
 
 
 def read_visits(space: Workspace) -> DataFrame:
-    return read_file_sink(space, OUTPUT, VISIT)
+    return _visit_log(space).read()
+
+
+def _visit_log(space: Workspace) -> Table:
+    return Table(space.spark, space.output_path(OUTPUT), VISIT)
+
+
+def _joined(runs: GroupedData) -> DataFrame:
+    folds = {"oldest_us": F.min, "newest_us": F.max, "orders": F.sum, "cents": F.sum}
+    return runs.agg(*(fold(name).alias(name) for name, fold in folds.items()))

@@ -1,102 +1,136 @@
-"""Watches how far running jobs are behind their logs.
+"""A live health report on running jobs: how far each is behind, the dead-letter depth, and the top customers.
 
-A small stream per log follows its offsets, so a report reads a few rows per partition and never the log itself.
+A small stream per log keeps the set of its positions, as each job does for those it has handled. The sizes of these sets
+and of the dead-letter log are running totals, so a report reads only the parts written since the last one.
 """
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.customers import top_spenders
 from tillroll.operators.lag import lag_status
-from tillroll.operators.logs import offset_bounds
-from tillroll.schemas import BOUNDS, PARTITION, POSITION, Schema
-from tillroll.sources.tables import KeyedTable, Table
+from tillroll.schemas import CUSTOMER, POSITION, Schema
+from tillroll.sources.tables import Part, Table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.deliveries import handled_positions
+from tillroll.streaming.declared import read_lifetime_stats
+from tillroll.streaming.deliveries import POSITION_COUNT, handled_positions, start_once_per_message
 from tillroll.streaming.processor import dead_letter_log
-from tillroll.streaming.runner import drain, start_batches, stopping
+from tillroll.streaming.runner import Job, drain, stopping
 
 log = logging.getLogger(__name__)
 
-REPORT: Schema = {
-    "poll_no": "int",
-    "polled_at": "timestamp",
+ENTRY: Schema = {
+    "section": "string",
+    "entry_no": "int",
     "job": "string",
-    "lag": "bigint",
+    "messages": "bigint",
     "status": "string",
-    "dead_letter_depth": "bigint",
+    **dict.fromkeys(CUSTOMER, "string"),
+    "total_orders": "bigint",
+    "lifetime_spend": "double",
 }
+REPORT = {"poll_no": "int", "polled_at": "timestamp"} | ENTRY
 
+Figure = TypeVar("Figure")
 
-class LagWatch:
-    """`logs` maps the name of each watched job to the stream that it reads."""
 
-    def __init__(self, space: Workspace, logs: Mapping[str, DataFrame]):
-        self.space, self.logs = space, logs
-        self.reports = Table(space.spark, space.output_path("lag-reports"), REPORT)
+class RunningTotal:
+    """A sum over a table's rows. Parts never change, so all are read again only when one has left the table."""
 
-    def start_following(self) -> list[StreamingQuery]:
-        """Start the streams that keep track of where each log ends."""
-        return [self._follow(job, stream) for job, stream in self.logs.items()]
+    def __init__(self, table: Table, total: str):
+        self._table, self._expression = table, total
+        self._counted: set[Part] = set()
+        self._total = 0
 
-    def poll(self) -> None:
-        """Add one row per job to `reports`. A job that has not begun is behind by all that its log holds."""
-        number = self.reports.next_number()
-        depth = dead_letter_log(self.space).read().select(F.count("*")).scalar()
-        report = reduce(DataFrame.unionByName, map(self._lag, self.logs)).withColumns(
-            {
-                "poll_no": F.lit(number),
-                "polled_at": F.current_timestamp(),
-                "status": lag_status("lag"),
-                "dead_letter_depth": depth,
-            }
-        )
-        self.reports.append(report, number)
-        if log.isEnabledFor(logging.INFO):
-            for row in self.reports.read_since(number).collect():
-                log.info("%s %s lag=%d dead_letters=%d", row.status, row.job, row.lag, row.dead_letter_depth)
-
-    def run(self, queries: Sequence[StreamingQuery], every_seconds: float = 10) -> None:
-        """Poll every `every_seconds` while any of `queries` runs, and once more when all have ended."""
-        with stopping(*queries):
-            while True:
-                due = time.monotonic() + every_seconds
-                ended = [query.awaitTermination(max(due - time.monotonic(), 0.01)) for query in queries]
-                self.poll()
-                if all(ended):
-                    return
+    def current(self) -> int:
+        parts = set(self._table.current())
+        if not self._counted <= parts:
+            self._counted, self._total = set(), 0
+        if new := sorted(parts - self._counted):
+            self._total += self._table.read_parts(new).selectExpr(self._expression).first()[0] or 0
+            self._counted = parts
+        return self._total
+
+
+class HealthWatch:
+    """`logs` are streams by name, and `jobs` maps the name of each watched job to that of the log it reads."""
+
+    def __init__(self, space: Workspace, logs: Mapping[str, DataFrame], jobs: Mapping[str, str]):
+        self.space, self.logs, self.jobs = space, logs, jobs
+        self.reports = Table(space.spark, space.output_path("health-reports"), REPORT)
+        self._depth = RunningTotal(dead_letter_log(space), "count(*)")
+        self._handled = {
+            job: RunningTotal(handled_positions(space, job).table, POSITION_COUNT)
+            for job in (*jobs, *map(_follower, logs))
+        }
 
     def catch_up(self) -> list[StreamingQuery]:
-        """`start_following`, and return once the present end of each log is known."""
-        followers = self.start_following()
+        """Start the streams that follow the logs, and return them once they know what the logs hold now."""
+        followers = [
+            start_once_per_message(stream.select(*POSITION), self.space, _follower(name), lambda batch: None, [])
+            for name, stream in self.logs.items()
+        ]
         if self.space.interval is None:
             drain(*followers)
         for follower in followers:
             follower.processAllAvailable()
         return followers
 
-    def _bounds(self, job: str) -> KeyedTable:
-        return KeyedTable(self.space.spark, self.space.checkpoint_path(f"watch-{job}", "bounds"), BOUNDS, PARTITION)
+    def poll(self) -> int:
+        """Add a report to `reports` and return its number. A job that has not begun is behind by its whole log.
+
+        A figure that cannot be had is null and critical, and does not keep the others from being reported.
+        """
+        entries = [
+            {"section": "lag", "entry_no": place, "job": job, "messages": _checked(job, self._lag, job)}
+            for place, job in enumerate(sorted(self.jobs), 1)
+        ]
+        entries.append({"section": "dlq", "entry_no": 1, "messages": _checked("dead letters", self._depth.current)})
+        top = _checked("top customers", self._top_customers)
+        entries += [{"section": "top_users", "entry_no": 1}] if top is None else top
+        for entry in entries:
+            log.info(" ".join(f"{name}={value}" for name, value in entry.items()))
+
+        number = self.reports.next_number()
+        rows = self.space.spark.createDataFrame(pa.table({name: [row.get(name) for row in entries] for name in ENTRY}))
+        has_failed = F.col("messages").isNull() & F.col("user_id").isNull()
+        status = F.when((F.col("section") == "lag") | has_failed, lag_status("messages"))
+        stamps = {"poll_no": F.lit(number), "polled_at": F.current_timestamp(), "status": status}
+        return self.reports.append(rows.withColumns(stamps).coalesce(1), number)
+
+    def run(self, jobs: Sequence[Job], every_seconds: float = 10) -> int:
+        """Poll every `every_seconds` while any of `jobs` runs, and once more when all have ended. Returns that poll."""
+        with stopping(*jobs):
+            while True:
+                due = time.monotonic() + every_seconds
+                ended = [job.awaitTermination(max(due - time.monotonic(), 0.01)) for job in jobs]
+                number = self.poll()
+                if all(ended):
+                    return number
 
-    def _follow(self, job: str, stream: DataFrame) -> StreamingQuery:
-        bounds = self._bounds(job)
+    def _lag(self, job: str) -> int:
+        # The job may be a moment ahead of the follower.
+        return max(self._handled[_follower(self.jobs[job])].current() - self._handled[job].current(), 0)
 
-        def widen(batch: DataFrame, number: int) -> None:
-            bounds.accumulate(offset_bounds(batch), number, {"low_offset": F.min, "high_offset": F.max})
+    def _top_customers(self) -> list[dict]:
+        top = top_spenders(read_lifetime_stats(self.space)).withColumnRenamed("place", "entry_no")
+        return [{"section": "top_users"} | row.asDict() for row in top.collect()]
 
-        return start_batches(stream.select(*POSITION), self.space, f"watch-{job}", widen)
 
-    def _lag(self, job: str) -> DataFrame:
-        # The job may be a moment ahead of the follower.
-        behind = F.greatest(F.col("high_offset") - F.coalesce("committed_offset", "low_offset"), F.lit(0))
-        return (
-            self._bounds(job)
-            .read()
-            .join(handled_positions(self.space, job).commits(), list(PARTITION), "left")
-            .select(F.lit(job).alias("job"), F.coalesce(F.sum(behind), F.lit(0)).alias("lag"))
-        )
+def _follower(log_name: str) -> str:
+    return f"watch-{log_name}"
+
+
+def _checked(subject: str, check: Callable[..., Figure], *arguments: str) -> Figure | None:
+    try:
+        return check(*arguments)
+    except Exception:
+        log.exception("could not check %s", subject)
+        return None

@@ -1,8 +1,7 @@
-"""Event-time windows on streams that arrive roughly in time order.
+"""Event-time windows on the live streams.
 
-One watermark closes the windows of all keys and bounds the state, both of the windows and of the positions kept to
-recognise copies. A row is late, and dropped, only if its window has closed. Each task sums its rows before the
-shuffle, so a hot key costs one row per task and window.
+Each task sums its rows before the shuffle, so a hot key costs one row per task and window, and what is kept between
+micro-batches is a row per key and window, never one per message.
 """
 
 from collections.abc import Sequence
@@ -15,17 +14,20 @@ from tillroll.functions.json_values import write_json
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import or_unknown
 from tillroll.functions.times import HOUR_MS, MINUTE_MS, window_start
+from tillroll.operators.logs import once
 from tillroll.operators.messages import declared_orders, written_records
-from tillroll.operators.spend import paid
+from tillroll.operators.spend import payments
 from tillroll.operators.validation import is_valid
-from tillroll.operators.windows import GRACE_MS
-from tillroll.schemas import ENVELOPE, NET, POSITION, RESULT_MESSAGE, WINDOW, Schema
-from tillroll.sources.tables import KeyedTable, Table, write_split
+from tillroll.operators.windows import window_end
+from tillroll.schemas import NET, RESULT_MESSAGE, WINDOW, Schema
+from tillroll.sources.tables import KeyedTable, Table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.deliveries import first_deliveries
-from tillroll.streaming.runner import EMIT_ON_WATERMARK, read_file_sink, start_file_sink, start_stateful
+from tillroll.streaming.changelogs import Changelog
+from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
+from tillroll.streaming.rounds import Rounds, Settlement, closing, late_log, pending_table, start_in_rounds
 
 ORDER_COUNTS, ORDER_REVENUE = "order-counts", "order-revenue"
+USER_WINDOWS = (ORDER_COUNTS, ORDER_REVENUE)
 CATEGORY_REVENUE, MOVING_REVENUE = "category-revenue", "category-revenue-moving"
 REJECT_ALERTS = "reject-rate-alerts"
 
@@ -33,7 +35,8 @@ USER_WINDOW_MESSAGES: dict[str, Schema] = {
     ORDER_COUNTS: {"user_id": "string"} | WINDOW | {"order_count": "bigint"},
     ORDER_REVENUE: {"user_id": "string"} | WINDOW | {"total_revenue": "double"},
 }
-CATEGORY_WINDOW = {"category": "string", "orders": "bigint", "revenue": "double"} | WINDOW
+CATEGORY_KEY: Schema = {"category": "string", "window_start": "bigint"}
+CATEGORY_FIGURES = {"orders": "bigint", "revenue": "double"} | WINDOW
 REJECT_ALERT: Schema = {
     "source": "string",
     "hour_start": "timestamp",
@@ -42,34 +45,9 @@ REJECT_ALERT: Schema = {
     "reject_rate": "double",
 }
 
-
-def aggregate_windows(
-    stream: DataFrame,
-    key: str,
-    measures: Sequence[Column],
-    size_ms: int,
-    step_ms: int | None = None,
-    grace_ms: int = 0,
-    time: str = "msg_time",
-    identity: Sequence[str] | None = POSITION,
-) -> DataFrame:
-    """`measures` per `key` and window, counting rows with the same `identity` once.
-
-    A stream without copies needs no `identity`, which saves a shuffle and a row of state for each message.
-    """
-    step_ms = step_ms or size_ms
-    # Spark drops a row at or before the watermark. With all rows of a step stamped just after its start, the
-    # watermark moves a step at a time, and neither ties nor disorder inside an open window lose a row.
-    stamp = F.timestamp_micros(window_start(time, step_ms) * 1000 + 1)
-    stamped = stream.withColumn("stamp", stamp).drop(time).withWatermark("stamp", f"{grace_ms} milliseconds")
-    if identity is not None:
-        stamped = first_deliveries(stamped, [*identity, "stamp"])
-    return (
-        stamped.groupBy(key, F.window("stamp", f"{size_ms} milliseconds", f"{step_ms} milliseconds"))
-        .agg(*measures)
-        .withColumns({"window_start": F.unix_millis("window.start"), "window_end": F.unix_millis("window.end")})
-        .drop("window")
-    )
+_PARTIAL: Schema = {"window_start": "bigint", "newest_us": "bigint"}
+_USER_PARTIAL = {"user_id": "string", "order_count": "bigint", "cents": "double"} | _PARTIAL
+_SOURCE_PARTIAL = {"source": "string", "orders": "bigint", "rejected": "bigint"} | _PARTIAL
 
 
 def user_window_log(space: Workspace, name: str) -> Table:
@@ -82,33 +60,60 @@ def read_user_windows(space: Workspace, name: str) -> DataFrame:
     return written_records(user_window_log(space, name).read(), fields).select(*fields)
 
 
+def read_open_windows(space: Workspace, outputs: Sequence[str] = USER_WINDOWS) -> DataFrame:
+    """The `order_count` and `cents` of the users' windows that have not closed yet."""
+    return pending_table(space, _job_name(outputs), _USER_PARTIAL).read()
+
+
+def read_late_orders(space: Workspace, outputs: Sequence[str] = USER_WINDOWS) -> DataFrame:
+    """The `order_count` and `cents` that came for a user's window after it had closed."""
+    return late_log(space, _job_name(outputs), _USER_PARTIAL).read()
+
+
+def closing_user_windows(
+    space: Workspace, outputs: Sequence[str] = USER_WINDOWS, size_ms: int = MINUTE_MS, grace_ms: int = 0
+) -> Settlement:
+    """From payments to one message for each of `outputs` per user and closed window."""
+
+    def summarize(orders: DataFrame) -> DataFrame:
+        return _add_up(_windowed(orders, size_ms), "user_id", order_count=F.lit(1), cents=F.col("cents"))
+
+    def merge(partials: DataFrame) -> DataFrame:
+        return _merged(partials, size_ms, "user_id", "order_count", "cents")
+
+    def finish(windows: DataFrame) -> DataFrame:
+        values = (F.when(F.col("output") == name, write_json(USER_WINDOW_MESSAGES[name])) for name in outputs)
+        return windows.withColumn("total_revenue", from_cents("cents")).withColumns(
+            {"msg_time": F.timestamp_millis("window_end"), "msg_key": F.col("user_id"), "msg_value": F.coalesce(*values)}
+        )
+
+    logs = {name: user_window_log(space, name) for name in outputs}
+    return closing(space, _job_name(outputs), _USER_PARTIAL, summarize, merge, logs, finish, grace_ms)
+
+
 def start_user_windows(
     messages: DataFrame,
     space: Workspace,
-    outputs: Sequence[str] = (ORDER_COUNTS, ORDER_REVENUE),
+    outputs: Sequence[str] = USER_WINDOWS,
     size_ms: int = MINUTE_MS,
     grace_ms: int = 0,
-    identity: Sequence[str] | None = POSITION,
-) -> StreamingQuery:
-    """Emit each user's paid orders and revenue per window once, when it closes. The `outputs` share one state."""
-    orders = paid(declared_orders(messages, "user_id")).select(*ENVELOPE, "user_id", "cents")
-    measures = [F.count("*").alias("order_count"), from_cents(F.sum("cents")).alias("total_revenue")]
-    values = F.create_map(*(part for name in outputs for part in (F.lit(name), write_json(USER_WINDOW_MESSAGES[name]))))
-    closed = aggregate_windows(orders, "user_id", measures, size_ms, grace_ms=grace_ms, identity=identity).select(
-        F.timestamp_millis("window_end").alias("msg_time"),
-        F.col("user_id").alias("msg_key"),
-        F.explode(values).alias("output", "msg_value"),
-    )
-    logs = {name: user_window_log(space, name) for name in outputs}
+) -> Rounds:
+    """Emit each user's paid orders and revenue per window once, when any paid order has reached the window's end."""
 
-    def write(batch: DataFrame, number: int) -> None:
-        write_split(batch, "output", logs, number)
+    def prepare(unseen: DataFrame) -> DataFrame:
+        return payments(declared_orders(unseen, "user_id"))
 
-    return start_stateful(closed, space, "-and-".join(outputs), write, list(logs.values()), "append")
+    settlement = closing_user_windows(space, outputs, size_ms, grace_ms)
+    return start_in_rounds(messages, space, _job_name(outputs), prepare, settlement)
 
 
 def category_revenue_table(space: Workspace, name: str = CATEGORY_REVENUE) -> KeyedTable:
-    return KeyedTable(space.spark, space.output_path(name), CATEGORY_WINDOW, ["category", "window_start"])
+    path, schema = space.output_path(f"{name}-table"), {"category": "string"} | CATEGORY_FIGURES
+    return KeyedTable(space.spark, path, schema, list(CATEGORY_KEY), bucket=F.col("window_start"))
+
+
+def category_revenue_changelog(space: Workspace, name: str = CATEGORY_REVENUE) -> Changelog:
+    return Changelog(space, name, CATEGORY_KEY, CATEGORY_FIGURES)
 
 
 def start_category_revenue(
@@ -117,19 +122,30 @@ def start_category_revenue(
     name: str = CATEGORY_REVENUE,
     size_ms: int = MINUTE_MS,
     step_ms: int | None = None,
-    grace_ms: int = GRACE_MS,
-    identity: Sequence[str] | None = POSITION,
 ) -> StreamingQuery:
-    """Keep orders and revenue per category and window current, without waiting for windows to close.
+    """Keep orders and revenue per category and window current. Windows never close, so a late order counts too.
 
-    With a `step_ms` below `size_ms`, windows overlap.
+    With a `step_ms` that divides `size_ms`, windows overlap.
     """
-    orders = declared_orders(messages, "category").where(F.col("category").isNotNull())
-    orders = orders.select(*ENVELOPE, "category", to_cents(NET).alias("cents"))
-    measures = [F.count("*").alias("orders"), from_cents(F.sum("cents")).alias("revenue")]
-    changes = aggregate_windows(orders, "category", measures, size_ms, step_ms, grace_ms, identity=identity)
-    table = category_revenue_table(space, name)
-    return start_stateful(changes, space, name, table.upsert, [table], "update")
+    step_ms = step_ms or size_ms
+    if size_ms % step_ms:
+        raise ValueError("a window must be a whole number of steps")
+    table, changelog = category_revenue_table(space, name), category_revenue_changelog(space, name)
+    folds = {"orders": F.sum, "revenue": lambda pounds: from_cents(F.sum(to_cents(pounds))), "window_end": F.max}
+
+    def handle(batch: MicroBatch) -> None:
+        orders = declared_orders(batch.unseen, "category").where(F.col("category").isNotNull())
+        step, cents = window_start("msg_time", step_ms).alias("window_start"), to_cents(NET).alias("cents")
+        sums = F.sum("orders").alias("orders"), F.sum("cents").alias("cents")
+        added = once(orders, "category", step, cents).withColumn("orders", F.lit(1)).groupBy(*CATEGORY_KEY).agg(*sums)
+        if step_ms < size_ms:
+            starts = F.expr(f"explode(sequence(window_start - {size_ms - step_ms}L, window_start, {step_ms}L))")
+            added = added.withColumn("window_start", starts).groupBy(*CATEGORY_KEY).agg(*sums)
+        added = added.select(*CATEGORY_KEY, "orders", from_cents("cents").alias("revenue"), window_end(size_ms))
+        table.accumulate(added, batch.number, folds)
+        changelog.publish(table.changes(batch.number), batch.number)
+
+    return start_once_per_message(messages, space, name, handle, [table, changelog.log])
 
 
 def start_moving_revenue(messages: DataFrame, space: Workspace) -> StreamingQuery:
@@ -139,20 +155,52 @@ def start_moving_revenue(messages: DataFrame, space: Workspace) -> StreamingQuer
 
 def start_reject_rate_alerts(
     requests: DataFrame, space: Workspace, min_orders: int = 5, min_rate: float = 0.25
-) -> StreamingQuery:
+) -> Rounds:
     """When an hour closes, alert on each source that sent at least `min_orders`, `min_rate` of them invalid."""
-    verdicts = requests.select(
-        "request_id", "received_at", or_unknown("source").alias("source"), (~is_valid()).alias("is_rejected")
-    )
-    measures = [F.count("*").alias("orders"), F.count_if("is_rejected").alias("rejected")]
-    alerts = (
-        aggregate_windows(verdicts, "source", measures, HOUR_MS, time="received_at", identity=["request_id"])
-        .withColumns({"hour_start": F.timestamp_millis("window_start"), "reject_rate": F.expr("rejected / orders")})
-        .where((F.col("orders") >= min_orders) & (F.col("reject_rate") >= min_rate))
-        .select(*REJECT_ALERT)
-    )
-    return start_file_sink(alerts, space, REJECT_ALERTS, EMIT_ON_WATERMARK)
+
+    def prepare(unseen: DataFrame) -> DataFrame:
+        return once(unseen, "msg_time", or_unknown("source").alias("source"), (~is_valid()).alias("is_rejected"))
+
+    def summarize(verdicts: DataFrame) -> DataFrame:
+        return _add_up(_windowed(verdicts, HOUR_MS), "source", orders=F.lit(1), rejected=F.expr("int(is_rejected)"))
+
+    def merge(partials: DataFrame) -> DataFrame:
+        return _merged(partials, HOUR_MS, "source", "orders", "rejected")
+
+    def finish(hours: DataFrame) -> DataFrame:
+        figures = {"hour_start": F.timestamp_millis("window_start"), "reject_rate": F.expr("rejected / orders")}
+        is_alarming = (F.col("orders") >= min_orders) & (F.col("reject_rate") >= min_rate)
+        return hours.withColumns(figures).where((F.col("output") != REJECT_ALERTS) | is_alarming)
+
+    # A request's id tells its copies apart as an offset does.
+    position = "'requests' as topic", "0L as partition_id", "request_id as msg_offset", "received_at as msg_time"
+    outputs = {REJECT_ALERTS: _reject_alert_log(space)}
+    settlement = closing(space, REJECT_ALERTS, _SOURCE_PARTIAL, summarize, merge, outputs, finish)
+    return start_in_rounds(requests.selectExpr("*", *position), space, REJECT_ALERTS, prepare, settlement)
 
 
 def read_reject_rate_alerts(space: Workspace) -> DataFrame:
-    return read_file_sink(space, REJECT_ALERTS, REJECT_ALERT)
+    return _reject_alert_log(space).read()
+
+
+def _reject_alert_log(space: Workspace) -> Table:
+    return Table(space.spark, space.output_path(REJECT_ALERTS), REJECT_ALERT)
+
+
+def _job_name(outputs: Sequence[str]) -> str:
+    return "-and-".join(outputs)
+
+
+def _windowed(messages: DataFrame, size_ms: int) -> DataFrame:
+    times = {"window_start": window_start("msg_time", size_ms), "newest_us": F.unix_micros("msg_time")}
+    return messages.withColumns(times)
+
+
+def _add_up(rows: DataFrame, key: str, **terms: Column) -> DataFrame:
+    sums = (F.sum(term).alias(name) for name, term in terms.items())
+    return rows.groupBy(key, "window_start").agg(*sums, F.max("newest_us").alias("newest_us"))
+
+
+def _merged(partials: DataFrame, size_ms: int, key: str, *sums: str) -> DataFrame:
+    windows = _add_up(partials, key, **{name: F.col(name) for name in sums}).select("*", window_end(size_ms))
+    return windows.withColumn("due_us", F.col("window_end") * 1000)
