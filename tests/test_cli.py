@@ -106,7 +106,8 @@ def test_upserted_profiles_and_the_processors_letters_feed_the_next_job(run, spa
     def stored(output, *columns):
         return values(space.spark.read.parquet(space.output_path(output)), *columns)
 
-    assert stored("processed-orders", "customer_tier", "amount_after_discount") == [("PLATINUM", 2.4), ("PLATINUM", 48.0)]
+    priced = stored("processed-orders", "customer_tier", "amount_after_discount")
+    assert priced == [("PLATINUM", 2.4), ("PLATINUM", 48.0)]
     assert stored("retained-log", "original_offset", "error_message") == [(1, "Invalid amount: -1.0")]
     assert stored("unrecovered-orders", "msg_offset", "outcome") == [(1, "invalid")]
     assert "orders-dlq expired=0" in run("expire-logs", now_ms=START_MS + (7 * DAY + 2) * 1000)

@@ -98,7 +98,8 @@ def test_written_messages_hold_every_field_in_order_and_read_back(spark):
 
 
 def test_the_census_counts_the_last_use_of_each_top_level_name(spark):
-    objects = [b'{"amount": NaN, "source": null, "x": {"y": 1, "y": 2}}', b'{"amount": "a", "\\u0061mount": 1, "x": [true]}']
+    objects = [b'{"amount": NaN, "source": null, "x": {"y": 1, "y": 2}}']
+    objects += [b'{"amount": "a", "\\u0061mount": 1, "x": [true]}']
     # Made up for the test: none of these is one whole object.
     others = [None, b"null", b"[{}]", b'{"x": 1', b'{"x": 1}, "found": {"z": 1}', b'{"x": +INF}', b'{"x": "\xff"}']
     log = log_of(spark, [*objects, b"{}", *others])

@@ -169,7 +169,7 @@ def test_kafka_addresses_name_brokers_and_a_topic():
 
 def test_producer_settings_can_be_replaced():
     options = kafka.sink_options("kafka://a:1/orders", {"linger.ms": "50"})
-    assert (options["kafka.linger.ms"], options["kafka.compression.type"], options["topic"]) == ("50", "snappy", "orders")
+    assert options.items() >= {"kafka.linger.ms": "50", "kafka.compression.type": "snappy", "topic": "orders"}.items()
 
 
 def test_an_input_that_lacks_columns_is_refused(spark, space):

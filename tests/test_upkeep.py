@@ -28,7 +28,8 @@ def test_a_profile_change_reaches_a_running_processor(spark, space, tmp_path):
     orders, changes = Feed(spark, tmp_path, "order_log"), Feed(spark, tmp_path, "profile_log")
     snapshot, discounts = prices(spark)
     current = partial(profiles.profiles_at, spark, profiles.profile_table(space).path)
-    running = processor.start_processor(orders.stream(), current, discounts, replace(space, interval="100 milliseconds"))
+    live = replace(space, interval="100 milliseconds")
+    running = processor.start_processor(orders.stream(), current, discounts, live)
     with stopping(running):
         for offset, tier in enumerate(["PLATINUM", None]):
             drain(profiles.start_profile_upserts(changes.send(profile_change(offset, tier)).stream(), snapshot, space))
@@ -62,10 +63,11 @@ def test_orders_wait_for_the_changes_stamped_before_them(spark, space, tmp_path)
 def test_erasure_follows_ids_keys_and_payloads_and_is_complete(spark, space):
     changes = [profile_change(0, "GOLD"), profile_change(1, None), profile_change(2, None, user_id="cy")]
     changes += [profile_change(3, None, user_id="bo"), profile_change(4, "GOLD", user_id="bo")]
+    orders = [avro_message(0, b"cy"), avro_message(1, b"ana", user_id="bo"), avro_message(2, None, user_id="bo")]
     rows = {
         "profile_log": changes * 2,
         "user_profiles": PROFILES,
-        "order_log": [avro_message(0, b"cy"), avro_message(1, b"ana", user_id="bo"), avro_message(2, None, user_id="bo")],
+        "order_log": orders,
         "processed_log": [json_message(0), json_message(1, amount="unreadable")],
         "order_history": [archived(0), archived(0), archived(1, user_id=None), archived(2, user_id="Ana")],
         "dead_letter_log": [letter(0, 0) | {"original_key": "cy"}, letter(1, 0)],

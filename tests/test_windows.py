@@ -94,7 +94,8 @@ def test_lateness_counts_from_the_end_of_the_window(spark):
 def test_each_kind_of_window_loses_orders_by_its_own_rule(spark):
     orders = [archived(offset, 1, second) for offset, second in enumerate(OUT_OF_ORDER)]
     orders += [archived(20, 10, 0, user_id="bo"), archived(21, 100, 0, category=None)]
-    assert values(stored_windows.losses_by_grace(frame(spark, "order_history", orders * 2), [0, 86_400_000, 10**9])) == [
+    losses = stored_windows.losses_by_grace(frame(spark, "order_history", orders * 2), [0, 86_400_000, 10**9])
+    assert values(losses) == [
         ("category", 0, 5, 14.0),
         ("category", 86_400_000, 2, 11.0),
         ("category", 10**9, 0, 0.0),

@@ -67,6 +67,7 @@ def _erase(name: str, records: DataFrame, deletes: DataFrame, space: Workspace)
     copy = erased_copy(space, name)
     with cached(marked.select(*records.columns, F.when(is_erased, users).alias("users"))) as judged:
         copy.overwrite(judged.where("users is null"))
-        erased, named = judged.selectExpr("posexplode(users)").selectExpr("count_if(pos = 0)", "count(distinct col)").first()
+        mentions = judged.selectExpr("posexplode(users)")
+        erased, named = mentions.selectExpr("count_if(pos = 0)", "count(distinct col)").first()
     figures = f"{erased}L as erased_records", f"{named}L as erased_users", "count(*) as kept_records"
     return copy.read().selectExpr(f"'{name}' as table_name", *figures)

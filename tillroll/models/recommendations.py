@@ -55,4 +55,5 @@ def _affinities(tried: DataFrame) -> DataFrame:
     expected = F.col("known_margin") / total * F.col("margin")
     affinity = F.log((F.col("shared") + _PRIOR_BUYERS) / (expected + _PRIOR_BUYERS))
     rated = pairs.join(margins, "item").join(margins.toDF("known", "known_margin"), "known")
-    return written_out(rated.select("known", "item", (affinity * 1e9).cast("bigint").alias("affinity")).where("affinity > 0"))
+    rated = rated.select("known", "item", (affinity * 1e9).cast("bigint").alias("affinity"))
+    return written_out(rated.where("affinity > 0"))

@@ -1,8 +1,8 @@
 """Which menu items are bought together.
 
-Sets are counted level by level. For each frequent set that a basket holds, a row keeps those of the basket's later items
-that could still extend it. So no basket's subsets are listed beyond the frequent ones and their next candidates, and
-the rows of a huge basket spread over many tasks. Nothing is collected, and the menu may be of any size.
+Sets are counted level by level. For each frequent set that a basket holds, a row keeps those of the basket's later
+items that could still extend it. So no basket's subsets are listed beyond the frequent ones and their next candidates,
+and the rows of a huge basket spread over many tasks. Nothing is collected, and the menu may be of any size.
 """
 
 from functools import reduce
@@ -55,9 +55,8 @@ def _alike_as_one(rows: DataFrame) -> DataFrame:
 
 def _extended(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each row once for every later item that makes its `chosen` set a frequent one, if another such item follows."""
-    extensions = frequent.groupBy("chosen").agg(F.collect_list("item").alias("extensions"))
-    narrowed = rows.join(written_out(extensions), "chosen").withColumn("later", F.array_intersect("later", "extensions"))
-    grown = narrowed.selectExpr("*", "posexplode(later) as (place, item)").where("place + 1 < size(later)")
-    return _alike_as_one(
-        grown.selectExpr("array_append(chosen, item) as chosen", "slice(later, place + 2, size(later)) as later", "baskets")
-    )
+    extensions = written_out(frequent.groupBy("chosen").agg(F.collect_list("item").alias("extensions")))
+    narrowed = rows.join(extensions, "chosen").withColumn("later", F.array_intersect("later", "extensions"))
+    steps = narrowed.selectExpr("*", "posexplode(later) as (place, item)").where("place + 1 < size(later)")
+    grown = "array_append(chosen, item) as chosen", "slice(later, place + 2, size(later)) as later"
+    return _alike_as_one(steps.selectExpr(*grown, "baskets"))

@@ -34,7 +34,7 @@ def route(messages: DataFrame, profiles: DataFrame, discounts: DataFrame) -> Dat
 
 
 def as_messages(orders: DataFrame) -> DataFrame:
-    """Inspected and priced `orders` with their `outcome` and its JSON. A dead letter keeps none of the order's fields."""
+    """Inspected and priced `orders` with their `outcome` and its JSON. A dead letter keeps no field of the order."""
     passed = F.col("cause").isNull()
     message = {
         "msg_value": F.when(passed, write_json(PROCESSED_ORDER)).otherwise(write_json(DEAD_LETTER)),

@@ -130,7 +130,7 @@ STREAM_CATEGORY_REVENUE_SQL = f"SELECT * FROM {sql.category_windows(sql.LIVE_ORD
 
 
 def publish_table_changelogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the changes of the statistics and the category revenue as keyed JSON, and rebuild both from that alone."""
+    """Publish the changes of the statistics and the category revenue as keyed JSON, and rebuild both from it."""
     space = Workspace.scratch(spark)
     drain(*apps.start_tables(stream_table(spark, data_dir, "processed_log"), space))
     changelogs = declared.lifetime_stats_changelog(space), windows.category_revenue_changelog(space)

@@ -221,7 +221,7 @@ ENFORCE_RETENTION_SQL = f"SELECT * FROM {sql.LETTERS} QUALIFY {_IS_RETAINED}"
 
 
 def live_lag_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the processor and the stream application, and report their lag at the start, every ten seconds and the end."""
+    """Run the processor and the stream application, and report their lag every ten seconds from start to end."""
     space = Workspace.scratch(spark)
     orders, processed = stream_table(spark, data_dir, "order_log"), stream_table(spark, data_dir, "processed_log")
     jobs = {processor.JOB: "orders", apps.STREAM_APP: "processed"}

@@ -76,7 +76,7 @@ class Table:
         return find_parts(self.files, self.path)
 
     def superseded(self) -> list[str]:
-        """Folders that are no longer part of the contents. They stay, for readers that have them open, until `vacuum`."""
+        """Folders that are no longer part of the contents. They stay for their readers until `vacuum`."""
         parts = self.parts()
         return sorted(part.path for part in set(parts) - set(current_parts(parts)))
 

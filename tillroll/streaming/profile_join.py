@@ -54,8 +54,9 @@ def start_processor_with_changes(
         last_change, last_order = (rows.agg(F.max(sent)).first()[0] for rows in (history.read(), orders))
         has_waited = sent <= F.lit(last_order).cast("bigint") - max_wait_ms * 1000
         is_due = has_waited | (sent < F.lit(last_change)).eqNullSafe(True)
-        named = enrichment.with_customer_at_send_time(orders.where(is_due).select(*_INSPECTED), history.read(), snapshot)
-        write_split(routing.as_messages(enrichment.stamped(enrichment.priced(named, discounts))), "outcome", logs, number)
+        due = orders.where(is_due).select(*_INSPECTED)
+        priced = enrichment.priced(enrichment.with_customer_at_send_time(due, history.read(), snapshot), discounts)
+        write_split(routing.as_messages(enrichment.stamped(priced)), "outcome", logs, number)
         pending.replace(orders.where(~is_due), number)
 
     settlement = Settlement(pending, [history, *logs.values()], summarize, settle)

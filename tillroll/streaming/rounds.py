@@ -3,7 +3,7 @@
 A backlog is read in micro-batches of a bounded size, and in the order of its files or offsets, not of time. A watermark
 would close windows that most of the backlog has yet to reach. So these jobs work in rounds. A round takes all input
 that exists when it begins; each micro-batch only adds a summary of its messages to a table of pending rows. Then, with
-every partition read to its end, the pending rows are settled. Neither the batches' bounds nor a crash changes the result.
+every partition read to its end, the pending rows are settled. Neither batch sizes nor a crash change the result.
 """
 
 import threading
@@ -136,7 +136,7 @@ def closing(
 ) -> Settlement:
     """Aggregates that close when the stream's newest time, less `grace_ms`, reaches their `due_us`.
 
-    `summarize` gives partial aggregates of `schema`, each with its `newest_us`. `merge` combines them and adds `due_us`.
+    `summarize` gives partial aggregates of `schema`, each with its `newest_us`. `merge` joins them and adds `due_us`.
     A closed one is repeated for each of `outputs`, named in `output`, and `finish` adds their columns. One that was due
     in an earlier round already goes to the late log, so every message is closed, open or late, and none is lost.
     """

@@ -20,7 +20,7 @@ VISIT: Schema = {
     "orders": "bigint",
     "spend": "double",
 }
-_RUN: Schema = {"user_id": "string", "oldest_us": "bigint", "newest_us": "bigint", "orders": "bigint", "cents": "double"}
+_RUN = {"user_id": "string", "oldest_us": "bigint", "newest_us": "bigint", "orders": "bigint", "cents": "double"}
 
 
 def start_visits(messages: DataFrame, space: Workspace, max_pause_ms: int = 5 * MINUTE_MS, grace_ms: int = 0) -> Rounds:

@@ -1,7 +1,7 @@
 """A live health report on running jobs: how far each is behind, the dead-letter depth, and the top customers.
 
-A small stream per log keeps the set of its positions, as each job does for those it has handled. The sizes of these sets
-and of the dead-letter log are running totals, so a report reads only the parts written since the last one.
+A small stream per log keeps the set of its positions, as each job does for those it has handled. The sizes of these
+sets and of the dead-letter log are running totals, so a report reads only the parts written since the last one.
 """
 
 import logging

@@ -83,9 +83,9 @@ def closing_user_windows(
 
     def finish(windows: DataFrame) -> DataFrame:
         values = (F.when(F.col("output") == name, write_json(USER_WINDOW_MESSAGES[name])) for name in outputs)
-        return windows.withColumn("total_revenue", from_cents("cents")).withColumns(
-            {"msg_time": F.timestamp_millis("window_end"), "msg_key": F.col("user_id"), "msg_value": F.coalesce(*values)}
-        )
+        message = {"msg_time": F.timestamp_millis("window_end"), "msg_key": F.col("user_id")}
+        priced = windows.withColumn("total_revenue", from_cents("cents"))
+        return priced.withColumns(message | {"msg_value": F.coalesce(*values)})
 
     logs = {name: user_window_log(space, name) for name in outputs}
     return closing(space, _job_name(outputs), _USER_PARTIAL, summarize, merge, logs, finish, grace_ms)
