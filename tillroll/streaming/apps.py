@@ -12,7 +12,7 @@ from tillroll.schemas import DECLARED_ORDER, ENVELOPE, NET
 from tillroll.sources.inputs import stream_location
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import declared, processor, vip, windows
-from tillroll.streaming.rounds import Rounds, start_in_rounds
+from tillroll.streaming.cycles import Cycles, start_in_cycles
 from tillroll.streaming.runner import Job, drain, has_started, stopping
 from tillroll.streaming.watch import HealthWatch
 
@@ -29,10 +29,10 @@ ANALYTIC_JOBS: dict[str, Callable[[DataFrame, Workspace], Job]] = {
 }
 
 
-def start_stream_app(processed: DataFrame, space: Workspace) -> Rounds:
+def start_stream_app(processed: DataFrame, space: Workspace) -> Cycles:
     """VIP alerts, and counts and revenue per user and minute, from one reading of the processed log."""
     settlements = vip.alerting(space), windows.closing_user_windows(space)
-    return start_in_rounds(processed, space, STREAM_APP, vip.named_payments, *settlements)
+    return start_in_cycles(processed, space, STREAM_APP, vip.named_payments, *settlements)
 
 
 def start_tables(processed: DataFrame, space: Workspace) -> list[StreamingQuery]:

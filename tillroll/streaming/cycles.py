@@ -1,7 +1,7 @@
 """Jobs whose results are final once written, such as a closed window or a user's one alert.
 
 A backlog is read in micro-batches of a bounded size, and in the order of its files or offsets, not of time. A watermark
-would close windows that most of the backlog has yet to reach. So these jobs work in rounds. A round takes all input
+would close windows that most of the backlog has yet to reach. So these jobs work in cycles. A cycle takes all input
 that exists when it begins; each micro-batch only adds a summary of its messages to a table of pending rows. Then, with
 every partition read to its end, the pending rows are settled. Neither batch sizes nor a crash change the result.
 """
@@ -41,8 +41,8 @@ class Settlement(NamedTuple):
     settle: Callable[[int], None]
 
 
-class Rounds:
-    """One round, or with the workspace's interval one after another. Stopped and awaited like a streaming query."""
+class Cycles:
+    """One cycle, or with the workspace's interval one after another. Stopped and awaited like a streaming query."""
 
     def __init__(self, space: Workspace, read: Callable[[Workspace], StreamingQuery], settle: Callable[[], None]):
         self._read, self._settle = lambda: read(replace(space, interval=None)), settle
@@ -61,7 +61,7 @@ class Rounds:
         return has_ended
 
     def processAllAvailable(self) -> None:
-        """The round under way may have begun before the latest input came, so wait for the next one too."""
+        """The cycle under way may have begun before the latest input came, so wait for the next one too."""
         enough = self._finished + 2
         while self._finished < enough and not self.awaitTermination(0.05):
             pass
@@ -98,9 +98,9 @@ def late_log(space: Workspace, name: str, schema: Schema) -> Table:
     return Table(space.spark, space.output_path(f"{name}-late"), schema)
 
 
-def start_in_rounds(
+def start_in_cycles(
     messages: DataFrame, space: Workspace, job: str, prepare: Transformation, *settlements: Settlement
-) -> Rounds:
+) -> Cycles:
     """`prepare` gets each micro-batch without the messages of earlier ones. All `settlements` summarize its result."""
 
     def handle(batch: MicroBatch) -> None:
@@ -121,7 +121,7 @@ def start_in_rounds(
     for settlement in settlements:
         if any(table.has(settlement.pending.next_number() - 1) for table in settlement.outputs):
             _settle(settlement)
-    return Rounds(space, read, settle)
+    return Cycles(space, read, settle)
 
 
 def closing(
@@ -138,7 +138,7 @@ def closing(
 
     `summarize` gives partial aggregates of `schema`, each with its `newest_us`. `merge` joins them and adds `due_us`.
     A closed one is repeated for each of `outputs`, named in `output`, and `finish` adds their columns. One that was due
-    in an earlier round already goes to the late log, so every message is closed, open or late, and none is lost.
+    in an earlier cycle already goes to the late log, so every message is closed, open or late, and none is lost.
     """
     pending, late = pending_table(space, name, schema), late_log(space, name, schema)
 

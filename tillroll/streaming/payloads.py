@@ -8,8 +8,8 @@ from tillroll.operators.logs import once_whole
 from tillroll.schemas import DEAD_LETTER, ENVELOPE, ORIGINAL_POSITION, POSITION
 from tillroll.sources.tables import Table, write_split
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming.cycles import LATE, OPEN, Cycles, Settlement, late_log, pending_table, start_in_cycles
 from tillroll.streaming.deliveries import interleaved, with_own_topic
-from tillroll.streaming.rounds import LATE, OPEN, Rounds, Settlement, late_log, pending_table, start_in_rounds
 
 OUTPUT = "letters-with-payload"
 _LETTER = ENVELOPE | {name: DEAD_LETTER[name] for name in (*ORIGINAL_POSITION, "error_message")}
@@ -20,7 +20,7 @@ _HOUR_US = HOUR_MS * 1000
 
 def start_attaching_payloads(
     letters: DataFrame, orders: DataFrame, space: Workspace, within_hours: int = 24, grace_hours: int = 24
-) -> Rounds:
+) -> Cycles:
     """Match each letter with the message it points at, if their times are at most `within_hours` apart.
 
     Either side may come first. It waits until both streams are `grace_hours` past the last time that a partner could
@@ -53,7 +53,7 @@ def start_attaching_payloads(
 
     both = interleaved(letters=letters.select(*_LETTER), orders=orders.selectExpr(*ENVELOPE, "msg_value as payload"))
     settlement = Settlement(pending, list(outputs.values()), once_whole, settle)
-    return start_in_rounds(both, space, OUTPUT, with_own_topic, settlement)
+    return start_in_cycles(both, space, OUTPUT, with_own_topic, settlement)
 
 
 def read_letters_with_payload(space: Workspace) -> DataFrame:

@@ -9,9 +9,9 @@ from tillroll.operators.logs import once_whole
 from tillroll.schemas import INPUT_TABLES, MESSAGE, ORDER, PROCESSED_ORDER
 from tillroll.sources.tables import Table, write_split
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming.cycles import Cycles, Settlement, pending_table, start_in_cycles
 from tillroll.streaming.deliveries import interleaved, with_own_topic
 from tillroll.streaming.processor import dead_letter_log, processed_log
-from tillroll.streaming.rounds import Rounds, Settlement, pending_table, start_in_rounds
 
 JOB = "order-processor-with-changes"
 
@@ -31,7 +31,7 @@ def start_processor_with_changes(
     discounts: DataFrame,
     space: Workspace,
     max_wait_ms: int = MINUTE_MS,
-) -> Rounds:
+) -> Cycles:
     """Write the processed log and the dead letters. A user without a change so far has their profile in `snapshot`.
 
     An order waits until the stream of changes has passed its time, so that it does not matter which stream runs ahead.
@@ -60,4 +60,4 @@ def start_processor_with_changes(
         pending.replace(orders.where(~is_due), number)
 
     settlement = Settlement(pending, [history, *logs.values()], summarize, settle)
-    return start_in_rounds(interleaved(orders=messages, changes=changes), space, JOB, with_own_topic, settlement)
+    return start_in_cycles(interleaved(orders=messages, changes=changes), space, JOB, with_own_topic, settlement)

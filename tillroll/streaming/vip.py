@@ -1,8 +1,8 @@
 """One alert per user, ever, when their lifetime spend first passes the threshold.
 
-The totals are a keyed table and each round's payments are joined with it. A per-key state function would hand all
+The totals are a keyed table and each cycle's payments are joined with it. A per-key state function would hand all
 orders of the walk-in account to one Python task. This way they are summed where they are, and only the orders of users
-who pass the threshold in that round are sorted, in slices.
+who pass the threshold in that cycle are sorted, in slices.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from tillroll.schemas import BOUNDS, ENVELOPE, MESSAGE, Schema
 from tillroll.session import cached
 from tillroll.sources.tables import OPENING, SNAPSHOT, KeyedTable, Table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.rounds import Rounds, Settlement, pending_table, start_in_rounds
+from tillroll.streaming.cycles import Cycles, Settlement, pending_table, start_in_cycles
 
 JOB = "order-alerts"
 ALERT: Schema = {
@@ -64,7 +64,7 @@ def named_payments(messages: DataFrame) -> DataFrame:
 
 
 def alerting(space: Workspace, threshold: float = VIP_THRESHOLD) -> Settlement:
-    """From `named_payments` to alerts. Within a round, a user's orders are taken in time order."""
+    """From `named_payments` to alerts. Within a cycle, a user's orders are taken in time order."""
     alerts, totals, covered = alert_log(space), spend_totals(space), _archived_offsets(space)
     pending = pending_table(space, JOB, ENVELOPE | {"user_id": "string", "cents": "double", "customer_name": "string"})
 
@@ -85,9 +85,9 @@ def alerting(space: Workspace, threshold: float = VIP_THRESHOLD) -> Settlement:
     return Settlement(pending, [totals, alerts], summarize, settle)
 
 
-def start_vip_alerts(messages: DataFrame, space: Workspace, threshold: float = VIP_THRESHOLD) -> Rounds:
+def start_vip_alerts(messages: DataFrame, space: Workspace, threshold: float = VIP_THRESHOLD) -> Cycles:
     """Watch the processed log for users whose spend passes `threshold`."""
-    return start_in_rounds(messages, space, JOB, named_payments, alerting(space, threshold))
+    return start_in_cycles(messages, space, JOB, named_payments, alerting(space, threshold))
 
 
 def _updated(added: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:

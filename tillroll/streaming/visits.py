@@ -10,7 +10,7 @@ from tillroll.operators.spend import payments
 from tillroll.schemas import Schema
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.rounds import Rounds, closing, start_in_rounds
+from tillroll.streaming.cycles import Cycles, closing, start_in_cycles
 
 OUTPUT = "user-visits"
 VISIT: Schema = {
@@ -23,7 +23,7 @@ VISIT: Schema = {
 _RUN = {"user_id": "string", "oldest_us": "bigint", "newest_us": "bigint", "orders": "bigint", "cents": "double"}
 
 
-def start_visits(messages: DataFrame, space: Workspace, max_pause_ms: int = 5 * MINUTE_MS, grace_ms: int = 0) -> Rounds:
+def start_visits(messages: DataFrame, space: Workspace, max_pause_ms: int = 5 * MINUTE_MS, grace_ms: int = 0) -> Cycles:
     """Emit a visit once the stream is more than `max_pause_ms` (and `grace_ms`) past its last order.
 
     A user's orders within one slot of that length always share a visit, so they are summed per slot first. What is
@@ -51,7 +51,7 @@ def start_visits(messages: DataFrame, space: Workspace, max_pause_ms: int = 5 *
         return visits.withColumns(times | {"spend": from_cents("cents")})
 
     settlement = closing(space, OUTPUT, _RUN, summarize, merge, {OUTPUT: _visit_log(space)}, finish, grace_ms)
-    return start_in_rounds(messages, space, OUTPUT, prepare, settlement)
+    return start_in_cycles(messages, space, OUTPUT, prepare, settlement)
 
 
 def read_visits(space: Workspace) -> DataFrame:

@@ -23,8 +23,8 @@ from tillroll.schemas import NET, RESULT_MESSAGE, WINDOW, Schema
 from tillroll.sources.tables import KeyedTable, Table
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.changelogs import Changelog
+from tillroll.streaming.cycles import Cycles, Settlement, closing, late_log, pending_table, start_in_cycles
 from tillroll.streaming.deliveries import MicroBatch, start_once_per_message
-from tillroll.streaming.rounds import Rounds, Settlement, closing, late_log, pending_table, start_in_rounds
 
 ORDER_COUNTS, ORDER_REVENUE = "order-counts", "order-revenue"
 USER_WINDOWS = (ORDER_COUNTS, ORDER_REVENUE)
@@ -97,14 +97,14 @@ def start_user_windows(
     outputs: Sequence[str] = USER_WINDOWS,
     size_ms: int = MINUTE_MS,
     grace_ms: int = 0,
-) -> Rounds:
+) -> Cycles:
     """Emit each user's paid orders and revenue per window once, when any paid order has reached the window's end."""
 
     def prepare(unseen: DataFrame) -> DataFrame:
         return payments(declared_orders(unseen, "user_id"))
 
     settlement = closing_user_windows(space, outputs, size_ms, grace_ms)
-    return start_in_rounds(messages, space, _job_name(outputs), prepare, settlement)
+    return start_in_cycles(messages, space, _job_name(outputs), prepare, settlement)
 
 
 def category_revenue_table(space: Workspace, name: str = CATEGORY_REVENUE) -> KeyedTable:
@@ -155,7 +155,7 @@ def start_moving_revenue(messages: DataFrame, space: Workspace) -> StreamingQuer
 
 def start_reject_rate_alerts(
     requests: DataFrame, space: Workspace, min_orders: int = 5, min_rate: float = 0.25
-) -> Rounds:
+) -> Cycles:
     """When an hour closes, alert on each source that sent at least `min_orders`, `min_rate` of them invalid."""
 
     def prepare(unseen: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def start_reject_rate_alerts(
     position = "'requests' as topic", "0L as partition_id", "request_id as msg_offset", "received_at as msg_time"
     outputs = {REJECT_ALERTS: _reject_alert_log(space)}
     settlement = closing(space, REJECT_ALERTS, _SOURCE_PARTIAL, summarize, merge, outputs, finish)
-    return start_in_rounds(requests.selectExpr("*", *position), space, REJECT_ALERTS, prepare, settlement)
+    return start_in_cycles(requests.selectExpr("*", *position), space, REJECT_ALERTS, prepare, settlement)
 
 
 def read_reject_rate_alerts(space: Workspace) -> DataFrame:
