@@ -2,12 +2,15 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import enrichment
 from tillroll.operators.joins import join_back
 from tillroll.plans.catalog import named_queries
+from tillroll.schemas import INPUT_TABLES
 
 
 @pytest.fixture
@@ -75,6 +78,24 @@ def test_the_profile_join_spreads_a_hot_user_over_tasks(spark, large_cluster):
     assert largest_task_share(enrichment.with_customer(skewed_orders(spark), profiles)) < 0.1
 
 
+@pytest.mark.parametrize("name", ["menu_item_ranking", "reprocessed_orders", "replay_dead_letters"])
+def test_a_flood_of_one_message_reaches_no_join(spark, data_root, tmp_path, large_cluster, monkeypatch, name):
+    for table in INPUT_TABLES:
+        rows = pq.read_table(data_root / "sf0.001" / f"{table}.parquet")
+        flood = rows.take([0] * 50_000) if table in ("order_history", "order_log") else rows.slice(0, 0)
+        pq.write_table(pa.concat_tables([rows, flood]), tmp_path / f"{table}.parquet")
+    frame, sides = type(spark.range(0)), []
+    join = frame.join
+
+    def counting_join(left, right, *how):
+        sides.extend([left.count(), right.count()])
+        return join(left, right, *how)
+
+    monkeypatch.setattr(frame, "join", counting_join)
+    named_queries()[name](spark, str(tmp_path))
+    assert 0 < max(sides) < 5000
+
+
 def test_joining_totals_back_spreads_a_hot_user_over_tasks(spark, large_cluster):
     orders = skewed_orders(spark)
     assert largest_task_share(join_back(orders, orders.groupBy("user_id").count(), ["user_id"])) < 0.1
