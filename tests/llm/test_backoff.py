@@ -43,11 +43,12 @@ def test_by_hand(spark):
     assert third == pytest.approx((3, 5, 1, 2, math.log10(math.prod(by_word)), math.prod(by_word) ** -0.2))
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_many_blocks_and_partitions_with_a_hot_word(spark, order):
+@pytest.mark.parametrize(("order", "fan_out_bits"), [(1, 12), (3, 1), (5, 2)])
+def test_many_blocks_and_partitions_with_a_hot_word(spark, order, fan_out_bits):
     pick = random.Random(order)
     rows = [(id, " ".join(pick.choices("aaaaaaabcdefghijklmn", k=pick.randrange(60)))) for id in range(150)]
-    found = score_documents(documents(spark, rows).repartition(4), order, block_bytes=900, shard_grams=200)
+    docs = documents(spark, rows).repartition(4)
+    found = score_documents(docs, order, block_bytes=900, shard_grams=200, fan_out_bits=fan_out_bits)
     assert_scores(found, brute_force(rows, order))
 
 

@@ -9,7 +9,9 @@ large as the corpus, so it is never gathered or broadcast. The job is a join:
 3. The counts return to their block, where the scores are summed per document.
 
 A block sends each n-gram once, so a frequent one makes no partition hot. What one block sends to one partition travels
-as one row of packed columns, about a fifth of the bytes that a row for each n-gram would take.
+as one row of packed columns, about a fifth of the bytes that a row for each n-gram would take. To keep those rows
+long, no task sends to more than a few thousand partitions. Beyond that, steps 1 and 3 repeat on the way: relays merge
+what a group of blocks sent to a range of partitions, and deal it out more finely. One level of them reaches 200 TB.
 """
 
 import math
@@ -20,7 +22,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.cluster import parts_for
@@ -35,7 +37,12 @@ _SCORES = "doc_id long, n_words long, n_unknown long, n_backed_off long, log10_s
 
 
 def score_documents(
-    docs: DataFrame, order: int = 3, penalty: float = 0.4, block_bytes: int = 8 << 20, shard_grams: int = 2 << 20
+    docs: DataFrame,
+    order: int = 3,
+    penalty: float = 0.4,
+    block_bytes: int = 8 << 20,
+    shard_grams: int = 2 << 20,
+    fan_out_bits: int = 12,
 ) -> DataFrame:
     """For each document `doc_id`, `n_words`, `n_unknown`, `n_backed_off`, `log10_score` and `perplexity`.
 
@@ -45,11 +52,11 @@ def score_documents(
     holds is unknown, and scores as one seen once with one more `penalty`.
 
     `log10_score` is the sum over the words, and `perplexity` is 10 to the minus its mean. A null or empty text scores 0
-    and has a null perplexity. Repeated rows are one document and give one row; rows with the same or a null `doc_id` but
-    different texts are different documents. Other columns are ignored.
+    and has a null perplexity. Repeated rows are one document and give one row; rows with the same or a null `doc_id`
+    but different texts are different documents. Other columns are ignored.
 
     An n-gram is known by a hash whose width grows with the corpus, so that about one in a million shares its count with
-    another. A task holds `block_bytes` of text or `shard_grams` n-grams at a time.
+    another. A task holds `block_bytes` of text or `shard_grams` n-grams, and sends to 2 ** `fan_out_bits` others.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     sizes = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
@@ -57,10 +64,11 @@ def score_documents(
     if ids < rows:
         texts = texts.distinct()
 
-    job = _Job(order, penalty, (parts_for(size // _BYTES_PER_WORD, shard_grams) - 1).bit_length())
+    shard_bits = (parts_for(size // _BYTES_PER_WORD, shard_grams) - 1).bit_length()
+    job = _Job(order, penalty, shard_bits, math.ceil(shard_bits / parts_for(shard_bits, fan_out_bits)))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts_for(size + rows * _ROW_BYTES, block_bytes)))
     exploded = texts.withColumn("block", block).groupBy("block").applyInArrow(lambda rows: job.explode(rows), _EXPLODED)
-    joined = exploded.groupBy("n", "shard").applyInArrow(_join_with_count_table, _JOINED)
+    joined = job.with_corpus_counts(exploded, job.bits_per_level)
     returned = texts.withColumn("block", block).groupBy("block").cogroup(joined.groupBy("block"))
     scores = returned.applyInArrow(lambda rows, counts: job.score(rows, counts), _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
@@ -71,23 +79,37 @@ class _Job:
     order: int
     penalty: float
     shard_bits: int
+    bits_per_level: int
 
     @property
     def hash_bits(self) -> int:
         return min(64, max(48, 40 + self.shard_bits))
 
     def explode(self, block: pa.Table) -> pa.Table:
-        """The block's distinct n-grams in the order of their hashes, with their counts, in a row for each partition."""
-        words, number, rows = _words(block), block["block"][0].as_py(), []
-        for n, _, hashes in self._grams(words):
-            grams, counts = np.unique(hashes, return_counts=True)
-            shards = grams >> np.uint64(self.hash_bits - self.shard_bits)
-            starts = run_starts(shards).tolist()
-            for start, end in zip(starts, [*starts[1:], len(grams)]):
-                steps = np.diff(grams[start:end], prepend=np.uint64(0))
-                rows.append((n, int(shards[start]), number, _packed(steps), _packed(counts[start:end])))
-        kinds = {"n": pa.int32(), "shard": pa.int32(), "block": pa.int64(), "grams": pa.binary(), "counts": pa.binary()}
-        return pa.Table.from_struct_array(pa.array(rows, pa.struct(kinds)))
+        number = block["block"][0].as_py()
+        counted = ((n, np.unique(hashes, return_counts=True)) for n, _, hashes in self._grams(_words(block)))
+        return pa.concat_tables(self._dealt(n, number, *table, self.bits_per_level) for n, table in counted)
+
+    def with_corpus_counts(self, exploded: DataFrame, bits: int) -> DataFrame:
+        """Each row of `exploded`, whose `shard` is the first `bits` of a hash, with the corpus's counts for its own."""
+        if bits == self.shard_bits:
+            return exploded.groupBy("n", "shard").applyInArrow(lambda rows: _CountTable(rows).joined(), _JOINED)
+        finer = min(bits + self.bits_per_level, self.shard_bits)
+
+        def relays() -> GroupedData:
+            relay = F.shiftright("block", self.bits_per_level)
+            return exploded.withColumn("relay", relay).groupBy("n", "shard", "relay")
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            table = _CountTable(rows)
+            return self._dealt(rows["n"][0].as_py(), rows["relay"][0].as_py(), table.grams, table.counts, finer)
+
+        def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            return _CountTable(rows).joined(_unpacked(answers.sort_by("shard")["counts"])[0])
+
+        answers = self.with_corpus_counts(relays().applyInArrow(pass_on, _EXPLODED), finer)
+        answers = answers.withColumn("whole", F.shiftright("shard", finer - bits))
+        return relays().cogroup(answers.groupBy("n", "whole", "block")).applyInArrow(pass_back, _JOINED)
 
     def score(self, block: pa.Table, joined: pa.Table) -> pa.Table:
         words = _words(block)
@@ -118,6 +140,16 @@ class _Job:
             }
         )
 
+    def _dealt(self, n: int, sender: int, grams: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+        """Distinct n-grams in the order of their hashes, with their counts, in one row per leading `bits`."""
+        shards, rows = grams >> np.uint64(self.hash_bits - bits), []
+        starts = run_starts(shards).tolist()
+        for start, end in zip(starts, [*starts[1:], len(grams)]):
+            steps = np.diff(grams[start:end], prepend=np.uint64(0))
+            rows.append((n, int(shards[start]), sender, _packed(steps), _packed(counts[start:end])))
+        kinds = {"n": pa.int32(), "shard": pa.int32(), "block": pa.int64(), "grams": pa.binary(), "counts": pa.binary()}
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(kinds)))
+
     def _grams(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each n, the words that end an n-gram and those n-grams. The one 0-gram counts the words of the corpus."""
         so_far = ranges(1, words.counts)
@@ -131,15 +163,21 @@ def _words(block: pa.Table) -> Words:
     return Words(np.concatenate([p.hashes for p in parts]), offsets_of(np.concatenate([p.counts for p in parts])))
 
 
-def _join_with_count_table(shard: pa.Table) -> pa.Table:
-    """Each block's row again, with the corpus's count in place of the block's own for each of its n-grams."""
-    steps, offsets = _unpacked(shard["grams"])
-    running = np.cumsum(steps)
-    grams = running - np.repeat(running[offsets[:-1]] - steps[offsets[:-1]], np.diff(offsets))
-    row_in_table = _ranks(grams)
-    count_table = np.bincount(row_in_table, _unpacked(shard["counts"])[0].view(np.int64)).astype(np.int64)
-    counts = [_packed(count_table[row_in_table[start:end]]) for start, end in zip(offsets, offsets[1:])]
-    return shard.select(["n", "shard", "block"]).append_column("counts", pa.array(counts, pa.binary()))
+class _CountTable:
+    """The distinct `grams` that the rows of one partition hold, and the sums of their `counts`."""
+
+    def __init__(self, rows: pa.Table):
+        steps, offsets = _unpacked(rows["grams"])
+        running = np.cumsum(steps)
+        sent = running - np.repeat(running[offsets[:-1]] - steps[offsets[:-1]], np.diff(offsets))
+        self.grams, matches = np.unique(sent, return_inverse=True)
+        self.counts = np.bincount(matches, _unpacked(rows["counts"])[0].view(np.int64)).astype(np.int64)
+        self._senders, self._matches = rows.select(["n", "shard", "block"]), np.split(matches, offsets[1:-1])
+
+    def joined(self, counts: np.ndarray | None = None) -> pa.Table:
+        """Each row again, with the table's count, or else the given one, for each of its n-grams."""
+        counts = self.counts if counts is None else counts
+        return self._senders.append_column("counts", pa.array([_packed(counts[own]) for own in self._matches]))
 
 
 def _counts_elsewhere(grams: np.ndarray, owners: np.ndarray, in_corpus: np.ndarray) -> np.ndarray:
