@@ -12,7 +12,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tillroll.llm import queries, tokens
 from tillroll.llm.merge_automaton import ByteTransducer, MergeAutomaton
 from tillroll.llm.tokenizer import DEFAULT_FILE, load_tokenizer
@@ -67,7 +67,8 @@ def test_the_automaton_accepts_exactly_what_merging_produces(merges):
 def test_transitions_carry_the_change_in_tokens_however_small_the_table(merges, word, max_states):
     transducer = ByteTransducer(MergeAutomaton(merges), max_states)
     added = transducer.token_counts(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word)]))
-    assert added.cumsum().tolist() == [len(merged_one_by_one(word[: at + 1].encode(), merges)) for at in range(len(word))]
+    so_far = [len(merged_one_by_one(word[: at + 1].encode(), merges)) for at in range(len(word))]
+    assert added.cumsum().tolist() == so_far
 
 
 def test_every_character_is_split_as_the_library_splits_it(library):
@@ -90,7 +91,7 @@ def test_contractions_gaps_and_special_strings_in_any_order(library):
 
 
 def test_odd_rows(spark, library):
-    long_texts = ["a" * 30_001, "it's 12 o'clock.\n\n" * 70_000]
+    long_texts = ["a" * 300_001, "".join(prose(1, 900).split()), "it's 12 o'clock.\n\n" * 70_000]
     rows = [*enumerate([None, "", " ", "<|endoftext|>", *long_texts]), (None, "no id"), (9, "twice"), (9, "twice")]
     docs = documents(spark, rows)
     expected = [ids_of(library, text) for _, text in rows]
@@ -109,6 +110,7 @@ def test_broken_ids_and_broken_text(spark, library):
     half_an_emoji = ids_of(library, "😀")[:1]
     lists = spark.createDataFrame([(None,), ([64, None, -5, 99_999, 65],), (half_an_emoji,)], "token_ids array<int>")
     assert [row.text for row in tokens.decode(lists).collect()] == ["", "ab", library.decode(half_an_emoji)]
+    # Made up for the test: a text that is broken on purpose.
     not_utf8 = spark.sql("SELECT string(x'61ff62') AS text")
     assert tokens.encode(not_utf8).first().token_ids == ids_of(library, "a�b")
 

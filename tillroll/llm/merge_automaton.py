@@ -13,6 +13,7 @@ import numpy as np
 _STATE_BITS = 20
 _STATE_MASK = (1 << _STATE_BITS) - 1
 _KEPT_ARC_SETS = 2048
+_LONGEST_ABREAST = 256
 
 
 class MergeAutomaton:
@@ -95,9 +96,9 @@ Partial = tuple[int, int, int]
 class ByteTransducer:
     """A `MergeAutomaton` with its arcs spelled out as bytes, made deterministic by the subset construction.
 
-    A state holds the label of the arc that the bytes so far complete, and the longer arcs that they may be part of, each
-    with the number of tokens that lie between its beginning and here. A transition is annotated with the number of
-    tokens that it adds to the word, which is zero or less if the byte lets tokens merge.
+    A state holds the label of the arc that the bytes so far complete, and the longer arcs that they may be part of,
+    each with the number of tokens that lie between its beginning and here. A transition is annotated with the
+    number of tokens that it adds to the word, which is zero or less if the byte lets tokens merge.
 
     The whole table would have billions of rows, of which text visits few. A row is filled in when it is first needed,
     and the table is started afresh when it has `max_states` rows, at 1 KB each. Results do not depend on that.
@@ -133,7 +134,10 @@ class ByteTransducer:
         """Step through many words at once. Yields the places of the bytes read and the transitions taken."""
         if not self._states:
             self._clear()
-        abreast = self._max_states // 8
+        is_long = ends - starts > _LONGEST_ABREAST
+        for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist()):
+            yield from self._run_alone(data, start, end)
+        starts, ends, abreast = starts[~is_long], ends[~is_long], self._max_states // 8
         for first in range(0, len(starts), abreast):
             at, end = starts[first : first + abreast], ends[first : first + abreast]
             states = np.zeros(len(at), np.int32)
@@ -144,6 +148,18 @@ class ByteTransducer:
                 going = np.flatnonzero(at < end)
                 at, end, states = at.take(going), end.take(going), transitions.take(going) & _STATE_MASK
 
+    def _run_alone(self, data: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A very long word would soon be the only one left in the arrays, where a plain loop is far faster."""
+        state, taken = 0, []
+        for at, byte in enumerate(data[start:end].tobytes(), start):
+            if not (transition := self._table.item(byte * self._max_states + state)):
+                # Compiling may number the states anew, so the transitions so far are handed over first.
+                yield np.arange(at - len(taken), at), np.array(taken, np.int32)
+                taken, transition = [], self._transitions(np.array([state]), np.array([byte])).item()
+            taken.append(transition)
+            state = transition & _STATE_MASK
+        yield np.arange(end - len(taken), end), np.array(taken, np.int32)
+
     def _transitions(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
         if len(self._states) + len(states) > self._max_states:
             states = self._start_afresh(states)
@@ -173,7 +189,7 @@ class ByteTransducer:
         return added << _STATE_BITS | self._state_number(tuple(following))
 
     def _spell(self, partial: int, byte: int) -> tuple[int | None, int | None]:
-        """What is left of a partial arc after `byte`, and the label that it completes. `~label` begins after a label."""
+        """What is left of a partial arc after `byte`, and the label it completes. `~label` begins after a label."""
         read, first, possible = self._partials[partial] if partial >= 0 else (0, 0, self._arcs_after(~partial))
         prefix = self._spellings[first][:read] + bytes([byte])
         low = bisect_left(self._spellings, prefix, first)
