@@ -33,7 +33,7 @@ def test_with_all_examples_as_landmarks_it_is_plain_kernel_ridge_regression(mode
 
 def test_odd_rows(spark, model):
     late_change = "th " * 400_000 + prose(7, 500, "fr")
-    rows = [(1, None), (2, ""), (3, "12 + 3"), (None, prose(99, lang="de"), None, None), (5, late_change), (5, late_change)]
+    rows = [(1, None), (2, ""), (3, "12 + 3"), (None, prose(99, lang="de"), None, None), *[(5, late_change)] * 2]
     found = identify_language(documents(spark, rows), model).select("doc_id", "lang_pred", "score", "x").collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "de", "fr", "fr"]
     assert [row.score for row in found[:3]] == [0, 0, 0] and all(0.7 < row.score <= 1 for row in found[3:])
@@ -53,7 +53,8 @@ def test_without_examples_nothing_is_known(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same text", "fr"), (2, "same text", "de")])
-    assert identify_language(docs, train_language_model(docs)).select("lang_pred", "score").collect() == [("de", 0.5)] * 2
+    found = identify_language(docs, train_language_model(docs))
+    assert found.select("lang_pred", "score").collect() == [("de", 0.5)] * 2
 
 
 def test_held_out_accuracy(spark, data_dir, given_docs):

@@ -53,7 +53,8 @@ def test_the_filters_lose_no_match(spark, no_broadcasts, percent):
         lines += [" ".join(f"s{size}x{at}" for at in range(count)) for count in (size, -(-size * percent // 100))]
     pick.shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)]
-    assert as_tuples(remove_repeated_lines(documents(spark, rows), percent, rarity_bits=12)) == brute_force(rows, percent)
+    cleaned = remove_repeated_lines(documents(spark, rows), percent, rarity_bits=12)
+    assert as_tuples(cleaned) == brute_force(rows, percent)
 
 
 def test_odd_rows(spark):

@@ -22,7 +22,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark):
         assert docs.dtypes == columns
         assert {row.doc_id for row in docs.select("doc_id").collect()} == ids, name
     assert docs.count() == len(ids)
-    assert docs.where("doc_id = 340").select("text", "n_chars", "score").first() == (prose(505), len(prose(505)), "extra")
+    shortened = docs.where("doc_id = 340").select("text", "n_chars", "score").first()
+    assert shortened == (prose(505), len(prose(505)), "extra")
 
     plan = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {row.doc_id for row in plan} == ids and all(row.n_tokens > 0 for row in plan)

@@ -46,14 +46,16 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark, no_broadcasts):
 
 
 def test_chi_squared_quantiles():
-    assert [chi_squared_quantile(0.975, 1), chi_squared_quantile(0.999, 6)] == pytest.approx([5.0239, 22.4577], abs=1e-4)
+    assert chi_squared_quantile(0.975, 1) == pytest.approx(5.0239, abs=1e-4)
+    assert chi_squared_quantile(0.999, 6) == pytest.approx(22.4577, abs=1e-4)
 
 
 def test_what_is_unusual_depends_on_the_source(spark):
     def table(seed):
         return prose(seed).replace(" ", " | ")
 
-    rows = [(id, prose(id), "en", None) for id in range(300)] + [(id, table(id), "en", "tables") for id in range(300, 360)]
+    rows = [(id, prose(id), "en", None) for id in range(300)]
+    rows += [(id, table(id), "en", "tables") for id in range(300, 360)]
     rows += [(400, table(1), "en", None), (401, prose(1), "en", "tables"), (402, table(2), "en", "rare")]
     rows += [(403, prose(2), "en", "rare"), (404, table(3), None, "rare")]
     found = judge_quality(documents(spark, rows)).orderBy("doc_id").collect()
@@ -63,7 +65,8 @@ def test_what_is_unusual_depends_on_the_source(spark):
 
 def test_base_rules_and_odd_rows(spark):
     twice = f"{prose(1, 15)} x {prose(1, 15)} y "
-    rows = [(1, None), (2, ""), (3, prose(1, 19)), (4, prose(1, 20)), (5, twice + prose(2, 68)), (6, twice + prose(2, 67))]
+    rows = [(1, None), (2, ""), (3, prose(1, 19)), (4, prose(1, 20))]
+    rows += [(5, twice + prose(2, 68)), (6, twice + prose(2, 67))]
     docs = documents(spark, [*rows, (None, prose(3), None, None), (None, "short"), (4, prose(1, 20)), (4, "same id")])
     left = drop_poor_quality(docs)
     assert left.columns == docs.columns
@@ -77,6 +80,7 @@ def test_no_rows(spark):
 def test_the_query_keeps_good_documents_and_rejects_junk(spark, data_dir, given_docs, given_labels):
     found = sorted(queries.quality_rules(spark, data_dir).collect())
     assert [row[:6] for row in found] == [(id, *base_statistics(doc["text"])) for id, doc in sorted(given_docs.items())]
-    judged = [(row.kept, given_labels[row.doc_id]["quality"]) for row in found if row.doc_id in given_labels and row.distance]
+    measured = [row for row in found if row.doc_id in given_labels and not row.base_failed]
+    judged = [(row.kept, given_labels[row.doc_id]["quality"]) for row in measured]
     assert np.mean([kept for kept, good in judged if good]) > 0.99
     assert np.mean([kept for kept, good in judged if not good]) < 0.05

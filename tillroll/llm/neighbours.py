@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cross-polytope hashing with multiprobe, reranked by exact distance.
 
-A hash turns a unit vector by three rounds of random signs and fast Hadamard transforms, and names the nearest signed
+A hash turns a unit vector three times by random signs and a fast Hadamard transform, and names the nearest signed
 axis. A query also probes the buckets of the axes that are next nearest (Andoni, Indyk, Laarhoven, Razenshteyn and
 Schmidt, "Practical and optimal LSH for angular distance", 2015). Vectors and probes meet in a shuffle by bucket, so
 neither side is broadcast. The number of buckets grows with the corpus, and a full one is cut into tiles.
@@ -11,14 +11,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.cluster import broadcast_if_few, parts_for, share
 from tillroll.llm.texts import ranges
 from tillroll.session import written_out
 
-_ROUNDS = 3
+_TURNS = 3
 _MIN_BITS = 4
 _CELLS = 1 << 20
 _NEIGHBOURS = "query_id long, vec_id long, score double"
@@ -48,7 +48,7 @@ class CrossPolytopeIndex:
         return 1 << (self.dims - 1).bit_length()
 
     def _best(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """A bucket is an axis from each of several hashes, and is as promising as the sum of the projections on them."""
+        """A bucket is an axis from each of several hashes, as promising as the sum of the projections on them."""
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         units = np.zeros((len(vectors), 1, self._width), np.float32)
         units[:, 0, : self.dims] = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -59,7 +59,7 @@ class CrossPolytopeIndex:
         for used in range(0, self.bits, self._width.bit_length()):
             bits = min(self.bits - used, self._width.bit_length())
             turned = units
-            for signs in generator.choice(np.float32([-1, 1]), (_ROUNDS, self.tables, self._width)):
+            for signs in generator.choice(np.float32([-1, 1]), (_TURNS, self.tables, self._width)):
                 turned = hadamard(turned * signs)
             axes = turned[..., : 1 << bits - 1]
             projections = np.concatenate([axes, -axes], axis=2)
@@ -119,8 +119,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id`, and the distance as `score`.
 
-    Both inputs have `vec_id` and `embedding`; other columns are ignored. The distance is Euclidean, in double precision,
-    on the original vectors. Ties go to the smaller `vec_id`, and a query never finds its own id. A query whose buckets
+    Both inputs have `vec_id` and `embedding`; other columns are ignored. The distance is Euclidean, in doubles, on
+    the original vectors. Ties go to the smaller `vec_id`, and a query never finds its own id. A query whose buckets
     hold fewer than `k` candidates reads a whole table instead, so it gets fewer only if the corpus has no more.
 
     A row takes no part if its id is null, or its vector is null, zero, not of the index's length, or holds a component
@@ -178,7 +178,7 @@ def _search(vectors: DataFrame, probes: DataFrame, k: int, tile_rows: int) -> Da
 
     grid = broadcast_if_few(written_out(parts(vectors, "rows").join(parts(probes, "columns"), "bucket")))
 
-    def tiled(side: DataFrame, own: str, other: str):
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         place = f"pmod(xxhash64(vec_id, vector), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
         placed = entries(side).join(grid, "bucket").selectExpr("vec_id", "vector", "bucket AS tiled", *place)
         return placed.groupBy("tiled", "row", "column")

@@ -38,7 +38,7 @@ def pack_sequences(
     length `capacity`. Pieces are dealt by hash into shards of about `pieces_per_shard`, which are packed side by side;
     each wastes at most a few sequences by that.
 
-    Of equally long pieces the smaller `doc_id` goes first, and a null one last, so the order of the input plays no part.
+    Of equally long pieces the smaller `doc_id` goes first, and a null one last, so the order of rows plays no part.
     Repeated rows are packed once. A document whose `n_tokens` is null or not positive gets a row with 0 tokens and no
     sequence. Other columns are ignored.
     """
@@ -54,7 +54,8 @@ def pack_sequences(
         order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]
         shard = shard.drop_columns("shard").sort_by(order)
         sequences, offsets, capacities = best_fit(shard["n_tokens"].to_pylist(), costs)
-        placed = {"sequence_id": sequences * shards + key[0].as_py(), "sequence_offset": offsets, "capacity": capacities}
+        numbers = sequences * shards + key[0].as_py()
+        placed = {"sequence_id": numbers, "sequence_offset": offsets, "capacity": capacities}
         return pa.table(dict(zip(shard.column_names, shard.columns)) | placed)
 
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards))).groupBy("shard")

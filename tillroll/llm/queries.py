@@ -68,7 +68,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality and toxicity. Documents have no URL: the source is the host, the language its section."""
+    """Every document's quality and toxicity. Documents have no URL: the source is the host, the language its path."""
     docs = read_table(spark, data_dir, "documents")
     classifiers = train_classifiers(docs, read_table(spark, data_dir, "labels"), ["quality", "toxic"])
     return rate_documents(docs, **classifiers, host="source", path="lang")

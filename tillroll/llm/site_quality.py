@@ -47,8 +47,8 @@ def rate_documents(
     - `toxicity`: the probability that it is toxic. A good site is no excuse, so this comes from the text alone.
     - `kept`: it has a word, `quality` is a half or more, and `toxicity` is a half or less.
 
-    A null text counts as empty. A null host or path is one of its own. A repeated row is rated, and counts for its site,
-    as often as it occurs. Other columns are ignored. Texts are read once and never shuffled.
+    A null text counts as empty. A null host or path is one of its own. A repeated row is rated, and counts for its
+    site, as often as it occurs. Other columns are ignored. Texts are read once and never shuffled.
     """
     odds = log_odds(docs, {"quality": quality, "toxic": toxic})
     site = column(host).alias("host"), column(path).alias("path")
@@ -64,7 +64,8 @@ def rate_documents(
         return 1 / (prior.among_documents + n * prior.among_paths)
 
     n, total = F.col("n"), F.col("total")
-    hosts = paths.groupBy("host").agg(F.sum(n * weight(n)).alias("host_n"), F.sum(total * weight(n)).alias("host_total"))
+    weighted = F.sum(n * weight(n)).alias("host_n"), F.sum(total * weight(n)).alias("host_total")
+    hosts = paths.groupBy("host").agg(*weighted)
     joined = join_back(rated, broadcast_if_few(paths, sites), ["host", "path"])
     joined = join_back(joined, broadcast_if_few(hosts, sites), ["host"])
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.llm.cluster import share
@@ -111,7 +111,7 @@ def train_classifiers(
     counts = [F.count_if(F.col(name) == value).alias(f"{name}_{value}") for name in columns for value in (0, 1)]
     words = sample.select(*columns, F.explode(from_text(_word_lists, "array<long>")).alias("word"))
     word_counts, totals = written_out(words.groupBy("word").agg(*counts)), sample.agg(*counts).first()
-    lexicons = [_telling_words(word_counts, name, totals[f"{name}_0"], totals[f"{name}_1"], max_words) for name in columns]
+    lexicons = [_telling_words(word_counts, name, totals, max_words) for name in columns]
     return {name: _fit(sample, label, lexicon, ridge) for name, label, lexicon in zip(names, columns, lexicons)}
 
 
@@ -120,8 +120,8 @@ def log_odds(docs: DataFrame, classifiers: dict[str, TextClassifier]) -> Column:
     shared = share(docs.sparkSession, classifiers)
 
     def classify(texts: pa.Array) -> pa.Array:
-        profile = Profile.of(texts)
-        return pa.StructArray.from_arrays([each.log_odds(profile) for each in shared.value.values()], list(shared.value))
+        profile, by_name = Profile.of(texts), shared.value
+        return pa.StructArray.from_arrays([each.log_odds(profile) for each in by_name.values()], list(by_name))
 
     return from_text(classify, ", ".join(f"`{name}` double" for name in classifiers))
 
@@ -138,12 +138,13 @@ def _word_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(words.offsets, words.hashes.view(np.int64))
 
 
-def _telling_words(word_counts: DataFrame, label: str, all_no: int, all_yes: int, most: int) -> Lexicon:
+def _telling_words(word_counts: DataFrame, label: str, totals: Row, most: int) -> Lexicon:
     def surprise(*counts: Column) -> Column:
         total = sum(counts)
         return sum(F.when(count > 0, -count * F.log(count / total)).otherwise(0) for count in counts)
 
     no, yes = F.col(f"{label}_0"), F.col(f"{label}_1")
+    all_no, all_yes = totals[f"{label}_0"], totals[f"{label}_1"]
     statistic = 2 * (surprise(F.lit(all_no), F.lit(all_yes)) - surprise(no, yes) - surprise(all_no - no, all_yes - yes))
     ratio = F.log((yes + 0.5) / (all_yes - yes + 0.5)) - F.log((no + 0.5) / (all_no - no + 0.5))
     rated = word_counts.select("word", ratio.alias("ratio"), statistic.alias("statistic"))

@@ -78,7 +78,7 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def grams(self, longest: int) -> Iterator[np.ndarray]:
-        """For n from 1 to `longest`, a hash of the n words that end at each word; fewer where its text has just begun."""
+        """For n from 1 to `longest`, a hash of the n words that end at each word; fewer at a text's start."""
         firsts = self.offsets[:-1][self.counts > 0]
         grams = self.hashes
         yield grams

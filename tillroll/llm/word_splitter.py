@@ -4,7 +4,8 @@
 
 A chunk of text maps the state before it to the state after it. Few such maps exist, so each has a number and two are
 composed by one table lookup. Composing neighbouring chunks level by level, and handing states back down, gives the
-state at every byte in a logarithmic number of array operations (Ladner and Fischer, "Parallel prefix computation", 1980).
+state at every byte in a logarithmic number of array operations (Ladner and Fischer, "Parallel prefix computation",
+1980).
 """
 
 import sys
@@ -26,7 +27,7 @@ CUT_HERE, CUT_BEFORE = 1, 2
 
 
 class WordSplitter:
-    """The compiled tables. A symbol is a kind of character, raised by the number of kinds if a new text begins there."""
+    """The compiled tables. A symbol is a kind of character, raised by the number of kinds if a text begins there."""
 
     def __init__(self) -> None:
         self._kind_of = _kinds_of_code_points()
@@ -125,7 +126,7 @@ def _closure(symbol_maps: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
 
 
 def _kinds_of_code_points() -> np.ndarray:
-    """What counts as a letter or digit depends on the Unicode version, so it is taken from the file format's library."""
+    """What counts as a letter or digit depends on the Unicode version, so the file format's library is asked."""
     from tokenizers.pre_tokenizers import ByteLevel
 
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
