@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
 from tillroll.llm.cluster import broadcast_if_few
+from tillroll.operators.joins import join_back
 from tillroll.session import written_out
 
 # A prefix has one word more than it must for every so many in its set. Long lines then have to meet several times.
 _WORDS_PER_EXTRA_MEETING = 48
 _COUNTERS_PER_ROW = 4096
+_KINDS, _CROWD = ((0, 1), (2, 3), (0, 3)), 8
 _DOC = f"coalesce(bigint(doc_id), {2**63 - 1})"
 _SET = ["fingerprint", "parity", "size"]
 _PLACE = ["doc", "line_no", "text_hash"]
@@ -109,26 +111,24 @@ def _sketches(lines: DataFrame, classes: bytes, jaccard: _Jaccard) -> DataFrame:
         frequency = F.ascii(F.substring(table, counter + 1, 1).cast("string")).cast("long")
         return F.coalesce(F.shiftleft(frequency, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8)), F.lit(0))
 
-    hashes = F.expr(f"array_distinct(transform({_words()}, word -> xxhash64(word)))")
-    ranked = lines.select("*", computed_once(F.sort_array(F.transform(hashes, rank))).alias("ranks"))
-    sized = ranked.withColumn("size", F.size("ranks")).where("size > 0")
-    return sized.selectExpr(
-        "doc",
-        "line_no",
-        "text_hash",
+    hashes = F.expr(f"sort_array(array_distinct(transform({_words()}, word -> xxhash64(word))))")
+    hashed = lines.select(*_PLACE, computed_once(hashes).alias("hashes")).where("size(hashes) > 0")
+    ranked = hashed.select("*", computed_once(F.sort_array(F.transform("hashes", rank))).alias("ranks"))
+    return ranked.withColumn("size", F.size("ranks")).selectExpr(
+        *_PLACE,
         "size",
         "xxhash64(ranks) AS fingerprint",
         "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(1L, int(rank & 63))) AS parity",
         f"transform(slice(ranks, 1, {jaccard.prefix_length()}), rank -> hash(rank)) AS prefix",
+        "transform(array(0, 1, size - 2, size - 1), at -> hash(get(hashes, at))) AS extremes",
     )
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """Each set at the place of its first line."""
-    sets = sketches.groupBy(*_SET).agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.first("prefix").alias("prefix"), F.count("*").alias("lines")
-    )
-    return sets.select(*_SET, "first.*", "prefix", "lines")
+    shared = (F.first(name).alias(name) for name in ("prefix", "extremes"))
+    sets = sketches.groupBy(*_SET).agg(F.min(F.struct(*_PLACE)).alias("first"), *shared, F.count("*").alias("lines"))
+    return sets.select(*_SET, "first.*", "prefix", "extremes", "lines")
 
 
 def _joinable(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -137,15 +137,18 @@ def _joinable(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 
 def _pairs_with_leaders(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each set with the earliest of its size whose prefix ends alike. Variants of one line fall into few such kinds."""
-    kinds = _joinable(sets, jaccard).selectExpr(
-        "xxhash64(size, element_at(prefix, -1)) AS kind", "doc", "line_no", "size", "parity"
-    )
-    earliest = F.min(F.struct("doc", "line_no", "size", "parity")).alias("leader")
-    shared = kinds.groupBy("kind").agg(earliest, F.count("*").alias("sets")).where("sets > 1")
-    leaders = broadcast_if_few(written_out(shared.select("kind", "leader.*")))
-    pairs = kinds.alias("a").join(leaders.alias("b"), "kind").where(f"{_is_later('a', 'b')} AND {jaccard.may_match()}")
-    return pairs.selectExpr(*_PAIR)
+    """Each set with the earliest of each crowded kind that it is of.
+
+    A kind is two of the words whose hashes are a set's lowest and highest. Most variants of one line agree in those,
+    whereas their prefixes are filled with the rare words that they differ in.
+    """
+    kind = "explode(array({}))".format(", ".join(f"xxhash64(extremes[{i}], extremes[{j}])" for i, j in _KINDS))
+    kinds = _joinable(sets, jaccard).selectExpr(f"{kind} AS kind", "doc", "line_no", "size", "parity")
+    crowded = written_out(kinds.groupBy("kind").count().where(F.col("count") > _CROWD).select("kind"))
+    members = written_out(kinds.join(broadcast_if_few(crowded), "kind"))
+    leaders = members.groupBy("kind").agg(F.min(F.struct("doc", "line_no", "size", "parity")).alias("b"))
+    pairs = join_back(members.alias("a"), broadcast_if_few(leaders, crowded.count()), ["kind"], "inner")
+    return pairs.where(f"{_is_later('a', 'b')} AND {jaccard.may_match()}").selectExpr(*_PAIR).distinct()
 
 
 def _pairs_by_prefix(sets: DataFrame, matched: DataFrame, jaccard: _Jaccard) -> DataFrame:
