@@ -32,6 +32,11 @@ def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if count is None else count) <= most else rows
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Give executors back the disk of steps that are written out. Spark does so only when it collects its garbage."""
+    spark._jvm.System.gc()
+
+
 def parts_for(total: int, per_part: int) -> int:
     """Into how many parts to deal `total` so that each expects at most `per_part`."""
     return max(1, -(-total // per_part))

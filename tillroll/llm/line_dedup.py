@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
-from tillroll.llm.cluster import broadcast_if_few
+from tillroll.llm.cluster import broadcast_if_few, release_shuffles
 from tillroll.operators.joins import join_back
 from tillroll.session import written_out
 
@@ -66,7 +66,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, rarity_bits: int =
     jaccard = _Jaccard(percent)
     keyed = docs.selectExpr(f"{_DOC} AS doc", "xxhash64(text) AS text_hash", "text")
     lines = keyed.selectExpr("doc", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    sketches = written_out(_sketches(lines, _frequency_classes(lines, rarity_bits), jaccard))
+    sketches = written_out(_sketches(lines, _frequency_classes(lines, rarity_bits), jaccard)).where("size > 0")
     sets = written_out(_distinct_sets(sketches))
 
     followers = written_out(_later_matches(_pairs_with_leaders(sets, jaccard), lines, jaccard))
@@ -82,38 +82,39 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     return left.select(F.col("given").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _words() -> str:
-    """Splitting at one plain character is several times faster than at a pattern."""
+def _pieces() -> str:
+    """A line's words, and empty strings. Splitting at one plain character is several times faster than at a pattern."""
     spaced = "lower(line)"
     for blank in "\t\v\f\r":
         spaced = f"replace({spaced}, chr({ord(blank)}), ' ')"
-    return f"array_remove(split({spaced}, ' '), '')"
+    return f"split({spaced}, ' ')"
 
 
 def _frequency_classes(lines: DataFrame, bits: int) -> bytes:
-    """A byte for each counter, which grows with the logarithm of how often the corpus holds the words hashed to it."""
-    words = lines.selectExpr(f"explode({_words()}) AS word")
-    counts = words.groupBy(F.expr(f"int(xxhash64(word) & {2**bits - 1}) AS counter")).count()
+    """A byte for each counter from 1 on, which grows with the logarithm of how often the corpus holds its words."""
+    words = lines.selectExpr(f"explode({_pieces()}) AS word")
+    counts = words.groupBy(F.expr(f"int(shiftrightunsigned(xxhash64(word), {64 - bits})) AS counter")).count()
     entry = F.expr("shiftleft(bigint(counter), 8) + least(127, int(3 * log2(count)))")
     classes = bytearray(2**bits)
     for row in counts.groupBy(F.expr(f"counter DIV {_COUNTERS_PER_ROW}")).agg(F.collect_list(entry)).collect():
         for packed in row[1]:
-            classes[packed >> 8] = packed & 0xFF
+            classes[(packed >> 8) - 1] = packed & 0xFF
     return bytes(classes)
 
 
 def _sketches(lines: DataFrame, classes: bytes, jaccard: _Jaccard) -> DataFrame:
-    """Each line with a word, reduced to what the join needs. A word's rank is its frequency class above its hash."""
+    """Each line, reduced to what the join needs. A word's rank is its frequency class above its hash."""
     table = F.lit(classes)
 
     def rank(hashed: Column) -> Column:
-        counter = hashed.bitwiseAND(len(classes) - 1).cast("int")
-        frequency = F.ascii(F.substring(table, counter + 1, 1).cast("string")).cast("long")
-        return F.coalesce(F.shiftleft(frequency, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8)), F.lit(0))
-
-    hashes = F.expr(f"sort_array(array_distinct(transform({_words()}, word -> xxhash64(word))))")
-    hashed = lines.select(*_PLACE, computed_once(hashes).alias("hashes")).where("size(hashes) > 0")
-    ranked = hashed.select("*", computed_once(F.sort_array(F.transform("hashes", rank))).alias("ranks"))
+        counter = F.shiftrightunsigned(hashed, 65 - len(classes).bit_length()).cast("int")
+        frequency = F.ascii(F.substring(table, counter, 1).cast("string")).cast("long")
+        return F.shiftleft(frequency, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+
+    distinct = f"array_distinct(transform({_pieces()}, word -> xxhash64(word)))"
+    hashes = F.expr(f"sort_array(array_remove({distinct}, xxhash64('')))")
+    # Only projections: under a generator the sorts would not be compiled, and a filter would get a copy of them.
+    ranked = lines.withColumn("hashes", hashes).withColumn("ranks", F.sort_array(F.transform("hashes", rank)))
     return ranked.withColumn("size", F.size("ranks")).selectExpr(
         *_PLACE,
         "size",
@@ -155,24 +156,31 @@ def _pairs_by_prefix(sets: DataFrame, matched: DataFrame, jaccard: _Jaccard) ->
     """All pairs that pass the filters and whose later set has no match yet. `b` is the shorter, or else the earlier."""
     marks = broadcast_if_few(matched.withColumn("matched", F.lit(True)))
     marked = _joinable(sets, jaccard).join(marks, _PLACE, "left")
-    columns = "doc", "line_no", "size", "matched IS NULL AS seeking"
-    entries = "posexplode({}) AS (position, word)"
-    probes = marked.selectExpr("parity", *columns, entries.format("prefix"))
-    index = marked.selectExpr("parity", *columns, entries.format(f"slice(prefix, 1, {jaccard.prefix_length(True)})"))
+
+    def entries(side: str, words: str) -> DataFrame:
+        """This is by far the largest shuffle, so three small numbers travel as one."""
+        exploded = marked.selectExpr("*", f"posexplode({words}) AS (position, word)")
+        slot = "(2L * line_no + int(matched IS NULL)) * size + position AS slot"
+        return exploded.selectExpr("doc", "size", slot, "parity", "word").alias(side)
+
+    def unpacked(side: str) -> str:
+        slot, size = f"{side}.slot", f"{side}.size"
+        numbers = f"{slot} % {size} AS position, int({slot} DIV {size} DIV 2) AS line_no"
+        return f"struct({side}.doc, {size}, {side}.parity, {numbers}, {slot} DIV {size} % 2 = 1 AS seeking) AS {side}"
 
     # Positional filter: the words from a meeting on, and the few meetings before it, must be enough for a match.
     extra = f"b.size DIV {_WORDS_PER_EXTRA_MEETING}"
     conditions = [
-        "a.word = b.word",
         "a.size >= b.size",
         jaccard.may_match(),
         jaccard.is_enough(f"least(a.size - a.position, b.size - b.position) + {extra}"),
         f"IF({_is_later('a', 'b')}, a.seeking, {_is_later('b', 'a')} AND b.seeking AND a.size > b.size)",
     ]
-    meetings = probes.alias("a").join(index.alias("b"), F.expr(" AND ".join(conditions)))
-    least_overlap = f"({jaccard.percent}L * a.size + 99) DIV 100"
-    pairs = meetings.selectExpr(*_PAIR, f"least(1 + {extra}, {least_overlap}) AS needed")
-    return pairs.groupBy(*pairs.columns).count().where("count >= needed").drop("count", "needed")
+    probes, index = entries("a", "prefix"), entries("b", f"slice(prefix, 1, {jaccard.prefix_length(True)})")
+    meetings = probes.join(index, "word").selectExpr(unpacked("a"), unpacked("b")).where(" AND ".join(conditions))
+    needed = f"least(1 + {extra}, ({jaccard.percent}L * a.size + 99) DIV 100)"
+    pairs = meetings.groupBy(*map(F.expr, _PAIR)).agg(F.expr(f"count(*) >= min({needed}) AS met_enough"))
+    return pairs.where("met_enough").drop("met_enough")
 
 
 def _is_later(a: str, b: str) -> str:
@@ -181,11 +189,13 @@ def _is_later(a: str, b: str) -> str:
 
 def _later_matches(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The place of the later line of each pair whose words do match. Only the lines in a pair are split again."""
+    release_shuffles(pairs.sparkSession)
     pairs = written_out(pairs)
+    release_shuffles(pairs.sparkSession)
     wanted = broadcast_if_few(pairs.selectExpr("inline(array(one, other))").distinct(), 2 * pairs.count())
     fetched = written_out(lines.join(wanted, ["doc", "line_no"], "left_semi").distinct())
-    sets = fetched.select(*_PLACE, computed_once(F.expr(f"array_distinct({_words()})")).alias("words"))
-    sets = sets.withColumn("size", F.size("words"))
+    words = computed_once(F.expr(f"array_remove(array_distinct({_pieces()}), '')"))
+    sets = fetched.select(*_PLACE, words.alias("words")).withColumn("size", F.size("words"))
     both = pairs.join(sets.alias("a"), F.expr("one = struct(a.doc, a.line_no)"))
     both = both.join(sets.alias("b"), F.expr("other = struct(b.doc, b.line_no)"))
     matches = both.where(jaccard.is_enough("size(array_intersect(a.words, b.words))"))
