@@ -7,7 +7,7 @@ import pytest
 
 from tests.rows import archived, envelope, frame, json_message, values
 from tillroll.operators import audits, baskets, customers
-from tillroll.operators.components import connected_components
+from tillroll.operators.components import LINKS_PER_TASK_SETTING, connected_components
 from tillroll.operators.households import households
 from tillroll.operators.messages import declared_orders
 
@@ -65,7 +65,7 @@ def test_item_sets_equal_those_from_listing_every_subset(spark):
 
 
 def test_components_are_whole_though_no_task_sees_one(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    configure(LINKS_PER_TASK_SETTING, 50)
     draw = random.Random(8)
     chain, star, loner = [f"c{i}" for i in draw.sample(range(1000), 1000)], [f"s{i}" for i in range(500)], ["l"]
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), ("l", "l")]

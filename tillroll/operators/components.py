@@ -3,7 +3,8 @@
 Every step ranks the nodes at random, merges each into the best-ranked node it is known to be connected to, and
 continues with the links that remain between merged nodes. The graph shrinks by a constant factor each time, so even
 a chain of a million accounts takes some twenty steps, each cheaper than the last (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). Tasks speed this up by following links within each Arrow batch.
+"In-database connected component analysis", 2020). Each task follows a bounded number of links by itself, which
+speeds this up, and ends it once the graph has shrunk to that number.
 """
 
 from collections.abc import Iterator
@@ -16,24 +17,28 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
+LINKS_PER_TASK_SETTING, LINKS_PER_TASK = "spark.tillroll.linksPerTask", 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """A `component` for each `node` that occurs in the columns `a` and `b`. The label is one of its nodes."""
     kind = links.schema["a"].dataType.simpleString()
-    merges = []
+    per_task = int(links.sparkSession.conf.get(LINKS_PER_TASK_SETTING, str(LINKS_PER_TASK)))
+    links, merges = materialize(links.select("a", "b")), []
     for step in count():
-        ranked = links.select("a", "b", *(F.xxhash64(end, F.lit(step)).alias(f"rank_{end}") for end in "ab"))
+        tasks = links.count() // per_task + 1
+        ranked = links.repartition(tasks).withColumns({f"rank_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
         stars = materialize(ranked.mapInArrow(_stars, f"node {kind}, hub {kind}, rank bigint"))
+        if tasks == 1:
+            break
         merged = materialize(stars.groupBy("node").agg(F.min_by("hub", F.struct("rank", "hub")).alias("component")))
         merges.append(merged)
         links = stars.select(F.col("node").alias("a"), F.col("hub").alias("b"))
         links = _relabel(_relabel(links, "a", merged).distinct(), "b", merged).where("a != b")
         links = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if links.isEmpty():
-            break
 
     # From the smallest step back to the first, so that the full set of nodes is joined only once.
-    labels = merges.pop()
+    labels = stars.select("node", F.col("hub").alias("component"))
     for merged in reversed(merges):
         labels = _relabel(merged, "component", labels)
     return labels
@@ -45,8 +50,9 @@ def _relabel(rows: DataFrame, name: str, merged: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node of a batch with the best-ranked node that the batch's links connect it to."""
-    for batch in batches:
+    """Each node of a task with the best-ranked node that the task's links connect it to."""
+    if pieces := list(batches):
+        batch = pa.concat_batches(pieces)
         ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
         ids = ends.indices.to_numpy()
         rank = np.empty(len(ends.dictionary), np.int64)
