@@ -11,15 +11,15 @@ from tillroll.llm.near_duplicates import HammingIndex, drop_near_duplicates, fin
 def brute_force(rows):
     words = [words_of(text, ascii_lower=True) for _, text in rows]
     sets = [frozenset(tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1)) if w) for w in words]
-    labels = [id for id, _ in rows]
+    labels = [(id, row) for row, (id, _) in enumerate(rows)]
     for pair in similar_pairs(sets, 75):
         low, high = sorted(labels[at] for at in pair)
         labels = [low if label == high else label for label in labels]
-    return sorted((id, len(shingles), label, id == label) for (id, _), shingles, label in zip(rows, sets, labels))
+    return sorted((id, len(shingles), label, id == label) for (id, _), shingles, (label, _) in zip(rows, sets, labels))
 
 
 def found_in(spark, rows):
-    return find_near_duplicates(documents(spark, rows)).drop("text_hash").orderBy("doc_id", "n_shingles").collect()
+    return find_near_duplicates(documents(spark, rows)).drop("text_hash").orderBy("doc_id", "component_id").collect()
 
 
 def numbered(prefix, first, count):

@@ -8,8 +8,9 @@ Only the groups are wanted, so no bucket is paired up blindly:
 
 1. Documents with equal shingle sets become one node.
 2. The members of a bucket are compared with its most central member. That joins a group of copies in linear work.
-3. Members that are still outside their bucket's largest group are compared with the rest. In a crowded bucket this is
-   preceded by an exact bound, which sets aside the documents that merely share a passage.
+3. Members that are still outside their bucket's largest group are compared with the rest. Two exact bounds keep those
+   from becoming pairs: one sets aside the documents that merely share a passage, and a parity bitmap refutes variants
+   that have been edited too much.
 
 Every pair within the radius is thus compared on its full sets, or known to be in one group, or proven too different.
 """
@@ -30,6 +31,7 @@ from tillroll.operators.joins import join_back
 from tillroll.session import written_out
 
 _CROWDED_PAIRS = 256
+_PARITY_WORDS = 16
 _SET = ["n_shingles", "first_sum", "second_sum"]
 
 
@@ -86,10 +88,10 @@ def find_near_duplicates(
 ) -> DataFrame:
     """For each row `doc_id`, `text_hash`, `n_shingles`, `component_id` and `kept`.
 
-    A document is the set of the runs of `shingle_words` words in its whole `text`, held as 64-bit hashes; a shorter text
-    is one shingle. Words end at ASCII white space, and A to Z count as lower case. Documents are linked if the Jaccard
-    similarity of their sets is `percent` or more. `component_id` is the smallest `doc_id` that links lead to, and that
-    document is `kept`. A `percent` well under 75 needs an `index` with more errors.
+    A document is the set of the runs of `shingle_words` words in its whole `text`, held as 64-bit hashes; a shorter
+    text is one shingle. Words end at ASCII white space, and A to Z count as lower case. Documents are linked if the
+    Jaccard similarity of their sets is `percent` or more. `component_id` is the smallest `doc_id` that links lead to,
+    and that document is `kept`. A `percent` well under 75 needs an `index` with more errors.
 
     A row without words, text or `doc_id` is linked with nothing and kept. Repeated rows all get the same result, and
     rows that share only a `doc_id` are each judged by their own text. Other columns are ignored.
@@ -99,12 +101,10 @@ def find_near_duplicates(
     nodes = written_out(_distinct_sets(sketches))
     keys = index.keys(nodes)
     members = written_out(join_back(keys, keys.groupBy("key").count().where("count > 1"), ["key"], "inner"))
-    involved = written_out(nodes.join(members.groupBy("node").agg(F.sum("count").alias("centrality")), "node"))
-    sets = written_out(_shingle_sets(texts, involved, shingle_words))
+    sets = written_out(_shingle_sets(texts, nodes, members, shingle_words, index))
 
-    links = _confirmed(_pairs_with_centres(members, involved, index), sets, percent)
-    groups = written_out(connected_components(links))
-    more = _confirmed(_pairs_across_groups(members, involved, groups, sets, index, percent), sets, percent)
+    groups = written_out(connected_components(_links(_pairs_with_centres(members, sets), sets, index, percent)))
+    more = _links(_pairs_across_groups(members, groups, sets, percent), sets, index, percent)
     if not more.isEmpty():
         groups = written_out(connected_components(groups.toDF("a", "b").union(more)))
     return _label_rows(sketches, nodes, groups)
@@ -148,9 +148,8 @@ def _sketches(texts: DataFrame, length: int, index: HammingIndex) -> DataFrame:
             signatures = np.zeros((len(block), index.chunks), np.int64)
             signatures[sizes > 0] = index.signatures(shingles, offsets[:-1][sizes > 0])
             sums = (np.diff(offsets_of(hashes.view(np.int64))[offsets]) for hashes in (shingles, scramble(shingles)))
-            lists = pa.ListArray.from_arrays(np.arange(len(block) + 1) * index.chunks, signatures.ravel())
             names = ["doc_id", "text_hash", *_SET, "signature"]
-            yield pa.record_batch([block["doc_id"], block["text_hash"], sizes, *sums, lists], names)
+            yield pa.record_batch([block["doc_id"], block["text_hash"], sizes, *sums, _as_lists(signatures)], names)
 
     schema = "doc_id long, text_hash long, n_shingles long, first_sum long, second_sum long, signature array<long>"
     return texts.mapInArrow(sketch, schema)
@@ -163,20 +162,44 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return linkable.groupBy(*_SET).agg(first).select(F.monotonically_increasing_id().alias("node"), *_SET, "first.*")
 
 
-def _shingle_sets(texts: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
+def _shingle_sets(
+    texts: DataFrame, nodes: DataFrame, members: DataFrame, length: int, index: HammingIndex
+) -> DataFrame:
+    """The full sets of the nodes that share a bucket. `centrality` is the size of all their buckets together."""
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             shingles, offsets = _shingles(block["text"], length)
-            lists = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
-            yield pa.record_batch({"node": block["node"], "shingles": lists})
+            parity = np.zeros((len(block), _PARITY_WORDS), np.uint64)
+            cells = np.repeat(np.arange(len(block)), np.diff(offsets)), (shingles >> 6) % _PARITY_WORDS
+            np.bitwise_xor.at(parity, cells, np.uint64(1) << (shingles & 63))
+            columns = {
+                "n_shingles": np.diff(offsets),
+                "signature": _as_lists(index.signatures(shingles, offsets[:-1])),
+                "parity": _as_lists(parity.view(np.int64)),
+                "shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64)),
+            }
+            yield pa.record_batch({"node": block["node"], "centrality": block["centrality"]} | columns)
+
+    centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
+    wanted = written_out(nodes.select("doc_id", "text_hash", "node").join(centrality, "node"))
+    once = texts.join(broadcast_if_few(wanted), ["doc_id", "text_hash"]).select("node", "centrality", "text").distinct()
+    lists = "signature array<long>, parity array<long>, shingles array<long>"
+    return once.mapInArrow(expand, f"node long, centrality long, n_shingles long, {lists}")
+
 
-    wanted = broadcast_if_few(nodes.select("doc_id", "text_hash", "node"))
-    once = texts.join(wanted, ["doc_id", "text_hash"]).select("node", "text").distinct()
-    return once.mapInArrow(expand, "node long, shingles array<long>")
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _is_enough(overlap: str, sizes: str, percent: int) -> Column:
-    return F.expr(f"{100 + percent}L * {overlap} >= {percent}L * ({sizes})")
+def _is_enough(overlap: str, percent: int) -> Column:
+    return F.expr(f"{100 + percent}L * {overlap} >= {percent}L * (one.n_shingles + other.n_shingles)")
+
+
+def _parity_allows(percent: int) -> Column:
+    """Each bit that differs stands for at least one shingle that only one of the two sets has."""
+    differing = " + ".join(f"bit_count(one.parity[{at}] ^ other.parity[{at}])" for at in range(_PARITY_WORDS))
+    return _is_enough(f"shiftright(one.n_shingles + other.n_shingles - ({differing}), 1)", percent)
 
 
 def _with_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -184,33 +207,38 @@ def _with_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(nodes.alias("one"), F.expr("a = one.node")).join(nodes.alias("other"), F.expr("b = other.node"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = written_out(pairs)
-    ends = broadcast_if_few(pairs.selectExpr("explode(array(a, b)) AS node"), 2 * pairs.count())
-    both = _with_ends(pairs, sets.join(ends, "node", "left_semi"))
-    overlap = "size(array_intersect(one.shingles, other.shingles))"
-    similar = _is_enough(overlap, "size(one.shingles) + size(other.shingles)", percent)
+def _links(pairs: DataFrame, sets: DataFrame, index: HammingIndex, percent: int) -> DataFrame:
+    """The pairs within the radius that their full sets confirm. Only the sets that are needed for that are moved."""
+    sketches = sets.select("node", "n_shingles", "signature", "parity")
+    sketched = _with_ends(pairs, broadcast_if_few(sketches, sets.count() * (index.chunks + _PARITY_WORDS)))
+    is_near = index.within_radius("one.signature", "other.signature") & _parity_allows(percent)
+    near = written_out(sketched.where(is_near).select("a", "b"))
+
+    count = near.count()
+    ends = broadcast_if_few(near.selectExpr("explode(array(a, b)) AS node"), 2 * count)
+    both = _with_ends(broadcast_if_few(near, count), sets.join(ends, "node", "left_semi"))
+    similar = _is_enough("size(array_intersect(one.shingles, other.shingles))", percent)
     return written_out(both.where(similar).select("a", "b"))
 
 
-def _pairs_with_centres(members: DataFrame, nodes: DataFrame, index: HammingIndex) -> DataFrame:
+def _pairs_with_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The member whose buckets are fullest is the one most like all others, typically the original of a group."""
-    rated = members.join(broadcast_if_few(nodes.select("node", "centrality")), "node")
+    rated = members.join(broadcast_if_few(sets.select("node", "centrality")), "node")
     centres = rated.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("b"))
-    pairs = join_back(members, centres, ["key"], "inner").selectExpr("node AS a", "b").where("a != b").distinct()
-    return _with_ends(pairs, nodes).where(index.within_radius("one.signature", "other.signature")).select("a", "b")
+    pairs = join_back(members, broadcast_if_few(centres, members.count() // 2), ["key"], "inner")
+    return pairs.selectExpr("node AS a", "b").where("a != b").distinct()
 
 
-def _pairs_across_groups(
-    members: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame, index: HammingIndex, percent: int
-) -> DataFrame:
-    """The pairs within the radius that lie in different groups and may still be similar enough."""
+def _pairs_across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs in a bucket that lie in different groups and may still be similar enough."""
     labelled = members.join(broadcast_if_few(groups), "node", "left")
     labelled = labelled.selectExpr("key", "node", "coalesce(component, node) AS component")
     shares = labelled.groupBy("key", "component").count()
-    buckets = shares.groupBy("key").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("top"))
+    top = F.max(F.struct("count", "component")).alias("top")
+    buckets = shares.groupBy("key").agg(F.sum("count").alias("size"), top)
+    buckets = broadcast_if_few(buckets.where("top.count < size"), members.count() // 2)
     mixed = written_out(
-        join_back(labelled, buckets.where("top.count < size"), ["key"], "inner").selectExpr(
+        join_back(labelled, buckets, ["key"], "inner").selectExpr(
             "key",
             "node",
             "component",
@@ -219,14 +247,16 @@ def _pairs_across_groups(
         )
     )
 
-    entries = mixed.join(nodes.select("node", "n_shingles", "signature"), "node")
-    entries = entries.join(_shingles_in_other_groups(mixed.where("crowded"), sets), "node", "left")
-    entries = entries.withColumn("reach", F.expr("IF(crowded, coalesce(elsewhere, 0), n_shingles)"))
+    count = sets.count()
+    elsewhere = broadcast_if_few(_shingles_in_other_groups(mixed.where("crowded"), sets), count)
+    entries = mixed.join(broadcast_if_few(sets.select("node", "n_shingles", "parity"), count * _PARITY_WORDS), "node")
+    reach = F.expr("IF(crowded, coalesce(elsewhere, 0), n_shingles)")
+    entries = entries.join(elsewhere, "node", "left").withColumn("reach", reach)
     entries = written_out(entries.where(f"100 * reach >= {percent} * n_shingles"))
     meet = (
         F.expr("one.key = other.key AND (NOT other.outsider OR one.component < other.component)")
-        & _is_enough("least(one.reach, other.reach)", "one.n_shingles + other.n_shingles", percent)
-        & index.within_radius("one.signature", "other.signature")
+        & _is_enough("least(one.reach, other.reach)", percent)
+        & _parity_allows(percent)
     )
     pairs = entries.where("outsider").alias("one").join(entries.alias("other"), meet)
     return pairs.selectExpr("least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b").distinct()
