@@ -130,6 +130,16 @@ def test_the_changelogs_are_forwarded_as_keyed_json(run, processed, monkeypatch)
     assert len(revenue) == 2 and ({"category": "drinks", "window_start": START_MS}, first_minute) in revenue
 
 
+def test_a_log_is_processed_with_changes_rekeyed_and_erased(run, space):
+    run("publish", requests="order_requests")
+    inputs = {"orders": "orders", "changes": "profile_log", "profiles": "user_profiles"}
+    run("process-with-changes", discounts="tier_discounts", max_wait_ms=0, **inputs)
+    run("rekey", processed="processed-orders")
+    assert pq.read_table(space.output_path("rekeyed-orders"))["msg_offset"].to_pylist() == [0, 1]
+    account = run("erase", processed="processed-orders", history="order_history", letters="orders-dlq", **inputs)
+    assert {"|order_log|0|0|3|", "|processed_log|0|0|2|", "|dead_letter_log|0|0|1|"} < set(account.split())
+
+
 def test_a_pull_prints_every_row(run):
     assert run("pull", sql="SELECT * FROM range(1000)").split() == ["|id|", *(f"|{id}|" for id in range(1000))]
 
