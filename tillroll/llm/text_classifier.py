@@ -85,7 +85,8 @@ class TextClassifier:
     examples: int
 
     def log_odds(self, profile: Profile) -> np.ndarray:
-        return self.lexicon.features(profile) @ self.weights + self.bias
+        # A matrix product would give equal texts different last digits, by their place in the block.
+        return (self.lexicon.features(profile) * self.weights).sum(axis=1) + self.bias
 
 
 def train_classifiers(
