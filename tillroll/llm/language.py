@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 
 _BATCH_TEXTS = 16
 _EXAMPLES_PER_TASK = 500
+_STRATA = 250
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
@@ -79,15 +80,18 @@ def train_language_model(
     one counts once. The languages take turns in giving `landmarks`, which should be several times as many.
     """
     sample = _sample(examples, examples_per_language)
-    chosen = sample.orderBy("turn", "lang").limit(landmarks)
-    packed = from_text(lambda texts: _packed_presence(kernel, texts), "binary")
-    rows = written_out(chosen).select("lang", "turn", packed.alias("grams")).collect()
-    if not rows:
+    sizes = dict(sample.groupBy("lang").count().collect())
+    if not sizes:
         return LanguageModel(kernel, (), np.zeros((1 << kernel.bits, 0), np.float32))
-    languages = sorted({row.lang for row in rows})
+    languages = sorted(sizes)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn")).alias("place")
+    turns = sample.select("lang", "turn", place).orderBy("place", "lang").limit(max(landmarks, len(languages)))
+    packed = from_text(lambda texts: _packed_presence(kernel, texts), "binary")
+    rows = sample.join(F.broadcast(turns), ["lang", "turn"]).select("lang", "turn", packed.alias("grams")).collect()
     basis = np.array([np.frombuffer(row.grams, np.uint8) for row in sorted(rows)])
 
-    gram, targets = np.hsplit(_normal_equations(sample, kernel, basis, languages), [len(basis)])
+    spread = sample.repartition(parts_for(sum(sizes.values()), _EXAMPLES_PER_TASK))
+    gram, targets = np.hsplit(_normal_equations(spread, kernel, basis, languages), [len(basis)])
     vectors = _unit_rows(np.unpackbits(basis, axis=1).astype(np.float32))
     coefficients = np.linalg.lstsq(gram + ridge * (vectors @ vectors.T), targets, rcond=1e-10)[0]
     return LanguageModel(kernel, languages, vectors.T @ coefficients.astype(np.float32))
@@ -124,15 +128,24 @@ def _has_letter() -> Column:
 
 
 def _sample(examples: DataFrame, per_language: int) -> DataFrame:
-    """Ids are drawn first, so that only the chosen texts are moved. Each task passes on its own first ones only."""
+    """Ids are drawn first, so that only the chosen texts are moved. A language is drawn from in many strata at once."""
     labelled = examples.select("doc_id", "lang", whole_text()).dropna(subset=["doc_id", "lang"]).where(_has_letter())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = labelled.select("doc_id", "lang").distinct().withColumn("turn", turn).where(F.col("turn") <= per_language)
+    strata, draw = min(per_language, _STRATA), F.xxhash64("doc_id")
+    rank = F.row_number().over(Window.partitionBy("lang", "stratum").orderBy(draw, "doc_id"))
+    ids = (
+        labelled.select("doc_id", "lang", F.pmod(draw, F.lit(strata)).alias("stratum"))
+        .distinct()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= per_language // strata)
+        .selectExpr("doc_id", "lang", f"rank * {strata} + stratum AS turn")
+    )
     chosen = labelled.join(broadcast_if_few(written_out(ids)), ["doc_id", "lang"])
     return written_out(chosen.groupBy("lang", "turn").agg(F.min("text").alias("text")))
 
 
-def _normal_equations(sample: DataFrame, kernel: BlendedSpectrum, basis: np.ndarray, languages: list[str]) -> np.ndarray:
+def _normal_equations(
+    sample: DataFrame, kernel: BlendedSpectrum, basis: np.ndarray, languages: list[str]
+) -> np.ndarray:
     """K'K beside K'Y, where K holds the kernel of each example with each landmark and Y marks its language."""
     shared = share(sample.sparkSession, basis)
 
@@ -144,13 +157,12 @@ def _normal_equations(sample: DataFrame, kernel: BlendedSpectrum, basis: np.ndar
             sums = similarity.T.astype(np.float64) @ np.hstack([similarity, marks])
             yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    spread = sample.repartition(parts_for(sample.count(), _EXAMPLES_PER_TASK))
-    cells = spread.mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    cells = sample.mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     return cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(len(basis), -1)
 
 
 def _packed_presence(kernel: BlendedSpectrum, texts: pa.Array) -> pa.Array:
-    return pa.array([np.packbits(row > 0).tobytes() for matrix in kernel.presence(texts) for row in matrix], pa.binary())
+    return pa.array([np.packbits(row > 0).tobytes() for matrix in kernel.presence(texts) for row in matrix])
 
 
 def _unit_rows(presence: np.ndarray) -> np.ndarray:
