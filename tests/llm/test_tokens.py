@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose
 from tillroll.llm import queries, tokens
 from tillroll.llm.merge_automaton import ByteTransducer, MergeAutomaton
-from tillroll.llm.tokenizer import DEFAULT_FILE, load_tokenizer
+from tillroll.llm.tokenizer import DEFAULT_FILE, compile_tokenizer, read_vocabulary
 from tillroll.llm.word_splitter import WordSplitter
 
 TRICKY = [*"aaeelrstvmd''   \n\t1.!é中😀\x00\x1c\x85\xa0 ", "<|endoftext|>", "<|endof", "the", "ing"]
@@ -83,7 +83,7 @@ def test_every_character_is_split_as_the_library_splits_it(library):
 def test_contractions_gaps_and_special_strings_in_any_order(library):
     pick = random.Random(1)
     texts = ["".join(pick.choices(TRICKY, k=pick.randrange(12))) for _ in range(5000)]
-    expected, tokenizer = [ids_of(library, text) for text in texts], load_tokenizer()
+    expected, tokenizer = [ids_of(library, text) for text in texts], compile_tokenizer(read_vocabulary())
     encoded = tokenizer.encode(pa.array(texts))
     assert encoded.to_pylist() == expected
     assert tokenizer.count(pa.array(texts)).tolist() == [len(ids) for ids in expected]
@@ -117,7 +117,7 @@ def test_broken_ids_and_broken_text(spark, library):
 
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        compile_tokenizer(read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     with pytest.raises(ValueError, match="earlier merges"):
         MergeAutomaton([(b"ab", b"c"), (b"a", b"b")])
 

@@ -1,26 +1,42 @@
 """What the corpus operators ask of the cluster: shared models, joins by size, and work cut into bounded parts."""
 
 import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import scratch_folder
+from tillroll.sources.files import Files
+
 BROADCAST_ROWS_SETTING = "spark.tillroll.broadcastRows"
 _BROADCAST_ROWS = 1_000_000
 
 
-class _WithItsCode:
-    def __init__(self, value: object):
-        self.value = value
+class _Pickled:
+    def __init__(self, data: bytes):
+        self.data = data
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self.value),)
+        return pickle.loads, (self.data,)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of a fixed size with its classes. A Python worker loads it once and keeps it between tasks."""
-    return spark.sparkContext.broadcast(_WithItsCode(model))
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
+
+
+def build_and_share(spark: SparkSession, build: Callable[[], object]) -> Broadcast:
+    """Like `share`, for a model that takes much more memory to build than to ship. A task builds it."""
+
+    def run(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [cloudpickle.dumps(build())]})
+
+    ((data,),) = spark.range(1, numPartitions=1).mapInArrow(run, "model binary").collect()
+    return spark.sparkContext.broadcast(_Pickled(bytes(data)))
 
 
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
@@ -32,6 +48,15 @@ def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if count is None else count) <= most else rows
 
 
+@contextmanager
+def written_out_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` as a table in a new folder inside the shared one, which is removed at the end of the block."""
+    spark, beside = rows.sparkSession, scratch_folder(rows.sparkSession)
+    with Files(spark, beside).staging(beside) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Give executors back the disk of steps that are written out. Spark does so only when it collects its garbage."""
     spark._jvm.System.gc()

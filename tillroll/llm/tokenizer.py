@@ -4,7 +4,6 @@ import json
 import os
 import re
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -90,17 +89,17 @@ class Tokenizer:
         return _Split(np.frombuffer(data, np.uint8), offsets, starts, ends, added_starts, added_ids)
 
 
-def load_tokenizer(path: str | None = None) -> Tokenizer:
-    """Compile a file of the `tokenizers` library; by default DEFAULT_FILE in the folder that TOKENIZER_DIR names.
+def read_vocabulary(path: str | None = None) -> bytes:
+    """A file of the `tokenizers` library; by default DEFAULT_FILE in the folder that TOKENIZER_DIR names.
 
-    Only the submitting machine reads it. Truncation, padding and tokens to put around a text are ignored.
+    Only the submitting machine reads it.
     """
-    return _compiled(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8"))
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
 
 
-@lru_cache(maxsize=2)
-def _compiled(content: str) -> Tokenizer:
-    file = json.loads(content)
+def compile_tokenizer(vocabulary: bytes) -> Tokenizer:
+    """Truncation, padding and tokens to put around a text are ignored."""
+    file = json.loads(vocabulary)
     _check_supported(file)
     # The format writes a byte as the Latin-1 character if that is visible, and the others as U+0100 and up.
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]

@@ -1,20 +1,22 @@
 """Counting, encoding and decoding the tokens of a corpus. Each is one pass without a shuffle.
 
 All three give one row for each input row, so repeated rows are repeated and no rows give none. Other columns pass
-through, null or not, unless a result has their name. `vocabulary` is the path that `load_tokenizer` takes.
+through, null or not, unless a result has their name. `vocabulary` is the path that `read_vocabulary` takes.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.cluster import share
+from tillroll.llm.cluster import build_and_share
 from tillroll.llm.texts import from_text, in_blocks, utf8_bytes, whole_text
-from tillroll.llm.tokenizer import load_tokenizer
+from tillroll.llm.tokenizer import compile_tokenizer, read_vocabulary
 
 ID_BYTES = 4
 _DECODED_ROWS = 256
@@ -27,7 +29,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     by a parallel prefix scan. The second has the number of emitted tokens on each transition. It enters every word in
     its start state, so all words run side by side, and a prefix sum over their transitions gives each text's count.
     """
-    tokenizer = share(docs.sparkSession, load_tokenizer(vocabulary))
+    tokenizer = _shared_tokenizer(docs, vocabulary)
     n_tokens = from_text(lambda texts: pa.array(tokenizer.value.count(texts)), "long")
     return docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": n_tokens})
 
@@ -37,7 +39,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, packed: bool = False)
 
     The ids are a list or, if `packed`, the little-endian 32-bit integers that a data loader maps into memory.
     """
-    tokenizer = share(docs.sparkSession, load_tokenizer(vocabulary))
+    tokenizer = _shared_tokenizer(docs, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
@@ -53,7 +55,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     Ids that are null or not in the vocabulary spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    tokenizer = share(encoded.sparkSession, load_tokenizer(vocabulary))
+    tokenizer = _shared_tokenizer(encoded, vocabulary)
     packed = encoded.schema["token_ids"].dataType.typeName() == "binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +68,10 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return encoded.drop("text").mapInArrow(run, _replaced(encoded, "text", "text", "string"))
 
 
+def _shared_tokenizer(rows: DataFrame, vocabulary: str | None) -> Broadcast:
+    return build_and_share(rows.sparkSession, partial(compile_tokenizer, read_vocabulary(vocabulary)))
+
+
 def _replaced(rows: DataFrame, old: str, new: str, kind: str) -> StructType:
     return rows.drop(old).withColumn(new, F.lit(None).cast(kind)).schema
 
