@@ -9,7 +9,9 @@ A line goes as soon as it has one earlier match, so large groups need not be pai
 one. Then each set is tried against the earliest that looks like it, and only those still without a match seek further.
 """
 
+import zlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,21 +86,25 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
 
 def _pieces() -> str:
     """A line's words, and empty strings. Splitting at one plain character is several times faster than at a pattern."""
-    spaced = "lower(line)"
-    for blank in "\t\v\f\r":
-        spaced = f"replace({spaced}, chr({ord(blank)}), ' ')"
-    return f"split({spaced}, ' ')"
+    blanks = [f"chr({ord(blank)})" for blank in "\t\v\f\r"]
+    spaced = reduce("replace({}, {}, ' ')".format, blanks, "line")
+    has_blanks = " OR ".join(f"contains(line, {blank})" for blank in blanks)
+    return f"split(lower(IF({has_blanks}, {spaced}, line)), ' ')"
 
 
 def _frequency_classes(lines: DataFrame, bits: int) -> bytes:
-    """A byte for each counter from 1 on, which grows with the logarithm of how often the corpus holds its words."""
+    """A byte for each counter from 1 on, whose checksum grows with the logarithm of its words' frequency.
+
+    A checksum is the quickest way that SQL has from a byte to a number, and no two bytes share its top eight bits.
+    """
+    by_checksum = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))[::2]
     words = lines.selectExpr(f"explode({_pieces()}) AS word")
     counts = words.groupBy(F.expr(f"int(shiftrightunsigned(xxhash64(word), {64 - bits})) AS counter")).count()
     entry = F.expr("shiftleft(bigint(counter), 8) + least(127, int(3 * log2(count)))")
     classes = bytearray(2**bits)
     for row in counts.groupBy(F.expr(f"counter DIV {_COUNTERS_PER_ROW}")).agg(F.collect_list(entry)).collect():
         for packed in row[1]:
-            classes[(packed >> 8) - 1] = packed & 0xFF
+            classes[(packed >> 8) - 1] = by_checksum[packed & 0xFF]
     return bytes(classes)
 
 
@@ -108,8 +114,7 @@ def _sketches(lines: DataFrame, classes: bytes, jaccard: _Jaccard) -> DataFrame:
 
     def rank(hashed: Column) -> Column:
         counter = F.shiftrightunsigned(hashed, 65 - len(classes).bit_length()).cast("int")
-        frequency = F.ascii(F.substring(table, counter, 1).cast("string")).cast("long")
-        return F.shiftleft(frequency, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        return F.shiftleft(F.crc32(F.substring(table, counter, 1)), 31) + F.shiftrightunsigned(hashed, 9)
 
     distinct = f"array_distinct(transform({_pieces()}, word -> xxhash64(word)))"
     hashes = F.expr(f"sort_array(array_remove({distinct}, xxhash64('')))")
