@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
-from tillroll.llm.cluster import broadcast_if_few, release_shuffles
+from tillroll.llm.cluster import broadcast_if_few, release_shuffles, written_out_briefly
 from tillroll.operators.joins import join_back
 from tillroll.session import written_out
 
@@ -68,12 +68,13 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, rarity_bits: int =
     jaccard = _Jaccard(percent)
     keyed = docs.selectExpr(f"{_DOC} AS doc", "xxhash64(text) AS text_hash", "text")
     lines = keyed.selectExpr("doc", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    sketches = written_out(_sketches(lines, _frequency_classes(lines, rarity_bits), jaccard)).where("size > 0")
-    sets = written_out(_distinct_sets(sketches))
+    with written_out_briefly(_sketches(lines, _frequency_classes(lines, rarity_bits), jaccard)) as sketches:
+        sets = written_out(_distinct_sets(sketches.where("size > 0")))
+        repeats = written_out(_lines_of_repeated_sets(sketches, sets))
 
     followers = written_out(_later_matches(_pairs_with_leaders(sets, jaccard), lines, jaccard))
     others = _later_matches(_pairs_by_prefix(sets, followers, jaccard), lines, jaccard)
-    removed = written_out(_removed_lines(sketches, sets, followers.union(others)))
+    removed = written_out(_removed_lines(repeats, written_out(followers.union(others))))
     return _without(docs, removed)
 
 
@@ -137,6 +138,12 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select(*_SET, "first.*", "prefix", "extremes", "lines")
 
 
+def _lines_of_repeated_sets(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """The place of each line whose set occurs more than once, and that of its `first` line."""
+    firsts = broadcast_if_few(sets.where("lines > 1").select(*_SET, F.struct(*_PLACE).alias("first")))
+    return sketches.join(firsts, _SET).select(*_PLACE, "first")
+
+
 def _joinable(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """A set so small that one more word spoils the match has no partner but its equals."""
     return sets.where(f"100L * size >= {jaccard.percent}L * (size + 1)")
@@ -196,8 +203,8 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> Dat
     """The place of the later line of each pair whose words do match. Only the lines in a pair are split again."""
     release_shuffles(pairs.sparkSession)
     pairs = written_out(pairs)
-    release_shuffles(pairs.sparkSession)
     wanted = broadcast_if_few(pairs.selectExpr("inline(array(one, other))").distinct(), 2 * pairs.count())
+    release_shuffles(pairs.sparkSession)
     fetched = written_out(lines.join(wanted, ["doc", "line_no"], "left_semi").distinct())
     words = computed_once(F.expr(f"array_remove(array_distinct({_pieces()}), '')"))
     sets = fetched.select(*_PLACE, words.alias("words")).withColumn("size", F.size("words"))
@@ -207,13 +214,11 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> Dat
     return matches.selectExpr(*(f"IF(one > other, a.{name}, b.{name}) AS {name}" for name in _PLACE)).distinct()
 
 
-def _removed_lines(sketches: DataFrame, sets: DataFrame, matched: DataFrame) -> DataFrame:
-    """All lines of a set that has an earlier match, and of any other set those after its first."""
-    marks = broadcast_if_few(written_out(matched.withColumn("matched", F.lit(True))))
-    affected = sets.join(marks, _PLACE, "left").where("matched OR lines > 1")
-    firsts = broadcast_if_few(written_out(affected.select(*_SET, "doc", "line_no", "matched")))
-    removed = sketches.alias("a").join(firsts.alias("b"), _SET).where(f"b.matched OR {_is_later('a', 'b')}")
-    return removed.select("a.doc", "a.line_no", "a.text_hash")
+def _removed_lines(repeats: DataFrame, matched: DataFrame) -> DataFrame:
+    """All lines of a set whose first line is `matched`, and of any other set those after its first."""
+    marks = broadcast_if_few(matched.select(F.struct(*_PLACE).alias("first"), F.lit(True).alias("matched")))
+    later = repeats.alias("a").join(marks, "first", "left").where(f"matched OR {_is_later('a', 'first')}")
+    return later.select(*_PLACE).unionByName(matched)
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
