@@ -2,14 +2,15 @@
 
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import scratch_folder
+from tillroll import session
 from tillroll.sources.files import Files
 
 BROADCAST_ROWS_SETTING = "spark.tillroll.broadcastRows"
@@ -48,18 +49,42 @@ def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if count is None else count) <= most else rows
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """`rows` as a table in the shared folder. The disk and memory that it took to compute them are given back."""
+    table = session.written_out(rows)
+    release_finished_steps(rows.sparkSession)
+    return table
+
+
 @contextmanager
 def written_out_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as a table in a new folder inside the shared one, which is removed at the end of the block."""
-    spark, beside = rows.sparkSession, scratch_folder(rows.sparkSession)
+    spark, beside = rows.sparkSession, session.scratch_folder(rows.sparkSession)
     with Files(spark, beside).staging(beside) as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Give executors back the disk of steps that are written out. Spark does so only when it collects its garbage."""
+def release_finished_steps(spark: SparkSession) -> None:
+    """Keep a job of many steps as small as its largest one.
+
+    Spark drops the shuffle files and broadcasts of a finished step only when its JVM collects garbage.
+    """
     spark._jvm.System.gc()
+    with suppress(Py4JJavaError):  # Older Java releases lack the command.
+        trim_native_heap(spark)
+
+
+def trim_native_heap(spark: SparkSession) -> str:
+    """Run `jcmd System.trim_native_heap` and give its report. It returns what compiling plans has left with malloc."""
+    java, javax, new_array = spark._jvm.java, spark._jvm.javax, spark.sparkContext._gateway.new_array
+    # The server's own class is not public, so the method has to come from its interface.
+    types, arguments = new_array(java.lang.Class, 4), new_array(java.lang.Object, 4)
+    names = "javax.management.ObjectName", "java.lang.String", "[Ljava.lang.Object;", "[Ljava.lang.String;"
+    types[:] = [java.lang.Class.forName(name) for name in names]
+    arguments[:2] = javax.management.ObjectName("com.sun.management:type=DiagnosticCommand"), "systemTrimNativeHeap"
+    invoke = java.lang.Class.forName("javax.management.MBeanServer").getMethod("invoke", types)
+    return invoke.invoke(java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
 
 
 def parts_for(total: int, per_part: int) -> int:

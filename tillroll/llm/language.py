@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
-from tillroll.llm.cluster import broadcast_if_few, parts_for, share
+from tillroll.llm.cluster import broadcast_if_few, parts_for, share, written_out
 from tillroll.llm.texts import from_text, whole_text
-from tillroll.session import written_out
 
 UNDETERMINED = "und"
 

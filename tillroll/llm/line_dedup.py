@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
-from tillroll.llm.cluster import broadcast_if_few, release_shuffles, written_out_briefly
+from tillroll.llm.cluster import broadcast_if_few, written_out, written_out_briefly
 from tillroll.operators.joins import join_back
-from tillroll.session import written_out
 
 # A prefix has one word more than it must for every so many in its set. Long lines then have to meet several times.
 _WORDS_PER_EXTRA_MEETING = 48
@@ -201,10 +200,8 @@ def _is_later(a: str, b: str) -> str:
 
 def _later_matches(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The place of the later line of each pair whose words do match. Only the lines in a pair are split again."""
-    release_shuffles(pairs.sparkSession)
     pairs = written_out(pairs)
     wanted = broadcast_if_few(pairs.selectExpr("inline(array(one, other))").distinct(), 2 * pairs.count())
-    release_shuffles(pairs.sparkSession)
     fetched = written_out(lines.join(wanted, ["doc", "line_no"], "left_semi").distinct())
     words = computed_once(F.expr(f"array_remove(array_distinct({_pieces()}), '')"))
     sets = fetched.select(*_PLACE, words.alias("words")).withColumn("size", F.size("words"))

@@ -24,11 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.cluster import broadcast_if_few
+from tillroll.llm.cluster import broadcast_if_few, written_out
 from tillroll.llm.texts import Words, in_blocks, offsets_of, run_starts, scramble, whole_text
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import join_back
-from tillroll.session import written_out
 
 _CROWDED_PAIRS = 256
 _PARITY_WORDS = 16

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.cluster import parts_for
-from tillroll.session import written_out
+from tillroll.llm.cluster import parts_for, written_out
 
 
 def training_costs(*lengths: int, overhead: int = 128, attention_parity: int = 32768) -> dict[int, float]:

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
-from tillroll.llm.cluster import broadcast_if_few
+from tillroll.llm.cluster import broadcast_if_few, written_out
 from tillroll.llm.robust_covariance import chi_squared_quantile, fit_cohorts, squared_distance
-from tillroll.session import written_out
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30

@@ -12,8 +12,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.cluster import broadcast_if_few
-from tillroll.session import written_out
+from tillroll.llm.cluster import broadcast_if_few, written_out
 
 _SHELLS_PER_DOUBLING = 32
 _NORMAL_QUARTILE_RANGE = 1.349
