@@ -152,7 +152,7 @@ class ByteTransducer:
         """A very long word would soon be the only one left in the arrays, where a plain loop is far faster."""
         state, taken = 0, []
         for at, byte in enumerate(data[start:end].tobytes(), start):
-            if not (transition := self._table.item(byte * self._max_states + state)):
+            if not (transition := self._table.item(state << 8 | byte)):
                 # Compiling may number the states anew, so the transitions so far are handed over first.
                 yield np.arange(at - len(taken), at), np.array(taken, np.int32)
                 taken, transition = [], self._transitions(np.array([state]), np.array([byte])).item()
@@ -163,13 +163,12 @@ class ByteTransducer:
     def _transitions(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
         if len(self._states) + len(states) > self._max_states:
             states = self._start_afresh(states)
-        cells = read * self._max_states + states
+        cells = states << 8 | read
         found = self._table.take(cells)
         if found.all():
             return found
         for cell in np.unique(cells[found == 0]).tolist():
-            byte, state = divmod(cell, self._max_states)
-            self._table[cell] = self._compile(state, byte)
+            self._table[cell] = self._compile(*divmod(cell, 256))
         return self._table.take(cells)
 
     def _compile(self, state: int, byte: int) -> int:
