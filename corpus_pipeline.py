@@ -22,7 +22,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the languages that the documents are labelled with.
 
     A document whose own label is null or wrong is judged by its text like any other. Repeated rows share a fate.
-    Without any label to learn from, no language is known and no document stays.
+    Without any label to learn from, every text with a letter stays.
     """
     return docs.where(is_identified(spark, train_language_model(docs.where(~is_held_out()))))
 

@@ -38,3 +38,8 @@ def test_the_given_corpus_keeps_most_good_documents_and_no_junk(spark, data_dir,
     packed = {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()}
     good, junk = ({id for id, row in given_labels.items() if row["quality"] == mark} for mark in (1, 0))
     assert len(packed & good) > 0.8 * len(good) and len(packed & junk) < 0.05 * len(junk)
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    docs = documents(spark, [(1, prose(1), None), (2, prose(2, lang="de"), None), (3, "1 2 3", None), (4, None, None)])
+    assert sorted(row.doc_id for row in corpus_pipeline.language_id(spark, docs, "").collect()) == [1, 2]

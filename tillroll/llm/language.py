@@ -108,8 +108,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def is_identified(spark: SparkSession, model: LanguageModel, min_lead: float = 0.2) -> Column:
-    """Whether `text` is in a language of the model, with a score `min_lead` of the way from a blind guess to 1."""
-    blind = 1 / max(len(model.languages), 1)
+    """Whether `text` is in a language of the model, with a score `min_lead` of the way from a blind guess to 1.
+
+    A model that saw no example has no ground to reject a text with a letter.
+    """
+    if not model.languages:
+        return _has_letter().eqNullSafe(True)
+    blind = 1 / len(model.languages)
     return _verdict(spark, model)["score"] >= blind + min_lead * (1 - blind)
 
 
