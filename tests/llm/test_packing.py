@@ -1,12 +1,14 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tillroll.llm import queries
-from tillroll.llm.packing import DEFAULT_COSTS, best_fit, pack_sequences
+from tillroll.llm.packing import DEFAULT_COSTS, best_fit, fill_sequences, pack_sequences
 
 SIZES = "doc_id long, n_tokens long, shard string, capacity string"
+ENCODED = "doc_id long, token_ids binary, capacity string, piece string"
 
 
 def sizes_of(spark, rows):
@@ -71,3 +73,26 @@ def test_no_rows(spark):
 def test_the_query_places_every_token(spark, data_dir):
     lengths = {row.doc_id: row.n_tokens for row in queries.token_counts(spark, data_dir).collect()}
     assert fill_of_sound_plan(queries.sequence_packing(spark, data_dir).collect(), lengths, DEFAULT_COSTS) > 0.99
+
+
+def filled(spark, documents, pad_id):
+    sizes = [(id, None if ids is None else len(ids)) for id, ids in documents]
+    plan = pack_sequences(sizes_of(spark, sizes), {4: 5, 8: 8})
+    rows = [(id, None if ids is None else np.array(ids, "<u4").tobytes(), "x", "y") for id, ids in documents]
+    sequences = fill_sequences(plan, spark.createDataFrame(rows, ENCODED), pad_id).orderBy("sequence_id").collect()
+    return [(np.frombuffer(row.token_ids, "<u4").tolist(), list(map(tuple, row.pieces))) for row in sequences]
+
+
+def test_sequences_hold_the_planned_tokens_and_then_padding(spark):
+    documents = [(1, list(range(100, 111))), (2, [50256] * 5), (3, [0, 255]), (3, [0, 255]), (4, []), (5, None)]
+    assert filled(spark, documents, pad_id=70_000) == [
+        (list(range(100, 108)), [(0, 8, 1, 0)]),
+        ([50256] * 5 + [108, 109, 110], [(0, 5, 2, 0), (5, 3, 1, 8)]),
+        ([0, 255, 70_000, 70_000], [(0, 2, 3, 0)]),
+    ]
+
+
+def test_a_piece_without_one_text_is_left_as_padding(spark):
+    documents = [(None, [1, 2, 3]), (1, [4, 5]), (1, [6, 7]), (2, [8])]
+    assert filled(spark, documents, pad_id=9) == [([9, 9, 9, 8], [(3, 1, 2, 0)]), ([9, 9, 9, 9], [])]
+    assert filled(spark, [], pad_id=9) == []

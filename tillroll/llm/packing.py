@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.cluster import parts_for, written_out
+from tillroll.llm.tokens import ID_BYTES
 
 
 def training_costs(*lengths: int, overhead: int = 128, attention_parity: int = 32768) -> dict[int, float]:
@@ -63,6 +64,27 @@ def pack_sequences(
     return packed.unionByName(empty, allowMissingColumns=True)
 
 
+def fill_sequences(plan: DataFrame, encoded: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The sequences of a `plan` from `pack_sequences`, filled with the packed `token_ids` of each `doc_id`.
+
+    A row has `sequence_id`, `capacity`, that many packed `token_ids`, and the `pieces` in their order, from which a
+    trainer masks attention and padding. Repeated rows of `encoded` count once, and its other columns are ignored. A
+    piece whose id is null, or names no tokens or several different ones, is left as `pad_id` and is not listed.
+    """
+    digest, pad = F.xxhash64("token_ids"), f"X'{pad_id.to_bytes(ID_BYTES, 'little').hex()}'"
+    texts = encoded.where("token_ids IS NOT NULL").groupBy("doc_id")
+    texts = texts.agg(F.when(F.min(digest) == F.max(digest), F.first("token_ids")).alias("token_ids"))
+    cut = f"substring(token_ids, int({ID_BYTES} * token_start + 1), int({ID_BYTES} * n_tokens))"
+    pieces = plan.where("sequence_id IS NOT NULL").join(texts, "doc_id", "left")
+    piece = f"struct(struct(sequence_offset, n_tokens, doc_id, token_start) AS place, {cut} AS ids)"
+    pieces = pieces.selectExpr("sequence_id", "capacity", f"IF(token_ids IS NULL, NULL, {piece}) AS piece")
+    sequences = pieces.groupBy("sequence_id", "capacity").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+
+    extended = f"concat(rpad(ids, int({ID_BYTES} * piece.place.sequence_offset), {pad}), piece.ids)"
+    filled = f"rpad(aggregate(pieces, X'', (ids, piece) -> {extended}), int({ID_BYTES} * capacity), {pad})"
+    return sequences.selectExpr("sequence_id", "capacity", f"{filled} AS token_ids", "pieces.place AS pieces")
+
+
 def best_fit(lengths: list[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each piece, in the given order: its sequence, its offset there, and that sequence's final capacity."""
     rooms: list[int] = []
