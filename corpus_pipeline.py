@@ -3,19 +3,26 @@
 Each stage takes all that the one before it kept. Its result is written to the cluster's shared folder as Parquet and
 read again, so a lost executor repeats no earlier stage. All stages but the last return the columns that they were
 given, extra ones included, and all give no rows for none.
+
+As a script, it keeps every stage's result and the filled sequences in an output folder, and resumes after a stop.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.language import is_identified, train_language_model
 from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.near_duplicates import drop_near_duplicates
-from tillroll.llm.packing import pack_sequences
+from tillroll.llm.packing import fill_sequences, pack_sequences
 from tillroll.llm.quality_rules import drop_poor_quality
 from tillroll.llm.queries import is_held_out, read_table
-from tillroll.llm.tokens import count_tokens
-from tillroll.session import written_out
+from tillroll.llm.tokens import count_tokens, encode
+from tillroll.session import build_session, written_out
+from tillroll.sources.files import Files
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +75,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written_out(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: str, pad_id: int = 0) -> dict[str, DataFrame]:
+    """Write the result of each stage, and then the filled `sequences`, to a folder of that name in `output`.
+
+    A folder appears only when it is whole, and one that is there is not made again. So a job that was stopped goes on
+    with its unfinished stage, and other documents need another `output`. Returns the tables by name.
+    """
+    files, tables = Files(spark, output), {}
+
+    def table(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        folder = f"{output.rstrip('/')}/{name}"
+        if not files.exists(folder):
+            with files.staging(folder) as staged:
+                compute().write.parquet(staged)
+                files.publish(staged, folder)
+        tables[name] = spark.read.parquet(folder)
+        return tables[name]
+
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = table(name, partial(stage, spark, docs, sf_dir))
+    *_, texts, plan = tables.values()
+    table("sequences", lambda: fill_sequences(plan, encode(texts.select("doc_id", "text"), packed=True), pad_id))
+    return tables
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where the result of each stage goes")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id that fills the end of a sequence")
+    given = parser.parse_args()
+    for name, rows in prepare(build_session("corpus-pipeline"), given.data, given.output, given.pad_id).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

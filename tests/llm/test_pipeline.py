@@ -1,5 +1,10 @@
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, documents, prose
+from tillroll.llm.tokenizer import read_vocabulary
 from tillroll.session import written_out
 
 
@@ -43,3 +48,32 @@ def test_the_given_corpus_keeps_most_good_documents_and_no_junk(spark, data_dir,
 def test_a_corpus_without_language_labels_keeps_its_texts(spark):
     docs = documents(spark, [(1, prose(1), None), (2, prose(2, lang="de"), None), (3, "1 2 3", None), (4, None, None)])
     assert sorted(row.doc_id for row in corpus_pipeline.language_id(spark, docs, "").collect()) == [1, 2]
+
+
+def test_a_stopped_job_resumes_and_its_sequences_spell_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    texts = {1: prose(1), 2: prose(2, 5000, lang="de"), 3: prose(3, lang="fr")}
+    documents(spark, texts.items(), clashing=False).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def shout(spark, docs, sf_dir):
+        return docs.selectExpr("doc_id", "concat(text, '!') AS text")
+
+    def crash(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('stopped')) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("cleaning", shout), ("packing", crash)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.prepare(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [path.name for path in (tmp_path / "out").glob("[a-z]*")] == ["cleaning"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("cleaning", crash), ("packing", corpus_pipeline.packing)])
+    sequences = corpus_pipeline.prepare(spark, str(tmp_path), f"{tmp_path}/out")["sequences"].collect()
+    pieces = sorted(
+        (doc_id, start, np.frombuffer(row.token_ids, "<u4")[offset : offset + length].tolist())
+        for row in sequences
+        for offset, length, doc_id, start in row.pieces
+    )
+    tokenizer = Tokenizer.from_buffer(read_vocabulary())
+    assert len(pieces) > len(texts)
+    for id, text in texts.items():
+        tokens = [token for doc_id, _, ids in pieces if doc_id == id for token in ids]
+        assert tokens == tokenizer.encode(f"{text}!").ids
