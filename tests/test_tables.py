@@ -70,6 +70,17 @@ def test_a_keyed_table_folds_changes_across_its_snapshots(spark, space):
     assert table.superseded()
 
 
+@pytest.mark.parametrize(("keeps_changes", "batches"), [(True, [0, 1, 2, 3]), (False, [3])])
+def test_snapshots_do_not_pile_up(spark, space, keeps_changes, batches):
+    table = KeyedTable(spark, space.output_path("totals"), PAIR, ["key"], snapshot_every=1, keeps_changes=keeps_changes)
+    for number in (0, 1, 2, 3, 3):
+        table.upsert(pairs(spark, **{"every": number, f"only{number}": 1}), number)
+    assert [part.number for part in table.parts() if part.kind == "snapshot"] == [2, 3]
+    assert [part.number for part in table.parts() if part.kind == "batch"] == batches
+    assert values(table.read(before=3), "value") == [1, 1, 1, 2]
+    assert values(table.read(), "value") == [1, 1, 1, 1, 3]
+
+
 def test_a_lookup_gives_current_rows_and_does_not_shuffle_the_table(spark, space, configure, capsys):
     table = KeyedTable(spark, space.output_path("totals"), PAIR, ["key"])
     table.replace(spark.range(50_000).selectExpr("string(id) as key", "id as value"), 0)

@@ -68,6 +68,8 @@ def current_parts(parts: Iterable[Part]) -> list[Part]:
 class Table:
     """A log that grows by batches, or a result that each run replaces."""
 
+    keeps_changes = False
+
     def __init__(self, spark: SparkSession, path: str, schema: Schema, snapshot_every: int = SNAPSHOT_EVERY):
         self.spark, self.path, self.schema, self.snapshot_every = spark, path.rstrip("/"), schema, snapshot_every
         self.files = Files(spark, path)
@@ -163,12 +165,17 @@ class Table:
         """Keep reads short: once enough batches have piled up, let a snapshot stand for those up to `number`.
 
         They must also cost a quarter of the oldest part to read, so a large table is rewritten that much more rarely.
+        What the snapshot stands for stays until the next one, for its readers and for a replay. Anything older goes, so
+        that a job that runs for months neither lists ever more folders nor keeps ever more copies of its table.
         """
         parts = self.current(before=number + 1)
         if len(parts) > 1 and (len(parts) - 1) % self.snapshot_every == 0:
             oldest, *later = (self.files.size(part.path) for part in parts)
             if 4 * (sum(later) + _PART_COST * len(later)) >= oldest:
                 self.replace(condense(self.read(before=number + 1)), number)
+                for part in self.parts():
+                    if part < parts[0] and (part.kind == SNAPSHOT or not self.keeps_changes):
+                        self.files.discard(part.path, self._aside())
 
     def current(self, before: int | None = None) -> list[Part]:
         return current_parts(part for part in self.parts() if before is None or part.number < before)
@@ -229,7 +236,7 @@ class KeyedTable(Table):
     """One current row per key. Its batches are the changes; a snapshot now and then keeps reads short.
 
     A snapshot is sorted by `bucket`, a number made from the key: by default its hash. Parquet's statistics then let a
-    lookup skip all but the buckets that it asks for.
+    lookup skip all but the buckets that it asks for. Unless it `keeps_changes`, the changelog holds only recent ones.
     """
 
     def __init__(
@@ -240,9 +247,10 @@ class KeyedTable(Table):
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY,
         bucket: Column | None = None,
+        keeps_changes: bool = True,
     ):
         super().__init__(spark, path, schema, snapshot_every)
-        self.keys = list(keys)
+        self.keys, self.keeps_changes = list(keys), keeps_changes
         self._bucket = F.pmod(F.xxhash64(*keys), F.lit(_HASH_BUCKETS)) if bucket is None else bucket
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def read_alerts(space: Workspace) -> DataFrame:
 def spend_totals(space: Workspace) -> KeyedTable:
     """Each user's lifetime spend and whether they have had their alert. Nothing expires."""
     schema = {"user_id": "string", "spent_cents": "double", "alerted": "boolean"}
-    return KeyedTable(space.spark, space.checkpoint_path(JOB, "totals"), schema, ["user_id"])
+    return KeyedTable(space.spark, space.checkpoint_path(JOB, "totals"), schema, ["user_id"], keeps_changes=False)
 
 
 def load_opening_totals(archive: DataFrame, space: Workspace, threshold: float = VIP_THRESHOLD) -> None:
