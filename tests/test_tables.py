@@ -52,6 +52,28 @@ def test_a_failed_write_leaves_nothing_behind(spark, space):
     assert table.is_new() and os.listdir(space.output) == []
 
 
+def test_a_batch_written_beside_a_block_appears_only_if_the_block_succeeds(spark, space):
+    table = Table(spark, space.output_path("log"), PAIR)
+    with pytest.raises(RuntimeError), table.appending(pairs(spark, a=1), 0):
+        raise RuntimeError
+    assert os.listdir(space.output) == []
+    with table.appending(pairs(spark, a=2), 0):
+        assert table.is_new()
+    with table.appending(pairs(spark, a=3), 0):
+        pass
+    assert values(table.read()) == [("a", 2)]
+
+
+def test_the_greatest_value_of_the_contents_and_of_their_snapshot(spark, space):
+    table = Table(spark, space.output_path("log"), PAIR)
+    assert table.greatest("value") == (None, None)
+    table.append(pairs(spark, a=9))
+    assert table.greatest("value") == (9, None)
+    table.replace(pairs(spark, a=1, b=2))
+    table.append(pairs(spark, c=3))
+    assert table.greatest("value") == (3, 2)
+
+
 def test_a_split_write_completes_what_an_earlier_one_left_out(spark, space):
     tables = {name: Table(spark, space.output_path(name), {"value": "bigint"}) for name in "abc"}
     tables["a"].append(pairs(spark, a=1), 0)

@@ -15,10 +15,12 @@ import posixpath
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,9 +111,10 @@ class Table:
         """Of the contents, the rows in the part numbered `number` and in later ones."""
         return self.read_parts([part for part in self.current() if part.number >= number])
 
-    def read_snapshot(self) -> DataFrame:
-        """Of the contents, the rows in the snapshot."""
-        return self.read_parts([part for part in self.current() if part.kind == SNAPSHOT])
+    def greatest(self, name: str) -> tuple:
+        """The greatest value of a column in the contents, and that in their snapshot alone, or None."""
+        in_snapshot = F.when(F.col(BATCH).contains(SNAPSHOT), F.col(name))
+        return tuple(self._labelled(self.current()).agg(F.max(name), F.max(in_snapshot)).first())
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add `rows` as the batch `number` unless it is there, or as the next one. Returns the number."""
@@ -119,6 +122,19 @@ class Table:
         self._write(rows, BATCH, number)
         return number
 
+    @contextmanager
+    def appending(self, rows: DataFrame, number: int) -> Iterator[None]:
+        """Like `append`, while the block runs. The batch appears after the block, and only if that succeeds."""
+        if self.has(number):
+            yield
+            return
+        write = inheritable_thread_target(rows.sparkSession)(_conform(rows, self.schema).write.parquet)
+        with self.files.staging(self.path) as staged, ThreadPoolExecutor(1) as thread:
+            writing = thread.submit(write, staged)
+            yield
+            writing.result()
+            self.files.publish(staged, self._part_path(BATCH, number))
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append the rows whose `keys` are not in the table yet."""
         return self.append(rows.join(self.read(), list(keys), "left_anti"))

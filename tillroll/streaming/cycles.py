@@ -144,8 +144,8 @@ def closing(
 
     def settle(number: int) -> None:
         rows, route = pending.read(), F.array(F.lit(OPEN))
-        for known, labels in ((rows, list(outputs)), (pending.read_snapshot(), [LATE])):
-            if (newest := known.agg(F.max("newest_us")).first()[0]) is not None:
+        for newest, labels in zip(pending.greatest("newest_us"), (list(outputs), [LATE])):
+            if newest is not None:
                 route = F.when(F.col("due_us") <= newest - grace_ms * 1000, F.lit(labels)).otherwise(route)
         routed = finish(merge(rows).withColumn("output", F.explode(route)))
         write_split(routed, "output", {**outputs, LATE: late, OPEN: pending}, number, snapshots=[OPEN])

@@ -47,6 +47,13 @@ class PositionSet:
         self.table.append(offset_words(messages), step)
         self.table.snapshot_if_due(step, _united)
 
+    @contextmanager
+    def adding(self, messages: DataFrame, step: int) -> Iterator[None]:
+        """Like `add`, while the block handles `messages`. They count as added only once it has succeeded."""
+        with self.table.appending(offset_words(messages), step):
+            yield
+        self.table.snapshot_if_due(step, _united)
+
     def catch_up(self, log: Table) -> None:
         """Add the positions in those parts of `log` that were written since the last call."""
         if not log.is_new():
@@ -79,9 +86,8 @@ def start_once_per_message(
     handled = handled_positions(space, job)
 
     def write(deliveries: DataFrame, number: int) -> None:
-        with handled.unseen(deliveries, before=number) as unseen:
+        with handled.unseen(deliveries, before=number) as unseen, handled.adding(unseen, number):
             handle(MicroBatch(number, deliveries, unseen))
-            handled.add(unseen, number)
 
     return start_batches(messages, space, job, write, outputs)
 
