@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -154,3 +155,11 @@ def test_planted_mistakes_are_the_only_suspects(spark):
     assert values(scores.where("score between 0 and 1000"), "count(*)") == [len(orders + planted)]
     suspects = dict(values(scores.where("is_suspect"), "msg_offset", "reason"))
     assert suspects == {5000: "item_price", 5001: "discount"} | dict.fromkeys(range(6000, 6030), "burst")
+
+
+def test_shared_buyers_are_counted_across_the_strips_of_a_large_basket(spark):
+    baskets = {"walk-in": range(129), "ana": range(64), "ben": (3, 128), "cy": (5,)}
+    rows = [(user, str(item)) for user, items in baskets.items() for item in items]
+    found = recommendations.shared_buyers(spark.createDataFrame(rows, "user_id string, item string"))
+    expected = Counter(pair for items in baskets.values() for pair in permutations(map(str, items), 2))
+    assert {(known, item): shared for known, item, shared in found.collect()} == expected

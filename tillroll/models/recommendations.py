@@ -15,6 +15,7 @@ from tillroll.session import written_out
 
 # Added to the shared buyers, both seen and expected, so that a few chance ones make no affinity.
 _PRIOR_BUYERS = 20
+_STRIP_ITEMS = 64
 
 
 def recommend_for_held_out_week(orders: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
@@ -46,10 +47,23 @@ def recommend(tried: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def shared_buyers(tried: DataFrame) -> DataFrame:
+    """How many users have tried both a `known` item and another `item`.
+
+    A user's items are at most the menu, but their pairs are its square. So they are cut into strips that are dealt
+    over all tasks, and an account that has tried everything is not left to one of them.
+    """
+    baskets = tried.groupBy("user_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    strips = baskets.selectExpr("items", f"explode(sequence(1, size(items), {_STRIP_ITEMS})) as first")
+    dealt = strips.repartition(int(tried.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    known = dealt.selectExpr("items", f"explode(slice(items, first, {_STRIP_ITEMS})) as known")
+    pairs = known.selectExpr("known", "explode(items) as item").where("known != item")
+    return pairs.groupBy("known", "item").agg(F.count("*").alias("shared"))
+
+
 def _affinities(tried: DataFrame) -> DataFrame:
     """The positive `affinity` of an `item` to a `known` one, in billionths: whole numbers add up alike in any order."""
-    pairs = tried.toDF("user_id", "known").join(tried, "user_id").where("known != item")
-    pairs = written_out(pairs.groupBy("known", "item").agg(F.count("*").alias("shared")))
+    pairs = written_out(shared_buyers(tried))
     margins = written_out(pairs.groupBy("item").agg(F.sum("shared").alias("margin")))
     total = margins.agg(F.sum("margin")).first()[0] or 1
     expected = F.col("known_margin") / total * F.col("margin")
