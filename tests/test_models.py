@@ -163,3 +163,53 @@ def test_shared_buyers_are_counted_across_the_strips_of_a_large_basket(spark):
     found = recommendations.shared_buyers(spark.createDataFrame(rows, "user_id string, item string"))
     expected = Counter(pair for items in baskets.values() for pair in permutations(map(str, items), 2))
     assert {(known, item): shared for known, item, shared in found.collect()} == expected
+
+
+def two_tastes(spark, users):
+    """Each user has tried three items from one half of a menu, whose last ten never sell."""
+    draw = random.Random(5)
+    baskets = {f"user-{i}": [str(100 * (i % 2) + item) for item in draw.sample(range(100), 3)] for i in range(users)}
+    baskets |= {"walk-in": list(map(str, range(200))), "loner": ["200"]}
+    rows = [(user, item) for user, items in baskets.items() for item in items]
+    menu = spark.range(211).selectExpr("string(id) as item")
+    return baskets, spark.createDataFrame(rows, "user_id string, item string"), menu
+
+
+def shuffled_rows(plan):
+    """How many rows the shuffles of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_the_candidates_of_each_customer_are_not_shuffled(spark):
+    baskets, tried, menu = two_tastes(spark, 4000)
+    found = recommendations.recommend(tried, menu)
+    assert len(found.collect()) == 5 * len(baskets)
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 15 * len(baskets)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"_SHARD_USERS": 70, "_SECTION_AFFINITIES": 900}])
+def test_shards_and_sections_give_the_best_scores_of_the_whole_menu(spark, monkeypatch, sizes):
+    baskets, tried, menu = two_tastes(spark, 300)
+    buyers = Counter(item for items in baskets.values() for item in items)
+    shared = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
+    margins, total = Counter(known for known, _ in shared.elements()), shared.total()
+
+    def affinity(known, item):
+        by_chance = margins[known] / total * margins[item]
+        return max(0, int(1e9 * math.log((shared[known, item] + 20) / (by_chance + 20))))
+
+    def best(items):
+        untried = set(map(str, range(211))) - set(items)
+        scores = {new: math.log(buyers[new] + 1) + sum(affinity(old, new) for old in items) / 1e9 for new in untried}
+        return enumerate(sorted(untried, key=lambda item: (-scores[item], item))[:5], 1)
+
+    for name, size in sizes.items():
+        monkeypatch.setattr(recommendations, name, size)
+    expected = sorted((user, *offer) for user, items in baskets.items() for offer in best(items))
+    assert sorted(recommendations.recommend(tried, menu).collect()) == expected

@@ -1,10 +1,16 @@
 """Menu items that a customer has not tried and is likely to.
 
 An item's score is the logarithm of its buyers, plus for each item that the customer has tried the logarithm of how much
-more often than by chance the two share a buyer. These affinities are a sparse table that is joined to the customers'
-items. Nothing is collected or broadcast, and the menu may be of any size.
+more often than by chance the two share a buyer. These affinities are a sparse table.
+
+Customers are dealt into shards and the menu into sections. A task gets one shard's baskets and, once, the affinities
+that lead from their items into one section. Only each customer's best few items leave it, so the many terms of the
+scores are never shuffled. Nothing is collected or broadcast, and the menu may be of any size.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +22,8 @@ from tillroll.session import written_out
 # Added to the shared buyers, both seen and expected, so that a few chance ones make no affinity.
 _PRIOR_BUYERS = 20
 _STRIP_ITEMS = 64
+_SHARD_USERS = 5_000
+_SECTION_AFFINITIES = 1_000_000
 
 
 def recommend_for_held_out_week(orders: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
@@ -33,18 +41,21 @@ def recommend(tried: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
     popular = buyers.selectExpr("item", "ln(count + 1) as popularity", "-count as fewer", "0 as everything")
     popular = written_out(running(popular, ["everything"], ["fewer", "item"], rank=Running.count()))
 
-    # An item without an affinity can only be chosen if it is among the user's first untried best sellers.
-    ranks = tried.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, count + {count})) as rank")
-    best_sellers = ranks.join(popular, "rank").selectExpr("user_id", "item", "0L as affinity")
-    related = tried.toDF("user_id", "known").join(_affinities(tried), "known").select("user_id", "item", "affinity")
-    candidates = related.union(best_sellers).groupBy("user_id", "item").agg(F.sum("affinity").alias("affinity"))
-    best_first = Window.partitionBy("user_id").orderBy(F.expr("popularity + affinity / 1e9").desc(), "item")
-    return (
-        candidates.join(tried, ["user_id", "item"], "left_anti")
-        .join(popular, "item")
-        .select("user_id", F.row_number().over(best_first).alias("place"), "item")
-        .where(F.col("place") <= count)
-    )
+    affinities = _affinities(tried)
+    baskets = written_out(tried.groupBy("user_id").agg(F.collect_list("item").alias("items")))
+    shards, sections = baskets.count() // _SHARD_USERS + 1, affinities.count() // _SECTION_AFFINITIES + 1
+    shard, section = F.pmod(F.hash("user_id"), shards).alias("shard"), F.pmod(F.hash("item"), sections).alias("section")
+
+    def best_untried(some_baskets: pa.Table, their_offers: pa.Table) -> pa.Table:
+        return _best_untried(some_baskets, their_offers, count)
+
+    dealt = baskets.select(shard, F.expr(f"explode(sequence(0, {sections - 1})) as section"), "*")
+    offers = _offers(baskets.select(shard, "items"), affinities, popular, count).withColumn("section", section)
+    tasks = max(shards * sections, tried.sparkSession.sparkContext.defaultParallelism)
+    left, right = (rows.repartition(tasks, "shard", "section").groupBy("shard", "section") for rows in (dealt, offers))
+    best = left.cogroup(right).applyInArrow(best_untried, tried.selectExpr("user_id", "item", "0D as score").schema)
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item")
+    return best.select("user_id", F.row_number().over(best_first).alias("place"), "item").where(F.col("place") <= count)
 
 
 def shared_buyers(tried: DataFrame) -> DataFrame:
@@ -71,3 +82,43 @@ def _affinities(tried: DataFrame) -> DataFrame:
     rated = pairs.join(margins, "item").join(margins.toDF("known", "known_margin"), "known")
     rated = rated.select("known", "item", (affinity * 1e9).cast("bigint").alias("affinity"))
     return written_out(rated.where("affinity > 0"))
+
+
+def _offers(baskets: DataFrame, affinities: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """For each shard, the affinities of the items in its baskets, and the best sellers with no `known` item."""
+    related = baskets.selectExpr("shard", "explode(items) as known").distinct().join(affinities, "known")
+    # An item without an affinity can only be chosen if it is among the user's first untried best sellers.
+    largest = baskets.groupBy("shard").agg(F.max(F.size("items")).alias("size"))
+    ranks = largest.selectExpr("shard", f"explode(sequence(1, size + {count})) as rank")
+    offers = related.join(popular, "item").unionByName(ranks.join(popular, "rank"), allowMissingColumns=True)
+    return offers.select("shard", "known", "item", "affinity", "popularity", "rank")
+
+
+def _best_untried(baskets: pa.Table, offers: pa.Table, count: int) -> pa.Table:
+    """The `count` best items of `offers` that each basket lacks, with their `score`. Items are numbered by name."""
+    tried = pc.list_flatten(baskets["items"])
+    names = pc.unique(pa.chunked_array(tried.chunks + offers["item"].chunks, tried.type)).sort()
+
+    def numbered(items: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(items, names).to_numpy()
+
+    offers = offers.sort_by([("known", "ascending"), ("rank", "ascending")])
+    item, popularity = numbered(offers["item"]), offers["popularity"].to_numpy()
+    affinity = offers["affinity"].fill_null(0).to_numpy()
+    ends = np.searchsorted(numbered(offers["known"].drop_null()), np.arange(len(names)), "right")
+    *related, best_sellers = np.split(np.arange(len(offers)), ends)
+
+    owners, chosen, scores = [], [], []
+    basket_ends = pc.list_value_length(baskets["items"]).to_numpy().cumsum()
+    for owner, basket in enumerate(np.split(numbered(tried), basket_ends)[:-1]):
+        rows = np.concatenate([best_sellers[: len(basket) + count], *(related[known] for known in basket)])
+        rows = rows[~np.isin(item[rows], basket)]
+        rows = rows[np.argsort(item[rows])]
+        firsts = np.flatnonzero(np.diff(item[rows], prepend=-1))
+        score = popularity[rows[firsts]] + np.add.reduceat(affinity[rows], firsts) / 1e9
+        best = np.argsort(-score, kind="stable")[:count]
+        owners += [owner] * len(best)
+        chosen += item[rows[firsts[best]]].tolist()
+        scores += score[best].tolist()
+    users, items = baskets["user_id"].take(np.array(owners, int)), names.take(np.array(chosen, int))
+    return pa.table({"user_id": users, "item": items, "score": np.array(scores)})
