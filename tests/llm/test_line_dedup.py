@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, edited, prose, similar_pairs, words_of
-from tillroll.llm import queries
+from tillroll.llm import line_dedup, queries
 from tillroll.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 
 
@@ -57,6 +57,21 @@ def test_the_filters_lose_no_match(spark, no_broadcasts, percent):
     assert as_tuples(cleaned) == brute_force(rows, percent)
 
 
+def test_a_crowd_of_variants_is_not_paired_up(spark, monkeypatch):
+    base = " ".join(f"w{at}" for at in range(80))
+    rows = [(at, edited(base, at, 4 + at % 10)) for at in range(1000)]
+    written_out, counts = line_dedup.written_out, []
+
+    def counted(step):
+        table = written_out(step)
+        counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "written_out", counted)
+    assert as_tuples(remove_repeated_lines(documents(spark, rows))) == brute_force(rows)
+    assert max(counts) < 20 * len(rows)
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{at}" for at in range(60_000))
     rows = [(1, None), (2, ""), (3, " \n \n"), (4, long), (5, f"{long} more\nown"), (6, "many\n" * 500)]

@@ -6,7 +6,8 @@ prefixes, so only those are joined (Xiao, Wang, Lin and Yu, "Efficient similarit
 two sets (Sandes, Teodoro and Melo, "Bitmap filter", 2017). What passes is verified on the words themselves.
 
 A line goes as soon as it has one earlier match, so large groups need not be paired up. Equal sets are aggregated into
-one. Then each set is tried against the earliest that looks like it, and only those still without a match seek further.
+one. The members of a crowd of variants are compared by semi joins, which list no pairs and stop at a set's first match.
+Any other two sets that meet are paired, so who counts as a member changes no result.
 """
 
 import zlib
@@ -22,8 +23,9 @@ from tillroll.operators.joins import join_back
 
 # A prefix has one word more than it must for every so many in its set. Long lines then have to meet several times.
 _WORDS_PER_EXTRA_MEETING = 48
+_EXTRA_MEETINGS = f"least(a.size, b.size) DIV {_WORDS_PER_EXTRA_MEETING}"
 _COUNTERS_PER_ROW = 4096
-_KINDS, _CROWD = ((0, 1), (2, 3), (0, 3)), 8
+_CROWD, _MEMBERS_PER_PART, _TASKS_PER_SEARCH = 8, 512, 16
 _DOC = f"coalesce(bigint(doc_id), {2**63 - 1})"
 _SET = ["fingerprint", "parity", "size"]
 _PLACE = ["doc", "line_no", "text_hash"]
@@ -49,6 +51,16 @@ class _Jaccard:
         by_parity = "shiftright(a.size + b.size - bit_count(a.parity ^ b.parity), 1)"
         return f"{self.is_enough('least(a.size, b.size)')} AND {self.is_enough(by_parity)}"
 
+    def may_meet(self) -> str:
+        """Also the positional filter: the words from a meeting on, and the few meetings before it, must be enough."""
+        rest = f"least(a.size - a.position, b.size - b.position) + {_EXTRA_MEETINGS}"
+        return f"{self.may_match()} AND {self.is_enough(rest)}"
+
+    def matches(self) -> str:
+        """The verdict, from the distinct `words` themselves."""
+        overlap, sizes = "size(array_intersect(a.words, b.words))", "size(a.words) + size(b.words)"
+        return f"{100 + self.percent}L * {overlap} >= {self.percent}L * ({sizes})"
+
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, rarity_bits: int = 20) -> DataFrame:
     """`docs` with each `text` rid of the lines that match an earlier line of the corpus, whether or not that one stays.
@@ -71,9 +83,15 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, rarity_bits: int =
         sets = written_out(_distinct_sets(sketches.where("size > 0")))
         repeats = written_out(_lines_of_repeated_sets(sketches, sets))
 
-    followers = written_out(_later_matches(_pairs_with_leaders(sets, jaccard), lines, jaccard))
-    others = _later_matches(_pairs_by_prefix(sets, followers, jaccard), lines, jaccard)
-    removed = written_out(_removed_lines(repeats, written_out(followers.union(others))))
+    joinable = _joinable(sets, jaccard)
+    crowded = broadcast_if_few(written_out(_crowded_words(joinable)))
+    in_crowds = written_out(_entries(joinable).join(crowded, "word"))
+    members = written_out(_members_of_crowds(in_crowds, jaccard))
+    elsewhere = _entries(joinable).join(crowded, "word", "left_anti")
+    pairs = written_out(_pairs_by_prefix(*_with_members_apart(elsewhere, in_crowds, members), jaccard))
+    fetched = written_out(_lines_to_verify(lines, pairs, members))
+    matched = _matches_in_pairs(pairs, fetched, jaccard).union(_matches_in_crowds(members, fetched, jaccard))
+    removed = written_out(_removed_lines(repeats, written_out(matched.distinct())))
     return _without(docs, removed)
 
 
@@ -84,12 +102,12 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     return left.select(F.col("given").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _pieces() -> str:
+def _pieces(line: str = "line") -> str:
     """A line's words, and empty strings. Splitting at one plain character is several times faster than at a pattern."""
     blanks = [f"chr({ord(blank)})" for blank in "\t\v\f\r"]
-    spaced = reduce("replace({}, {}, ' ')".format, blanks, "line")
-    has_blanks = " OR ".join(f"contains(line, {blank})" for blank in blanks)
-    return f"split(lower(IF({has_blanks}, {spaced}, line)), ' ')"
+    spaced = reduce("replace({}, {}, ' ')".format, blanks, line)
+    has_blanks = " OR ".join(f"contains({line}, {blank})" for blank in blanks)
+    return f"split(lower(IF({has_blanks}, {spaced}, {line})), ' ')"
 
 
 def _frequency_classes(lines: DataFrame, bits: int) -> bytes:
@@ -126,15 +144,15 @@ def _sketches(lines: DataFrame, classes: bytes, jaccard: _Jaccard) -> DataFrame:
         "xxhash64(ranks) AS fingerprint",
         "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(1L, int(rank & 63))) AS parity",
         f"transform(slice(ranks, 1, {jaccard.prefix_length()}), rank -> hash(rank)) AS prefix",
-        "transform(array(0, 1, size - 2, size - 1), at -> hash(get(hashes, at))) AS extremes",
+        "xxhash64(get(hashes, 0), get(hashes, 1), get(hashes, size - 2), get(hashes, size - 1)) AS kind",
     )
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """Each set at the place of its first line."""
-    shared = (F.first(name).alias(name) for name in ("prefix", "extremes"))
+    shared = (F.first(name).alias(name) for name in ("prefix", "kind"))
     sets = sketches.groupBy(*_SET).agg(F.min(F.struct(*_PLACE)).alias("first"), *shared, F.count("*").alias("lines"))
-    return sets.select(*_SET, "first.*", "prefix", "extremes", "lines")
+    return sets.select(*_SET, "first.*", "prefix", "kind", "lines")
 
 
 def _lines_of_repeated_sets(sketches: DataFrame, sets: DataFrame) -> DataFrame:
@@ -148,67 +166,111 @@ def _joinable(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return sets.where(f"100L * size >= {jaccard.percent}L * (size + 1)")
 
 
-def _pairs_with_leaders(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each set with the earliest of each crowded kind that it is of.
+def _crowded_words(sets: DataFrame) -> DataFrame:
+    """Each `word` in the prefixes of many sets of one kind. Its `crowd` is the kind that has the most of them.
 
-    A kind is two of the words whose hashes are a set's lowest and highest. Most variants of one line agree in those,
-    whereas their prefixes are filled with the rare words that they differ in.
+    A kind is the four words whose hashes are a set's lowest and highest. Many variants of one line agree in those,
+    and unrelated lines hardly ever do.
     """
-    kind = "explode(array({}))".format(", ".join(f"xxhash64(extremes[{i}], extremes[{j}])" for i, j in _KINDS))
-    kinds = _joinable(sets, jaccard).selectExpr(f"{kind} AS kind", "doc", "line_no", "size", "parity")
-    crowded = written_out(kinds.groupBy("kind").count().where(F.col("count") > _CROWD).select("kind"))
-    members = written_out(kinds.join(broadcast_if_few(crowded), "kind"))
-    leaders = members.groupBy("kind").agg(F.min(F.struct("doc", "line_no", "size", "parity")).alias("b"))
-    pairs = join_back(members.alias("a"), broadcast_if_few(leaders, crowded.count()), ["kind"], "inner")
-    return pairs.where(f"{_is_later('a', 'b')} AND {jaccard.may_match()}").selectExpr(*_PAIR).distinct()
-
-
-def _pairs_by_prefix(sets: DataFrame, matched: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """All pairs that pass the filters and whose later set has no match yet. `b` is the shorter, or else the earlier."""
-    marks = broadcast_if_few(matched.withColumn("matched", F.lit(True)))
-    marked = _joinable(sets, jaccard).join(marks, _PLACE, "left")
-
-    def entries(side: str, words: str) -> DataFrame:
-        """This is by far the largest shuffle, so three small numbers travel as one."""
-        exploded = marked.selectExpr("*", f"posexplode({words}) AS (position, word)")
-        slot = "(2L * line_no + int(matched IS NULL)) * size + position AS slot"
-        return exploded.selectExpr("doc", "size", slot, "parity", "word").alias(side)
+    kinds = written_out(sets.groupBy("kind").count().where(F.col("count") > _CROWD).select("kind"))
+    entries = sets.join(broadcast_if_few(kinds), "kind").selectExpr("kind", "explode(prefix) AS word")
+    counts = entries.groupBy("kind", "word").count().where(F.col("count") > _CROWD)
+    return counts.groupBy("word").agg(F.max(F.struct("count", "kind"))["kind"].alias("crowd"))
+
+
+def _entries(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr(*_PLACE, "size", "parity", "posexplode(prefix) AS (position, word)")
+
+
+def _members_of_crowds(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Each set, of whatever kind, once for each crowd in whose words it meets others as often as a match would."""
+    meets = f"a.word = b.word AND (a.doc != b.doc OR a.line_no != b.line_no) AND {jaccard.may_meet()}"
+    met = entries.alias("a").join(entries.alias("b"), F.expr(meets), "left_semi")
+    meetings = met.groupBy("crowd", *_PLACE, "size", "parity").count()
+    return meetings.where(f"count > {jaccard.percent}L * size DIV {100 * _WORDS_PER_EXTRA_MEETING}").drop("count")
+
+
+def _with_members_apart(elsewhere: DataFrame, in_crowds: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All entries, as the two sides of a join by `word` in which two members do not meet in a word of their crowd.
+
+    A member looks for the complement of such a word, under which only the other sets are listed.
+    """
+    marks = broadcast_if_few(members.select("crowd", *_PLACE, F.lit(True).alias("is_member")))
+    marked = in_crowds.join(marks, ["crowd", *_PLACE], "left")
+
+    def side(word: str) -> DataFrame:
+        return elsewhere.union(marked.withColumn("word", F.expr(word)).select(*elsewhere.columns))
+
+    return side("IF(is_member, ~word, word)"), side("explode(IF(is_member, array(word), array(word, ~word)))")
+
+
+def _pairs_by_prefix(probes: DataFrame, index: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """All pairs that meet and pass the filters. `b` is the shorter, or else the earlier."""
+
+    def packed(entries: DataFrame, side: str) -> DataFrame:
+        """This is by far the largest shuffle, so two small numbers travel as one."""
+        slot = "bigint(line_no) * size + position AS slot"
+        return entries.selectExpr("doc", "size", slot, "parity", "word").alias(side)
 
     def unpacked(side: str) -> str:
         slot, size = f"{side}.slot", f"{side}.size"
-        numbers = f"{slot} % {size} AS position, int({slot} DIV {size} DIV 2) AS line_no"
-        return f"struct({side}.doc, {size}, {side}.parity, {numbers}, {slot} DIV {size} % 2 = 1 AS seeking) AS {side}"
-
-    # Positional filter: the words from a meeting on, and the few meetings before it, must be enough for a match.
-    extra = f"b.size DIV {_WORDS_PER_EXTRA_MEETING}"
-    conditions = [
-        "a.size >= b.size",
-        jaccard.may_match(),
-        jaccard.is_enough(f"least(a.size - a.position, b.size - b.position) + {extra}"),
-        f"IF({_is_later('a', 'b')}, a.seeking, {_is_later('b', 'a')} AND b.seeking AND a.size > b.size)",
-    ]
-    probes, index = entries("a", "prefix"), entries("b", f"slice(prefix, 1, {jaccard.prefix_length(True)})")
-    meetings = probes.join(index, "word").selectExpr(unpacked("a"), unpacked("b")).where(" AND ".join(conditions))
-    needed = f"least(1 + {extra}, ({jaccard.percent}L * a.size + 99) DIV 100)"
+        numbers = f"{slot} % {size} AS position, int({slot} DIV {size}) AS line_no"
+        return f"struct({side}.doc, {size}, {side}.parity, {numbers}) AS {side}"
+
+    conditions = ["a.size >= b.size", jaccard.may_meet(), f"(a.size > b.size OR {_is_later('a', 'b')})"]
+    both = packed(probes, "a").join(packed(index.where(f"position < {jaccard.prefix_length(True)}"), "b"), "word")
+    meetings = both.selectExpr(unpacked("a"), unpacked("b")).where(" AND ".join(conditions))
+    needed = f"least(1 + {_EXTRA_MEETINGS}, ({jaccard.percent}L * a.size + 99) DIV 100)"
     pairs = meetings.groupBy(*map(F.expr, _PAIR)).agg(F.expr(f"count(*) >= min({needed}) AS met_enough"))
-    return pairs.where("met_enough").drop("met_enough")
+    return pairs.where("met_enough AND one != other").drop("met_enough")
 
 
 def _is_later(a: str, b: str) -> str:
     return f"({a}.doc > {b}.doc OR {a}.doc = {b}.doc AND {a}.line_no > {b}.line_no)"
 
 
-def _later_matches(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The place of the later line of each pair whose words do match. Only the lines in a pair are split again."""
-    pairs = written_out(pairs)
-    wanted = broadcast_if_few(pairs.selectExpr("inline(array(one, other))").distinct(), 2 * pairs.count())
-    fetched = written_out(lines.join(wanted, ["doc", "line_no"], "left_semi").distinct())
-    words = computed_once(F.expr(f"array_remove(array_distinct({_pieces()}), '')"))
-    sets = fetched.select(*_PLACE, words.alias("words")).withColumn("size", F.size("words"))
-    both = pairs.join(sets.alias("a"), F.expr("one = struct(a.doc, a.line_no)"))
-    both = both.join(sets.alias("b"), F.expr("other = struct(b.doc, b.line_no)"))
-    matches = both.where(jaccard.is_enough("size(array_intersect(a.words, b.words))"))
-    return matches.selectExpr(*(f"IF(one > other, a.{name}, b.{name}) AS {name}" for name in _PLACE)).distinct()
+def _lines_to_verify(lines: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines in a pair or a crowd. Only those are split again."""
+    places = pairs.selectExpr("inline(array(one, other))").union(members.select("doc", "line_no"))
+    wanted = broadcast_if_few(places.distinct(), 2 * pairs.count() + members.count())
+    return lines.join(wanted, ["doc", "line_no"], "left_semi").distinct()
+
+
+def _words(line: str) -> Column:
+    return F.expr(f"array_remove(array_distinct({_pieces(line)}), '') AS words")
+
+
+def _matches_in_pairs(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The place of the later line of each pair whose words do match."""
+    both = pairs.join(lines.alias("a"), F.expr("one = struct(a.doc, a.line_no)"))
+    both = both.join(lines.alias("b"), F.expr("other = struct(b.doc, b.line_no)"))
+    later = (F.expr(f"IF(one > other, a.{name}, b.{name}) AS {name}") for name in _PLACE)
+    sets = computed_once(F.struct(*(F.struct(_words(f"{side}.line")).alias(side) for side in "ab")))
+    return both.select(*later, sets.alias("sets")).select(*_PLACE, "sets.*").where(jaccard.matches()).select(*_PLACE)
+
+
+def _matches_in_crowds(members: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The place of each member whose words match those of an earlier one in its crowd.
+
+    A large crowd is dealt into parts, and most members find a match in their own. The others search the whole crowd,
+    which is shared among several tasks for that.
+    """
+
+    def matched(seeking: DataFrame, among: DataFrame) -> DataFrame:
+        together = "a.crowd = b.crowd AND a.part = b.part"
+        follows = f"{together} AND {_is_later('a', 'b')} AND {jaccard.may_match()} AND {jaccard.matches()}"
+        return seeking.alias("a").join(among.alias("b"), F.expr(follows), "left_semi").select(*_PLACE)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.expr("pmod(hash(doc, line_no), parts)")).hint("merge")
+
+    sizes = members.groupBy("crowd").agg(F.expr(f"count(*) DIV {_MEMBERS_PER_PART} + 1 AS parts"))
+    sized = join_back(members, broadcast_if_few(sizes, members.count()), ["crowd"], "inner")
+    sets = written_out(sized.join(lines, _PLACE).select(*sized.columns, _words("line")))
+    nearby = written_out(matched(dealt(sets), dealt(sets)))
+    large = sets.where("parts > 1").withColumn("parts", F.least("parts", F.lit(_TASKS_PER_SEARCH)))
+    seeking = large.join(broadcast_if_few(nearby), _PLACE, "left_anti")
+    return nearby.union(matched(seeking.withColumn("part", F.expr("explode(sequence(0, parts - 1))")), dealt(large)))
 
 
 def _removed_lines(repeats: DataFrame, matched: DataFrame) -> DataFrame:
