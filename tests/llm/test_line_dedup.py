@@ -72,6 +72,19 @@ def test_a_crowd_of_variants_is_not_paired_up(spark, monkeypatch):
     assert max(counts) < 20 * len(rows)
 
 
+def test_the_texts_are_read_four_times(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    rows = [(at, edited(prose(1, per_line=120), at, at % 16)) for at in range(60)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(read), "doc_id long, text string")
+    assert as_tuples(remove_repeated_lines(docs)) == brute_force(rows)
+    assert reads.value == 4 * len(rows)
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{at}" for at in range(60_000))
     rows = [(1, None), (2, ""), (3, " \n \n"), (4, long), (5, f"{long} more\nown"), (6, "many\n" * 500)]

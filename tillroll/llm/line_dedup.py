@@ -103,10 +103,13 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
 
 
 def _pieces(line: str = "line") -> str:
-    """A line's words, and empty strings. Splitting at one plain character is several times faster than at a pattern."""
+    """A line's words, and empty strings.
+
+    Splitting at one plain character is several times faster than at a pattern, and bytes are searched faster than text.
+    """
     blanks = [f"chr({ord(blank)})" for blank in "\t\v\f\r"]
     spaced = reduce("replace({}, {}, ' ')".format, blanks, line)
-    has_blanks = " OR ".join(f"contains({line}, {blank})" for blank in blanks)
+    has_blanks = " OR ".join(f"contains(binary({line}), binary({blank}))" for blank in blanks)
     return f"split(lower(IF({has_blanks}, {spaced}, {line})), ' ')"
 
 
@@ -132,9 +135,9 @@ def _sketches(lines: DataFrame, classes: bytes, jaccard: _Jaccard) -> DataFrame:
 
     def rank(hashed: Column) -> Column:
         counter = F.shiftrightunsigned(hashed, 65 - len(classes).bit_length()).cast("int")
-        return F.shiftleft(F.crc32(F.substring(table, counter, 1)), 31) + F.shiftrightunsigned(hashed, 9)
+        return F.shiftleft(F.crc32(F.substring(table, counter, 1)), 31).bitwiseXOR(F.shiftrightunsigned(hashed, 9))
 
-    distinct = f"array_distinct(transform({_pieces()}, word -> xxhash64(word)))"
+    distinct = f"array_distinct(transform({_pieces()}, word -> xxhash64(binary(word))))"
     hashes = F.expr(f"sort_array(array_remove({distinct}, xxhash64('')))")
     # Only projections: under a generator the sorts would not be compiled, and a filter would get a copy of them.
     ranked = lines.withColumn("hashes", hashes).withColumn("ranks", F.sort_array(F.transform("hashes", rank)))
