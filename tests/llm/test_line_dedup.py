@@ -2,6 +2,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, prose, similar_pairs, words_of
 from tillroll.llm import line_dedup, queries
@@ -85,6 +86,44 @@ def test_the_texts_are_read_four_times(spark):
     assert reads.value == 4 * len(rows)
 
 
+def test_many_small_partitions_shuffle_no_more_than_a_few_large_ones(spark):
+    words = [f"w{at}" for at in range(2000)]
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(at, " ".join(words)) for at in range(8 * cores)]
+
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def cost(partitions):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, partitions), "doc_id long, text string")
+        before = shuffled_bytes()
+        assert remove_repeated_lines(docs).where("text != ''").select("doc_id").collect() == [(0,)]
+        return shuffled_bytes() - before
+
+    assert 0 < cost(len(rows)) < 3 * cost(cores)
+
+
+@pytest.mark.parametrize("percent", [20, 80])
+def test_matches_are_found_across_bands_of_sizes(spark, percent):
+    rows = []
+    for size in (15, 16, 17, 32, 39, 64, 128, 159, 1024, 8192):
+        words = [f"w{size}x{at}" for at in range(size)]
+        fewest = -(-size * percent // 100)
+        rows.append((size, "\n".join(map(" ".join, (words, words[:fewest], words[1 - fewest :])))))
+    assert as_tuples(remove_repeated_lines(documents(spark, rows), percent)) == brute_force(rows, percent)
+
+
+def test_words_that_share_a_rank_stay_different_words(spark):
+    by_rank = spark.range(20_000).selectExpr("concat('w', id) AS word").groupBy(F.expr(f"xxhash64(word) & {2**24 - 1}"))
+    one, twin = by_rank.agg(F.collect_list("word").alias("words")).where("size(words) = 2").first().words
+    rows = [(1, one), (2, twin), (3, f"a b c {one}"), (4, f"a b c {twin}"), (5, f"x y {one} {twin}")]
+    rows.append((6, f"x y z {one} {twin}"))
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert cleaned.where("size(removed_lines) > 0").select("doc_id").collect() == [(6,)]
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{at}" for at in range(60_000))
     rows = [(1, None), (2, ""), (3, " \n \n"), (4, long), (5, f"{long} more\nown"), (6, "many\n" * 500)]

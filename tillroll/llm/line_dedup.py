@@ -11,24 +11,28 @@ Any other two sets that meet are paired, so who counts as a member changes no re
 """
 
 import zlib
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
-from tillroll.llm.cluster import broadcast_if_few, written_out, written_out_briefly
+from tillroll.llm.cluster import broadcast_if_few, cached_on_disk, in_long_tasks, written_out, written_out_briefly
 from tillroll.operators.joins import join_back
 
 # A prefix has one word more than it must for every so many in its set. Long lines then have to meet several times.
 _WORDS_PER_EXTRA_MEETING = 48
 _EXTRA_MEETINGS = f"least(a.size, b.size) DIV {_WORDS_PER_EXTRA_MEETING}"
 _COUNTERS_PER_ROW = 4096
+_BAND_ENDS = [2**power for power in range(4, 14)]
 _CROWD, _MEMBERS_PER_PART, _TASKS_PER_SEARCH = 8, 512, 16
 _DOC = f"coalesce(bigint(doc_id), {2**63 - 1})"
 _SET = ["fingerprint", "parity", "size"]
 _PLACE = ["doc", "line_no", "text_hash"]
+_HASHES_IN_PARQUET = {"parquet.enable.dictionary": "false"}
 _PAIR = "struct(a.doc, a.line_no) AS one", "struct(b.doc, b.line_no) AS other"
 
 
@@ -43,13 +47,21 @@ class _Jaccard:
         above, below = (2 * self.percent, 100 + self.percent) if only_longer_partners else (self.percent, 100)
         return f"int(size - ({above}L * size + {below - 1}) DIV {below} + 1 + size DIV {_WORDS_PER_EXTRA_MEETING})"
 
+    def longest_partner(self) -> str:
+        """The most words that the length and positional filters leave to a set that meets this one at `position`."""
+        rest = f"least(size, size - position + size DIV {_WORDS_PER_EXTRA_MEETING})"
+        return f"greatest(size, {100 + self.percent}L * {rest} DIV {self.percent} - size)"
+
     def is_enough(self, overlap: str) -> str:
         return f"{100 + self.percent}L * ({overlap}) >= {self.percent}L * (a.size + b.size)"
 
     def may_match(self) -> str:
-        """The length filter and the bitmap filter: each bit that differs stands for a word that only one set has."""
+        """The bitmap filter, which refutes the most and so comes first, and the length filter.
+
+        Each bit that differs stands for a word that only one set has.
+        """
         by_parity = "shiftright(a.size + b.size - bit_count(a.parity ^ b.parity), 1)"
-        return f"{self.is_enough('least(a.size, b.size)')} AND {self.is_enough(by_parity)}"
+        return f"{self.is_enough(by_parity)} AND {self.is_enough('least(a.size, b.size)')}"
 
     def may_meet(self) -> str:
         """Also the positional filter: the words from a meeting on, and the few meetings before it, must be enough."""
@@ -78,18 +90,15 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, rarity_bits: int =
         raise ValueError("percent must lie between 1 and 100")
     jaccard = _Jaccard(percent)
     keyed = docs.selectExpr(f"{_DOC} AS doc", "xxhash64(text) AS text_hash", "text")
-    lines = keyed.selectExpr("doc", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    with written_out_briefly(_sketches(lines, _frequency_classes(lines, rarity_bits), jaccard)) as sketches:
-        sets = written_out(_distinct_sets(sketches.where("size > 0")))
-        repeats = written_out(_lines_of_repeated_sets(sketches, sets))
-
-    joinable = _joinable(sets, jaccard)
-    crowded = broadcast_if_few(written_out(_crowded_words(joinable)))
-    in_crowds = written_out(_entries(joinable).join(crowded, "word"))
-    members = written_out(_members_of_crowds(in_crowds, jaccard))
-    elsewhere = _entries(joinable).join(crowded, "word", "left_anti")
-    pairs = written_out(_pairs_by_prefix(*_with_members_apart(elsewhere, in_crowds, members), jaccard))
-    fetched = written_out(_lines_to_verify(lines, pairs, members))
+    classes = _frequency_classes(_word_counts(keyed, rarity_bits))
+    with ExitStack() as until_paired:
+        with cached_on_disk(_sketches(_lines(keyed), classes, jaccard)) as sketches:
+            distinct = _distinct_sets(sketches.where("size > 0"))
+            sets = until_paired.enter_context(written_out_briefly(distinct, **_HASHES_IN_PARQUET))
+            repeats = written_out(_lines_of_repeated_sets(sketches, sets))
+        pairs, members = _candidates(_joinable(sets, jaccard), jaccard)
+
+    fetched = written_out(_lines_to_verify(keyed, pairs, members))
     matched = _matches_in_pairs(pairs, fetched, jaccard).union(_matches_in_crowds(members, fetched, jaccard))
     removed = written_out(_removed_lines(repeats, written_out(matched.distinct())))
     return _without(docs, removed)
@@ -102,6 +111,10 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     return left.select(F.col("given").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("*", r"posexplode(split(text, '\n')) AS (line_no, line)").drop("text")
+
+
 def _pieces(line: str = "line") -> str:
     """A line's words, and empty strings.
 
@@ -113,40 +126,52 @@ def _pieces(line: str = "line") -> str:
     return f"split(lower(IF({has_blanks}, {spaced}, {line})), ' ')"
 
 
-def _frequency_classes(lines: DataFrame, bits: int) -> bytes:
-    """A byte for each counter from 1 on, whose checksum grows with the logarithm of its words' frequency.
+def _word_counts(texts: DataFrame, bits: int) -> np.ndarray:
+    """How many of all words fall into each of 2 ** `bits` counters. Even a short task would shuffle many of those."""
+    words = _lines(in_long_tasks(texts.select("text"))).selectExpr(f"explode({_pieces()}) AS word")
+    counted = words.groupBy(F.expr(f"int(shiftrightunsigned(xxhash64(word), {64 - bits})) AS counter")).count()
+    cell = f"counter % {_COUNTERS_PER_ROW}"
+    entries = F.expr(f"collect_list(count * {_COUNTERS_PER_ROW} + {cell})")
+    counts = np.zeros(2**bits, np.int64)
+    for start, packed in counted.groupBy(F.expr(f"counter - {cell}")).agg(entries).collect():
+        values, cells = np.divmod(packed, _COUNTERS_PER_ROW)
+        counts[start + cells] = values
+    return counts
+
+
+def _frequency_classes(counts: np.ndarray) -> bytes:
+    """A byte for each counter from 1 on, whose checksum fits an int and grows with its words' frequency.
 
     A checksum is the quickest way that SQL has from a byte to a number, and no two bytes share its top eight bits.
+    A class adds a count's quantile, which spreads the rare words evenly, to its logarithm, which orders the others.
     """
-    by_checksum = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))[::2]
-    words = lines.selectExpr(f"explode({_pieces()}) AS word")
-    counts = words.groupBy(F.expr(f"int(shiftrightunsigned(xxhash64(word), {64 - bits})) AS counter")).count()
-    entry = F.expr("shiftleft(bigint(counter), 8) + least(127, int(3 * log2(count)))")
-    classes = bytearray(2**bits)
-    for row in counts.groupBy(F.expr(f"counter DIV {_COUNTERS_PER_ROW}")).agg(F.collect_list(entry)).collect():
-        for packed in row[1]:
-            classes[(packed >> 8) - 1] = by_checksum[packed & 0xFF]
-    return bytes(classes)
+    by_checksum = np.array(sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte]))), np.uint8)
+    quantiles = counts.argsort(stable=True).argsort() * 64 // len(counts)
+    logarithms = np.minimum(63, 2 * np.log2(counts + 1)).astype(np.int64)
+    return np.roll(by_checksum[quantiles + logarithms], -1).tobytes()
 
 
 def _sketches(lines: DataFrame, classes: bytes, jaccard: _Jaccard) -> DataFrame:
-    """Each line, reduced to what the join needs. A word's rank is its frequency class above its hash."""
+    """Each line, reduced to what the join needs. A word's rank is an int: its frequency class above part of its hash.
+
+    Words that share a rank each keep their place, so they can only add meetings. Sets are told apart by whole hashes.
+    """
     table = F.lit(classes)
 
     def rank(hashed: Column) -> Column:
         counter = F.shiftrightunsigned(hashed, 65 - len(classes).bit_length()).cast("int")
-        return F.shiftleft(F.crc32(F.substring(table, counter, 1)), 31).bitwiseXOR(F.shiftrightunsigned(hashed, 9))
+        return F.crc32(F.substring(table, counter, 1)).bitwiseXOR(hashed.bitwiseAND(2**24 - 1)).cast("int")
 
-    distinct = f"array_distinct(transform({_pieces()}, word -> xxhash64(binary(word))))"
-    hashes = F.expr(f"sort_array(array_remove({distinct}, xxhash64('')))")
+    hashed = f"transform(CAST({_pieces()} AS array<binary>), word -> xxhash64(word))"
+    hashes = F.expr(f"sort_array(array_except({hashed}, array(xxhash64(''))))")
     # Only projections: under a generator the sorts would not be compiled, and a filter would get a copy of them.
     ranked = lines.withColumn("hashes", hashes).withColumn("ranks", F.sort_array(F.transform("hashes", rank)))
-    return ranked.withColumn("size", F.size("ranks")).selectExpr(
+    return ranked.withColumn("size", F.size("hashes")).selectExpr(
         *_PLACE,
         "size",
-        "xxhash64(ranks) AS fingerprint",
-        "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(1L, int(rank & 63))) AS parity",
-        f"transform(slice(ranks, 1, {jaccard.prefix_length()}), rank -> hash(rank)) AS prefix",
+        "xxhash64(hashes) AS fingerprint",
+        "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(1L, rank)) AS parity",
+        f"slice(ranks, 1, {jaccard.prefix_length()}) AS prefix",
         "xxhash64(get(hashes, 0), get(hashes, 1), get(hashes, size - 2), get(hashes, size - 1)) AS kind",
     )
 
@@ -169,6 +194,15 @@ def _joinable(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return sets.where(f"100L * size >= {jaccard.percent}L * (size + 1)")
 
 
+def _candidates(sets: DataFrame, jaccard: _Jaccard) -> tuple[DataFrame, DataFrame]:
+    """The pairs to verify, and the members of crowds."""
+    crowded = broadcast_if_few(written_out(_crowded_words(sets)))
+    in_crowds = written_out(_entries(sets).join(crowded, "word"))
+    members = written_out(_members_of_crowds(in_crowds, jaccard))
+    elsewhere = _entries(sets).join(crowded, "word", "left_anti")
+    return written_out(_pairs_by_prefix(*_with_members_apart(elsewhere, in_crowds, members), jaccard)), members
+
+
 def _crowded_words(sets: DataFrame) -> DataFrame:
     """Each `word` in the prefixes of many sets of one kind. Its `crowd` is the kind that has the most of them.
 
@@ -207,21 +241,37 @@ def _with_members_apart(elsewhere: DataFrame, in_crowds: DataFrame, members: Dat
     return side("IF(is_member, ~word, word)"), side("explode(IF(is_member, array(word), array(word, ~word)))")
 
 
+def _band(size: str) -> str:
+    """A number that grows by one each time `size` doubles. Comparisons are much quicker than a logarithm."""
+    steps = " ".join(f"WHEN {size} < {end} THEN {band}" for band, end in enumerate(_BAND_ENDS))
+    return f"CASE {steps} ELSE {len(_BAND_ENDS)} END"
+
+
 def _pairs_by_prefix(probes: DataFrame, index: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """All pairs that meet and pass the filters. `b` is the shorter, or else the earlier."""
+    """All pairs that meet and pass the filters. `b` is the shorter, or else the earlier.
+
+    The join's key holds the band of `a`'s size, and `b` is listed in each band that a partner can lie in. So sets of
+    very different sizes are never compared.
+    """
 
     def packed(entries: DataFrame, side: str) -> DataFrame:
         """This is by far the largest shuffle, so two small numbers travel as one."""
         slot = "bigint(line_no) * size + position AS slot"
-        return entries.selectExpr("doc", "size", slot, "parity", "word").alias(side)
+        return entries.selectExpr("doc", "size", slot, "parity", "word ^ band AS key").alias(side)
 
     def unpacked(side: str) -> str:
         slot, size = f"{side}.slot", f"{side}.size"
         numbers = f"{slot} % {size} AS position, int({slot} DIV {size}) AS line_no"
         return f"struct({side}.doc, {size}, {side}.parity, {numbers}) AS {side}"
 
-    conditions = ["a.size >= b.size", jaccard.may_meet(), f"(a.size > b.size OR {_is_later('a', 'b')})"]
-    both = packed(probes, "a").join(packed(index.where(f"position < {jaccard.prefix_length(True)}"), "b"), "word")
+    conditions = [jaccard.may_meet(), "a.size >= b.size", f"(a.size > b.size OR {_is_later('a', 'b')})"]
+    asking = probes.withColumn("band", F.expr(_band("size")))
+    listed = (
+        index.where(f"position < {jaccard.prefix_length(True)}")
+        .withColumn("longest", F.expr(jaccard.longest_partner()))
+        .withColumn("band", F.expr(f"explode(sequence({_band('size')}, {_band('longest')}))"))
+    )
+    both = packed(asking, "a").join(packed(listed, "b"), "key")
     meetings = both.selectExpr(unpacked("a"), unpacked("b")).where(" AND ".join(conditions))
     needed = f"least(1 + {_EXTRA_MEETINGS}, ({jaccard.percent}L * a.size + 99) DIV 100)"
     pairs = meetings.groupBy(*map(F.expr, _PAIR)).agg(F.expr(f"count(*) >= min({needed}) AS met_enough"))
@@ -232,11 +282,14 @@ def _is_later(a: str, b: str) -> str:
     return f"({a}.doc > {b}.doc OR {a}.doc = {b}.doc AND {a}.line_no > {b}.line_no)"
 
 
-def _lines_to_verify(lines: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The lines in a pair or a crowd. Only those are split again."""
+def _lines_to_verify(texts: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines in a pair or a crowd. Only the texts that hold one are split again."""
     places = pairs.selectExpr("inline(array(one, other))").union(members.select("doc", "line_no"))
-    wanted = broadcast_if_few(places.distinct(), 2 * pairs.count() + members.count())
-    return lines.join(wanted, ["doc", "line_no"], "left_semi").distinct()
+    per_doc = places.groupBy("doc").agg(F.collect_set("line_no").alias("numbers"))
+    wanted = texts.join(broadcast_if_few(per_doc, 2 * pairs.count() + members.count()), "doc")
+    picked = "transform(numbers, number -> struct(number AS line_no, get(lines, number) AS line))"
+    lines = wanted.selectExpr("doc", "text_hash", rf"inline(transform(array(split(text, '\n')), lines -> {picked})[0])")
+    return lines.where("line IS NOT NULL").distinct()
 
 
 def _words(line: str) -> Column:
