@@ -10,7 +10,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -126,6 +128,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if table.num_columns == 1 else found
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """`rows`, each of which adds one to `reads` whenever it is read."""
+    count = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(count())
+
+
 class Feed:
     """A log that grows by one Parquet file with each `send`."""
 

@@ -11,6 +11,7 @@ from tillroll.operators import enrichment
 from tillroll.operators.joins import join_back
 from tillroll.plans.catalog import named_queries
 from tillroll.schemas import INPUT_TABLES
+from tillroll.session import cached
 
 
 @pytest.fixture
@@ -99,3 +100,9 @@ def test_a_flood_of_one_message_reaches_no_join(spark, data_root, tmp_path, larg
 def test_joining_totals_back_spreads_a_hot_user_over_tasks(spark, large_cluster):
     orders = skewed_orders(spark)
     assert largest_task_share(join_back(orders, orders.groupBy("user_id").count(), ["user_id"])) < 0.1
+
+
+def test_a_cached_join_spreads_a_hot_user_over_tasks_too(spark, large_cluster):
+    orders = skewed_orders(spark)
+    with cached(join_back(orders, orders.groupBy("user_id").count(), ["user_id"], "inner")) as joined:
+        assert largest_task_share(joined) < 0.1

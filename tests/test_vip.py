@@ -2,8 +2,9 @@ import math
 
 import pytest
 
-from tests.rows import Feed, archived, frame, json_message, values
+from tests.rows import Feed, archived, counted, frame, json_message, values
 from tillroll.operators import spend
+from tillroll.sources.tables import Table
 from tillroll.streaming import vip
 from tillroll.streaming.runner import drain
 
@@ -42,6 +43,22 @@ def test_the_stream_gives_the_same_alerts_keyed_by_user(spark, space, tmp_path):
     assert values(vip.read_alerts(space), "string(msg_key)", "lifetime") == sorted(ALERTS.items())
 
 
+def test_pending_orders_are_summed_once_and_joined_once(spark, space, tmp_path, short_slices, monkeypatch):
+    reads, read = spark.sparkContext.accumulator(0), Table.read
+
+    def counting_read(table, before=None):
+        return counted(read(table, before), reads) if table.path.endswith("/pending") else read(table, before)
+
+    monkeypatch.setattr(Table, "read", counting_read)
+    paid = [json_message(offset, 0.5) for offset in range(200)]
+    paid.append(json_message(200, 60, user_id="", customer_name=None))
+    unpaid = [json_message(201, 60, user_id=None), json_message(202, None)]
+    drain(vip.start_vip_alerts(Feed(spark, tmp_path, "processed_log").send(*paid, *unpaid, *paid).stream(), space))
+    alerts = values(vip.read_alerts(space), "user_id", "name", "msg_offset", "lifetime")
+    assert alerts == [("", None, 200, 60.0), ("ana", "Ana", 100, 50.5)]
+    assert reads.value == 2 * len(paid)
+
+
 def test_a_warm_start_counts_the_archive_once(spark, space, tmp_path):
     archive = frame(spark, "order_history", [archived(0, 60, user_id="old vip"), archived(1, 30)])
     feed = Feed(spark, tmp_path, "processed_log")

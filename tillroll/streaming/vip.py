@@ -77,9 +77,10 @@ def alerting(space: Workspace, threshold: float = VIP_THRESHOLD) -> Settlement:
         with totals.lookup(added, number) as stored, cached(_updated(added, stored, threshold)) as users:
             totals.upsert(users, number)
             new_vips = users.where("alerted and not alerted_before").select("user_id", "opening_cents")
-            theirs = join_back(orders, new_vips, ["user_id"], "inner")
-            crossings = threshold_crossings(theirs, threshold, F.col("opening_cents"))
-            alerts.append(encode_json(crossings.withColumn("detected_at", clock_text()), ALERT, "user_id"), number)
+            # Running totals take three passes: to cut the slices, to sum them up, and to sort them.
+            with cached(join_back(orders, new_vips, ["user_id"], "inner")) as theirs:
+                crossings = threshold_crossings(theirs, threshold, F.col("opening_cents"))
+                alerts.append(encode_json(crossings.withColumn("detected_at", clock_text()), ALERT, "user_id"), number)
         pending.clear(number)
 
     return Settlement(pending, [totals, alerts], summarize, settle)
