@@ -1,5 +1,6 @@
 """Jobs that carry profile changes further, and that rewrite stored logs."""
 
+import os
 from collections import defaultdict
 from dataclasses import replace
 from functools import partial
@@ -9,6 +10,7 @@ from tests.rows import (
     Feed,
     archived,
     avro_message,
+    counted,
     envelope,
     frame,
     json_message,
@@ -86,6 +88,61 @@ def test_erasure_follows_ids_keys_and_payloads_and_is_complete(spark, space):
     assert values(again) == [(name, 0, 0, kept) for name, _, _, kept in expected]
 
 
+def erase(spark, space, **rows):
+    tables = {name: frame(spark, name, rows.get(name, [])) for name in erasure.TABLES}
+    return {name: tuple(figures) for name, *figures in values(erasure.erase_deleted_users(tables, space))}
+
+
+def test_erasure_reads_each_input_once_and_caches_no_orders(spark, space, monkeypatch):
+    rows = {
+        "profile_log": [profile_change(0, "GOLD"), profile_change(1, None)],
+        "user_profiles": PROFILES,
+        "order_log": [avro_message(0), avro_message(1, user_id="bo")],
+        "processed_log": [json_message(0), json_message(1, user_id="bo")],
+        "order_history": [archived(0), archived(1, user_id="bo")],
+        "dead_letter_log": [letter(0, 0)],
+    }
+    reads = {name: spark.sparkContext.accumulator(0) for name in rows}
+    tables = {name: counted(frame(spark, name, rows[name]), reads[name]) for name in rows}
+    kind, held = type(spark.range(0)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda table: held.append(table.columns) or persist(table))
+    values(erasure.erase_deleted_users(tables, space))
+    assert {name: count.value for name, count in reads.items()} == {name: len(rows[name]) for name in rows}
+    assert held == [tables["profile_log"].columns]
+
+
+def test_erasure_keeps_odd_records_as_they_are_and_accounts_for_empty_tables(spark, space):
+    changes = [profile_change(0, None), profile_change(1, None, user_id=""), profile_change(2, None, user_id=None)]
+    changes.append(profile_change(3, None, user_id="bo") | {"profile": {}})
+    # The broken bytes are made up for the test.
+    kept = [envelope(0) | {"msg_key": b"\xff", "msg_value": b"ana"}, envelope(1), avro_message(2, user_id="bo")]
+    orders = [*kept, avro_message(3, b""), avro_message(4, b"ana")]
+    history = [archived(0, -0.0, user_id=None), archived(1)]
+    account = erase(
+        spark, space, profile_log=changes, user_profiles=PROFILES[:1], order_log=orders * 2, order_history=history * 2
+    )
+    assert account == {
+        "profile_log": (0, 0, 4),
+        "user_profiles": (1, 1, 0),
+        "order_log": (2, 2, 3),
+        "processed_log": (0, 0, 0),
+        "order_history": (1, 1, 1),
+        "dead_letter_log": (0, 0, 0),
+    }
+    for name, rows in (("profile_log", changes), ("order_log", kept), ("order_history", history[:1])):
+        written = spark.read.parquet(erasure.erased_copy(space, name).path).drop("batch")
+        assert repr(values(written)) == repr(values(frame(spark, name, rows)))
+    assert os.listdir(space.output) == ["erased"]
+
+
+def test_erasing_from_an_earlier_copy_leaves_only_the_new_one(spark, space):
+    erase(spark, space, order_history=[archived(0), archived(1, user_id="bo")])
+    copies = {name: erasure.erased_copy(space, name).read() for name in erasure.TABLES}
+    erasure.erase_deleted_users(copies | {"profile_log": frame(spark, "profile_log", [profile_change(0, None)])}, space)
+    assert values(spark.read.parquet(erasure.erased_copy(space, "order_history").path), "user_id") == ["bo"]
+
+
 def test_rekeying_puts_a_users_orders_into_one_partition_in_time_order(spark, space, short_slices):
     messages = [
         json_message(offset, 1, -offset // 2, user_id=f"user-{offset % 20}") | {"partition_id": 5 + offset % 3}

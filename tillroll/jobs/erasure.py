erase_deleted_users: go over each table's rows only once

Symptom: Every table was cached whole, gone over once to write it and once to count what was erased, and its copy was then counted row by row. The profile log was scanned twice.
Evidence: Filling and reading the cache of order_history took two of the three costliest stages, and the accounting took 25 of 57 stages.
Fix: One pass writes the kept records and sets aside only the ids of the erased ones. One query then accounts for all tables, taking the kept counts from the footers of the written files. Only the profile log is still cached.
Effect: at 1 GB of input CPU 1241 -> 1140 s, shuffle 2.96 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 1.18 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4680 -> 3810 s, shuffle 16.93 -> 16.67 GB, spill 7.76 -> 7.76 GB, read 65.34 -> 7.07 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1217 -> 1071 s, shuffle 2.96 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 1.18 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -11,11 +11,22 @@ from tillroll.functions.text import utf8_text
 from tillroll.operators.logs import once_whole
 from tillroll.operators.messages import decode_avro, decode_json
 from tillroll.operators.profiles import last_changes
-from tillroll.schemas import INPUT_TABLES, POSITION
-from tillroll.session import cached, written_out
+from tillroll.schemas import ENVELOPE, INPUT_TABLES, POSITION
+from tillroll.session import cached, configured, written_out
+from tillroll.sources.files import Files
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
 
+_LEAN_TASKS = {
+    # A task writes two files. It sorts all its rows first unless it may open more than that.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # A task holds whole records to drop their copies, so merged partitions would multiply its memory.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+# Only the newer of Spark's two Parquet readers can take a count from the files' footers.
+_COUNTS_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def _in_avro(messages: DataFrame) -> DataFrame:
     return decode_avro(messages).select(*messages.columns, "user_id", utf8_text("msg_key").alias("key_text"))
@@ -26,14 +37,15 @@ def _in_json(messages: DataFrame) -> DataFrame:
     return decode_json(messages).select(*messages.columns, user, utf8_text("msg_key").alias("key_text"))
 
 
-# Per table, the columns by which a record names a user, and what adds them if they lie inside a message.
-_NAMES: dict[str, tuple[list[str], Callable[[DataFrame], DataFrame] | None]] = {
-    "profile_log": (["user_id"], None),
-    "user_profiles": (["user_id"], None),
-    "order_log": (["user_id", "key_text"], _in_avro),
-    "processed_log": (["user_id", "key_text"], _in_json),
-    "order_history": (["user_id"], None),
-    "dead_letter_log": (["original_key"], None),
+# Per table, the columns by which a record names a user, each with the stored column that it comes from, and what adds
+# them if they lie inside a message.
+_NAMES: dict[str, tuple[dict[str, str], Callable[[DataFrame], DataFrame] | None]] = {
+    "profile_log": ({"user_id": "user_id"}, None),
+    "user_profiles": ({"user_id": "user_id"}, None),
+    "order_log": ({"user_id": "msg_value", "key_text": "msg_key"}, _in_avro),
+    "processed_log": ({"user_id": "msg_value", "key_text": "msg_key"}, _in_json),
+    "order_history": ({"user_id": "user_id"}, None),
+    "dead_letter_log": ({"original_key": "original_key"}, None),
 }
 TABLES = tuple(_NAMES)
 
@@ -48,26 +60,60 @@ def erase_deleted_users(tables: Mapping[str, DataFrame], space: Workspace) -> Da
     That delete itself stays, so that no older change can bring the user back. Returns for each `table_name` its
     `erased_records`, the `erased_users` that they name, and the `kept_records` that were written.
     """
-    deletes = last_changes(tables["profile_log"]).where(F.col("profile").isNull())
-    deletes = written_out(deletes.select(F.struct("user_id", F.struct(*POSITION).alias("position")).alias("delete")))
-    with ThreadPoolExecutor() as threads:
-        return reduce(DataFrame.union, threads.map(lambda name: _erase(name, tables[name], deletes, space), TABLES))
+    spark, records = space.spark, {name: once_whole(tables[name]) for name in TABLES}
+    # The profile log alone is needed twice.
+    with cached(records["profile_log"]), Files(spark, space.output).staging(space.output_path("erased")) as folder:
+        deletes = written_out(_last_deletes(records["profile_log"]))
+        with configured(spark, _LEAN_TASKS), ThreadPoolExecutor() as threads:
+            erased = list(threads.map(lambda name: _erase(name, records[name], deletes, space, folder), TABLES))
+        with configured(spark, _COUNTS_FROM_FOOTERS):
+            return written_out(_account(dict(zip(TABLES, erased)), space))
+
+
+def _last_deletes(profile_log: DataFrame) -> DataFrame:
+    changes = profile_log.select(*ENVELOPE, "user_id", F.col("profile").isNotNull().alias("has_profile"))
+    delete = F.struct("user_id", F.struct(*POSITION).alias("position")).alias("delete")
+    return last_changes(changes).where("not has_profile").select(delete)
 
 
-def _erase(name: str, records: DataFrame, deletes: DataFrame, space: Workspace) -> DataFrame:
+def _erase(name: str, records: DataFrame, deletes: DataFrame, space: Workspace, folder: str) -> Table:
+    """Write the copy, and in the same pass a table in `folder` with just the deleted ids of each erased record."""
     columns, reveal = _NAMES[name]
-    marked = reveal(once_whole(records)) if reveal else once_whole(records)
+    marked = reveal(records) if reveal else records
     for column in columns:
         marked = marked.join(deletes.toDF(f"of_{column}"), F.expr(f"{column} = of_{column}.user_id"), "left")
-    users = F.array_compact(F.array(*(f"of_{column}.user_id" for column in columns)))
-    is_erased = F.size(users) > 0
+    users = {stored: F.col(f"of_{column}.user_id") for column, stored in columns.items()}
+    is_erased = F.coalesce(*users.values()).isNotNull()
     if name == "profile_log":
         is_erased &= F.col("of_user_id.position") != F.struct(*POSITION)
 
     copy = erased_copy(space, name)
-    with cached(marked.select(*records.columns, F.when(is_erased, users).alias("users"))) as judged:
-        copy.overwrite(judged.where("users is null"))
-        mentions = judged.selectExpr("posexplode(users)")
-        erased, named = mentions.selectExpr("count_if(pos = 0)", "count(distinct col)").first()
-    figures = f"{erased}L as erased_records", f"{named}L as erased_users", "count(*) as kept_records"
-    return copy.read().selectExpr(f"'{name}' as table_name", *figures)
+    erased = Table(space.spark, f"{folder}/{name}", {stored: copy.schema[stored] for stored in users})
+    fields = (
+        F.when(is_erased, users.get(field, F.lit(None)).cast(kind)).otherwise(F.col(field).cast(kind)).alias(field)
+        for field, kind in copy.schema.items()
+    )
+    copy.overwrite(marked.select(*fields, is_erased.alias("is_rejected")), rejects=erased)
+    # An earlier copy must go even if it was the input.
+    copy.vacuum()
+    return erased
+
+
+def _account(erased: Mapping[str, Table], space: Workspace) -> DataFrame:
+    """The figures of all tables, from what was written and in one aggregate."""
+
+    def terms(name: str) -> DataFrame:
+        ids = F.array_compact(F.array(*(F.col(column).cast("string") for column in erased[name].schema)))
+        mentions = erased[name].read().select(F.posexplode(ids).alias("place", "user_id"))
+        kept = erased_copy(space, name).read().selectExpr("count(*) as kept")
+        return mentions.unionByName(kept, allowMissingColumns=True).withColumn("table_name", F.lit(name))
+
+    return (
+        reduce(DataFrame.union, map(terms, erased))
+        .groupBy("table_name")
+        .agg(
+            F.count_if(F.col("place") == 0).alias("erased_records"),
+            F.count_distinct("user_id").alias("erased_users"),
+            F.coalesce(F.sum("kept"), F.lit(0)).alias("kept_records"),
+        )
+    )

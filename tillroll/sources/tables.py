@@ -143,11 +143,18 @@ class Table:
         """Make `rows` the contents, as the snapshot `number` unless it is there, or as the next one."""
         self._write(rows, SNAPSHOT, self.next_number() if number is None else number)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the contents, and leave nothing else in the folder, unless it is what `rows` are read from."""
+    def overwrite(self, rows: DataFrame, rejects: "Table | None" = None) -> None:
+        """Make `rows` the contents, and leave nothing else in the folder, unless it is what `rows` are read from.
+
+        With `rejects`, the rows whose `is_rejected` is true become that table's contents instead, in the same pass.
+        """
         own_part = f"/{posixpath.basename(self.path)}/{BATCH}="
         is_input = not self.is_new() and any(own_part in path for path in rows.inputFiles())
-        self.replace(rows)
+        if rejects is None:
+            self.replace(rows)
+        else:
+            tables = {"false": self, "true": rejects}
+            write_split(rows, "is_rejected", tables, max(self.next_number(), rejects.next_number()), snapshots=tables)
         if not is_input:
             self.vacuum()
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.schemas import Schema, ddl
+from tillroll.session import configured
 from tillroll.sources.files import Files
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import Workspace
@@ -116,15 +117,5 @@ def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back right after."""
-    with _starting:
-        former = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in former.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    with _starting, configured(spark, settings):
+        yield
