@@ -7,11 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import Feed, avro_message, prices, values
 from tillroll.operators import enrichment
 from tillroll.operators.joins import join_back
 from tillroll.plans.catalog import named_queries
-from tillroll.schemas import INPUT_TABLES
+from tillroll.schemas import ENVELOPE, INPUT_TABLES, NET
 from tillroll.session import cached
+from tillroll.streaming import apps, processor, windows
+from tillroll.streaming.runner import drain
 
 
 @pytest.fixture
@@ -54,6 +57,18 @@ def test_statistics_read_only_their_columns_and_push_their_filter_down(plan_of):
     assert "IsNotNull(user_id)" in plan and steps(plan, "Exchange") == 2
 
 
+def test_an_analytic_job_reads_only_its_columns_of_the_processed_log(spark, space, tmp_path, capsys):
+    orders = [avro_message(0), avro_message(1, None, user_id="", category="")]
+    feed = Feed(spark, tmp_path, "order_log").send(*orders, *orders)
+    drain(processor.start_processor(feed.stream(), *prices(spark), space))
+    [job] = apps.start_analytics(space, [windows.CATEGORY_REVENUE])
+    drain(job)
+    job.explain()
+    [scanned] = re.findall(r"FileScan parquet \[(.*?)\]", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", scanned)) == {*ENVELOPE, "category", NET}
+    assert values(windows.category_revenue_table(space).read(), "category", "revenue") == [("", 3.0), ("drinks", 2.7)]
+
+
 def test_the_top_customers_need_no_full_sort(plan_of):
     plan = plan_of("top_spenders")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import to_cents, total_or_zero
-from tillroll.schemas import DECLARED_ORDER, ENVELOPE, NET
+from tillroll.schemas import CUSTOMER, DECLARED_ORDER, ENVELOPE, NET, POSITION
 from tillroll.sources.inputs import stream_location
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import declared, processor, vip, windows
@@ -28,6 +28,16 @@ ANALYTIC_JOBS: dict[str, Callable[[DataFrame, Workspace], Job]] = {
     declared.HIGH_VALUE_ORDERS: declared.start_high_value_orders,
 }
 
+# What each job needs of the log. Every pass over a micro-batch reads all columns of its stream, used or not.
+_COLUMNS = {
+    vip.JOB: (*ENVELOPE, "user_id", "customer_name", NET),
+    windows.ORDER_COUNTS: (*ENVELOPE, "user_id", NET),
+    windows.ORDER_REVENUE: (*ENVELOPE, "user_id", NET),
+    declared.LIFETIME_STATS: (*POSITION, *CUSTOMER, NET),
+    windows.CATEGORY_REVENUE: (*ENVELOPE, "category", NET),
+    declared.HIGH_VALUE_ORDERS: (*ENVELOPE, "msg_key", *DECLARED_ORDER),
+}
+
 
 def start_stream_app(processed: DataFrame, space: Workspace) -> Cycles:
     """VIP alerts, and counts and revenue per user and minute, from one reading of the processed log."""
@@ -50,7 +60,7 @@ def processed_stream(space: Workspace) -> DataFrame:
 def start_analytics(space: Workspace, jobs: Iterable[str] = ANALYTIC_JOBS) -> list[Job]:
     """Analytic `jobs` on the processor's log. Each has its own checkpoint, so each can stop or be rebuilt alone."""
     processed = processed_stream(space)
-    return [ANALYTIC_JOBS[job](processed, space) for job in jobs]
+    return [ANALYTIC_JOBS[job](processed.select(*_COLUMNS[job]), space) for job in jobs]
 
 
 def watch_jobs(orders: DataFrame, processed: DataFrame, space: Workspace) -> HealthWatch:
