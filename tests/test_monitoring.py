@@ -1,9 +1,11 @@
 import random
+from pathlib import Path
 
-from tests.rows import HOUR, Feed, at, avro_message, envelope, frame, prices, values
+from tests.rows import HOUR, Feed, at, avro_message, envelope, frame, json_message, prices, values
 from tillroll.operators import lag, log_health
 from tillroll.operators.customers import STATISTICS
-from tillroll.streaming import apps, processor, windows
+from tillroll.streaming import apps, declared, processor, windows
+from tillroll.streaming.deliveries import handled_positions
 from tillroll.streaming.runner import drain
 from tillroll.streaming.watch import HealthWatch, RunningTotal
 
@@ -121,3 +123,37 @@ def test_a_stalled_window_job_shows_and_a_failed_check_stops_no_other(spark, spa
     report = watch.reports.read_since(watch.poll())
     assert values(report.where("user_id is null"), "messages", "status") == [(None, "CRITICAL")] * 8
     assert values(report.where("section = 'top_users'"), "user_id", "lifetime_spend") == [("ana", 324.0)]
+
+
+def test_a_report_counts_all_positions_at_once_and_rereads_nothing_unchanged(spark, space, tmp_path, monkeypatch):
+    messages = [json_message(0), json_message(0), json_message(1, user_id=None), json_message(2, None, user_id="cy")]
+    feed = Feed(spark, tmp_path, "processed_log").send(*messages)
+    handled_positions(space, "idle").add(log_of(spark, []), 0)
+    handled_positions(space, "slow").add(log_of(spark, [0]), 0)
+    watch = HealthWatch(space, {"log": feed.stream()}, dict.fromkeys(["idle", "slow", declared.LIFETIME_STATS], "log"))
+    kind, queries = type(spark.range(0)), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: queries.append(rows) or collect(rows))
+
+    def report():
+        drain(*watch.catch_up(), declared.start_lifetime_stats(feed.stream(), space))
+        queries.clear()
+        rows = watch.reports.read_since(watch.poll())
+        top = values(rows.where("section = 'top_users'"), "entry_no", "user_id")
+        return len(queries), values(rows.where("section = 'lag'"), "messages"), top
+
+    assert report() == (2, [0, 2, 3], [(1, "ana")])
+    assert report() == (0, [0, 2, 3], [(1, "ana")])
+    feed.send(json_message(3, 9, user_id="bo"))
+    assert report() == (2, [0, 3, 4], [(1, "bo"), (2, "ana")])
+
+
+def test_unreadable_positions_hide_only_the_lag_of_their_own_job(spark, space, tmp_path):
+    feed = Feed(spark, tmp_path, "order_log").send(*map(avro_message, range(3)))
+    watch = HealthWatch(space, {"orders": feed.stream()}, {"broken": "orders", "sound": "orders"})
+    for job in watch.jobs:
+        handled_positions(space, job).add(log_of(spark, [0]), 0)
+    # The corrupt file is made up for the test.
+    Path(handled_positions(space, "broken").table.path, "batch=0", "torn.parquet").write_text("not a Parquet file")
+    report = watch.reports.read_since(watch.run(watch.catch_up())).where("section = 'lag'")
+    assert values(report, "job", "messages", "status") == [("broken", None, "CRITICAL"), ("sound", 2, "OK")]

@@ -1,12 +1,14 @@
 """A live health report on running jobs: how far each is behind, the dead-letter depth, and the top customers.
 
 A small stream per log keeps the set of its positions, as each job does for those it has handled. The sizes of these
-sets and of the dead-letter log are running totals, so a report reads only the parts written since the last one.
+sets and of the dead-letter log are running totals, so a report reads only the parts written since the last one. The
+top customers are ranked again only when their table has changed.
 """
 
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from tillroll.operators.lag import lag_status
 from tillroll.schemas import CUSTOMER, POSITION, Schema
 from tillroll.sources.tables import Part, Table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.declared import read_lifetime_stats
+from tillroll.streaming.declared import lifetime_totals_table, read_lifetime_stats
 from tillroll.streaming.deliveries import POSITION_COUNT, handled_positions, start_once_per_message
 from tillroll.streaming.processor import dead_letter_log
 from tillroll.streaming.runner import Job, drain, stopping
@@ -50,13 +52,26 @@ class RunningTotal:
         self._total = 0
 
     def current(self) -> int:
+        self.update([self])
+        return self._total
+
+    @staticmethod
+    def update(totals: Sequence["RunningTotal"]) -> None:
+        """Add the new parts to all `totals` in one query. Their tables must have the same columns."""
+        behind = [(total, parts) for total in totals if (parts := total._uncounted())]
+        if not behind:
+            return
+        new = (total._table.read_parts(parts).withColumn("_of", F.lit(i)) for i, (total, parts) in enumerate(behind))
+        sums = (f"{total._expression} filter (where _of = {i})" for i, (total, _) in enumerate(behind))
+        for (total, parts), added in zip(behind, reduce(DataFrame.union, new).selectExpr(*sums).first()):
+            total._total += added or 0
+            total._counted.update(parts)
+
+    def _uncounted(self) -> list[Part]:
         parts = set(self._table.current())
         if not self._counted <= parts:
             self._counted, self._total = set(), 0
-        if new := sorted(parts - self._counted):
-            self._total += self._table.read_parts(new).selectExpr(self._expression).first()[0] or 0
-            self._counted = parts
-        return self._total
+        return sorted(parts - self._counted)
 
 
 class HealthWatch:
@@ -70,6 +85,8 @@ class HealthWatch:
             job: RunningTotal(handled_positions(space, job).table, POSITION_COUNT)
             for job in (*jobs, *map(_follower, logs))
         }
+        self._ranked_parts: list[Part] = []
+        self._top: list[dict] = []
 
     def catch_up(self) -> list[StreamingQuery]:
         """Start the streams that follow the logs, and return them once they know what the logs hold now."""
@@ -88,6 +105,8 @@ class HealthWatch:
 
         A figure that cannot be had is null and critical, and does not keep the others from being reported.
         """
+        # If this fails, each lag still counts its own two sets.
+        _checked("all positions at once", lambda: RunningTotal.update(list(self._handled.values())))
         entries = [
             {"section": "lag", "entry_no": place, "job": job, "messages": _checked(job, self._lag, job)}
             for place, job in enumerate(sorted(self.jobs), 1)
@@ -120,8 +139,12 @@ class HealthWatch:
         return max(self._handled[_follower(self.jobs[job])].current() - self._handled[job].current(), 0)
 
     def _top_customers(self) -> list[dict]:
-        top = top_spenders(read_lifetime_stats(self.space)).withColumnRenamed("place", "entry_no")
-        return [{"section": "top_users"} | row.asDict() for row in top.collect()]
+        parts = lifetime_totals_table(self.space).current()
+        if parts != self._ranked_parts:
+            top = top_spenders(read_lifetime_stats(self.space)).withColumnRenamed("place", "entry_no")
+            self._top = [{"section": "top_users"} | row.asDict() for row in top.collect()]
+            self._ranked_parts = parts
+        return self._top
 
 
 def _follower(log_name: str) -> str:
