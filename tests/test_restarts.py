@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import Feed, json_message, values
+from tests.rows import Feed, counted, json_message, values
 from tillroll.plans import live, processing, profiles, sql_parts
 from tillroll.plans import windows as archive_windows
 from tillroll.schemas import POSITION, TIME_ORDER
@@ -203,6 +203,19 @@ def test_a_crash_between_emitting_a_window_and_forgetting_it_emits_it_once(spark
     assert values(windows.read_user_windows(space, windows.ORDER_REVENUE), "total_revenue") == [1, 2]
 
 
+def test_a_micro_batch_is_read_once_for_its_positions_and_once_for_its_job(spark, space, tmp_path):
+    feed, reads = Feed(spark, tmp_path, "processed_log"), spark.sparkContext.accumulator(0)
+    batches = [[0, 1, 1], [1, 2, 63, 64], [0, 63], [], [500, None]]
+    for offsets in batches:
+        feed.send(*(json_message(offset, seconds=0) for offset in offsets))
+    drain(deliveries.start_deduplication(counted(feed.stream(), reads), space))
+    assert values(deliveries.deduplicated_log(space).read(), "msg_offset") == [None, 0, 1, 2, 63, 64, 500]
+    handled = deliveries.handled_positions(space, "deduplication").table
+    steps = [values(handled.read_parts([part]), "word", "bit_count(bits)") for part in handled.current()]
+    assert steps == [[(0, 2)], [(0, 2), (1, 1)], [], [], [(None, None), (7, 1)]]
+    assert reads.value == 2 * sum(map(len, batches))
+
+
 def test_the_whole_chain_resumes(spark, space, tmp_path, data_root):
     data_dir, feed = str(data_root / "sf0.001"), Feed(spark, tmp_path, "order_log")
     lookups = [read_table(spark, data_dir, table) for table in ("user_profiles", "tier_discounts")]
